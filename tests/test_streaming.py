@@ -10,6 +10,7 @@ from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.helpers import frame, staged, write_parquet
 from tidegate import schemas
+from tidegate.functions.literals import is_among
 from tidegate.operators.groups import count_side_by_side
 from tidegate.plans import streams_sql
 from tidegate.sources import layouts
@@ -112,9 +113,11 @@ def test_single_table_streams(sandbox, feed, snapshot, job, layout, sql):
 
 def test_publishing(sandbox, feed, snapshot):
     warehouse = sandbox.restore(snapshot, "staging", "prod")
+    waiting = warehouse.staging.partitions()
     feed("run_stats", lambda stream, schedule: publish_stream(stream, warehouse, schedule))
     counts = count_side_by_side("job_run_id", staging_rows=warehouse.staging.read(), prod_rows=warehouse.prod.read())
-    assert_matches_sql(counts, snapshot, streams_sql.STREAM_PUBLISH_ON_SUCCESS, ignoring=["published"])
+    outcome = counts.withColumn("published", is_among("job_run_id", waiting - warehouse.staging.partitions()))
+    assert_matches_sql(outcome, snapshot, streams_sql.STREAM_PUBLISH_ON_SUCCESS)
 
 
 def test_a_batch_table_is_refused_as_a_stream_target(spark, warehouse):
