@@ -3,6 +3,7 @@
 from datetime import UTC, datetime, timedelta
 
 from tests.helpers import ABSENT, START, TICK, at, attempt, envelope, payload, quarantined, sha256, staged
+from tidegate.schemas import CONTRACT_FIELD
 
 TEXTS = [
     "",
@@ -161,7 +162,7 @@ def _contract_fields():
         ("loose", "id", "integer", False, False),
         ("unknown_type", "", "number", False, True),
     ]
-    return [dict(zip(("contract_name", "field_name", "json_type", "is_required", "is_nullable"), row)) for row in fields]
+    return [dict(zip(CONTRACT_FIELD.names, row)) for row in fields]
 
 
 def awkward_tables():

@@ -24,8 +24,11 @@ def _multiset(table):
     return sorted((tuple(map(_comparable, row.values())) for row in table.to_pylist()), key=repr)
 
 
+def assert_same_rows(result, expected, ignoring=()):
+    """Two Arrow tables have the same columns and rows in any order, apart from the result's columns ignored."""
+    assert sorted(result.column_names) == sorted([*expected.column_names, *ignoring])
+    assert _multiset(result.select(expected.column_names)) == _multiset(expected)
+
+
 def assert_matches_sql(result, folder, sql, ignoring=()):
-    """The result has the columns and rows of the SQL in any order, apart from the columns ignored."""
-    expected = run_sql(folder, sql)
-    assert sorted(result.columns) == sorted([*expected.column_names, *ignoring])
-    assert _multiset(result.toArrow().select(expected.column_names)) == _multiset(expected)
+    assert_same_rows(result.toArrow(), run_sql(folder, sql), ignoring)

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         # Not UTC, off the 10-minute grid and with daylight saving time: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -2,10 +2,8 @@
 
 import hashlib
 import json
-from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegate import schemas
+from tidegate.sources.snapshot import SNAPSHOT_SCHEMAS
 
 START = datetime(2026, 10, 31, 14, 20, tzinfo=UTC)
 TEN_MINUTES = timedelta(minutes=10)
@@ -73,6 +72,13 @@ def write_parquet(path, rows, schema=schemas.ENVELOPE):
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def write_snapshot(folder, tables):
+    """A snapshot with these rows; the tables not named are empty."""
+    for table, schema in SNAPSHOT_SCHEMAS.items():
+        write_parquet(folder / f"{table}.parquet", tables.get(table, []), schema)
+    return str(folder)
+
+
 def records(rows):
     """The rows of a DataFrame as dictionaries, with timestamps that carry their zone."""
     return rows.toArrow().to_pylist()
@@ -85,9 +91,8 @@ def values(rows, *columns):
 
 
 def plan_of(rows):
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints, without capturing the output that other threads share."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @dataclass

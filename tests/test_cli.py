@@ -8,26 +8,61 @@ from tidegate.cli import main
 from tidegate.sources.warehouse import DEFAULT_TABLES
 
 
-def test_a_batch_goes_through_all_commands(sandbox, warehouse, tmp_path, capsys):
-    requests, records = tmp_path / "requests.parquet", tmp_path / "records.parquet"
+@pytest.fixture
+def records(tmp_path):
     pending = [{"record_no": n, "batch_id": "a", "event_type": "event_one", "message": "tide"} for n in range(20)]
-    write_parquet(requests, [{"batch_id": "a", "run_ts": START, "null_message": "3"}], schemas.LOAD_REQUEST)
-    write_parquet(records, pending, schemas.PENDING_RECORD)
+    write_parquet(tmp_path / "records.parquet", pending, schemas.PENDING_RECORD)
+    return f"--records={tmp_path / 'records.parquet'}"
+
 
-    def run(*arguments):
+@pytest.fixture
+def run(sandbox, capsys):
+    def run_command(*arguments):
         main([*arguments, *(f"--{role}={sandbox.name(role)}" for role in ("raw", *DEFAULT_TABLES))])
         return capsys.readouterr().out
 
-    assert "ids 1 to 20" in run("load", f"--requests={requests}", f"--records={records}", "--defect-seed=1")
+    return run_command
+
+
+def test_a_batch_goes_through_all_commands(run, records, warehouse, tmp_path):
+    requests = tmp_path / "requests.parquet"
+    write_parquet(requests, [{"batch_id": "a", "run_ts": START, "null_message": "3"}], schemas.LOAD_REQUEST)
+
+    assert "ids 1 to 20" in run("load", f"--requests={requests}", records, "--defect-seed=1")
     assert "success" in run("stage", "--start=2026-10-31T19:50:00+05:30", "--end=2026-10-31T14:30:00Z")
     assert "success" not in run("catch-up")
+    assert "success" not in run("replay-late")
     assert "1 windows published" in run("publish")
     run("redrive")
     assert (warehouse.prod.read().count(), values(warehouse.quarantine.read(), "error_count")) == (17, [1, 1, 1])
     assert "1 windows dropped" in run("expire", "--days=0")
 
 
-def test_a_bound_without_a_zone_is_a_usage_error(capsys):
+def test_a_run_with_repeated_ids_is_held_back_until_the_limit_is_eased(run, records, warehouse):
+    assert "ids 1 to 20" in run("load-run", records, "--duplicate-id=5", "--extra-user-id=all")
+    assert "[user_id]" in run("catch-up", "--since=2020-01-01T00:00:00Z")
+    assert "[distinct_ids]" in run("audit")
+    assert "0 windows published, 1 held back" in run("publish", "--drop-retries")
+    assert "1 windows published, 0 held back" in run("publish", "--min-distinct-ids=0.75")
+    assert warehouse.prod.read().count() == 20
+
+
+def test_a_plan_is_printed_or_written(spark, data_dir, tmp_path, capsys):
+    arguments = ["plan", "profiling.raw_preview", str(data_dir / "sf0.001")]
+    main(arguments)
+    assert "hashed_json" in capsys.readouterr().out
+    main([*arguments, f"--output={tmp_path / 'preview'}"])
+    assert spark.read.parquet(str(tmp_path / "preview")).count() == 10
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["stage", "--start=2026-10-31T14:20:00", "--end=2026-10-31T14:30:00Z"], "invalid instant"),
+        (["plan", "profiling.nothing", "anywhere"], "invalid plan"),
+    ],
+)
+def test_usage_errors(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        main(["stage", "--start=2026-10-31T14:20:00", "--end=2026-10-31T14:30:00Z"])
-    assert "--start" in capsys.readouterr().err
+        main(arguments)
+    assert complaint in capsys.readouterr().err

@@ -6,12 +6,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import PAYLOADS
 from tests.helpers import at, envelope, expected_verdict, payload, records, staged, values, write_parquet
 from tidegate import schemas
 from tidegate.plans import estimates
-from tidegate.reports.estimates import build_payload_filter
+from tidegate.reports.estimates import build_payload_filter, estimate_distinct_ids, sketch_ids
+from tidegate.sources.snapshot import read_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,16 @@ def test_distinct_ids(spark, folder, raw_rows):
         assert estimate == pytest.approx(len(set(ids[level, start])), rel=0.03)
 
 
+def test_repeating_and_reordering_rows_changes_no_estimate(spark, folder):
+    def estimated(rows):
+        return values(estimate_distinct_ids(sketch_ids(rows)), "level", "period_start", "approx_ids")
+
+    raw = read_snapshot(spark, folder, "raw_events")
+    spread = raw.withColumn("loaded_at", F.timestamp_seconds(F.pmod(F.hash("data"), F.lit(86_400))))
+    for rows in (raw, spread):
+        assert estimated(rows.coalesce(1)) == estimated(rows.union(rows).repartition(7))
+
+
 def test_payload_sizes(spark, folder, raw_rows):
     hours = defaultdict(list)
     for row in raw_rows:
@@ -60,7 +72,8 @@ def test_payload_sizes(spark, folder, raw_rows):
         for percent in (50, 90, 99):
             size, slack = row[f"p{percent}_bytes"], 0.002 * len(sizes) + 1
             assert size in sizes
-            assert bisect_left(sizes, size) + 1 - slack <= percent * len(sizes) / 100 <= bisect_right(sizes, size) + slack
+            first_rank, last_rank = bisect_left(sizes, size) + 1, bisect_right(sizes, size)
+            assert first_rank - slack <= percent * len(sizes) / 100 <= last_rank + slack
 
 
 def test_heavy_ids(spark, folder, raw_rows):
@@ -74,12 +87,13 @@ def test_heavy_ids(spark, folder, raw_rows):
         assert abs(estimate - counts[event_id]) <= 0.0005 * total
 
 
-def test_sampled_invalid_rate(spark, folder, raw_rows):
+def test_sampled_invalid_rate(spark, folder, raw_rows, settings):
     days = defaultdict(list)
     for row in raw_rows:
         days[row["loaded_at"].date()].append(bool(expected_verdict(row["data"])[1]))
 
     result = records(estimates.sampled_invalid_rate(spark, folder).orderBy("load_date"))
+    settings({"spark.sql.files.minPartitionNum": "1"})
     assert result == records(estimates.sampled_invalid_rate(spark, folder).orderBy("load_date"))
     assert [row["load_date"] for row in result] == sorted(days)
     for row in result:

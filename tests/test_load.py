@@ -7,12 +7,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.helpers import START, TICK, frame, records, sha256, values, write_parquet
+from tests.helpers import (
+    ABSENT,
+    START,
+    TICK,
+    envelope,
+    frame,
+    payload,
+    quarantined,
+    records,
+    sha256,
+    staged,
+    values,
+    write_parquet,
+)
 from tidegate import schemas
 from tidegate.jobs.load import Loader, LoadReport
 from tidegate.operators.defects import DEFECTS, serialize_with_defects
 from tidegate.plans import loading
 from tidegate.plans.drills import Outage, failing_at
+from tidegate.reports.batches import check_defect_routing
 from tidegate.sources.tables import MissingDatabaseError
 
 
@@ -53,11 +67,43 @@ def test_ids_continue_across_loads_and_payloads_round_trip(spark, sandbox):
 
     rows = sorted(records(Loader(spark, target).table.read()), key=lambda row: json.loads(row["data"])["id"])
     for number, row in enumerate(rows):
-        stamp = START + TICK * (number // 8)
-        event = {"id": number + 1, "event_type": "event_one", "event_ts": stamp.isoformat(), "message": TEXTS[number % 8]}
+        stamp, text = START + TICK * (number // 8), TEXTS[number % 8]
+        event = {"id": number + 1, "event_type": "event_one", "event_ts": stamp.isoformat(), "message": text}
         assert (row["data"], row["hashed_json"], row["loaded_at"]) == (json.dumps(event), sha256(row["data"]), stamp)
 
 
+def test_a_new_run_gets_one_batch_id_and_one_time(spark, sandbox):
+    loader, (_, pending_records) = Loader(spark, sandbox.name("raw_events")), run(spark, None, 9)
+    batch_id, report = loader.load_run(pending_records, null_message=4, rename_event_type="ALL")
+    rows = records(loader.table.read())
+    events = [json.loads(row["data"]) for row in rows]
+
+    assert report == LoadReport(9, 1, 9) and len(batch_id) == 32
+    assert {(row["batch_id"], row["loaded_at"].isoformat()) for row in rows} == {(batch_id, events[0]["event_ts"])}
+    assert Counter(defect for event in events for defect in defects_of(event, event["id"])) == {
+        "null_message": 4,
+        "rename_event_type": 9,
+    }
+    assert loader.load_run(pending_records)[1] == LoadReport(9, 10, 18)
+    with pytest.raises(ValueError, match="ALL"):
+        loader.load_run(pending_records, null_message=-1)
+
+
+def test_misrouted_rows_fail_the_routing_check(spark):
+    faulty = payload(1, message=None, event_ts=ABSENT)
+    raw = [envelope(data, batch_id=batch) for batch in "abc" for data in (faulty, faulty, payload(2, user_id=5))]
+    checked = check_defect_routing(
+        frame(spark, raw),
+        frame(spark, [staged(2, batch_id=batch) for batch in "ab"], schemas.STAGED_EVENT),
+        frame(spark, [quarantined(faulty, batch_id=batch) for batch in "ac"], schemas.QUARANTINED),
+    )
+    assert values(checked, *checked.columns) == [
+        ("a", 3, 2, 1, 1, 1, True),
+        ("b", 3, 2, 1, 1, 0, False),
+        ("c", 3, 2, 1, 0, 1, False),
+    ]
+
+
 def test_a_failed_append_leaves_the_state(spark, sandbox):
     loader = Loader(spark, sandbox.name("raw_events"))
     loader.state.save(40)

@@ -1,4 +1,4 @@
-"""The fitted models, judged on held-out rows and against simple baselines."""
+"""The fitted models, measured on held-out rows and against simple baselines."""
 
 import random
 from datetime import UTC
@@ -10,6 +10,7 @@ import pytest
 from tests.awkward import PAYLOADS
 from tests.helpers import at, attempt, envelope, expected_verdict, frame, records, staged, values
 from tidegate import schemas
+from tidegate.contract import EVENT_TYPES
 from tidegate.functions.windows import Windows
 from tidegate.models.anomalies import score_batches
 from tidegate.models.failure_modes import FEATURES, cluster_batches, defect_shares
@@ -96,7 +97,10 @@ def test_clusters_are_stable_and_tighter_than_grouping_by_dominant_defect(spark,
 
 def test_defect_shares_of_odd_payloads(spark):
     objects = [record for record, _ in map(expected_verdict, PAYLOADS) if record is not None]
-    shown = [(r.get("message", "") is None, "event_ts" not in r, "event_type" not in r, "user_id" in r) for r in objects]
+    shown = [
+        (event.get("message", "") is None, "event_ts" not in event, "event_type" not in event, "user_id" in event)
+        for event in objects
+    ]
     raw = frame(spark, [*map(envelope, PAYLOADS), envelope("[]", batch_id="no objects")])
     (row,) = records(cluster_batches(defect_shares(raw)))
     assert [row[name] for name in FEATURES] == pytest.approx(np.mean(shown, axis=0))
@@ -115,7 +119,7 @@ def test_planted_faults_are_flagged_and_explained(spark):
 
     def batch(name, size=None, **fault):
         return [
-            staged(n, batch_id=name, event_type=rng.choice(("event_one", "event_two")), message="x" * rng.randint(20, 90))
+            staged(n, batch_id=name, event_type=rng.choice(EVENT_TYPES[:2]), message="x" * rng.randint(20, 90))
             | fault
             for n in range(size or rng.randint(40, 80))
         ]

@@ -1,51 +1,70 @@
-"""Every plan that SQL can state, against that SQL: on generated tables and on hand-made edge cases."""
+"""Every plan on generated tables, on hand-made edge cases and on empty tables; against its SQL where it has any."""
 
+import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.comparison import assert_matches_sql
-from tests.helpers import write_parquet
+from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import plan_of, write_snapshot
 from tidegate import plans
 from tidegate.plans.profiling import raw_preview
-from tidegate.sources.snapshot import SNAPSHOT_SCHEMAS, read_snapshot
+from tidegate.sources.snapshot import read_snapshot
 
-# Clock readings and error wording, which the tests of the jobs cover.
+# Clock readings, error wording and overlaps of random masks, which the tests of the jobs cover.
 NOT_IN_SQL = {
     "stage_window": ["latency_seconds"],
     "stage_valid_rows": ["processed_at"],
     "stage_atomic_replace": ["processed_at"],
     "quarantine_invalid_rows": ["validation_errors", "quarantined_at"],
+    "defect_routing_drill": ["faulty_rows", "faulty_payloads", "staged_rows", "quarantined_rows"],
 }
+MODULES = {name: import_module(f"tidegate.plans.{name}") for _, name, _ in pkgutil.iter_modules(plans.__path__)}
 
 
-def plans_with_sql():
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        module, statements = import_module(f"tidegate.plans.{name}"), import_module(f"tidegate.plans.{name}_sql")
-        for plan_name, plan in vars(module).items():
-            if getattr(plan, "__module__", None) == module.__name__ and hasattr(statements, plan_name.upper()):
-                yield pytest.param(plan, getattr(statements, plan_name.upper()), id=plan_name)
+def all_plans():
+    for name, module in MODULES.items():
+        for plan_name, plan in inspect.getmembers(module, inspect.isfunction):
+            if plan.__module__ == module.__name__ and list(inspect.signature(plan).parameters) == ["spark", "folder"]:
+                yield pytest.param(plan, getattr(MODULES.get(f"{name}_sql"), plan_name.upper(), None), id=plan_name)
 
 
-@pytest.fixture(scope="module", params=["generated", "awkward"])
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
 def snapshot(request, data_dir, tmp_path_factory):
     if request.param == "generated":
         return str(data_dir / "sf0.001")
-    folder = tmp_path_factory.mktemp("awkward")
-    for table, rows in awkward_tables().items():
-        write_parquet(folder / f"{table}.parquet", rows, SNAPSHOT_SCHEMAS[table])
-    return str(folder)
+    tables = awkward_tables() if request.param == "awkward" else {}
+    return write_snapshot(tmp_path_factory.mktemp(request.param), tables)
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
-def test_plan_matches_its_sql(spark, snapshot, plan, sql):
-    assert_matches_sql(plan(spark, snapshot), snapshot, sql, NOT_IN_SQL.get(plan.__name__, ()))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, snapshot):
+    """The rows and the physical plan of each selected plan. They run side by side, as each has its own sandbox."""
+
+    def run(plan):
+        result = plan(spark, snapshot)
+        return result.toArrow(), plan_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_plan]
+    selected = dict.fromkeys(case["plan"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(run, plan) for plan in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("plan", "sql"), list(all_plans()))
+def test_plan(outcomes, snapshot, plan, sql):
+    rows, physical_plan = outcomes[plan].result()
+    if sql:
+        assert_same_rows(rows, run_sql(snapshot, sql), NOT_IN_SQL.get(plan.__name__, ()))
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in physical_plan
 
 
 def test_preview_is_ten_whole_rows_of_the_table(spark, snapshot):
-    preview = raw_preview(spark, snapshot)
-    assert preview.count() == 10
-    assert preview.exceptAll(read_snapshot(spark, snapshot, "raw_events")).isEmpty()
+    preview, table = raw_preview(spark, snapshot), read_snapshot(spark, snapshot, "raw_events")
+    assert preview.count() == min(table.count(), 10)
+    assert preview.exceptAll(table).isEmpty()

@@ -32,6 +32,17 @@ def test_only_ready_and_passing_windows_are_published(spark, sandbox):
     assert values(warehouse.prod.read(), "id") == [0, 1, 1, 95]
 
 
+def test_dropping_retry_copies_rewrites_only_the_windows_that_have_them(spark, sandbox):
+    retried, resent, not_asked = [staged(1), staged(1)], [staged(2, 1), staged(2, 1, batch_id="b")], [staged(3, 2)] * 2
+    staging = sandbox.warehouse(staging=events(spark, [*retried, *resent, *not_asked])).staging
+    files = set(staging.read().inputFiles())
+
+    assert publish.drop_retry_copies(staging, [run_id(0), run_id(1)]) == {run_id(0)}
+    assert publish.drop_retry_copies(staging, [run_id(0), run_id(1)]) == set()
+    assert values(staging.read(), "id") == [1, 2, 2, 3, 3]
+    assert all(run_id(0) in file for file in files ^ set(staging.read().inputFiles()))
+
+
 def test_unseen_payloads_are_inserted_once(spark, sandbox):
     prod = sandbox.warehouse(prod=events(spark, [staged(1, 5), staged(1, 5)])).prod
     rows = events(spark, [staged(1), staged(2, 1), staged(2), staged(2)])

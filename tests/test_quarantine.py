@@ -21,7 +21,8 @@ def test_windows_expire_whole_and_only_past_the_limit(spark, sandbox):
     ]
     quarantine = sandbox.warehouse(quarantine=frame(spark, rows, schemas.QUARANTINED)).quarantine
 
-    assert values(expire_windows(quarantine, now, 3), "job_run_id", "dropped") == [(run_id(0), True), (run_id(1), False)]
+    ages = expire_windows(quarantine, now, 3)
+    assert values(ages, "job_run_id", "dropped") == [(run_id(0), True), (run_id(1), False)]
     assert values(expire_windows(quarantine, now, 3), "dropped") == [False]
     assert values(quarantine.read(), "job_run_id") == [run_id(1)] * 2
 

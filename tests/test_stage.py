@@ -33,7 +33,7 @@ from tidegate.operators.run_state import window_states
 from tidegate.plans.drills import Outage, failing_at
 from tidegate.session import run_together
 from tidegate.sources import layouts
-from tidegate.sources.snapshot import ParquetSource
+from tidegate.sources.files import ParquetSource
 from tidegate.sources.tables import MissingDatabaseError, ReplaceableTable
 
 BAD = payload(4, message=None, event_ts=ABSENT)
@@ -70,7 +70,8 @@ def test_one_window(spark, warehouse):
     assert set(bad) == {BAD, RENAMED}
     assert envelope(BAD, START, "b").items() <= bad[BAD].items()
     errors = json.loads(bad[BAD]["validation_errors"])
-    assert [(error["type"], error["loc"]) for error in errors] == [("missing", ["event_ts"]), ("string_type", ["message"])]
+    faults = [(error["type"], error["loc"]) for error in errors]
+    assert faults == [("missing", ["event_ts"]), ("string_type", ["message"])]
     assert all(error["msg"] for error in errors)
     assert bad[BAD]["error_count"] == 2 and bad[BAD]["quarantined_at"] >= before
 
@@ -136,8 +137,8 @@ def test_a_missing_or_damaged_source_is_a_read_failure(spark, warehouse, tmp_pat
 
 def test_an_error_while_validating_is_a_validation_failure(spark, warehouse, tmp_path, monkeypatch):
     write_parquet(tmp_path / "raw.parquet", MIXED)
-    route = stage.route
-    monkeypatch.setattr(stage, "route", lambda rows: route(rows).withColumn("id", F.raise_error("bug").cast("bigint")))
+    route, fault = stage.route, F.raise_error("bug").cast("boolean")
+    monkeypatch.setattr(stage, "route", lambda rows: route(rows).withColumn("valid", fault))
     with pytest.raises(Exception, match="bug"):
         stage.run_window(FrameSource(spark.read.parquet(str(tmp_path))), warehouse, START, at(1))
     assert_failed_with(warehouse, "validation_failed")
@@ -168,7 +169,8 @@ def test_concurrent_runs_do_not_harm_each_other(spark, warehouse):
         run_together(spark, runs)
         assert values(warehouse.staging.read(), "job_run_id", "id") == [(run_id(window), window) for window in filled]
         assert values(warehouse.quarantine.read(), "job_run_id") == list(map(run_id, filled))
-    assert values(warehouse.statistics.read(), "job_run_id", "status") == [(run_id(n // 2), "success") for n in range(8)]
+    recorded = values(warehouse.statistics.read(), "job_run_id", "status")
+    assert recorded == [(run_id(n // 2), "success") for n in range(8)]
 
 
 def test_catching_up_heals_a_crash_and_then_has_nothing_to_do(spark, warehouse):
@@ -183,6 +185,16 @@ def test_catching_up_heals_a_crash_and_then_has_nothing_to_do(spark, warehouse):
     assert values(warehouse.staging.read(), "id") == [1, 1, 1, 2, 6, 7]
 
 
+def test_only_windows_that_gained_rows_are_replayed_as_late(spark, warehouse):
+    on_time = [envelope(payload(window), at(window)) for window in range(3)]
+    stage.run_range(raw_source(spark, on_time), warehouse, at(0), at(3))
+    raw = raw_source(spark, [*on_time, *(envelope(payload(10 + window), at(window)) for window in (0, 2, 3))])
+
+    assert values(stage.replay_late(raw, warehouse, since=at(1)), "job_run_id", "rows_read") == [(run_id(2), 2)]
+    assert stage.late_windows(raw, warehouse.statistics).ids == {run_id(0)}
+    assert values(warehouse.staging.read(), "id") == [0, 1, 2, 12]
+
+
 def test_readers_see_whole_versions_during_swaps(spark, warehouse):
     staging = warehouse.staging.ensure()
     staging.overwrite(frame(spark, [staged(0)] * 50 + [staged(99, 1)], schemas.STAGED_EVENT))

@@ -8,14 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.helpers import frame, staged, write_parquet
+from tests.helpers import at, envelope, frame, payload, run_id, staged, values, write_parquet, write_snapshot
 from tidegate import schemas
 from tidegate.functions.literals import is_among
 from tidegate.operators.groups import count_side_by_side
 from tidegate.plans import streams_sql
 from tidegate.sources import layouts
-from tidegate.sources.snapshot import SNAPSHOT_SCHEMAS, ParquetSource
-from tidegate.sources.tables import UnsuitableTableError
+from tidegate.sources.files import ParquetSource
+from tidegate.sources.raw import append_envelopes
+from tidegate.sources.snapshot import SNAPSHOT_SCHEMAS
+from tidegate.sources.tables import AppendOnlyTable, UnsuitableTableError
 from tidegate.streaming import consumers, monitors
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch
 from tidegate.streaming.staging import publish_stream, quarantine_stream, stage_stream
@@ -39,10 +41,7 @@ class CrashingSchedule(Schedule):
 
 @pytest.fixture(scope="module")
 def snapshot(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("whole")
-    for table, rows in TABLES.items():
-        write_parquet(folder / f"{table}.parquet", rows, SNAPSHOT_SCHEMAS[table])
-    return str(folder)
+    return write_snapshot(tmp_path_factory.mktemp("whole"), TABLES)
 
 
 @pytest.fixture
@@ -70,7 +69,8 @@ def stored(table):
 
 
 def assert_quarantine_is_complete(quarantine, snapshot):
-    assert_matches_sql(quarantine.read().select("job_run_id", "hashed_json", "data", "error_count"), snapshot, QUARANTINE_SQL)
+    payloads = quarantine.read().select("job_run_id", "hashed_json", "data", "error_count")
+    assert_matches_sql(payloads, snapshot, QUARANTINE_SQL)
 
 
 def test_staging(sandbox, feed, snapshot):
@@ -92,7 +92,7 @@ def test_quarantine(sandbox, feed, snapshot):
 
 def test_window_statistics(sandbox, feed, snapshot):
     statistics, tallies = sandbox.table("live", monitors.LIVE_STATISTICS), sandbox.table("tallies", monitors.TALLIES)
-    feed("raw_events", lambda stream, schedule: monitors.window_statistics_stream(stream, statistics, tallies, schedule))
+    feed("raw_events", lambda rows, schedule: monitors.window_statistics_stream(rows, statistics, tallies, schedule))
     assert_matches_sql(stored(statistics), snapshot, streams_sql.STREAM_WINDOW_STATS)
 
 
@@ -120,6 +120,16 @@ def test_publishing(sandbox, feed, snapshot):
     assert_matches_sql(outcome, snapshot, streams_sql.STREAM_PUBLISH_ON_SUCCESS)
 
 
+def test_appends_to_the_raw_table_are_streamed_into_their_windows(spark, sandbox):
+    raw = AppendOnlyTable(spark, sandbox.name("raw_events"), layouts.RAW).ensure()
+    staging = sandbox.table("staging", layouts.EVENTS.streamed())
+    quarantine = sandbox.table("quarantine", layouts.QUARANTINE.streamed())
+    for event_id, window in enumerate((5000, 0, 5000)):
+        append_envelopes(raw, frame(spark, [envelope(payload(event_id), at(window))]))
+        stage_stream(raw.stream(), staging, quarantine, Schedule(sandbox.progress_folder)).awaitTermination()
+    assert values(staging.read(), "id", "job_run_id") == [(0, run_id(5000)), (1, run_id(0)), (2, run_id(5000))]
+
+
 def test_a_batch_table_is_refused_as_a_stream_target(spark, warehouse):
     with pytest.raises(UnsuitableTableError):
         write_micro_batch(warehouse.staging, frame(spark, [staged(1)], schemas.STAGED_EVENT), 0)

@@ -20,8 +20,9 @@ from tests.helpers import (
     write_parquet,
 )
 from tidegate import schemas
-from tidegate.contract import Field
+from tidegate.contract import EVENT_CONTRACT, Field
 from tidegate.functions.json_text import json_string
+from tidegate.operators.payloads import split_or_parse
 from tidegate.operators.routing import route, staging_rows
 from tidegate.operators.validation import validate
 
@@ -71,6 +72,33 @@ def test_arbitrary_records(spark, drawn, ascii_only):
     assert_agrees_with_python(spark, [json.dumps(record, ensure_ascii=ascii_only) for record in drawn])
 
 
+def test_records_on_both_sides_of_the_plain_form(spark):
+    # Made-up members that look like structure, repeat a key or lie at the limits of the shortcut.
+    keys = ['"id"', '"message"', '"x"', '"x"', '""', '", "', '": "', '"}"', '"id "', '"\u00e9"', '"\\u0069d"']
+    texts = ['""', '", "', '": "', '"}"', '"{"', '"a, "', '"\x7f"', '"\U0001f30a"', '"\t"', '"\\""', '"\\\\"']
+    others = ["0", "-0", "01", "-", "1.0", "9" * 18, "9" * 19, "-" + "9" * 18, "true", "True", "null", "[]", "{}"]
+    rng = random.Random(5)
+
+    def record():
+        members = [f'"id": {rng.choice(others) if rng.random() < 0.3 else 12}']
+        members += [f'"{name}": {rng.choice(texts)}' for name in FIELDS[1:]]
+        members += [f"{rng.choice(keys)}: {rng.choice(texts + others)}" for _ in range(rng.randrange(4))]
+        return "{" + ", ".join(members) + "}"
+
+    payloads = [record() for _ in range(12_000)]
+    plain = split_or_parse(frame(spark, map(envelope, payloads)), EVENT_CONTRACT).where("pieces IS NOT NULL")
+    assert 1000 < plain.count() < 7000
+    assert_agrees_with_python(spark, payloads)
+
+
+def test_a_contract_that_ends_in_an_integer(spark):
+    contract = (Field("name", "string"), Field("size", "integer"))
+    payloads = ['{"name": "a", "size": -12}', '{"name": "a", "size": -12, "more": 3}', '{"size":-12,"name":"a"}']
+    rows = records(validate(frame(spark, map(envelope, payloads)), contract))
+    assert [row["event"] for row in rows] == [{"name": "a", "size": -12}] * 3
+    assert [row["extra_keys"] for row in rows] == [[], ["more"], []]
+
+
 def test_missing_text_is_a_parse_error(spark):
     (row,) = records(validate(frame(spark, [envelope("") | {"data": None}])))
     assert (row["valid"], [error["type"] for error in row["errors"]]) == (False, ["json_parse_error"])
@@ -88,7 +116,7 @@ def test_filters_neither_repeat_the_parse_nor_stay_above_it(spark, tmp_path):
     write_parquet(tmp_path / "raw.parquet", [envelope(payload())])
     raw = spark.read.schema(schemas.ENVELOPE).parquet(str(tmp_path))
     plan = plan_of(staging_rows(route(raw)).where("id > 3 AND batch_id = 'a'"))
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == plan.count("RLIKE") == 1
     assert "EqualTo(batch_id,a)" in plan
     assert "Exchange" not in plan and "Python" not in plan
 

@@ -6,31 +6,57 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import schemas
 from tidegate.functions.instants import require_zone
 from tidegate.jobs import publish, quarantine, stage
-from tidegate.jobs.load import Loader
+from tidegate.jobs.load import Loader, LoadReport
+from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
+from tidegate.operators.defects import DEFECTS
 from tidegate.session import build_session
 from tidegate.sources import layouts
 from tidegate.sources.raw import DEFAULT_CHUNK_ROWS, RAW_TABLE
 from tidegate.sources.tables import Table
 from tidegate.sources.warehouse import DEFAULT_TABLES, Warehouse
 
+_DEFAULT = "default: %(default)s"
+
 
 def instant(text: str) -> datetime:
     """An ISO-8601 argument, which must carry a zone."""
     return require_zone(datetime.fromisoformat(text))
 
 
+def plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """An argument that names a plan as ``module.function``."""
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tidegate.plans.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ValueError(name) from error
+
+
+def _raw(spark: SparkSession, args: Namespace) -> Table:
+    return Table(spark, args.raw, layouts.RAW)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse.named(spark, **{role: getattr(args, role) for role in DEFAULT_TABLES})
 
 
+def _limits(args: Namespace) -> AuditLimits:
+    return AuditLimits(args.min_distinct_ids, args.max_empty_messages)
+
+
+def _describe(report: LoadReport) -> str:
+    return f"{report.rows_written} rows appended, ids {report.first_id} to {report.last_id}"
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Append pending records to the raw table."""
+    """Append the pending records of all load requests to the raw table."""
     requests = spark.read.schema(schemas.LOAD_REQUEST).parquet(args.requests)
     records = spark.read.schema(schemas.PENDING_RECORD).parquet(args.records)
     loader = Loader(spark, args.raw, args.chunk_rows)
@@ -38,23 +64,46 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         report = loader.load(requests, records)
     else:
         report = loader.load_with_defects(requests, records, args.defect_seed)
-    print(f"{args.raw}: {report.rows_written} rows appended, ids {report.first_id} to {report.last_id}")
+    print(f"{args.raw}: {_describe(report)}")
+
+
+def _load_run(spark: SparkSession, args: Namespace) -> None:
+    """Append records to the raw table as one new batch, with any defects asked for."""
+    records = spark.read.schema(schemas.PENDING_RECORD).parquet(args.records)
+    defects = {defect: count for defect in DEFECTS if (count := getattr(args, defect)) is not None}
+    batch_id, report = Loader(spark, args.raw, args.chunk_rows).load_run(records, args.defect_seed, **defects)
+    print(f"{args.raw}: batch {batch_id}, {_describe(report)}")
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Stage or replay the windows between two bounds."""
-    raw = Table(spark, args.raw, layouts.RAW)
-    stage.run_range(raw, _warehouse(spark, args), args.start, args.end).show(truncate=False)
+    stage.run_range(_raw(spark, args), _warehouse(spark, args), args.start, args.end).show(args.show, truncate=False)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Stage the windows that have raw rows but no successful last run."""
-    stage.catch_up(Table(spark, args.raw, layouts.RAW), _warehouse(spark, args)).show(truncate=False)
+    stage.catch_up(_raw(spark, args), _warehouse(spark, args), args.since).show(args.show, truncate=False)
+
+
+def _replay_late(spark: SparkSession, args: Namespace) -> None:
+    """Replay the windows that gained raw rows after their last successful run."""
+    stage.replay_late(_raw(spark, args), _warehouse(spark, args), args.since).show(args.show, truncate=False)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Show the audit of the staged windows, failing ones first. Nothing is written."""
+    verdicts = audit_windows(_warehouse(spark, args).staging.read(), limits=_limits(args))
+    verdicts.orderBy("passed", "job_run_id").show(args.show, truncate=False)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Audit the staged windows and move the passing ones to prod."""
-    print(f"{args.prod}: {len(publish.publish_ready_windows(_warehouse(spark, args)))} windows published")
+    """Audit the staged windows whose run succeeded, and move the passing ones to prod."""
+    warehouse = _warehouse(spark, args)
+    ready = publish.ready_windows(warehouse)
+    if args.drop_retries:
+        publish.drop_retry_copies(warehouse.staging, ready)
+    passed = publish.promote(warehouse, ready, _limits(args))
+    print(f"{args.prod}: {len(passed)} windows published, {len(ready - passed)} held back")
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -65,34 +114,62 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 
 def _redrive(spark: SparkSession, args: Namespace) -> None:
     """Move the quarantined rows that are valid today to staging."""
-    quarantine.redrive(_warehouse(spark, args)).where("released > 0").show(truncate=False)
+    quarantine.redrive(_warehouse(spark, args)).where("released > 0").show(args.show, truncate=False)
+
+
+def _run_plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a report or rehearse a job on a snapshot. No live table is touched."""
+    result = args.plan(spark, args.snapshot)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tidegate", description="Write-audit-publish jobs for batched JSON events.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    tables, shown, loading, recent, limits = (ArgumentParser(add_help=False) for _ in range(5))
+    for role, table in {"raw": RAW_TABLE, **DEFAULT_TABLES}.items():
+        tables.add_argument(f"--{role}", default=table, metavar="DB.TABLE", help=_DEFAULT)
+    shown.add_argument("--show", type=int, default=20, metavar="ROWS", help=f"rows to print; {_DEFAULT}")
+    loading.add_argument("--records", required=True, help="Parquet path of the pending records")
+    loading.add_argument("--chunk-rows", type=int, default=DEFAULT_CHUNK_ROWS, help=f"most rows in a file; {_DEFAULT}")
+    recent.add_argument("--since", type=instant, help="ignore raw rows loaded before this time")
+    limits.add_argument("--min-distinct-ids", type=float, default=DEFAULT_LIMITS.min_distinct_id_ratio, help=_DEFAULT)
+    limits.add_argument(
+        "--max-empty-messages", type=float, default=DEFAULT_LIMITS.max_empty_message_ratio, help=_DEFAULT
+    )
+
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], *options: ArgumentParser) -> ArgumentParser:
+        sub = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        for role, table in {"raw": RAW_TABLE, **DEFAULT_TABLES}.items():
-            sub.add_argument(f"--{role}", default=table, metavar="DB.TABLE", help="default: %(default)s")
         return sub
 
-    loading = command("load", _load)
-    loading.add_argument("--requests", required=True, help="Parquet path of the load requests")
-    loading.add_argument("--records", required=True, help="Parquet path of the pending records")
-    loading.add_argument("--chunk-rows", type=int, default=DEFAULT_CHUNK_ROWS, help="most rows in one file")
-    loading.add_argument("--defect-seed", type=int, help="inject the requested defects, drawn with this seed")
-    staging = command("stage", _stage)
+    load = command("load", _load, loading, tables)
+    load.add_argument("--requests", required=True, help="Parquet path of the load requests")
+    load.add_argument("--defect-seed", type=int, help="inject the requested defects, drawn with this seed")
+    load_run = command("load-run", _load_run, loading, tables)
+    load_run.add_argument("--defect-seed", type=int, default=0, help=_DEFAULT)
+    for defect in DEFECTS:
+        load_run.add_argument(f"--{defect.replace('_', '-')}", metavar="ROWS", help="a number of rows, or ALL")
+    staging = command("stage", _stage, shown, tables)
     staging.add_argument("--start", type=instant, required=True, help="included, such as 2026-10-31T14:20:00Z")
     staging.add_argument("--end", type=instant, required=True, help="excluded")
-    command("catch-up", _catch_up)
-    command("publish", _publish)
-    expiring = command("expire", _expire)
+    command("catch-up", _catch_up, recent, shown, tables)
+    command("replay-late", _replay_late, recent, shown, tables)
+    command("audit", _audit, limits, shown, tables)
+    publishing = command("publish", _publish, limits, tables)
+    publishing.add_argument("--drop-retries", action="store_true", help="remove retry copies before the audit")
+    expiring = command("expire", _expire, tables)
     expiring.add_argument("--now", type=instant, default=datetime.now(UTC), help="default: the current time")
-    expiring.add_argument("--days", type=int, default=quarantine.DEFAULT_RETENTION_DAYS, help="default: %(default)s")
-    command("redrive", _redrive)
+    expiring.add_argument("--days", type=int, default=quarantine.DEFAULT_RETENTION_DAYS, help=_DEFAULT)
+    command("redrive", _redrive, shown, tables)
+    planned = command("plan", _run_plan, shown)
+    planned.add_argument("plan", type=plan, help="module.function in tidegate.plans, such as publishing.raw_to_prod")
+    planned.add_argument("snapshot", help="a folder with one <table>.parquet for each table read")
+    planned.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
     return parser
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPARK_TYPES = {"integer": "bigint", "string": "string"}
+FIELD_TYPES = ("integer", "string")
 
 # The event types that producers are known to send. Only audits look at them; row validation is structural.
 EVENT_TYPES = ("event_one", "event_two", "event_three")
@@ -24,7 +24,7 @@ class Field:
 
     def accepts(self, found: Column) -> Column:
         """Whether a value of JSON type ``found`` (SQL null for an absent key) satisfies this field."""
-        allowed = [self.json_type] if self.json_type in SPARK_TYPES else []
+        allowed = [self.json_type] if self.json_type in FIELD_TYPES else []
         if self.nullable:
             allowed.append("null")
         if not self.required:

@@ -39,8 +39,11 @@ def format_instant(instant: Column | str) -> Column:
 
 
 def utc_digits(instant: Column | str, length: int) -> Column:
-    """The first ``length`` digits of ``yyyyMMddHHmmss`` in UTC."""
-    return F.substring(F.translate(_utc_wall_clock(instant), "- :", ""), 1, length)
+    """The first ``length`` digits of ``yyyyMMddHHmm`` in UTC. Arithmetic is far cheaper per row than formatting."""
+    day, minute = utc_date(instant), F.floor(F.pmod(F.unix_seconds(instant), F.lit(DAY_SECONDS)) / 60)
+    date_digits = (F.year(day) * 100 + F.month(day)) * 100 + F.day(day)
+    digits = date_digits.cast("bigint") * 10_000 + F.floor(minute / 60) * 100 + minute % 60
+    return F.substring(F.lpad(digits.cast("string"), 12, "0"), 1, length)
 
 
 def year_month(instant: Column | str) -> Column:

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEEDS_ESCAPE = r'[^ -~]|["\\]'
+# Printable ASCII without the quote and the backslash.
+_NEEDS_NO_ESCAPE = r"\A[ !#-\[\]-~]*\z"
 # Stands in for an escaped backslash; encoded JSON never holds a bare control character.
 _PLACEHOLDER = "\x01"
 
@@ -21,7 +22,7 @@ def json_string(text: Column) -> Column:
     in_array = F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"})
     encoded = F.replace(F.btrim(in_array, F.lit("[]")), F.lit("\x7f"), F.lit("\\u007f"))
     plain = F.concat(F.lit('"'), text, F.lit('"'))
-    return F.when(~text.rlike(_NEEDS_ESCAPE), plain).otherwise(_lower_hex_escapes(encoded))
+    return F.when(text.rlike(_NEEDS_NO_ESCAPE), plain).otherwise(_lower_hex_escapes(encoded))
 
 
 def _lower_hex_escapes(encoded: Column) -> Column:

@@ -47,9 +47,9 @@ def json_type(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """The value if it is a 64-bit JSON integer, else null. Nothing is coerced."""
-    return F.when(json_type(value) == "integer", value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def as_string(value: Column) -> Column:
     """The decoded value if it is a JSON string, else null. Nothing is coerced."""
-    return F.when(json_type(value) == "string", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,8 @@ def is_among(column: str, values: Iterable[str]) -> Column:
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, which the optimizer folds before any row is read."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def literal_rows(spark: SparkSession, name: str, values: Iterable, value_type: str) -> DataFrame:
+    """One row for each value, in a column of that name."""
+    return spark.range(1, numPartitions=1).select(F.explode(array_literal(values, value_type)).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.instants import DAY_SECONDS, HOUR_SECONDS, floor_to, month_start, require_zone, utc_digits
-from tidegate.functions.literals import array_literal
+from tidegate.functions.literals import literal_rows
 
 WINDOW_SECONDS = 600
 WINDOW_LENGTH = timedelta(seconds=WINDOW_SECONDS)
@@ -36,6 +36,12 @@ def job_run_id(window_start: Column | str) -> Column:
     return F.concat(F.lit("w"), utc_digits(window_start, 12))
 
 
+def window_bounds(run_id: Column | str) -> dict[str, Column]:
+    """``window_start`` and ``window_end`` of the window that owns an id."""
+    start = F.to_timestamp(F.concat(run_id, F.lit("Z")), "'w'yyyyMMddHHmmX")
+    return {"window_start": start, "window_end": F.timestamp_seconds(F.unix_seconds(start) + WINDOW_SECONDS)}
+
+
 def slot_of(instant: Column | str) -> Column:
     """The slot in which an instant falls."""
     return F.floor(F.unix_seconds(instant) / WINDOW_SECONDS)
@@ -145,15 +151,10 @@ class Windows:
         ordered = sorted(self.slots)
         return (Windows(frozenset(ordered[at : at + size])) for at in range(0, len(ordered), size))
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """One row per window: ``slot``, ``job_run_id``, ``window_start`` and ``window_end``."""
-        slots = spark.range(1, numPartitions=1).select(
-            F.explode(array_literal(sorted(self.slots), "bigint")).alias("slot")
-        )
-        slot = F.col("slot")
-        return slots.select(
-            slot,
-            slot_id(slot).alias("job_run_id"),
-            slot_start(slot).alias("window_start"),
-            slot_start(slot + 1).alias("window_end"),
-        )
+    def slot_rows(self, spark: SparkSession) -> DataFrame:
+        """One row per window, with its ``slot``."""
+        return literal_rows(spark, "slot", sorted(self.slots), "bigint")
+
+    def id_rows(self, spark: SparkSession) -> DataFrame:
+        """One row per window, with its ``job_run_id``."""
+        return literal_rows(spark, "job_run_id", sorted(self.ids), "string")

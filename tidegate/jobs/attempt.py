@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegate import schemas
 from tidegate.functions.literals import is_among
-from tidegate.functions.windows import Windows
+from tidegate.functions.windows import Windows, window_bounds
 from tidegate.operators.run_state import FAILED, SUCCESS
 from tidegate.sources.tables import Table
 
@@ -36,22 +36,19 @@ class Attempt:
         try:
             yield
         except Exception as error:
-            # Reading is lazy, so a damaged source file shows only when validation pulls its rows.
+            # Damage inside the payload column of a source file shows only when validation reads that column.
             unreadable = name == "validation" and "FAILED_READ_FILE" in str(error)
             self.failure = "read_failed" if unreadable else f"{name}_failed"
             raise
 
     def success_rows(self, counts: DataFrame) -> DataFrame:
-        """One row per window. A window that is not in ``counts`` was empty."""
-        measured = self._windows.frame(self._spark).join(counts, "job_run_id", "left")
-        measures = {name: F.coalesce(name, F.lit(0)) for name in _COUNTS}
-        measures["unexpected_columns"] = F.coalesce("unexpected_columns", F.array())
-        return self._stamp(measured.withColumns(measures), SUCCESS, None)
+        """One row for each window in ``counts``."""
+        return self._stamp(counts, SUCCESS, None)
 
     def failure_rows(self) -> DataFrame:
         """One row per window, naming the failed step. No count is reported, since none can be vouched for."""
         measures = {name: F.lit(0) for name in _COUNTS} | {"unexpected_columns": F.array()}
-        return self._stamp(self._windows.frame(self._spark).withColumns(measures), FAILED, self.failure)
+        return self._stamp(self._windows.id_rows(self._spark).withColumns(measures), FAILED, self.failure)
 
     def recorded_in(self, statistics: Table) -> DataFrame:
         """The rows that this attempt has stored."""
@@ -60,6 +57,7 @@ class Attempt:
 
     def _stamp(self, measured: DataFrame, status: str, error_message: str | None) -> DataFrame:
         outcome = {
+            **window_bounds("job_run_id"),
             "source_table": F.lit(self._source_table),
             "run_started_at": F.lit(self._started_at),
             "run_completed_at": F.lit(datetime.now(UTC)),

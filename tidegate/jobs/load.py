@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+from datetime import UTC, datetime
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate import schemas
 from tidegate.functions.instants import format_instant
-from tidegate.operators.defects import DEFECTS, requested_count, serialize_with_defects
+from tidegate.operators.defects import DEFECTS, DefectMasks, requested_count, require_known
 from tidegate.operators.envelopes import pack, serialize
-from tidegate.operators.numbering import number_rows
+from tidegate.operators.groups import attach
+from tidegate.operators.numbering import Reservation, number_in_blocks, reserve_numbers
 from tidegate.sources import layouts
 from tidegate.sources.id_state import IdState
 from tidegate.sources.raw import DEFAULT_CHUNK_ROWS, append_envelopes, require_chunk_size
@@ -19,6 +23,11 @@ from tidegate.sources.tables import AppendOnlyTable
 
 logger = logging.getLogger(__name__)
 
+# A batch is joined and numbered in blocks of 2^14 record numbers, so a huge one is spread over many tasks.
+_BLOCK_BITS = 14
+# A block is a row of about 200 bytes, so a broadcast stays near 20 MB. More blocks are joined by a shuffle.
+_MOST_BROADCAST_BLOCKS = 100_000
+
 
 class LoadReport(NamedTuple):
     """What a load wrote and the ids it took. With no rows, ``last_id`` is one below ``first_id``."""
@@ -50,26 +59,73 @@ class Loader:
 
     def load(self, requests: DataFrame, records: DataFrame) -> LoadReport:
         """Load the records that have a request as clean events. Defect counts are ignored."""
-        events, ids = self._number(requests.select("batch_id", "run_ts"), records)
-        # Numbering leaves the rows in the order of the table, so the write needs no shuffle of its own.
-        return self._commit(serialize(events), ids, clustered=True)
+        reserved = self._reserve_ids(requests.select("batch_id", "run_ts"), records)
+        return self._commit(serialize(_events(records, reserved)), reserved.numbers)
 
     def load_with_defects(self, requests: DataFrame, records: DataFrame, seed: int) -> LoadReport:
         """Load the records of the accepted requests, each batch with exactly the defects it asks for."""
-        events, ids = self._number(check_defect_counts(requests).where("accepted").drop("accepted"), records)
-        counts = {defect: F.max(defect) for defect in DEFECTS}
-        return self._commit(serialize_with_defects(events, counts, seed, run=["batch_id"]), ids, clustered=False)
-
-    def _number(self, requests: DataFrame, records: DataFrame) -> tuple[DataFrame, range]:
-        """The requested records with their ids and their batch's one timestamp, and the ids taken."""
-        taken = self.state.read()
-        rows, last_id = number_rows(records.join(requests, "batch_id"), ["run_ts", "batch_id", "record_no"], "id", taken)
-        stamped = rows.withColumns({"loaded_at": F.col("run_ts"), "event_ts": format_instant("run_ts")})
-        return stamped, range(taken + 1, last_id + 1)
-
-    def _commit(self, payloads: DataFrame, ids: range, clustered: bool) -> LoadReport:
-        written = append_envelopes(self.table, pack(payloads), self._chunk_rows, clustered)
+        reserved = self._reserve_ids(check_defect_counts(requests).where("accepted").drop("accepted"), records)
+        batches = reserved.blocks.groupBy("batch_id").agg(
+            F.sum("records").alias("run_rows"),
+            F.min("first_record").alias("first_key"),
+            (F.min("offset") + 1).alias("first_id"),
+        )
+        masks = DefectMasks("record_no", seed)
+        keys = _join_blocks(records.select("batch_id", "record_no"), _add_to_blocks(reserved, batches))
+        cutoffs = masks.cutoffs(keys, run=["batch_id", "first_key", "first_id"])
+        events = _events(records, _add_to_blocks(reserved, cutoffs))
+        return self._commit(events.withColumn("data", masks.payload("first_id")), reserved.numbers)
+
+    def load_run(self, records: DataFrame, seed: int = 0, **defects: int | str) -> tuple[str, LoadReport]:
+        """Load ``record_no``, ``event_type`` and ``message`` as one new batch, stamped now; return its id and report.
+
+        Each of ``defects`` is a number of rows or ``"ALL"``.
+        """
+        require_known(defects)
+        batch_id = uuid4().hex
+        stamp = {"batch_id": F.lit(batch_id), "run_ts": F.lit(datetime.now(UTC))}
+        counts = {defect: F.lit(str(defects.get(defect, 0))) for defect in DEFECTS}
+        request = self.table.spark.range(1, numPartitions=1).withColumns(stamp | counts).drop("id")
+        batch = records.withColumn("batch_id", stamp["batch_id"])
+        if not defects:
+            return batch_id, self.load(request, batch)
+        if not check_defect_counts(request).first().accepted:
+            raise ValueError(f"a defect count is a number of rows or ALL, got {defects}")
+        return batch_id, self.load_with_defects(request, batch, seed)
+
+    def _reserve_ids(self, requests: DataFrame, records: DataFrame) -> Reservation:
+        """The next ids, dealt out to the blocks of the requested records. Each block carries its request."""
+        blocks = records.groupBy("batch_id", _block()).agg(
+            F.count("*").alias("records"), F.min("record_no").alias("first_record")
+        )
+        requested = blocks.join(requests, "batch_id")
+        return reserve_numbers(requested, ["run_ts", "batch_id", "block"], "records", after=self.state.read())
+
+    def _commit(self, payloads: DataFrame, ids: range) -> LoadReport:
+        # Numbering leaves the rows in the order of the table, so the write needs no shuffle of its own.
+        written = append_envelopes(self.table, pack(payloads), self._chunk_rows, clustered=True)
         report = LoadReport(written, ids.start, ids.stop - 1)
         self.state.save(report.last_id)
         logger.info("loaded %s: %s", self.table.name, report)
         return report
+
+
+def _block() -> Column:
+    return F.shiftright("record_no", _BLOCK_BITS).alias("block")
+
+
+def _add_to_blocks(reserved: Reservation, per_batch: DataFrame) -> Reservation:
+    return reserved._replace(blocks=attach(reserved.blocks, per_batch, ["batch_id"], "left"))
+
+
+def _join_blocks(records: DataFrame, reserved: Reservation) -> DataFrame:
+    """The requested records with all that their blocks carry."""
+    blocks = F.broadcast(reserved.blocks) if reserved.block_count <= _MOST_BROADCAST_BLOCKS else reserved.blocks
+    return records.select("*", _block()).join(blocks, ["batch_id", "block"])
+
+
+def _events(records: DataFrame, reserved: Reservation) -> DataFrame:
+    """The requested records with their ids and their batch's one timestamp."""
+    stamped = reserved.blocks.withColumn("event_ts", format_instant("run_ts")).withColumnRenamed("run_ts", "loaded_at")
+    placed = _join_blocks(records.select(*schemas.PENDING_RECORD.names), reserved._replace(blocks=stamped))
+    return number_in_blocks(placed, "record_no", "id", reserved.numbers)

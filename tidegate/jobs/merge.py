@@ -22,12 +22,12 @@ def merge_by_key(
 ) -> None:
     """Keep, for each key, the first of its stored and incoming rows in the order of ``precedence``.
 
-    The key must determine the partition. Only the partitions that the increment falls in are read and rewritten. The
-    order may use the boolean column :data:`INCOMING`.
+    The key must determine the partition and the cluster. Only the partitions that the increment falls in are read and
+    rewritten. The order may use the boolean column :data:`INCOMING`.
     """
     with cached(_candidates(table, increment, key, precedence)) as incoming:
         if touched := partition_values(incoming, table.layout.partition):
-            table.overwrite(_winners(table.read(touched), incoming, key, precedence))
+            table.overwrite(_winners(table, touched, incoming, key, precedence), clustered=True)
 
 
 def merge_windows_by_month(
@@ -41,11 +41,12 @@ def merge_windows_by_month(
     month = table.layout.partition
     with cached(_candidates(table, increment, key, precedence)) as incoming:
         placed = incoming.select("job_run_id", month).distinct().collect()
-        arriving = {row[month] for row in placed}
         rivals = table.read().where(is_among("job_run_id", {row.job_run_id for row in placed}))
-        touched = arriving | partition_values(rivals, month)
-        with cached(_winners(table.read(touched), incoming, key, precedence)) as merged:
-            table.overwrite(merged, emptied=touched - partition_values(merged, month))
+        homes = {*placed, *rivals.select("job_run_id", month).distinct().collect()}
+        touched = {row[month] for row in homes}
+        merged = _winners(table, touched, incoming, key, precedence)
+        may_move = len(homes) > len({row.job_run_id for row in homes})
+        table.overwrite(merged, touched - partition_values(merged, month) if may_move else (), clustered=True)
 
 
 def _candidates(
@@ -55,8 +56,16 @@ def _candidates(
     return table.layout.with_partition(first_per_key(rows, key, precedence))
 
 
-def _winners(stored: DataFrame, incoming: DataFrame, key: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
-    return first_per_key(incoming.unionByName(stored.withColumn(INCOMING, F.lit(False))), key, precedence)
+def _winners(
+    table: ReplaceableTable, touched: set[str], incoming: DataFrame, key: Sequence[str], precedence: Sequence[Column]
+) -> DataFrame:
+    """The merged rows of the ``touched`` partitions. One shuffle serves both the merge and the write."""
+    rivals = incoming.unionByName(table.read(touched).withColumn(INCOMING, F.lit(False)))
+    if table.layout.cluster is None:
+        return first_per_key(rivals, key, precedence)
+    # A key has at most two rows by now, so nothing is lost by shuffling before the rows are reduced.
+    grouped = rivals.withColumn("_cluster", table.layout.cluster()).repartition("_cluster")
+    return first_per_key(grouped, ["_cluster", *key], precedence)
 
 
 def merge_statistics(table: ReplaceableTable, attempts: DataFrame) -> None:

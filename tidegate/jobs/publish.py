@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegate import schemas
 from tidegate.functions.instants import parse_instant, utc_date
 from tidegate.functions.literals import is_among
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
-from tidegate.operators.groups import first_per_key
+from tidegate.operators.groups import first_per_key, without
 from tidegate.operators.run_state import window_states
 from tidegate.session import freeze
+from tidegate.sources.layouts import is_clustered
 from tidegate.sources.tables import ReplaceableTable, partition_values
 from tidegate.sources.warehouse import Warehouse
 
 
-def publish_ready_windows(warehouse: Warehouse, limits: AuditLimits = DEFAULT_LIMITS) -> set[str]:
-    """:func:`promote` the staged windows whose latest run succeeded, and return the ids of those published."""
+def ready_windows(warehouse: Warehouse) -> set[str]:
+    """The staged windows whose latest run succeeded."""
     staged = warehouse.staging.ensure().partitions()
     states = window_states(warehouse.statistics.ensure().read().where(is_among("job_run_id", staged)))
-    return promote(warehouse, partition_values(states.where("done")), limits)
+    return partition_values(states.where("done"))
+
+
+def publish_ready_windows(warehouse: Warehouse, limits: AuditLimits = DEFAULT_LIMITS) -> set[str]:
+    """:func:`promote` the :func:`ready_windows`, and return the ids of those published."""
+    return promote(warehouse, ready_windows(warehouse), limits)
 
 
 def promote(warehouse: Warehouse, windows: Iterable[str], limits: AuditLimits = DEFAULT_LIMITS) -> set[str]:
@@ -31,17 +38,33 @@ def promote(warehouse: Warehouse, windows: Iterable[str], limits: AuditLimits =
     without staged rows has no audit row and therefore never clears prod.
     """
     staging, prod = warehouse.staging, warehouse.prod.ensure()
-    passed = partition_values(audit_windows(staging.read(windows), limits=limits).where("passed"))
+    staged = staging.read(windows)
+    passed = partition_values(audit_windows(staged, limits=limits).where("passed"))
     if passed:
-        prod.overwrite(staging.read(passed), clustered=True)
+        prod.overwrite(staged.where(is_among("job_run_id", passed)), clustered=True)
         staging.drop_partitions(passed)
     return passed
 
 
+def drop_retry_copies(staging: ReplaceableTable, windows: Iterable[str]) -> set[str]:
+    """Keep one of each set of equal rows in these staged windows, and return the ids of the windows rewritten.
+
+    Staging keeps the copies that a producer's retries make, and enough of them fail a sound window's audit. Windows
+    without copies are found from their hashes alone and are not rewritten.
+    """
+    staged = staging.read(windows)
+    envelopes = staged.groupBy("job_run_id", "batch_id", "hashed_json").count()
+    if affected := partition_values(envelopes.where(F.col("count") > 1)):
+        events = staged.where(is_among("job_run_id", affected)).groupBy("job_run_id", *schemas.EVENT.names)
+        staging.overwrite(events.agg(F.min("processed_at").alias("processed_at")))
+    return affected
+
+
 def publish_typed(staged: DataFrame, typed: ReplaceableTable) -> None:
     """Replace the windows of ``staged`` in a table where ``event_ts`` is also a timestamp, or null if unreadable."""
     timed = staged.withColumn("event_time", parse_instant(F.col("event_ts")))
-    typed.ensure().overwrite(timed.withColumn("event_date", utc_date("event_time")))
+    dated = timed.withColumn("event_date", utc_date("event_time"))
+    typed.ensure().overwrite(dated, clustered=is_clustered(staged, "job_run_id"))
 
 
 def append_unseen_payloads(staged: DataFrame, prod: ReplaceableTable) -> DataFrame:
@@ -51,18 +74,31 @@ def append_unseen_payloads(staged: DataFrame, prod: ReplaceableTable) -> DataFra
         For each staged window, how its ``staged_rows`` divide into ``already_published``, ``inserted`` and
         ``repeats_skipped``.
     """
-    published = prod.ensure().read().select("hashed_json").distinct().withColumn("known", F.lit(True))
-    # Frozen, since the report describes prod as it was before the append. A payload has one row per window here.
-    payloads = freeze(staged.groupBy("hashed_json", "job_run_id").count().join(published, "hashed_json", "left"))
-    unseen = payloads.where(F.col("known").isNull()).groupBy("hashed_json").agg(F.min("job_run_id").alias("job_run_id"))
-
-    first_copies = first_per_key(staged, ["hashed_json"], ["job_run_id", "source_loaded_at", "batch_id", "processed_at"])
-    prod.append(first_copies.join(unseen, "hashed_json", "left_semi"))
-
-    sizes = payloads.groupBy("job_run_id").agg(
-        F.sum("count").alias("staged_rows"),
-        F.sum(F.when(F.col("known"), F.col("count")).otherwise(0)).alias("already_published"),
+    published = prod.ensure().read()
+    # Frozen, since it describes prod as it is before the append.
+    report = freeze(_account_for_payloads(staged, published))
+    earliest = ["job_run_id", "source_loaded_at", "batch_id", "processed_at"]
+    prod.append(without(first_per_key(staged, ["hashed_json"], earliest), published, ["hashed_json"]))
+    return report
+
+
+def _account_for_payloads(staged: DataFrame, published: DataFrame) -> DataFrame:
+    """A payload is reduced to a row for each staged window and, if it is published, a first row without a window."""
+    sightings = staged.select("hashed_json", "job_run_id").union(published.select("hashed_json", F.lit(None)))
+    in_order = Window.partitionBy("hashed_json").orderBy(F.asc_nulls_first("job_run_id"))
+    first_window, rows = F.col("first_window"), F.sum("count")
+    known = F.sum(F.when(first_window.isNull(), F.col("count")).otherwise(0))
+    inserted = F.count_if(first_window == F.col("job_run_id"))
+    return (
+        sightings.groupBy("hashed_json", "job_run_id")
+        .count()
+        .withColumn("first_window", F.first("job_run_id").over(in_order))
+        .where(F.col("job_run_id").isNotNull())
+        .groupBy("job_run_id")
+        .agg(
+            rows.alias("staged_rows"),
+            known.alias("already_published"),
+            inserted.alias("inserted"),
+            (rows - known - inserted).alias("repeats_skipped"),
+        )
     )
-    inserts = unseen.groupBy("job_run_id").agg(F.count("*").alias("inserted"))
-    report = sizes.join(inserts, "job_run_id", "left").fillna(0, "inserted")
-    return report.withColumn("repeats_skipped", F.col("staged_rows") - F.col("already_published") - F.col("inserted"))

@@ -11,7 +11,7 @@ from tidegate.functions.instants import require_zone
 from tidegate.functions.literals import is_among
 from tidegate.operators.groups import count_side_by_side, first_per_key
 from tidegate.operators.repair import recover_events
-from tidegate.operators.routing import flatten_verdict, staging_rows
+from tidegate.operators.routing import error_columns, staging_rows
 from tidegate.operators.validation import validate
 from tidegate.session import freeze
 from tidegate.sources.tables import ReplaceableTable, partition_values
@@ -55,7 +55,9 @@ def redrive(warehouse: Warehouse) -> DataFrame:
     """
     stored = warehouse.quarantine.read()
     newest = first_per_key(stored, _PAYLOAD, [F.desc("quarantined_at"), "loaded_at", "batch_id"])
-    checked = freeze(flatten_verdict(validate(newest.withColumnRenamed("validation_errors", "stored_errors"))))
+    validated = validate(newest.withColumnRenamed("validation_errors", "stored_errors"))
+    verdict = {**error_columns(), "event": F.when(F.col("valid"), F.col("event"))}
+    checked = freeze(validated.withColumns(verdict).drop("errors", "extra_keys"))
     windows = freeze(
         checked.groupBy("job_run_id")
         .agg(

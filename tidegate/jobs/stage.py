@@ -2,6 +2,9 @@
 
 One window and a year of windows go through the same code, as a fixed number of Spark jobs per pass. Nothing is rolled
 back after an error: the next run replaces whatever the failed one left.
+
+Valid rows are the bulk of the data, so they are never cached, and not shuffled either if the raw files are in order
+of time. One scan keeps only the rejects and the counts; a second streams the valid rows into staging.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from tidegate import schemas
 from tidegate.functions.literals import is_among
 from tidegate.functions.windows import WINDOWS_PER_DAY, Windows, derive_job_run_id
 from tidegate.jobs.attempt import Attempt
-from tidegate.operators.routing import quarantine_rows, route, staging_rows, window_counts, window_tally
-from tidegate.operators.run_state import window_states
+from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows, window_counts, window_tally
+from tidegate.operators.run_state import window_states, windows_with_late_rows
 from tidegate.operators.window_requests import check_requests
-from tidegate.session import cached
-from tidegate.sources.raw import scan_windows
+from tidegate.session import cached, freeze
+from tidegate.sources.raw import is_in_window_order, scan_since, scan_windows
 from tidegate.sources.tables import AppendOnlyTable, ReplaceableTable, Source, partition_values
 from tidegate.sources.warehouse import Warehouse
 
@@ -67,23 +70,32 @@ def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
                 table.ensure()
         with attempt.step("read"):
             envelopes = scan_windows(raw.read(), windows)
-        with cached(route(envelopes)) as routed, cached(window_counts(window_tally(routed))) as counts:
+            in_order = is_in_window_order(envelopes)
+        routed = route(envelopes)
+        with cached(findings(routed)) as found:
             with attempt.step("validation"):
+                counts = _count(found, windows)
                 sizes = counts.select("job_run_id", "rows_written_staging", "rows_quarantined").collect()
             with attempt.step("staging_write"):
-                filled = {window for window, staged, _ in sizes if staged}
-                warehouse.staging.overwrite(staging_rows(routed), emptied=windows.ids - filled)
+                emptied = [window for window, staged, _ in sizes if not staged]
+                warehouse.staging.overwrite(staging_rows(routed), emptied, clustered=in_order)
             with attempt.step("quarantine_write"):
-                filled = {window for window, _, quarantined in sizes if quarantined}
-                warehouse.quarantine.overwrite(quarantine_rows(routed), emptied=windows.ids - filled)
-            with attempt.step("stats_write"):
-                warehouse.statistics.append(attempt.success_rows(counts))
+                emptied = [window for window, _, quarantined in sizes if not quarantined]
+                warehouse.quarantine.overwrite(quarantine_rows(found), emptied)
+        with attempt.step("stats_write"):
+            warehouse.statistics.append(attempt.success_rows(counts), clustered=True)
     except Exception:
         _record_failure(attempt, warehouse.statistics)
         raise
     return attempt.recorded_in(warehouse.statistics)
 
 
+def _count(found: DataFrame, windows: Windows) -> DataFrame:
+    """The counts of each of the windows, with zeros for an empty one."""
+    nothing = windows.id_rows(found.sparkSession).withColumn("row_count", F.lit(0))
+    return freeze(window_counts(window_tally(found).unionByName(nothing, allowMissingColumns=True)))
+
+
 def _record_failure(attempt: Attempt, statistics: AppendOnlyTable) -> None:
     """Store the failed rows if possible. A second error is only logged, so that it cannot hide the first."""
     try:
@@ -92,16 +104,27 @@ def _record_failure(attempt: Attempt, statistics: AppendOnlyTable) -> None:
         logger.exception("could not record %s in %s", attempt.failure, statistics.name)
 
 
-def open_windows(raw: Source, statistics: AppendOnlyTable) -> Windows:
-    """The windows that have raw rows but no successful last run."""
-    loaded = Windows.holding(raw.read())
+def open_windows(raw: Source, statistics: AppendOnlyTable, since: datetime | None = None) -> Windows:
+    """The windows that have raw rows but no successful last run. Rows loaded before ``since`` are not looked at."""
+    loaded = Windows.holding(scan_since(raw.read(), since))
     states = window_states(statistics.ensure().read().where(is_among("job_run_id", loaded.ids)))
     return loaded - Windows.named(partition_values(states.where("done")))
 
 
-def catch_up(raw: Source, warehouse: Warehouse) -> DataFrame:
+def late_windows(raw: Source, statistics: AppendOnlyTable, since: datetime | None = None) -> Windows:
+    """The windows that have gained raw rows since their last successful run, among those from ``since`` on."""
+    late = windows_with_late_rows(scan_since(raw.read(), since), statistics.ensure().read())
+    return Windows.named(partition_values(late))
+
+
+def catch_up(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Stage the :func:`open_windows` and no others, and return their statistics rows."""
-    return run_windows(raw, warehouse, open_windows(raw, warehouse.statistics))
+    return run_windows(raw, warehouse, open_windows(raw, warehouse.statistics, since))
+
+
+def replay_late(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+    """Stage the :func:`late_windows` again in full, and return their statistics rows."""
+    return run_windows(raw, warehouse, late_windows(raw, warehouse.statistics, since))
 
 
 class RequestOutcome(NamedTuple):
@@ -125,5 +148,5 @@ def run_requests(raw: Source, warehouse: Warehouse, requests: DataFrame) -> Requ
 
 def swap_window(raw: Source, staging: ReplaceableTable, start: datetime, end: datetime) -> None:
     """Replace one staged window in a single step, for a staging table that is read while it is written."""
-    good = staging_rows(route(scan_windows(raw.read(), Windows.single(start, end))))
-    staging.ensure().swap_in(derive_job_run_id(start), good)
+    envelopes = scan_windows(raw.read(), Windows.single(start, end))
+    staging.ensure().swap_in(derive_job_run_id(start), staging_rows(route(envelopes)), is_in_window_order(envelopes))

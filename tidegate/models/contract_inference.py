@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.json_values import json_type
-from tidegate.operators.payloads import object_payloads
+from tidegate.operators.payloads import is_object, parse_shapes
 from tidegate.session import freeze
 
 
@@ -15,7 +15,8 @@ def infer_fields(raw: DataFrame, required_from: float = 0.9, nullable_above: flo
 
     Both are decided by shares, so that an occasional defect does not loosen the contract.
     """
-    members = object_payloads(raw).select(F.posexplode_outer("members").alias("position", "field_name", "value"))
+    objects = parse_shapes(raw).where(is_object())
+    members = objects.select(F.posexplode_outer("members").alias("position", "field_name", "value"))
     # Each object is also counted at its first member, or at the null that an empty one gives.
     occurrences = freeze(
         members.groupBy("field_name", json_type(F.col("value")).alias("json_type")).agg(

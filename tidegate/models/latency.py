@@ -34,7 +34,7 @@ def fit_latency(runs: DataFrame, min_gain: float = 0.002) -> LatencyModel | None
     Least squares would bend towards the very stalls that the model is meant to expose. It is only the starting point
     for reweighted fits, each one aggregation, which go on while they cut the error by ``min_gain`` or more.
     """
-    with cached(runs.select(F.col("rows_read").cast("double").alias("x"), F.col("latency_seconds").alias("y"))) as points:
+    with cached(runs.selectExpr("double(rows_read) AS x", "latency_seconds AS y")) as points:
         best, best_error = None, float("inf")
         candidate, _ = _refit(points, F.lit(1.0))
         while candidate is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.literals import array_literal
-from tidegate.functions.windows import WINDOWS_PER_DAY, Windows, slot_of
+from tidegate.functions.windows import WINDOWS_PER_DAY, Windows, slot_of, slot_start
 from tidegate.operators.run_state import succeeded
 
 # How many windows on either side of a time of day may be pooled with it.
@@ -27,8 +27,8 @@ def forecast_volumes(statistics: DataFrame, horizon: Windows) -> DataFrame:
     history = volumes.withColumn("slot", slot_of("window_start")).where(F.col("slot") < first_slot)
     curve = _daily_curves(history, [_best_reach(history, first_slot - _BACKTEST_WINDOWS)])
     return (
-        horizon.frame(statistics.sparkSession)
-        .withColumn("time_of_day", _time_of_day(F.col("slot")))
+        horizon.slot_rows(statistics.sparkSession)
+        .withColumns({"window_start": slot_start(F.col("slot")), "time_of_day": _time_of_day(F.col("slot"))})
         .join(curve, "time_of_day", "left")
         .join(volumes, "window_start", "left")
         .select("window_start", "actual_rows", F.coalesce("forecast_rows", F.lit(0.0)).alias("forecast_rows"))

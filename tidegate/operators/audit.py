@@ -42,5 +42,5 @@ def audit_windows(staged: DataFrame, *more_metrics: Column, limits: AuditLimits
         F.when(F.col("distinct_id_ratio") < limits.min_distinct_id_ratio, "distinct_ids"),
         F.when(F.col("empty_message_ratio") > limits.max_empty_message_ratio, "empty_messages"),
     )
-    judged = measured.withColumn("failed_checks", F.array_compact(failed))
-    return judged.withColumn("passed", F.size("failed_checks") == 0)
+    checked = measured.withColumn("failed_checks", F.array_compact(failed))
+    return checked.withColumn("passed", F.size("failed_checks") == 0)

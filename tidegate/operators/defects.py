@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.json_text import json_object
 from tidegate.operators.envelopes import event_members
-from tidegate.operators.groups import attach
+from tidegate.operators.groups import as_constants
 from tidegate.operators.numbering import LARGEST_ID
-from tidegate.operators.payloads import member
+from tidegate.operators.payloads import is_object, member
 from tidegate.operators.sampling import draw, draw_cutoffs
-from tidegate.session import freeze
 
 # The defects by the names that load requests use, and the largest value of the user_id that one of them adds.
 DEFECTS = ("null_message", "duplicate_id", "extra_user_id", "missing_event_ts", "rename_event_type")
 LARGEST_USER_ID = 10_000_000
 
 
+def require_known(defects: Iterable[str]) -> None:
+    """Refuse a misspelt defect, which would otherwise hit no row."""
+    if unknown := set(defects) - set(DEFECTS):
+        raise ValueError(f"unknown defects: {sorted(unknown)}")
+
+
 def requested_count(text: Column) -> Column:
     """A defect count as typed in a load request: digits, ``ALL`` in any case, or null for none.
 
@@ -37,64 +43,75 @@ def symptoms() -> dict[str, Column]:
     """Whether a parsed payload shows each of the defects that can be seen in a single row. Never null."""
     return {
         "null_message": F.is_variant_null(member("message")),
-        "missing_event_ts": F.col("members").isNotNull() & member("event_ts").isNull(),
+        "missing_event_ts": is_object() & member("event_ts").isNull(),
         "renamed_event_type": member("event_type").isNull() & member("type").isNotNull(),
         "extra_user_id": member("user_id").isNotNull(),
     }
 
 
-def serialize_with_defects(
-    events: DataFrame, counts: Mapping[str, Column | int], seed: int, run: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``data``: each event as JSON, with every defect on exactly the requested number of each run's rows.
+def serialize_with_defects(events: DataFrame, counts: Mapping[str, Column | int], seed: int) -> DataFrame:
+    """Add ``data``: the events of one run as JSON, with every defect on exactly the requested number of them.
 
-    The columns ``run`` tell the runs apart; without any, all events are one run. Ids must be unique within a run.
-    ``counts`` gives a number, or an aggregate over a run's rows, for each defect wanted. The masks are independent, so
-    a row may get several defects. A run's first event keeps its id, for that is the id which ``duplicate_id`` copies.
+    Ids must be unique. ``counts`` gives a number, or an aggregate over the events, for each defect wanted.
     """
-    if unknown := set(counts) - set(DEFECTS):
-        raise ValueError(f"unknown defects: {sorted(unknown)}")
-    wanted = [F.lit(counts.get(defect, 0)).cast("bigint").alias(f"_wanted_{defect}") for defect in DEFECTS]
-    runs = freeze(events.groupBy(*run).agg(F.count("*").alias("_run_rows"), F.min("id").alias("_first_id"), *wanted))
-    cutoffs = _cutoffs(attach(events.select(*run, "id"), runs, run), run, seed)
-    marked = attach(events, attach(runs.select(*run, "_first_id"), cutoffs, run, "left"), run)
-
-    def if_hit(defect: str, then: Column | str | None, otherwise: Column | None) -> Column:
-        return F.when(_draw(defect, seed) <= F.col(f"_cutoff_{defect}"), then).otherwise(otherwise)
-
-    clean = event_members()
-    user_id = F.pmod(draw("id", seed, "user_id"), F.lit(LARGEST_USER_ID)) + 1
-    members = {
-        "id": if_hit("duplicate_id", F.col("_first_id").cast("string"), clean["id"]),
-        "event_type": if_hit("rename_event_type", None, clean["event_type"]),
-        "event_ts": if_hit("missing_event_ts", None, clean["event_ts"]),
-        "message": if_hit("null_message", "null", clean["message"]),
-        "type": if_hit("rename_event_type", clean["event_type"], None),
-        "user_id": if_hit("extra_user_id", user_id.cast("string"), None),
-    }
-    return marked.select(*events.columns, json_object(members).alias("data"))
-
+    require_known(counts)
+    wanted = [F.lit(counts.get(defect, 0)).cast("bigint").alias(defect) for defect in DEFECTS]
+    run = as_constants(events.agg(F.count("*").alias("run_rows"), F.min("id").alias("first_key"), *wanted))
+    masks = DefectMasks("id", seed)
+    cutoffs = as_constants(masks.cutoffs(events.select("id").withColumns(run), run=[]))
+    marked = events.withColumns({"first_key": run["first_key"], **cutoffs})
+    return marked.select(*events.columns, masks.payload(first_id="first_key").alias("data"))
 
-def _draw(defect: str, seed: int) -> Column:
-    """A row's draw for a defect; null if the row cannot get it."""
-    drawn = draw("id", seed, defect)
-    return F.when(F.col("id") != F.col("_first_id"), drawn) if defect == "duplicate_id" else drawn
 
+@dataclass(frozen=True)
+class DefectMasks:
+    """Which rows of each run get which defect, decided by a ``bigint`` column that is unique within a run.
 
-def _cutoffs(ids: DataFrame, run: Sequence[str], seed: int) -> DataFrame:
-    """One row per run, with the largest draw that still gets each defect."""
+    The masks are independent, so a row may get several defects. The row with a run's smallest key, ``first_key``,
+    keeps its id, for that is the id which ``duplicate_id`` copies.
+    """
 
-    def candidate(defect: str) -> Column:
-        population = F.col("_run_rows") - int(defect == "duplicate_id")
-        return F.struct(
-            F.lit(defect).alias("defect"),
-            _draw(defect, seed).alias("draw"),
-            population.alias("population"),
-            F.least(f"_wanted_{defect}", population).alias("quota"),
+    key: str
+    seed: int
+
+    def cutoffs(self, keys: DataFrame, run: Sequence[str]) -> DataFrame:
+        """At most one row per run, with the largest draw that still gets each defect.
+
+        Each of ``keys`` carries its run's ``run_rows``, ``first_key`` and, under the defects' names, the counts wanted.
+        """
+
+        def candidate(defect: str) -> Column:
+            population = F.col("run_rows") - int(defect == "duplicate_id")
+            return F.struct(
+                F.lit(defect).alias("defect"),
+                self._draw(defect).alias("draw"),
+                population.alias("population"),
+                F.least(defect, population).alias("quota"),
+            )
+
+        draws = keys.select(*run, F.inline(F.array(*map(candidate, DEFECTS))))
+        per_defect = [
+            F.max(F.when(F.col("defect") == defect, F.col("cutoff"))).alias(f"{defect}_cutoff") for defect in DEFECTS
+        ]
+        return draw_cutoffs(draws, [*run, "defect"]).groupBy(*run).agg(*per_defect)
+
+    def payload(self, first_id: str) -> Column:
+        """The JSON text of an event that carries its run's ``first_key``, first id and :meth:`cutoffs`."""
+        hit = {defect: self._draw(defect) <= F.col(f"{defect}_cutoff") for defect in DEFECTS}
+        clean = event_members()
+        user_id = F.pmod(draw(self.key, self.seed, "user_id"), F.lit(LARGEST_USER_ID)) + 1
+        return json_object(
+            {
+                "id": F.when(hit["duplicate_id"], F.col(first_id).cast("string")).otherwise(clean["id"]),
+                "event_type": F.when(hit["rename_event_type"], None).otherwise(clean["event_type"]),
+                "event_ts": F.when(hit["missing_event_ts"], None).otherwise(clean["event_ts"]),
+                "message": F.when(hit["null_message"], "null").otherwise(clean["message"]),
+                "type": F.when(hit["rename_event_type"], clean["event_type"]),
+                "user_id": F.when(hit["extra_user_id"], user_id.cast("string")),
+            }
         )
 
-    draws = ids.select(*run, F.inline(F.array(*map(candidate, DEFECTS))))
-    per_defect = [
-        F.max(F.when(F.col("defect") == defect, F.col("cutoff"))).alias(f"_cutoff_{defect}") for defect in DEFECTS
-    ]
-    return draw_cutoffs(draws, [*run, "defect"]).groupBy(*run).agg(*per_defect)
+    def _draw(self, defect: str) -> Column:
+        """A row's draw for a defect; null if the row cannot get it."""
+        drawn = draw(self.key, self.seed, defect)
+        return F.when(F.col(self.key) != F.col("first_key"), drawn) if defect == "duplicate_id" else drawn

@@ -17,19 +17,32 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def without(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows``, just reduced to one per key, whose key is not in ``known``.
+
+    Catalyst would move an anti join below the reduction, and so shuffle all copies of a hot key to one task. It leaves
+    an outer join in place, where that also reuses the shuffle of the reduction.
+    """
+    marked = known.select(*key).distinct().withColumn("_known", F.lit(True))
+    return rows.join(marked, list(key), "left").where(F.col("_known").isNull()).select(*rows.columns)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` that has one row per key.
 
     Spark broadcasts the lookup if it is under the size threshold, and otherwise splits the hot partitions of ``rows``.
     It can split only when both sides come straight from a shuffle, which a lookup that was just aggregated by the key
-    does not; the rebalance sees to that. With no key, the lookup's single row is added to every row.
+    does not; the rebalance sees to that.
     """
-    if not key:
-        (values,) = lookup.take(2)
-        return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in lookup.schema})
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
 
+def as_constants(summary: DataFrame) -> dict[str, Column]:
+    """The columns of an aggregate over a whole table, computed now, as literals."""
+    values = summary.first()
+    return {field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema}
+
+
 def count_side_by_side(key: str, **tables: DataFrame) -> DataFrame:
     """One row per key in any of the tables, with each table's row count under its name; zero where it has none."""
     first, *others = [rows.select(key, F.lit(number).alias("_table")) for number, rows in enumerate(tables.values())]

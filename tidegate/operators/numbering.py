@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.literals import array_literal
@@ -15,6 +16,8 @@ from tidegate.session import freeze
 LARGEST_ID = 2**63 - 1
 # monotonically_increasing_id() is the partition number followed by this many bits of row position.
 _POSITION_BITS = 33
+_FEWEST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 class Numbered(NamedTuple):
@@ -24,6 +27,14 @@ class Numbered(NamedTuple):
     last: int
 
 
+class Reservation(NamedTuple):
+    """Blocks with their ``offset``, how many of them there are, and the numbers that they share."""
+
+    blocks: DataFrame
+    block_count: int
+    numbers: range
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> Numbered:
     """Add column ``name`` with ``after + 1`` to ``after + n`` in ascending ``order``.
 
@@ -39,10 +50,44 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     )
     partition = F.shiftright("_place", _POSITION_BITS).cast("int")
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
+    offsets = _offsets(dict(ordered.groupBy(partition).count().collect()), after)
+    number = array_literal(offsets, "bigint")[partition] + position + 1
+    return Numbered(ordered.withColumn(name, number).drop("_place"), offsets[-1])
+
+
+def reserve_numbers(blocks: DataFrame, order: Sequence[str], size: str, after: int = 0) -> Reservation:
+    """Give each block ``size`` numbers, in an ascending ``order`` without ties: those following its ``offset``.
+
+    With :func:`number_in_blocks`, this numbers wide rows while only their block sizes are sorted and checkpointed.
+    """
+    ranged = freeze(blocks.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = ranged.groupBy("_range").agg(F.sum(size).alias("rows"), F.count("*").alias("blocks")).collect()
+    offsets = _offsets({part["_range"]: part.rows for part in ranges}, after)
+    within = F.sum(size).over(Window.partitionBy("_range").orderBy(*order)) - F.col(size)
+    placed = ranged.withColumn("offset", array_literal(offsets, "bigint")[F.col("_range")] + within).drop("_range")
+    return Reservation(placed, sum(part.blocks for part in ranges), range(after + 1, offsets[-1] + 1))
 
-    sizes = dict(ordered.groupBy(partition).count().collect())
+
+def number_in_blocks(rows: DataFrame, order: str, name: str, numbers: range) -> DataFrame:
+    """Add column ``name`` to rows that carry their block's ``offset`` among the reserved ``numbers``.
+
+    ``order`` is unique within a block. Each task gets one stretch of the numbers, and returns its rows in their order.
+    """
+    fair_share = math.ceil(len(numbers) / rows.sparkSession.sparkContext.defaultParallelism)
+    per_task = min(max(fair_share, _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
+    task = F.expr(f"int((offset - {numbers.start - 1}) div {per_task})")
+    stretch = Window.partitionBy("_task").orderBy("offset", order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("_task", task)
+        .repartitionById(max(math.ceil(len(numbers) / per_task), 1), "_task")
+        .withColumn(name, F.first("offset").over(stretch) + F.row_number().over(stretch))
+        .drop("_task", "offset")
+    )
+
+
+def _offsets(sizes: Mapping[int, int], after: int) -> list[int]:
+    """The last number before each partition, followed by the last number of all."""
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=after))
     if offsets[-1] > LARGEST_ID:
         raise OverflowError(f"{offsets[-1] - after} numbers after {after} do not fit 64 bits")
-    number = array_literal(offsets, "bigint")[partition] + position + 1
-    return Numbered(ordered.withColumn(name, number).drop("_place"), offsets[-1])
+    return offsets

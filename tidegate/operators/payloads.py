@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.json_values import as_integer, is_one_value, marked_value, parse_marked
+from tidegate.contract import EVENT_CONTRACT, Contract, Field
+from tidegate.functions.json_values import as_integer, as_string, is_one_value, marked_value, parse_marked
+from tidegate.functions.plain_records import plain_value, split_plain
+
+_OBJECT = "map<string,variant>"
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,19 +25,41 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def parse_json_column(rows: DataFrame, source: str, target: str, container_type: str) -> DataFrame:
-    """Add ``is_json``, and ``target``: the value of ``source`` if it is a JSON container of the given type."""
+def parse_json_column(rows: DataFrame, text: Column, target: str, container_type: str) -> DataFrame:
+    """Add ``is_json``, and ``target``: the value of ``text`` if it is a JSON container of the given type."""
     # JSON permits a repeated key and the last value counts. Spark offers this as a session setting only.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.col("_marked")
-    parsed = rows.withColumn("_marked", parse_marked(F.col(source)))
+    parsed = rows.withColumn("_marked", parse_marked(text))
     columns = {"is_json": is_one_value(marked), target: marked_value(marked, container_type)}
     return evaluate_once(parsed, **columns).drop("_marked")
 
 
 def parse_payloads(envelopes: DataFrame) -> DataFrame:
     """Add ``is_json``, and ``members``: the top-level keys and values of ``data``, null unless it is an object."""
-    return parse_json_column(envelopes, "data", "members", "map<string,variant>")
+    return parse_json_column(envelopes, F.col("data"), "members", _OBJECT)
+
+
+def split_or_parse(envelopes: DataFrame, contract: Contract, allow_extras: bool = True) -> DataFrame:
+    """Add ``pieces`` for the plain records of ``contract``, and the columns of :func:`parse_payloads` for the rest."""
+    split = envelopes.withColumn("pieces", split_plain(F.col("data"), contract, allow_extras))
+    return parse_json_column(split, F.when(F.col("pieces").isNull(), F.col("data")), "members", _OBJECT)
+
+
+def parse_shapes(envelopes: DataFrame) -> DataFrame:
+    """Add ``members`` for questions about keys and types only. A clean event is not parsed; its values are stand-ins.
+
+    Real values remain available through :func:`decoded_field`.
+    """
+    stand_ins = json.dumps({field.name: 0 if field.json_type == "integer" else "" for field in EVENT_CONTRACT})
+    clean = F.when(F.col("pieces").isNotNull(), F.parse_json(F.lit(stand_ins)).cast(_OBJECT))
+    parsed = split_or_parse(envelopes, EVENT_CONTRACT, allow_extras=False)
+    return parsed.withColumn("members", clean.otherwise(F.col("members"))).drop("is_json")
+
+
+def is_object() -> Column:
+    """Whether the parsed payload is a JSON object, valid or not."""
+    return F.col("members").isNotNull()
 
 
 def member(key: str) -> Column:
@@ -39,16 +67,23 @@ def member(key: str) -> Column:
     return F.col("members")[key]
 
 
-def object_payloads(envelopes: DataFrame) -> DataFrame:
-    """The parsed envelopes whose payload is a JSON object, valid or not."""
-    return parse_payloads(envelopes).where(F.col("members").isNotNull())
+def decoded_member(field: Field) -> Column:
+    """The parsed payload's value for a field; null where it is absent or of another type."""
+    return as_integer(member(field.name)) if field.json_type == "integer" else as_string(member(field.name))
+
+
+def decoded_field(contract: Contract, name: str) -> Column:
+    """As :func:`decoded_member`, for the rows of :func:`split_or_parse`."""
+    position = [field.name for field in contract].index(name)
+    return F.coalesce(plain_value(F.col("pieces"), contract, position), decoded_member(contract[position]))
 
 
-def with_event_id(envelopes: DataFrame) -> DataFrame:
-    """Add ``id``: the payload's integer id whatever its other fields are, or null."""
-    return evaluate_once(parse_payloads(envelopes), id=as_integer(member("id"))).select(*envelopes.columns, "id")
+def with_field(envelopes: DataFrame, name: str) -> DataFrame:
+    """Add one field of the event, whatever the other fields are; null where it is absent or of another type."""
+    value = decoded_field(EVENT_CONTRACT, name)
+    return evaluate_once(split_or_parse(envelopes, EVENT_CONTRACT), **{name: value}).select(*envelopes.columns, name)
 
 
 def identified(envelopes: DataFrame) -> DataFrame:
-    """The envelopes that have an integer id, with it."""
-    return with_event_id(envelopes).where(F.col("id").isNotNull())
+    """The envelopes that have an integer ``id``, with it."""
+    return with_field(envelopes, "id").where(F.col("id").isNotNull())

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
+from tidegate.contract import EVENT_CONTRACT
 from tidegate.functions.instants import format_instant
-from tidegate.operators.payloads import member, object_payloads
-from tidegate.operators.validation import check_members
+from tidegate.operators.payloads import decoded_member, evaluate_once, is_object, member, parse_payloads
+from tidegate.operators.validation import parsed_errors
 
 
 def _substitutes() -> dict[str, Column]:
@@ -29,16 +30,15 @@ def recover_events(quarantined: DataFrame) -> DataFrame:
     offered = F.create_map(*[part for key, value in _substitutes().items() for part in (F.lit(key), value)])
     restored = F.map_filter(offered, lambda key, value: value.isNotNull() & F.col("members")[key].isNull())
     repaired = (
-        object_payloads(envelopes)
-        .withColumn("restored", restored)
+        evaluate_once(parse_payloads(envelopes).where(is_object()), restored=restored)
         .where(F.size("restored") > 0)
         .withColumn("members", F.map_concat("members", "restored"))
     )
     return (
-        check_members(repaired)
-        .where("valid")
+        evaluate_once(repaired, errors=parsed_errors(EVENT_CONTRACT))
+        .where(F.size("errors") == 0)
         .select(
-            "event.*",
+            *[decoded_member(field).alias(field.name) for field in EVENT_CONTRACT],
             "hashed_json",
             "batch_id",
             F.col("loaded_at").alias("source_loaded_at"),

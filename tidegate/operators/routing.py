@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
@@ -12,26 +14,25 @@ from tidegate.operators.validation import validate
 
 
 def route(envelopes: DataFrame) -> DataFrame:
-    """Validate raw envelopes and assign each to the window of its load time."""
-    return flatten_verdict(validate(envelopes).withColumn("job_run_id", slot_id(slot_of("loaded_at"))))
+    """Assign raw envelopes to the windows of their load times, and validate them."""
+    return validate(envelopes.withColumn("job_run_id", _window_of_load_time()))
 
 
-def flatten_verdict(validated: DataFrame) -> DataFrame:
-    """Keep the decoded fields of valid rows and the text of invalid ones, so that a cache holds each payload once."""
-    valid = F.col("valid")
-    fields = {name: F.when(valid, F.col("event")[name]) for name in validated.schema["event"].dataType.names}
-    rejection = {
-        "data": F.when(~valid, F.col("data")),
-        "validation_errors": F.when(~valid, F.to_json("errors")),
-        "error_count": F.size("errors"),
-    }
-    return validated.withColumns(fields | rejection).drop("event", "errors")
+@cache
+def _window_of_load_time() -> Column:
+    return slot_id(slot_of("loaded_at"))
 
 
 def staging_rows(routed: DataFrame) -> DataFrame:
-    """The valid rows with their lineage. Repeated rows and ids all stay; extra keys are dropped."""
-    stamps = {"source_loaded_at": F.col("loaded_at"), "processed_at": F.current_timestamp()}
-    return routed.where("valid").withColumns(stamps).select(*schemas.STAGED_EVENT.names)
+    """The valid rows, flattened and with their lineage. Repeated rows and ids all stay; extra keys are dropped."""
+    return routed.where("valid").select(
+        "event.*",
+        "hashed_json",
+        "batch_id",
+        F.col("loaded_at").alias("source_loaded_at"),
+        "job_run_id",
+        F.current_timestamp().alias("processed_at"),
+    )
 
 
 def valid_events(envelopes: DataFrame) -> DataFrame:
@@ -39,28 +40,48 @@ def valid_events(envelopes: DataFrame) -> DataFrame:
     return staging_rows(route(envelopes)).select(*schemas.EVENT.names)
 
 
-def quarantine_rows(routed: DataFrame) -> DataFrame:
-    """The invalid envelopes, verbatim and with their errors: the earliest copy of each payload in each window."""
-    invalid = routed.where(~F.col("valid")).withColumn("quarantined_at", F.current_timestamp())
-    copies = invalid.select(*schemas.QUARANTINED.names)
-    return first_per_key(copies, ["job_run_id", "hashed_json"], ["loaded_at", "batch_id"])
+def findings(routed: DataFrame) -> DataFrame:
+    """What quarantine and statistics need of each row: ``job_run_id``, ``extra_keys`` and ``rejected``.
+
+    ``rejected`` is an invalid envelope with its errors, and null for a valid one. A valid row thus takes a few bytes,
+    which makes the findings small enough to cache.
+    """
+    rejected = F.when(~F.col("valid"), F.struct(*schemas.ENVELOPE.names, "errors"))
+    return routed.select("job_run_id", "extra_keys", rejected.alias("rejected"))
+
 
+def error_columns() -> dict[str, Column]:
+    """``errors`` in the form in which quarantine stores them."""
+    return {"validation_errors": F.to_json("errors"), "error_count": F.size("errors")}
 
-def window_tally(routed: DataFrame) -> DataFrame:
-    """Row counts per window, bad payload and extra key. Tallies of separate arrivals can simply be put together."""
-    keyed = routed.select(
+
+def quarantine_rows(found: DataFrame) -> DataFrame:
+    """From :func:`findings`, the invalid envelopes with their errors: each window's earliest copy of each payload."""
+    copies = found.where(F.col("rejected").isNotNull()).select("job_run_id", "rejected.*")
+    earliest = first_per_key(copies, ["job_run_id", "hashed_json"], ["loaded_at", "batch_id"])
+    stamped = earliest.withColumns({**error_columns(), "quarantined_at": F.current_timestamp()})
+    return stamped.select(*schemas.QUARANTINED.names)
+
+
+def window_tally(found: DataFrame) -> DataFrame:
+    """From :func:`findings`, row counts per window, bad payload and extra key."""
+    keyed = found.select(
         "job_run_id",
-        F.when(~F.col("valid"), F.coalesce("hashed_json", F.lit(""))).alias("bad_hash"),
+        F.when(F.col("rejected").isNotNull(), F.coalesce("rejected.hashed_json", F.lit(""))).alias("bad_hash"),
         F.posexplode_outer("extra_keys").alias("key_no", "key_name"),
     )
     once_per_row = F.coalesce("key_no", F.lit(0)) == 0
     return keyed.groupBy("job_run_id", "bad_hash", "key_name").agg(F.count_if(once_per_row).alias("row_count"))
 
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of separate arrivals as one."""
+    return tallies.groupBy("job_run_id", "bad_hash", "key_name").agg(F.sum("row_count").alias("row_count"))
+
+
 def window_counts(tally: DataFrame) -> DataFrame:
     """The measured columns of each window's statistics row. Quarantined rows are counted after deduplication."""
-    merged = tally.groupBy("job_run_id", "bad_hash", "key_name").agg(F.sum("row_count").alias("row_count"))
-    return merged.groupBy("job_run_id").agg(
+    return tally.groupBy("job_run_id").agg(
         F.sum("row_count").alias("rows_read"),
         F.sum(F.when(F.col("bad_hash").isNull(), F.col("row_count")).otherwise(0)).alias("rows_written_staging"),
         F.count("bad_hash").alias("rows_quarantined"),

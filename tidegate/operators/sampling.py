@@ -22,6 +22,11 @@ def draw(row_key: Column | str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), row_key)
 
 
+def as_fraction(drawn: Column) -> Column:
+    """A draw scaled to the range from 0 to 1."""
+    return drawn / 2.0**64 + 0.5
+
+
 def draw_cutoffs(draws: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, ``cutoff``: the ``quota``-th smallest ``draw`` among its ``population`` rows.
 
@@ -30,7 +35,7 @@ def draw_cutoffs(draws: DataFrame, group: Sequence[str]) -> DataFrame:
     below 1e-21 (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). A quota of 0 gives no row.
     """
     quota = F.col("quota")
-    predicted_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("population")
+    predicted_rank = as_fraction(F.col("draw")) * F.col("population")
     margin = 10 * F.sqrt(quota) + 100
     band = (
         draws.where((quota > 0) & (predicted_rank <= quota + margin))

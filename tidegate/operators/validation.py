@@ -5,16 +5,16 @@ The checks are structural: presence, JSON type and nullability. No value is coer
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.contract import EVENT_CONTRACT, SPARK_TYPES, Contract, Field
+from tidegate.contract import EVENT_CONTRACT, Contract, Field
 from tidegate.functions.json_values import json_type
 from tidegate.functions.literals import array_literal
-from tidegate.operators.payloads import evaluate_once, member, parse_payloads
+from tidegate.functions.plain_records import plain_extra_keys
+from tidegate.operators.payloads import decoded_field, evaluate_once, member, split_or_parse
 
 # The error types that are stored in quarantine, and that its readers match on.
 NOT_JSON = "json_parse_error"
@@ -24,48 +24,51 @@ WRONG_TYPE = {"integer": "int_type", "string": "string_type"}
 
 
 def validate(envelopes: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
-    """Parse ``data`` and add the verdict of :func:`check_members`. A narrow step that also runs on streams."""
-    return check_members(parse_payloads(envelopes), contract)
+    """Add the verdict on ``data``. A narrow step that also runs on streams.
 
-
-def check_members(parsed: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
-    """Replace the parsed payload by the verdict on it.
-
-    * ``valid``: never null.
-    * ``event``: the contract's fields, decoded. Meaningful on valid rows only.
     * ``errors``: one ``(type, loc, msg)`` per failing field, in contract order, or a single one for the whole payload.
+    * ``valid``: whether there are none. Never null.
+    * ``event``: the contract's fields, decoded; each is null where it is absent or of another type.
     * ``extra_keys``: the keys outside the contract. They fail nothing, and are listed for valid rows only.
     """
-    accepted = [field.accepts(json_type(member(field.name))) for field in contract]
-    checked = evaluate_once(parsed, valid=reduce(and_, accepted, F.col("members").isNotNull()))
-
-    decoded = [
-        member(field.name).try_cast(SPARK_TYPES.get(field.json_type, "string")).alias(field.name) for field in contract
-    ]
-    field_errors = [F.when(ok, F.array()).otherwise(_field_error(field)) for field, ok in zip(contract, accepted)]
-    errors = (
-        F.when(F.col("valid"), F.array())
-        .when(~F.col("is_json"), _error(NOT_JSON, "the text is not one JSON value"))
+    errors = F.when(F.col("pieces").isNotNull(), F.array()).otherwise(parsed_errors(contract))
+    checked = evaluate_once(split_or_parse(envelopes, contract), errors=errors)
+    return checked.select(*envelopes.columns, "errors", *_findings(contract))
+
+
+# Building these expressions takes hundreds of calls into the JVM, which a stream would repeat for each micro-batch.
+@cache
+def parsed_errors(contract: Contract) -> Column:
+    """The ``errors`` of a payload that has been parsed into ``is_json`` and ``members``."""
+    return (
+        F.when(~F.col("is_json"), _error(NOT_JSON, "the text is not one JSON value"))
         .when(F.col("members").isNull(), _error(NOT_OBJECT, "the value is not a JSON object"))
-        .otherwise(F.concat(*field_errors))
+        .otherwise(F.concat(*map(_field_errors, contract)))
     )
-    undeclared = F.array_except(F.map_keys("members"), array_literal((field.name for field in contract), "string"))
-    may_have_extras = F.col("valid") & (F.size("members") > sum(field.required for field in contract))
-    return checked.withColumns(
-        {
-            "event": F.struct(*decoded),
-            "errors": errors,
-            "extra_keys": F.when(may_have_extras, undeclared).otherwise(F.array()),
-        }
-    ).drop("is_json", "members")
 
 
-def _field_error(field: Field) -> Column:
-    wrong_type = _error(WRONG_TYPE.get(field.json_type, "unknown_type"), f"expected {field.json_type}", field.name)
-    return F.when(member(field.name).isNull(), _error(MISSING, "the key is required", field.name)).otherwise(wrong_type)
+@cache
+def _findings(contract: Contract) -> tuple[Column, ...]:
+    valid, pieces = F.size("errors") == 0, F.col("pieces")
+    names = [field.name for field in contract]
+    event = F.struct(*[decoded_field(contract, name).alias(name) for name in names])
+    extra_keys = (
+        F.when(pieces.isNotNull(), plain_extra_keys(pieces, contract))
+        .when(valid, F.array_except(F.map_keys("members"), array_literal(names, "string")))
+        .otherwise(F.array())
+    )
+    return valid.alias("valid"), event.alias("event"), extra_keys.alias("extra_keys")
 
 
-def _error(kind: str, message: str, *location: str) -> Column:
-    return F.array(
-        F.struct(F.lit(kind).alias("type"), array_literal(location, "string").alias("loc"), F.lit(message).alias("msg"))
+def _field_errors(field: Field) -> Column:
+    value = member(field.name)
+    return (
+        F.when(field.accepts(json_type(value)), F.array())
+        .when(value.isNull(), _error(MISSING, "the key is required", field.name))
+        .otherwise(_error(WRONG_TYPE.get(field.json_type, "unknown_type"), f"expected {field.json_type}", field.name))
     )
+
+
+def _error(kind: str, message: str, *location: str) -> Column:
+    error = {"type": kind, "loc": location, "msg": message}
+    return array_literal([error], "struct<type:string,loc:array<string>,msg:string>")

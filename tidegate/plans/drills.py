@@ -1,4 +1,4 @@
-"""Recovery drills: stop a job at its worst moment, start it again, and show the tables at each point."""
+"""Drills: stop a job at its worst moment or feed it known defects, and show how the tables come through."""
 
 from __future__ import annotations
 
@@ -17,10 +17,11 @@ from tidegate.jobs.publish import publish_ready_windows
 from tidegate.jobs.stage import DEFAULT_WINDOWS_PER_PASS, run_windows
 from tidegate.operators.groups import count_side_by_side
 from tidegate.operators.payloads import identified
-from tidegate.plans.period import HIGH_WATER_MARK
+from tidegate.plans.period import HIGH_WATER_MARK, SEED
+from tidegate.reports.batches import check_defect_routing
 from tidegate.session import freeze
 from tidegate.sources.sandbox import Sandbox
-from tidegate.sources.snapshot import read_snapshot, snapshot_source
+from tidegate.sources.snapshot import read_snapshots, snapshot_source
 
 T = TypeVar("T")
 
@@ -72,7 +73,9 @@ def publish_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
     with suppress(Outage):
         publish_ready_windows(replace(warehouse, staging=failing_at(staging, "drop_partitions")))
-    at_stop = freeze(count_side_by_side("job_run_id", staging_rows_at_stop=staging.read(), prod_rows_at_stop=prod.read()))
+    at_stop = freeze(
+        count_side_by_side("job_run_id", staging_rows_at_stop=staging.read(), prod_rows_at_stop=prod.read())
+    )
     publish_ready_windows(warehouse)
     publish_ready_windows(warehouse)
 
@@ -81,8 +84,8 @@ def publish_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Load in two runs, of which the second stops before it saves the id state and is repeated; show each batch's ids."""
-    requests, records = read_snapshot(spark, folder, "load_requests"), read_snapshot(spark, folder, "pending_records")
+    """Load in two runs, stop the second before it saves the id state, repeat it, and show each batch's ids."""
+    requests, records = read_snapshots(spark, folder, "load_requests", "pending_records")
     is_early = F.col("run_ts") < F.lit(SECOND_LOAD_START)
     loader = Loader(spark, Sandbox(spark).name("raw_events"))
     loader.state.save(HIGH_WATER_MARK)
@@ -102,3 +105,13 @@ def load_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("row_count"),
         F.lit(loader.state.read()).cast("bigint").alias("final_state"),
     )
+
+
+def defect_routing_drill(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each request with its defects, stage the result, and check that each batch's rows went the right way."""
+    sandbox = Sandbox(spark)
+    loader, warehouse = Loader(spark, sandbox.name("raw_events")), sandbox.warehouse()
+    loader.load_with_defects(*read_snapshots(spark, folder, "load_requests", "pending_records"), SEED)
+    run_windows(loader.table, warehouse, Windows.holding(loader.table.read()))
+    staged, quarantined = warehouse.staging.ensure().read(), warehouse.quarantine.ensure().read()
+    return check_defect_routing(loader.table.read(), staged, quarantined)

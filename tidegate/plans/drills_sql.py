@@ -1,7 +1,7 @@
-"""What the recovery drills return, in DuckDB SQL."""
+"""What the drills return, in DuckDB SQL."""
 
 from tidegate.plans.common_sql import WITH_RAW, rows_per_window
-from tidegate.plans.loading_sql import NUMBERED_RECORDS
+from tidegate.plans.loading_sql import LOAD_BATCHES_WITH_DEFECTS, NUMBERED_RECORDS
 from tidegate.plans.publishing_sql import PUBLISHABLE_WINDOWS
 
 STAGE_CRASH_AND_RETRY = f"""{WITH_RAW}
@@ -24,3 +24,7 @@ SELECT batch_id, 5000000000 + min(id) AS first_id, 5000000000 + max(id) AS last_
     count(*) * if(run_ts < TIMESTAMPTZ '2026-11-02 03:00:00+00', 1, 2) AS row_count,
     5000000000 + max(max(id)) OVER () AS final_state
 FROM {NUMBERED_RECORDS} GROUP BY batch_id, run_ts"""
+
+# How many rows are faulty depends on how the random masks overlap, so those counts are left out.
+DEFECT_ROUTING_DRILL = f"""
+SELECT batch_id, row_count AS loaded_rows, true AS as_expected FROM ({LOAD_BATCHES_WITH_DEFECTS}) WHERE row_count > 0"""

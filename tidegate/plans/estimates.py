@@ -15,7 +15,7 @@ SAMPLE_FRACTION = 0.1
 def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each window's valid ids, and estimate the ids of each window, day and month from those."""
     sketches = Sandbox(spark).table("id_sketches", estimates.ID_SKETCHES).ensure()
-    sketches.overwrite(estimates.sketch_ids(read_snapshot(spark, folder, "raw_events")))
+    sketches.overwrite(estimates.sketch_ids(read_snapshot(spark, folder, "raw_events")), clustered=True)
     return estimates.estimate_distinct_ids(sketches.read())
 
 
@@ -32,7 +32,8 @@ def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
 def approx_seen_before(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Bloom filter of the published payloads, and screen the staged ones against it."""
     filters = Sandbox(spark).table("payload_filters", estimates.PAYLOAD_FILTERS).ensure()
-    filters.overwrite(estimates.build_payload_filter(read_snapshot(spark, folder, "prod_events"), "prod"))
+    words = estimates.build_payload_filter(read_snapshot(spark, folder, "prod_events"), "prod")
+    filters.overwrite(words, clustered=True)
     return estimates.screen_payloads(read_snapshot(spark, folder, "stg_events"), filters.read(["prod"]))
 
 

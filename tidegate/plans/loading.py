@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.json_values import as_integer
+from tidegate.contract import EVENT_CONTRACT
 from tidegate.jobs.load import Loader, check_defect_counts
 from tidegate.operators.defects import serialize_with_defects, symptoms
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import member, parse_payloads, with_event_id
+from tidegate.operators.payloads import decoded_field, parse_shapes, with_field
 from tidegate.operators.sampling import sample_exactly
 from tidegate.plans.period import HIGH_WATER_MARK, NOW, SEED
 from tidegate.schemas import ENVELOPE
@@ -39,7 +39,7 @@ def load_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requested pending records into a new raw table, and return its envelopes with their ids."""
     loader = Loader(spark, Sandbox(spark).name("raw_events"))
     loader.load(*read_snapshots(spark, folder, "load_requests", "pending_records"))
-    return with_event_id(loader.table.read()).select("id", *ENVELOPE.names)
+    return with_field(loader.table.read(), "id").select("id", *ENVELOPE.names)
 
 
 def load_batches_with_defects(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def load_batches_with_defects(spark: SparkSession, folder: str) -> DataFrame:
     loader.load_with_defects(requests, records, SEED)
 
     shows = symptoms()
-    loaded = parse_payloads(loader.table.read()).withColumn("id", as_integer(member("id")))
+    loaded = parse_shapes(loader.table.read()).withColumn("id", decoded_field(EVENT_CONTRACT, "id"))
     measured = loaded.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
         F.min("id").alias("first_id"),
@@ -60,7 +60,8 @@ def load_batches_with_defects(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(shows["renamed_event_type"]).alias("renamed_rows"),
     )
     verdicts = check_defect_counts(requests).select("batch_id", "accepted")
-    return verdicts.join(measured, "batch_id", "left").fillna(0, [name for name in measured.columns if name != "first_id"])
+    counts = [name for name in measured.columns if name != "first_id"]
+    return verdicts.join(measured, "batch_id", "left").fillna(0, counts)
 
 
 def raw_append_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +69,8 @@ def raw_append_by_month(spark: SparkSession, folder: str) -> DataFrame:
     envelopes = read_snapshot(spark, folder, "raw_events")
     table = AppendOnlyTable(spark, Sandbox(spark).name("raw_events"), layouts.RAW)
     is_early = F.col("loaded_at") < F.lit(SECOND_APPEND_START)
-    for part in (is_early, ~is_early):
-        written = append_envelopes(table, envelopes.where(part))
+    for part in map(envelopes.where, (is_early, ~is_early)):
+        written = append_envelopes(table, part, clustered=layouts.is_clustered(part, layouts.RAW.group))
         logger.info("appended %d rows to %s", written, table.name)
     months = table.read().groupBy("ym")
     return months.agg(

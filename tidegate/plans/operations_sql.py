@@ -1,6 +1,15 @@
 """What the operations plans return, in DuckDB SQL."""
 
-from tidegate.plans.common_sql import WINDOW_STATES, WITH_RAW, rows_per_window, truncated, utc, window_grid, window_id
+from tidegate.plans.common_sql import (
+    NOW,
+    WINDOW_STATES,
+    WITH_RAW,
+    rows_per_window,
+    truncated,
+    utc,
+    window_grid,
+    window_id,
+)
 
 LATEST_RUN_STATS = """
 SELECT job_run_id, created_at, status, run_completed_at, rows_read, rows_written_staging, rows_quarantined,
@@ -94,3 +103,17 @@ FROM (SELECT batch_id, loaded_at, NULL::VARCHAR AS job_run_id, 'raw' AS place FR
       UNION ALL SELECT batch_id, loaded_at, job_run_id, 'quarantine' FROM quarantine_events
       UNION ALL SELECT batch_id, source_loaded_at, job_run_id, 'prod' FROM prod_events)
 GROUP BY batch_id"""
+
+PARTITION_LIFECYCLE = f"""
+SELECT table_name, count(*) AS partitions, min(part) AS oldest_partition, max(part) AS newest_partition,
+    sum(n)::BIGINT AS row_count, max(n) AS largest_partition_rows,
+    count(*) FILTER (due_at < epoch_us({NOW})) AS overdue_partitions
+FROM (SELECT table_name, part, count(*) AS n, max(due_at) AS due_at
+      FROM (SELECT 'raw', strftime({utc("loaded_at")}, '%Y%m'), NULL::BIGINT FROM raw_events
+            UNION ALL SELECT 'staging', job_run_id, epoch_us(processed_at) + 86400000000 FROM stg_events
+            UNION ALL SELECT 'quarantine', job_run_id, epoch_us(quarantined_at) + 14 * 86400000000
+                FROM quarantine_events
+            UNION ALL SELECT 'statistics', strftime({utc("window_start")}, '%Y%m'), NULL FROM run_stats
+            UNION ALL SELECT 'prod', job_run_id, NULL FROM prod_events) AS stored (table_name, part, due_at)
+      GROUP BY table_name, part)
+GROUP BY table_name"""

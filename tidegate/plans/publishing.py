@@ -39,6 +39,21 @@ def publish_audited_windows(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.prod.read()
 
 
+def publish_after_retry_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Clear the ready windows of retry copies before promoting them, and show where each staged window ends up."""
+    warehouse = Sandbox(spark).restore(folder, "staging", "prod", "statistics")
+    ready = publish.ready_windows(warehouse)
+    publish.drop_retry_copies(warehouse.staging, ready)
+    promoted = publish.promote(warehouse, ready)
+    counts = count_side_by_side(
+        "job_run_id",
+        rows_before=read_snapshot(spark, folder, "stg_events"),
+        staging_rows=warehouse.staging.read(),
+        prod_rows=warehouse.prod.read(),
+    )
+    return counts.where(F.col("rows_before") > 0).withColumn("published", is_among("job_run_id", promoted))
+
+
 def publish_typed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write all staged rows to a table with real event timestamps, and return it."""
     typed = Sandbox(spark).table("typed_events", layouts.TYPED_EVENTS)

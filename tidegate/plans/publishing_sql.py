@@ -26,6 +26,16 @@ PUBLISH_AUDITED_WINDOWS = f"""
 SELECT * FROM stg_events WHERE job_run_id IN {PUBLISHABLE_WINDOWS}
 UNION ALL SELECT * FROM prod_events WHERE job_run_id NOT IN {PUBLISHABLE_WINDOWS}"""
 
+PUBLISH_AFTER_RETRY_DEDUP = f"""
+SELECT job_run_id, rows_before, done IS TRUE AND passed AS published,
+    CASE WHEN published THEN 0 WHEN done THEN distinct_rows ELSE rows_before END AS staging_rows,
+    if(published, distinct_rows, coalesce(in_prod, 0)) AS prod_rows
+FROM (SELECT job_run_id, count(*) AS distinct_rows, {AUDIT_PASSES} AS passed
+      FROM (SELECT DISTINCT job_run_id, {EVENT_COLUMNS} FROM stg_events) GROUP BY job_run_id)
+JOIN {rows_per_window("stg_events", "rows_before")} USING (job_run_id)
+LEFT JOIN {rows_per_window("prod_events", "in_prod")} USING (job_run_id)
+LEFT JOIN {WINDOW_STATES} USING (job_run_id)"""
+
 PUBLISH_TYPED_EVENTS = f"""
 SELECT id, event_type, event_ts, {parsed_instant("event_ts")} AS event_time, {utc("event_time")}::DATE AS event_date,
     message, hashed_json, job_run_id

@@ -12,11 +12,11 @@ from tidegate import schemas
 from tidegate.functions.windows import WINDOW_LENGTH, Windows
 from tidegate.jobs import stage
 from tidegate.operators.groups import count_side_by_side
-from tidegate.operators.routing import quarantine_rows, route, staging_rows
+from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows
 from tidegate.operators.window_requests import check_requests, read_window_starts
 from tidegate.plans.period import LIVE_END, LIVE_START, NOW, RAW_START
 from tidegate.session import run_together
-from tidegate.sources.raw import scan_range
+from tidegate.sources.raw import is_in_window_order, scan_range
 from tidegate.sources.sandbox import Sandbox
 from tidegate.sources.snapshot import read_snapshot, snapshot_source
 from tidegate.sources.warehouse import Warehouse
@@ -62,15 +62,16 @@ def stage_window_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write all valid raw rows to an empty staging table and return it."""
+    envelopes = read_snapshot(spark, folder, "raw_events")
     staging = Sandbox(spark).warehouse().staging.ensure()
-    staging.overwrite(staging_rows(route(read_snapshot(spark, folder, "raw_events"))))
+    staging.overwrite(staging_rows(route(envelopes)), clustered=is_in_window_order(envelopes))
     return staging.read()
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the invalid raw rows, once per window and payload, to an empty quarantine table and return it."""
     quarantine = Sandbox(spark).warehouse().quarantine.ensure()
-    quarantine.overwrite(quarantine_rows(route(read_snapshot(spark, folder, "raw_events"))))
+    quarantine.overwrite(quarantine_rows(findings(route(read_snapshot(spark, folder, "raw_events")))))
     return quarantine.read().select(*schemas.key_first(schemas.QUARANTINED, "job_run_id", "hashed_json"))
 
 
@@ -108,11 +109,18 @@ def stage_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     raw = snapshot_source(spark, folder, "raw_events")
     warehouse = Sandbox(spark).restore(folder, "staging", "quarantine", "statistics")
     restaged = stage.catch_up(raw, warehouse).select("job_run_id", F.lit(True).alias("restaged"))
-    loaded = Windows.holding(raw.read()).frame(spark).select("job_run_id")
+    loaded = Windows.holding(raw.read()).id_rows(spark)
     report = loaded.join(restaged, "job_run_id", "left").join(_stored_rows(warehouse), "job_run_id", "left")
     return report.fillna(False).fillna(0)
 
 
+def replay_late_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the windows that gained raw rows after their last success, and count what each of them holds now."""
+    warehouse = Sandbox(spark).restore(folder, "staging", "quarantine", "statistics")
+    replayed = stage.replay_late(snapshot_source(spark, folder, "raw_events"), warehouse)
+    return replayed.select("job_run_id", "rows_read").join(_stored_rows(warehouse), "job_run_id")
+
+
 def stage_atomic_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Swap fresh versions of the live and the retriggered windows into staging, and return the staging table."""
     raw = snapshot_source(spark, folder, "raw_events")

@@ -88,6 +88,13 @@ FROM window_counts LEFT JOIN {WINDOW_STATES} USING (job_run_id)
 LEFT JOIN {rows_per_window("stg_events", "staged")} USING (job_run_id)
 LEFT JOIN {rows_per_window("quarantine_events", "quarantined")} USING (job_run_id)"""
 
+REPLAY_LATE_WINDOWS = f"""{WITH_RAW}
+SELECT job_run_id, rows_read, rows_written_staging AS staged_rows, rows_quarantined AS quarantined_rows
+FROM window_counts
+JOIN (SELECT job_run_id, first(rows_read ORDER BY created_at DESC, rows_read DESC) AS read_before
+      FROM run_stats WHERE status = 'success' GROUP BY job_run_id) USING (job_run_id)
+WHERE rows_read > read_before"""
+
 STAGE_ATOMIC_REPLACE = f"""{WITH_RAW}
 SELECT {EVENT_COLUMNS}, job_run_id FROM stg_events WHERE job_run_id NOT IN {CONCURRENT_WINDOWS}
 UNION ALL SELECT {EVENT_COLUMNS}, job_run_id FROM raw WHERE valid AND job_run_id IN {CONCURRENT_WINDOWS}"""

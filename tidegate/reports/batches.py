@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.contract import EVENT_CONTRACT
 from tidegate.functions.instants import parse_instant
-from tidegate.functions.json_values import as_integer, as_string
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.defects import symptoms
+from tidegate.operators.groups import count_side_by_side
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import member, parse_payloads
+from tidegate.operators.payloads import decoded_field, is_object, parse_shapes, with_field
 
 
 def summarize_batches(raw: DataFrame) -> DataFrame:
@@ -29,10 +30,10 @@ def summarize_batches(raw: DataFrame) -> DataFrame:
 
 def count_defects(raw: DataFrame) -> DataFrame:
     """How often each batch shows each known defect. Retry copies are counted apart and add to no defect."""
-    shows = {"not_object": F.col("members").isNull(), **symptoms()}
+    shows = {"not_object": ~is_object(), **symptoms()}
     distinct_rows = (
-        parse_payloads(raw)
-        .withColumns({"id": as_integer(member("id")), **shows})
+        parse_shapes(raw)
+        .withColumns({"id": decoded_field(EVENT_CONTRACT, "id"), **shows})
         .groupBy("batch_id", "hashed_json", "id", *shows)
         .agg(F.count("*").alias("copies"))
     )
@@ -44,11 +45,35 @@ def count_defects(raw: DataFrame) -> DataFrame:
     )
 
 
+def check_defect_routing(raw: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """For batches loaded with injected defects, whether staging and quarantine hold what those defects call for.
+
+    A null message, an absent time or a renamed type belongs in quarantine, once per payload. All other rows belong in
+    staging, those with a repeated id or an extra key included.
+    """
+    shows = symptoms()
+    is_faulty = shows["null_message"] | shows["missing_event_ts"] | shows["renamed_event_type"]
+    loaded = (
+        parse_shapes(raw)
+        .select("batch_id", F.when(is_faulty, F.col("hashed_json")).alias("faulty_hash"))
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("loaded_rows"),
+            F.count("faulty_hash").alias("faulty_rows"),
+            F.count_distinct("faulty_hash").alias("faulty_payloads"),
+        )
+    )
+    stored = count_side_by_side("batch_id", staged_rows=staged, quarantined_rows=quarantined)
+    all_staged = F.col("staged_rows") == F.col("loaded_rows") - F.col("faulty_rows")
+    all_quarantined = F.col("quarantined_rows") == F.col("faulty_payloads")
+    return loaded.join(stored, "batch_id", "left").fillna(0).withColumn("as_expected", all_staged & all_quarantined)
+
+
 def check_stamps(raw: DataFrame) -> DataFrame:
     """How each batch's ``event_ts`` values relate to its load time, which they are meant to equal."""
     # A batch has very few different stamps, so they are counted first and parsed afterwards.
-    stamps = parse_payloads(raw).groupBy("batch_id", "loaded_at", as_string(member("event_ts")).alias("stamp")).count()
-    stamp, lag = F.col("stamp"), F.col("lag")
+    stamps = with_field(raw, "event_ts").groupBy("batch_id", "loaded_at", "event_ts").count()
+    stamp, lag = F.col("event_ts"), F.col("lag")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

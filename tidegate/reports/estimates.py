@@ -12,6 +12,7 @@ from pyspark.sql.types import BinaryType
 from tidegate.functions.instants import HOUR_SECONDS, floor_to, utc_date, year_month
 from tidegate.functions.windows import WINDOW_SECONDS, enclosing_periods
 from tidegate.operators.payloads import identified
+from tidegate.operators.sampling import as_fraction, draw
 from tidegate.operators.validation import validate
 from tidegate.schemas import INSTANT, LONG, TEXT, schema
 from tidegate.sources.layouts import Layout
@@ -50,10 +51,13 @@ def sketch_ids(raw: DataFrame) -> DataFrame:
 
 def estimate_distinct_ids(sketches: DataFrame) -> DataFrame:
     """Distinct ids per window, day and month, from the windows' sketches alone."""
+    merged = F.hll_union_agg("sketch")
+    # A sketch's running estimate depends on the order of its ids. After a union it is read from the registers alone.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.select("row_count", "sketch", enclosing_periods(F.col("window_start"), ["window", "day", "month"]))
         .groupBy("level", "period_start")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_ids"))
+        .agg(F.sum("row_count").alias("row_count"), estimate.alias("approx_ids"))
     )
 
 
@@ -87,14 +91,14 @@ def estimate_heavy_ids(raw: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("rows"))
+    # Grouped by a constant so that no input gives no row; Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows")
+    )
     # No more than 2 / share ids can each be on half that share of the rows.
     candidates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))
-    return (
-        merged.where(F.col("rows") > 0)
-        .select(candidates.alias("id", "approx_rows"), F.col("rows").alias("total_rows"))
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    estimated = merged.select(candidates.alias("id", "approx_rows"), "total_rows")
+    return estimated.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
 
 
 def _word_no(hashed_json: str, word_count: int) -> Column:
@@ -104,7 +108,8 @@ def _word_no(hashed_json: str, word_count: int) -> Column:
 def _bits(hashed_json: str) -> Column:
     entropy = F.xxhash64(F.lit("bits"), hashed_json)
     places = [F.shiftright(entropy, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_HASH)]
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
 
 
 def build_payload_filter(rows: DataFrame, summary_of: str) -> DataFrame:
@@ -126,18 +131,24 @@ def screen_payloads(staged: DataFrame, payload_filter: DataFrame) -> DataFrame:
     """Each staged payload with ``maybe_published``: true for all that the filter holds, and for a few others."""
     any_word = payload_filter.first()
     wanted = _bits("hashed_json")
+    all_set = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
     return (
         staged.groupBy("hashed_json")
         .agg(F.count("*").alias("staged_rows"))
         .withColumn("word_no", _word_no("hashed_json", any_word.word_count if any_word else 1))
         .join(payload_filter, "word_no", "left")
-        .select("hashed_json", "staged_rows", F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted).alias("maybe_published"))
+        .select("hashed_json", "staged_rows", all_set.alias("maybe_published"))
     )
 
 
 def estimate_invalid_rate(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each load day's share of invalid rows, from a Bernoulli sample. Rows outside it are counted but not parsed."""
-    drawn = raw.withColumn("drawn", F.rand(seed) < fraction)
+    """Each load day's share of invalid rows, from a Bernoulli sample. Rows outside it are counted but not parsed.
+
+    ``raw`` is read from Parquet files. A row is drawn by its place in its file, so copies are drawn independently and
+    the sample is the same on a cluster of any size.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    drawn = raw.withColumn("drawn", as_fraction(draw(place, seed, "spot check")) < fraction)
     sampled, invalid = F.count_if("drawn"), F.count_if(F.col("drawn") & ~F.col("valid"))
     return (
         validate(drawn.withColumn("data", F.when(F.col("drawn"), F.col("data"))))

@@ -14,7 +14,7 @@ from tidegate.operators.components import component_roots
 from tidegate.operators.envelopes import digest
 from tidegate.operators.groups import attach
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import identified, with_event_id
+from tidegate.operators.payloads import identified, with_field
 from tidegate.operators.routing import valid_events
 from tidegate.session import freeze
 
@@ -105,7 +105,7 @@ def collision_groups(raw: DataFrame) -> DataFrame:
     The holders of an id are linked to the smallest of them, its anchor, and not to each other, so an id in n batches
     makes n links. An id is counted for its anchor, and so once for its group.
     """
-    holdings = freeze(with_event_id(raw).select("id", "batch_id").distinct())
+    holdings = freeze(with_field(raw, "id").select("id", "batch_id").distinct())
     anchors = (
         holdings.where(F.col("id").isNotNull())
         .groupBy("id")

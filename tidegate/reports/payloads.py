@@ -16,7 +16,7 @@ from tidegate.functions.json_values import json_type
 from tidegate.functions.literals import array_literal
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.groups import attach
-from tidegate.operators.payloads import member, object_payloads, parse_payloads
+from tidegate.operators.payloads import is_object, member, parse_shapes
 from tidegate.operators.validation import validate
 from tidegate.session import freeze
 
@@ -61,7 +61,7 @@ def extra_keys_by_window(raw: DataFrame) -> DataFrame:
 def key_timeline(raw: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
     """Each top-level key with each type of value that it takes, and when that was first and last seen."""
     per_batch = (
-        parse_payloads(raw)
+        parse_shapes(raw)
         .select("batch_id", "loaded_at", F.explode("members").alias("key_name", "value"))
         .groupBy("key_name", json_type(F.col("value")).alias("json_type"), "batch_id")
         .agg(F.count("*").alias("row_count"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
@@ -81,7 +81,8 @@ def key_sets(raw: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
     """How often each combination of present keys and null keys occurs, which shows the defects that go together."""
     null_members = F.map_filter("members", lambda _, value: F.is_variant_null(value))
     shapes = freeze(
-        object_payloads(raw)
+        parse_shapes(raw)
+        .where(is_object())
         .groupBy(
             F.sort_array(F.map_keys("members")).alias("key_names"),
             F.sort_array(F.map_keys(null_members)).alias("null_keys"),
@@ -110,13 +111,13 @@ def declared_contracts(contract_fields: DataFrame) -> dict[str, Contract]:
 def try_contracts(raw: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
     """Per contract and load day, the rows that it would accept and reject, and their violations.
 
-    One pass reduces the payloads to the types of the keys that any contract names; the contracts then judge each
+    One pass reduces the payloads to the types of the keys that any contract names; the contracts then check each
     combination of types once, not each row.
     """
     keys = sorted({field.name for contract in contracts.values() for field in contract})
     type_of = {key: f"type_{number}" for number, key in enumerate(keys)}
     signatures = (
-        parse_payloads(raw)
+        parse_shapes(raw)
         .groupBy(
             utc_date("loaded_at").alias("load_date"),
             F.col("members").isNotNull().alias("is_object"),

@@ -20,7 +20,7 @@ def summarize_errors(quarantined: DataFrame) -> DataFrame:
         return F.coalesce(as_string(F.try_variant_get(error, path, "variant")), F.lit(""))
 
     return (
-        parse_json_column(quarantined, "validation_errors", "stored_errors", "array<variant>")
+        parse_json_column(quarantined, F.col("validation_errors"), "stored_errors", "array<variant>")
         .withColumn("error", F.explode_outer("stored_errors"))
         .select(
             utc_date("loaded_at").alias("load_date"),
@@ -56,7 +56,8 @@ def recurring_payloads(quarantined: DataFrame) -> DataFrame:
     # The text is fetched afterwards, for the few payloads that recur, and stays out of the distinct counts.
     texts = attach(quarantined.select("hashed_json", "data"), recurring, ["hashed_json"])
     figures = recurring.columns[1:]
-    return texts.groupBy("hashed_json", *figures).agg(F.min("data").alias("data")).select("hashed_json", "data", *figures)
+    described = texts.groupBy("hashed_json", *figures).agg(F.min("data").alias("data"))
+    return described.select("hashed_json", "data", *figures)
 
 
 def resolution_of_ids(quarantined: DataFrame, staged: DataFrame, published: DataFrame) -> DataFrame:
@@ -69,8 +70,10 @@ def resolution_of_ids(quarantined: DataFrame, staged: DataFrame, published: Data
     good = staged.select("id", "source_loaded_at", F.lit(False).alias("in_prod")).union(
         published.select("id", "source_loaded_at", F.lit(True))
     )
+    # A stuck id fills whole batches, and a batch has one load time, so this takes the weight off a hot id.
+    arrivals = good.groupBy("id", "source_loaded_at").agg(F.bool_or("in_prod").alias("in_prod"))
     later = (
-        attach(good, rejected.select("id", "first_loaded_at"), ["id"])
+        attach(arrivals, rejected.select("id", "first_loaded_at"), ["id"])
         .where(F.col("source_loaded_at") > F.col("first_loaded_at"))
         .groupBy("id")
         .agg(F.min("source_loaded_at").alias("resolved_at"), F.bool_or("in_prod").alias("in_prod"))

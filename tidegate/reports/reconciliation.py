@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.windows import enclosing_periods, slot_id, slot_of, slot_start
+from tidegate.functions.windows import enclosing_periods, slot_of, slot_start
 from tidegate.operators.groups import count_side_by_side
 from tidegate.operators.routing import route
 from tidegate.operators.run_state import last_successes
@@ -104,15 +104,3 @@ def compare_with_statistics(
     agrees = F.array("stored_rows", "stored_quarantined") == F.array("reported_rows", "reported_quarantined")
     verdict = F.when(F.col("reported_rows").isNull(), "unreported").when(agrees, "match").otherwise("mismatch")
     return compared.withColumn("verdict", verdict)
-
-
-def windows_with_late_rows(raw: DataFrame, statistics: DataFrame) -> DataFrame:
-    """The windows that have more raw rows now than their last successful run read. No payload is read."""
-    sizes = raw.groupBy(slot_of("loaded_at").alias("slot")).agg(F.count("*").alias("rows_now"))
-    return (
-        last_successes(statistics, "rows_read")
-        .withColumnRenamed("created_at", "last_success_at")
-        .join(sizes.select(slot_id(F.col("slot")).alias("job_run_id"), "rows_now"), "job_run_id")
-        .withColumn("late_rows", F.col("rows_now") - F.col("rows_read"))
-        .where(F.col("late_rows") > 0)
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.instants import utc_date
-from tidegate.functions.windows import Windows, slot_id, slot_of
+from tidegate.functions.windows import Windows, slot_id, slot_of, slot_start
 from tidegate.operators.groups import first_per_key, percentiles_by_rank
 from tidegate.operators.numbering import number_rows
 from tidegate.operators.run_state import succeeded, window_states
@@ -30,11 +30,13 @@ def daily_health(statistics: DataFrame) -> DataFrame:
 
 def unfinished_ranges(statistics: DataFrame, expected: Windows) -> DataFrame:
     """The longest stretches of ``expected`` windows that never ran or last failed, as bounds for a replay."""
-    states = expected.frame(statistics.sparkSession).join(window_states(statistics), "job_run_id", "left")
+    slot = F.col("slot")
+    grid = expected.slot_rows(statistics.sparkSession).withColumn("job_run_id", slot_id(slot))
+    states = grid.join(window_states(statistics), "job_run_id", "left")
     unfinished = number_rows(states.where(~F.col("done").eqNullSafe(True)), ["slot"], "place").rows
-    stretches = unfinished.groupBy((F.col("slot") - F.col("place")).alias("stretch")).agg(
-        F.min("window_start").alias("range_start"),
-        F.max("window_end").alias("range_end"),
+    stretches = unfinished.groupBy((slot - F.col("place")).alias("stretch")).agg(
+        slot_start(F.min(slot)).alias("range_start"),
+        slot_start(F.max(slot) + 1).alias("range_end"),
         F.count("*").alias("windows"),
         F.count_if(F.col("done").isNull()).alias("never_run"),
         F.count("done").alias("failed"),
@@ -50,7 +52,7 @@ def volume_trend(raw: DataFrame, expected: Windows, lookback: int = 12, factor:
     """
     sizes = raw.groupBy(slot_of("loaded_at").alias("slot")).count()
     sent = sizes.select("slot", "count", F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("ahead"))
-    placeholders = expected.frame(raw.sparkSession).select("slot", F.lit(0), F.lit(0))
+    placeholders = expected.slot_rows(raw.sparkSession).select("slot", F.lit(0), F.lit(0))
     own = F.col("ahead") == 0
     received = (
         sent.union(placeholders)

@@ -95,7 +95,8 @@ def ids_published_elsewhere(staged: DataFrame, published: DataFrame) -> DataFram
 def check_values(staged: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Per window, the rows that break the rules which validation leaves out: known types and proper UTC timestamps."""
     stamp = F.col("event_ts")
-    stamp_fault = F.when(parse_instant(stamp).isNull(), "bad").when(~F.right(stamp, F.lit(6)).rlike(_UTC_OFFSET), "zoned")
+    is_utc = F.right(stamp, F.lit(6)).rlike(_UTC_OFFSET)
+    stamp_fault = F.when(parse_instant(stamp).isNull(), "bad").when(~is_utc, "zoned")
     unknown_type = F.when(~F.col("event_type").isin(list(event_types)), F.col("event_type"))
     kinds = staged.groupBy("job_run_id", unknown_type.alias("unknown_type"), stamp_fault.alias("stamp_fault")).count()
 

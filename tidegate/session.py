@@ -16,6 +16,8 @@ T = TypeVar("T")
 _TUNING = {
     # The default, INT96, has no min/max statistics, so a window scan could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method; Spark then does better to generate code for each operator separately.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write of few bytes into hundreds of windows is bound by its file count and should not shrink to one task.

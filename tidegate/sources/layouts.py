@@ -16,6 +16,23 @@ MICRO_BATCH = "micro_batch"
 
 _ID_BLOCK_BITS = 22
 _ID_BUCKETS = 1024
+_ID_RUN_BITS = 16
+# A write without a shuffle may leave this many small files per group; the others must average this many rows.
+_SMALL_FILES_PER_GROUP = 2
+_MIN_ROWS_PER_FILE = 25_000
+
+
+def is_clustered(scan: DataFrame, group: Column | str) -> bool:
+    """Whether the rows of a file scan can be written by ``group`` as they are read, without a shuffle.
+
+    Each task then writes a file for every group that it meets. That is fine if the source is in about that order, and
+    it spreads a hot group over all the tasks that read it. Only the column behind ``group`` is read to find out.
+    """
+    placed = scan.select(F.spark_partition_id().alias("task"), F.xxhash64(group).alias("group"))
+    distinct = [F.approx_count_distinct(column, 0.1) for column in ("task", "group", F.xxhash64("task", "group"))]
+    rows, tasks, groups, files = placed.agg(F.count("*"), *distinct).first()
+    busy = 2 * tasks >= min(groups, scan.sparkSession.sparkContext.defaultParallelism)
+    return busy and files <= _SMALL_FILES_PER_GROUP * groups + rows / _MIN_ROWS_PER_FILE
 
 
 @dataclass(frozen=True)
@@ -57,16 +74,21 @@ class Layout:
         """``rows`` with the partition column."""
         return rows.withColumn(self.partition, self.derive()) if self.derive else rows
 
+    @property
+    def group(self) -> Column:
+        """What the rows of one file have in common."""
+        grouping = self.cluster or self.derive
+        return grouping() if grouping else F.col(self.partition)
+
     def arrange(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """``rows`` ready to be written as few, sorted files.
 
-        The rebalance packs small partitions together and splits a hot one over many tasks. Rows that are
-        ``clustered`` already, such as those read from a table of the same layout, skip that shuffle.
+        The rebalance packs small groups together and splits a hot one over many tasks. Rows that are ``clustered``
+        already, such as those read from a table of the same layout, skip that shuffle; see :func:`is_clustered`.
         """
         rows = self.with_partition(rows).select(*self.stored_schema.names)
         if not clustered:
-            group = self.cluster() if self.cluster else F.col(self.partition)
-            rows = rows.withColumn("_group", group).hint("rebalance", "_group").drop("_group")
+            rows = rows.withColumn("_group", self.group).hint("rebalance", "_group").drop("_group")
         return rows.sortWithinPartitions(*self.partition_columns, *self.order)
 
 
@@ -99,7 +121,9 @@ REPAIRED_EVENTS = replace(
     EVENTS, schema=StructType([*schemas.STAGED_EVENT, *schemas.schema(repairs=ArrayType(schemas.TEXT))])
 )
 
-EVENTS_BY_ID = Layout(schemas.EVENT, "id_bucket", ("id",), derive=_id_bucket)
+EVENTS_BY_ID = Layout(
+    schemas.EVENT, "id_bucket", ("id",), derive=_id_bucket, cluster=lambda: F.shiftright("id", _ID_RUN_BITS)
+)
 
 QUARANTINE_ARCHIVE = Layout(
     schemas.QUARANTINED, "ym", ("job_run_id", "hashed_json"), derive=lambda: year_month("loaded_at")

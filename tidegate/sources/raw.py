@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -20,6 +20,7 @@ RAW_TABLE = "raw.raw_events"
 DEFAULT_CHUNK_ROWS = 50_000
 
 _MONTH = layouts.RAW.partition
+_END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 # Parquet tests a pushed filter against every row group; beyond this many ranges, only their outer bounds are pushed.
 _MAX_PUSHED_RANGES = 16
 
@@ -35,6 +36,11 @@ def scan_range(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return raw.where(_loaded_within(start, end)).select(*schemas.ENVELOPE.names)
 
 
+def scan_since(raw: DataFrame, start: datetime | None) -> DataFrame:
+    """The envelopes loaded at or after ``start``, or all of them."""
+    return raw if start is None else scan_range(raw, start, _END_OF_TIME)
+
+
 def scan_windows(raw: DataFrame, windows: Windows) -> DataFrame:
     """The envelopes of any set of windows, in one scan."""
     if _MONTH in raw.columns:
@@ -52,6 +58,11 @@ def _loaded_within(start: datetime, end: datetime) -> Column:
     return (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
 
 
+def is_in_window_order(envelopes: DataFrame) -> bool:
+    """Whether scanned envelopes are close enough to the order of time to be written by window without a shuffle."""
+    return layouts.is_clustered(envelopes, slot_of("loaded_at"))
+
+
 def require_chunk_size(chunk_rows: int) -> None:
     """Refuse a chunk size below 1, which Spark would take as no limit at all."""
     if chunk_rows < 1:

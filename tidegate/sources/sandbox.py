@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.literals import sql_text
 from tidegate.session import run_together, shared_folder
-from tidegate.sources.layouts import Layout
+from tidegate.sources.layouts import Layout, is_clustered
 from tidegate.sources.snapshot import read_snapshot
 from tidegate.sources.tables import ReplaceableTable
 from tidegate.sources.warehouse import DEFAULT_TABLES, Warehouse
@@ -42,8 +42,12 @@ class Sandbox:
     def warehouse(self, **initial_rows: DataFrame) -> Warehouse:
         """The target tables. Those named start as a stored copy of the given rows; the others do not exist yet."""
         warehouse = Warehouse.named(self.spark, **{role: self.name(role) for role in DEFAULT_TABLES})
-        fills = [partial(getattr(warehouse, role).ensure().append, rows) for role, rows in initial_rows.items()]
-        run_together(self.spark, fills)
+
+        def fill(role: str, rows: DataFrame) -> None:
+            table = getattr(warehouse, role).ensure()
+            table.append(rows, clustered=is_clustered(rows, table.layout.group))
+
+        run_together(self.spark, [partial(fill, role, rows) for role, rows in initial_rows.items()])
         return warehouse
 
     def restore(self, folder: str, *roles: str) -> Warehouse:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.literals import is_among, sql_text
 from tidegate.session import tune
+from tidegate.sources.files import DEFAULT_BYTES_PER_TRIGGER, ParquetSource
 from tidegate.sources.layouts import Layout
 
 
@@ -128,9 +129,9 @@ class ReplaceableTable(Table):
         self._arranged(rows, clustered).write.insertInto(self._sql_name, overwrite=True)
         self.drop_partitions(emptied)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows and leave the stored ones as they are. Only one append may run on a table at a time."""
-        self._arranged(rows, clustered=False).write.insertInto(self._sql_name)
+        self._arranged(rows, clustered).write.insertInto(self._sql_name)
 
     def drop_partitions(self, partitions: Iterable[str]) -> None:
         """Drop partitions from the table. One that does not exist is no error."""
@@ -141,7 +142,7 @@ class ReplaceableTable(Table):
         if clauses:
             self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(clauses)}")
 
-    def swap_in(self, partition: str, rows: DataFrame) -> None:
+    def swap_in(self, partition: str, rows: DataFrame, clustered: bool = False) -> None:
         """Replace one partition by those of ``rows`` that belong to it, in a single catalog update.
 
         The rows go to a scratch table of this run, and the partition is then pointed at its files. A reader sees the
@@ -150,11 +151,12 @@ class ReplaceableTable(Table):
         run = secrets.token_hex(8)
         scratch = ReplaceableTable(self.spark, f"{self.name}_incoming_{run}", self.layout)
         scratch.ensure(location=f"{self.location}/_versions/{run}")
+        own_rows = self.layout.with_partition(rows).where(is_among(self.layout.partition, [partition]))
         clause = self._partition_clause([partition])
         version = sql_text(f"{scratch.location}/rows")
         try:
             self.spark.sql(f"ALTER TABLE {scratch._sql_name} ADD {clause} LOCATION {version}")
-            scratch.append(self.layout.with_partition(rows).where(is_among(self.layout.partition, [partition])))
+            scratch.append(own_rows, clustered)
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {clause} LOCATION {version}")
             self.spark.sql(f"ALTER TABLE {self._sql_name} {clause} SET LOCATION {version}")
         finally:
@@ -187,3 +189,7 @@ class AppendOnlyTable(Table):
         if clauses := [self._partition_clause([value]) for value in outcome["partitions"]]:
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {' '.join(clauses)}")
         return outcome["rows"]
+
+    def stream(self, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER) -> DataFrame:
+        """The rows as a stream, followed by those appended later."""
+        return ParquetSource(self.spark, self.name, self.location, self.layout.schema).stream(bytes_per_trigger)

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegate import schemas
 from tidegate.functions.instants import utc_digits
-from tidegate.functions.windows import Windows, slot_of
+from tidegate.functions.windows import Windows
 from tidegate.jobs.merge import merge_by_key
+from tidegate.operators.groups import without
 from tidegate.operators.routing import valid_events
-from tidegate.session import cached
 from tidegate.sources.layouts import Layout
 from tidegate.sources.raw import scan_windows
 from tidegate.sources.tables import ReplaceableTable
@@ -22,7 +22,6 @@ FIRST_ARRIVALS = Layout(
     "ymd",
     ("loaded_at", "batch_id"),
     derive=lambda: utc_digits("loaded_at", 8),
-    cluster=lambda: slot_of("loaded_at"),
     per_micro_batch=True,
 )
 
@@ -37,10 +36,11 @@ def drop_retries_stream(envelopes: DataFrame, first_arrivals: ReplaceableTable,
     identity = ["batch_id", "hashed_json", "loaded_at"]
 
     def handle(arrived: DataFrame, number: int) -> None:
-        with cached(arrived.distinct()) as distinct:
-            windows = Windows.holding(distinct)
-            passed_on = scan_windows(written_before(first_arrivals, windows.days, number), windows)
-            write_micro_batch(first_arrivals, distinct.join(passed_on, identity, "left_anti"), number)
+        windows = Windows.holding(arrived)
+        passed_on = scan_windows(written_before(first_arrivals, windows.days, number), windows)
+        fresh = without(arrived.dropDuplicates(identity), passed_on, identity)
+        # A micro-batch spans few days, so the shuffle that removed the copies serves the write as well.
+        write_micro_batch(first_arrivals, fresh, number, clustered=True)
 
     return schedule.start(envelopes.select(*schemas.ENVELOPE.names), handle)
 

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegate.sources.layouts import MICRO_BATCH
 from tidegate.sources.tables import ReplaceableTable, UnsuitableTableError
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -27,18 +29,18 @@ class Schedule:
     progress_folder: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
         """Start or resume the stream, passing each micro-batch and its number to ``handle``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress_folder)
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def write_micro_batch(table: ReplaceableTable, rows: DataFrame, number: int) -> None:
+def write_micro_batch(table: ReplaceableTable, rows: DataFrame, number: int, clustered: bool = False) -> None:
     """Store the output of one micro-batch beside that of the others, in place of an earlier try at it."""
     if not table.layout.per_micro_batch:
         raise UnsuitableTableError(f"{table.name} needs a streamed layout, or a late row would replace its window")
-    table.ensure().overwrite(rows.withColumn(MICRO_BATCH, F.lit(number).cast("bigint")))
+    table.ensure().overwrite(rows.withColumn(MICRO_BATCH, F.lit(number).cast("bigint")), clustered=clustered)
 
 
 def written_before(table: ReplaceableTable, partitions: Iterable[str], number: int) -> DataFrame:

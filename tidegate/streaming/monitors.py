@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType
 
 from tidegate.functions.instants import year_month
 from tidegate.functions.literals import is_among
-from tidegate.functions.windows import Windows
+from tidegate.functions.windows import Windows, window_bounds
 from tidegate.jobs.merge import merge_by_key
-from tidegate.operators.routing import route, window_counts, window_tally
+from tidegate.operators.routing import findings, merge_tallies, route, window_counts, window_tally
 from tidegate.operators.validation import validate
 from tidegate.schemas import INSTANT, LONG, TEXT, schema
 from tidegate.session import cached
@@ -62,17 +62,16 @@ def window_statistics_stream(
     """
     statistics.ensure()
 
-    def handle(routed: DataFrame, number: int) -> None:
-        with cached(window_tally(routed)) as tally:
+    def handle(found: DataFrame, number: int) -> None:
+        with cached(window_tally(found)) as tally:
             touched = Windows.named(partition_values(tally))
             write_micro_batch(tallies, tally, number)
-        counts = window_counts(tallies.read(touched.days).where(is_among("job_run_id", touched.ids)))
-        current = touched.frame(tallies.spark).join(counts, "job_run_id")
+        counts = window_counts(merge_tallies(tallies.read(touched.days).where(is_among("job_run_id", touched.ids))))
+        current = counts.withColumns({**window_bounds("job_run_id"), "valid_rows": F.col("rows_written_staging")})
         # Counts only grow, so the fullest row is the newest.
-        fullest = [F.desc("rows_read")]
-        merge_by_key(statistics, current.withColumnRenamed("rows_written_staging", "valid_rows"), ["job_run_id"], fullest)
+        merge_by_key(statistics, current, ["job_run_id"], [F.desc("rows_read")])
 
-    return schedule.start(route(envelopes).select("job_run_id", "valid", "hashed_json", "extra_keys"), handle)
+    return schedule.start(findings(route(envelopes)), handle)
 
 
 def new_key_alerts_stream(envelopes: DataFrame, alerts: ReplaceableTable, schedule: Schedule) -> StreamingQuery:

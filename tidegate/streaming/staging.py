@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.jobs.publish import promote
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits
-from tidegate.operators.routing import quarantine_rows, route, staging_rows
+from tidegate.operators.groups import without
+from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows
 from tidegate.operators.run_state import succeeded
 from tidegate.session import cached
+from tidegate.sources.raw import is_in_window_order
 from tidegate.sources.tables import ReplaceableTable, partition_values
 from tidegate.sources.warehouse import Warehouse
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch, written_before
@@ -24,11 +26,11 @@ def stage_stream(
     quarantine.ensure()
 
     def handle(arrived: DataFrame, number: int) -> None:
-        with cached(arrived) as routed:
-            write_micro_batch(staging, staging_rows(routed), number)
-            _quarantine_new_payloads(routed, quarantine, number)
+        routed = route(arrived)
+        write_micro_batch(staging, staging_rows(routed), number, is_in_window_order(arrived))
+        _quarantine_new_payloads(routed, quarantine, number)
 
-    return schedule.start(route(envelopes), handle)
+    return schedule.start(envelopes, handle)
 
 
 def quarantine_stream(envelopes: DataFrame, quarantine: ReplaceableTable, schedule: Schedule) -> StreamingQuery:
@@ -36,17 +38,17 @@ def quarantine_stream(envelopes: DataFrame, quarantine: ReplaceableTable, schedu
     quarantine.ensure()
 
     def handle(arrived: DataFrame, number: int) -> None:
-        with cached(arrived) as routed:
-            _quarantine_new_payloads(routed, quarantine, number)
+        _quarantine_new_payloads(route(arrived), quarantine, number)
 
-    return schedule.start(route(envelopes).where(~F.col("valid")), handle)
+    return schedule.start(envelopes, handle)
 
 
 def _quarantine_new_payloads(routed: DataFrame, quarantine: ReplaceableTable, number: int) -> None:
-    if windows := partition_values(routed.where(~F.col("valid"))):
-        known = written_before(quarantine, windows, number)
-        fresh = quarantine_rows(routed).join(known, ["job_run_id", "hashed_json"], "left_anti")
-        write_micro_batch(quarantine, fresh, number)
+    with cached(findings(routed.where(~F.col("valid")))) as found:
+        if windows := partition_values(found):
+            known = written_before(quarantine, windows, number)
+            fresh = without(quarantine_rows(found), known, ["job_run_id", "hashed_json"])
+            write_micro_batch(quarantine, fresh, number)
 
 
 def publish_stream(
