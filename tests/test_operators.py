@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, plan_of, values
 from tidegate.operators.components import component_roots
-from tidegate.operators.groups import attach, first_per_key
+from tidegate.operators.groups import attach, first_per_key, near_ids_of
 from tidegate.operators.numbering import number_rows
 from tidegate.operators.sampling import draw, sample_exactly
 from tidegate.schemas import LONG, schema
@@ -106,3 +106,13 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark
     total = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.count("*"), F.max(F.col("id") + F.col("count")))
     assert total.collect()[0][0] == 300_000
     assert "skew=true" in plan_of(total)
+
+
+@pytest.mark.parametrize(("recent_ids", "kept"), [(0, 0), (3, 3), (20_000, 50_000)])
+def test_history_is_narrowed_to_the_blocks_of_recent_ids_unless_they_are_too_many(spark, recent_ids, kept):
+    def far_apart(count):
+        return spark.range(count).select(((F.col("id") - 1) * 2**30).alias("id"))
+
+    narrowed = near_ids_of(far_apart(50_000), far_apart(recent_ids))
+    assert narrowed.count() == kept
+    assert far_apart(recent_ids).subtract(narrowed).isEmpty()

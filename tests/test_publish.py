@@ -85,3 +85,14 @@ def test_an_older_increment_does_not_change_the_archive(spark, sandbox):
     for row in (quarantined("x", quarantined_at=at(9) + TICK, batch_id="a"), quarantined("x", batch_id="b")):
         merge.archive_quarantine(archive, frame(spark, [row], schemas.QUARANTINED))
     assert values(archive.read(), "batch_id") == ["a"]
+
+
+def test_new_windows_are_archived_without_rewriting_their_month(spark, sandbox):
+    archive = sandbox.table("archive", layouts.QUARANTINE_ARCHIVE)
+    merge.archive_quarantine(archive, frame(spark, [quarantined("x", 0)], schemas.QUARANTINED))
+    files = set(archive.read().inputFiles())
+    merge.archive_quarantine(archive, frame(spark, [quarantined("x", 1)] * 2, schemas.QUARANTINED))
+    assert files < set(archive.read().inputFiles())
+
+    merge.archive_quarantine(archive, frame(spark, [quarantined("x", 1), quarantined("y", 1)], schemas.QUARANTINED))
+    assert values(archive.read(), "job_run_id", "data") == [(run_id(0), "x"), (run_id(1), "x"), (run_id(1), "y")]

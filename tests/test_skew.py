@@ -105,7 +105,7 @@ def test_a_merge_with_a_hot_id_rewrites_only_the_buckets_it_touches(spark, sandb
         return made_up_records(spark).withColumns({"id": F.expr(event_id), "event_ts": F.lit(""), **lineage})
 
     table = sandbox.table("by_id", layouts.EVENTS_BY_ID)
-    merge.merge_events(table, events("9000000 + record_no % 10"))
+    merge.merge_events(table, events("900000000 + record_no % 10"))
     untouched = set(table.read().inputFiles())
     merge.merge_events(table, events("if(record_no % 3 = 0, 0, record_no)"))
 

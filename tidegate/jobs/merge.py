@@ -27,7 +27,9 @@ def merge_by_key(
     """
     with cached(_candidates(table, increment, key, precedence)) as incoming:
         if touched := partition_values(incoming, table.layout.partition):
-            table.overwrite(_winners(table, touched, incoming, key, precedence), clustered=True)
+            # A key has at most two rows by now, so one shuffle by cluster serves both the merge and the write.
+            rivals = _together(incoming, table.read(touched)).withColumn("_group", table.layout.group)
+            table.overwrite(first_per_key(rivals.repartition("_group"), ["_group", *key], precedence), clustered=True)
 
 
 def merge_windows_by_month(
@@ -35,20 +37,31 @@ def merge_windows_by_month(
 ) -> None:
     """As :func:`merge_by_key`, for a monthly table whose key includes ``job_run_id``.
 
-    The month comes from a timestamp outside the key, so rows of one key can disagree on it. The months that hold the
-    increment's windows already are therefore merged as well, and one that loses its last row is dropped.
+    An increment of new windows is simply appended. Otherwise the months concerned are rewritten, and only the
+    increment's windows are shuffled. The month comes from a timestamp outside the key, so rows of one key can disagree
+    on it; a month that loses its last row that way is dropped.
     """
     month = table.layout.partition
     with cached(_candidates(table, increment, key, precedence)) as incoming:
-        placed = incoming.select("job_run_id", month).distinct().collect()
-        rivals = table.read().where(is_among("job_run_id", {row.job_run_id for row in placed}))
-        homes = {*placed, *rivals.select("job_run_id", month).distinct().collect()}
-        touched = {row[month] for row in homes}
-        merged = _winners(table, touched, incoming, key, precedence)
-        may_move = len(homes) > len({row.job_run_id for row in homes})
+        arriving = _window_months(incoming, month)
+        windows = {window for window, _ in arriving}
+        is_contested = is_among("job_run_id", windows)
+        present = _window_months(table.read().where(is_contested), month)
+        if not present:
+            table.append(incoming, clustered=True)
+            return
+        touched = {name for _, name in arriving | present}
+        stored = table.read(touched)
+        winners = first_per_key(_together(incoming, stored.where(is_contested)), key, precedence)
+        merged = _together(winners, stored.where(~is_contested))
+        may_move = len(arriving | present) > len(windows)
         table.overwrite(merged, touched - partition_values(merged, month) if may_move else (), clustered=True)
 
 
+def _window_months(rows: DataFrame, month: str) -> set[tuple[str, str]]:
+    return set(map(tuple, rows.select("job_run_id", month).distinct().collect()))
+
+
 def _candidates(
     table: ReplaceableTable, increment: DataFrame, key: Sequence[str], precedence: Sequence[Column]
 ) -> DataFrame:
@@ -56,16 +69,8 @@ def _candidates(
     return table.layout.with_partition(first_per_key(rows, key, precedence))
 
 
-def _winners(
-    table: ReplaceableTable, touched: set[str], incoming: DataFrame, key: Sequence[str], precedence: Sequence[Column]
-) -> DataFrame:
-    """The merged rows of the ``touched`` partitions. One shuffle serves both the merge and the write."""
-    rivals = incoming.unionByName(table.read(touched).withColumn(INCOMING, F.lit(False)))
-    if table.layout.cluster is None:
-        return first_per_key(rivals, key, precedence)
-    # A key has at most two rows by now, so nothing is lost by shuffling before the rows are reduced.
-    grouped = rivals.withColumn("_cluster", table.layout.cluster()).repartition("_cluster")
-    return first_per_key(grouped, ["_cluster", *key], precedence)
+def _together(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    return incoming.unionByName(stored.withColumn(INCOMING, F.lit(False)))
 
 
 def merge_statistics(table: ReplaceableTable, attempts: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate import schemas
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import parse_instant, utc_date
 from tidegate.functions.literals import is_among
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
@@ -74,31 +75,29 @@ def append_unseen_payloads(staged: DataFrame, prod: ReplaceableTable) -> DataFra
         For each staged window, how its ``staged_rows`` divide into ``already_published``, ``inserted`` and
         ``repeats_skipped``.
     """
-    published = prod.ensure().read()
     # Frozen, since it describes prod as it is before the append.
-    report = freeze(_account_for_payloads(staged, published))
-    earliest = ["job_run_id", "source_loaded_at", "batch_id", "processed_at"]
-    prod.append(without(first_per_key(staged, ["hashed_json"], earliest), published, ["hashed_json"]))
-    return report
+    payloads = freeze(_first_windows(staged, prod.ensure().read()))
+    is_published = F.col("first_window").isNull()
+    earliest = first_per_key(staged, ["hashed_json"], ["job_run_id", "source_loaded_at", "batch_id", "processed_at"])
+    prod.append(without(earliest, payloads.where(is_published), ["hashed_json"]))
+
+    rows, known = F.sum("count"), sum_where(is_published, "count")
+    inserted = F.count_if(F.col("first_window") == F.col("job_run_id"))
+    return payloads.groupBy("job_run_id").agg(
+        rows.alias("staged_rows"),
+        known.alias("already_published"),
+        inserted.alias("inserted"),
+        (rows - known - inserted).alias("repeats_skipped"),
+    )
 
 
-def _account_for_payloads(staged: DataFrame, published: DataFrame) -> DataFrame:
-    """A payload is reduced to a row for each staged window and, if it is published, a first row without a window."""
+def _first_windows(staged: DataFrame, published: DataFrame) -> DataFrame:
+    """The ``count`` of each payload in each staged window, and its ``first_window``: null if it is published."""
     sightings = staged.select("hashed_json", "job_run_id").union(published.select("hashed_json", F.lit(None)))
     in_order = Window.partitionBy("hashed_json").orderBy(F.asc_nulls_first("job_run_id"))
-    first_window, rows = F.col("first_window"), F.sum("count")
-    known = F.sum(F.when(first_window.isNull(), F.col("count")).otherwise(0))
-    inserted = F.count_if(first_window == F.col("job_run_id"))
     return (
         sightings.groupBy("hashed_json", "job_run_id")
         .count()
         .withColumn("first_window", F.first("job_run_id").over(in_order))
         .where(F.col("job_run_id").isNotNull())
-        .groupBy("job_run_id")
-        .agg(
-            rows.alias("staged_rows"),
-            known.alias("already_published"),
-            inserted.alias("inserted"),
-            (rows - known - inserted).alias("repeats_skipped"),
-        )
     )

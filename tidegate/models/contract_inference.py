@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.json_values import json_type
 from tidegate.operators.payloads import is_object, parse_shapes
 from tidegate.session import freeze
@@ -30,7 +31,7 @@ def infer_fields(raw: DataFrame, required_from: float = 0.9, nullable_above: flo
         .agg(
             F.min(F.struct(is_null.alias("last_resort"), (-rows).alias("rank"), "json_type", rows)).alias("usual"),
             F.sum(rows).alias("present"),
-            F.sum(F.when(is_null, rows).otherwise(0)).alias("nulls"),
+            sum_where(is_null, rows).alias("nulls"),
         )
     )
     return fields.select(

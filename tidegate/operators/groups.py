@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_ID_BLOCK_BITS = 24
+_MOST_ID_BLOCKS = 10_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
@@ -37,6 +41,19 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
 
+def near_ids_of(history: DataFrame, recent: DataFrame) -> DataFrame:
+    """A part of ``history`` that includes all its rows with an ``id`` of ``recent``.
+
+    Ids are handed out in sequence, so recent ones lie in a few blocks, and the rest of a long history can be dropped
+    before it is shuffled. If there are too many blocks to list, the part is the whole.
+    """
+    block = f"shiftright(id, {_ID_BLOCK_BITS})"
+    blocks = [str(number) for (number,) in recent.selectExpr(block).distinct().take(_MOST_ID_BLOCKS + 1)]
+    if len(blocks) > _MOST_ID_BLOCKS:
+        return history
+    return history.where(f"{block} IN ({', '.join(blocks)})" if blocks else "false")
+
+
 def as_constants(summary: DataFrame) -> dict[str, Column]:
     """The columns of an aggregate over a whole table, computed now, as literals."""
     values = summary.first()
@@ -45,17 +62,16 @@ def as_constants(summary: DataFrame) -> dict[str, Column]:
 
 def count_side_by_side(key: str, **tables: DataFrame) -> DataFrame:
     """One row per key in any of the tables, with each table's row count under its name; zero where it has none."""
-    first, *others = [rows.select(key, F.lit(number).alias("_table")) for number, rows in enumerate(tables.values())]
-    for other in others:
-        first = first.union(other)
+    tagged = [rows.select(key, F.lit(number).alias("_table")) for number, rows in enumerate(tables.values())]
     counts = [F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(tables)]
-    return first.groupBy(key).agg(*counts)
+    return reduce(DataFrame.union, tagged).groupBy(key).agg(*counts)
 
 
 def percentiles_by_rank(rows: DataFrame, key: Sequence[str], value: str, **percents: int) -> DataFrame:
-    """Per key, the values at the ascending ranks ``ceil(n * percent / 100)``, each under its name.
+    """Per key, its ``row_count`` n and, under each name, the value at the ascending rank ``ceil(n * percent / 100)``.
 
-    The distinct values of a key are sorted in one task, so this is for figures kept per window, not per event.
+    The rows are reduced to a histogram, and only its entries are sorted. So this is for values that repeat, such as
+    sizes, or that exist once per window. 0 percent gives the smallest value.
     """
     group = Window.partitionBy(*key)
     ranked = (
@@ -63,5 +79,8 @@ def percentiles_by_rank(rows: DataFrame, key: Sequence[str], value: str, **perce
         .count()
         .withColumns({"_rank": F.sum("count").over(group.orderBy(value)), "_size": F.sum("count").over(group)})
     )
-    reached = {name: F.col("_rank") * 100 >= F.col("_size") * percent for name, percent in percents.items()}
-    return ranked.groupBy(*key).agg(*[F.min(F.when(done, F.col(value))).alias(name) for name, done in reached.items()])
+    reached = [
+        F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return ranked.groupBy(*key).agg(F.sum("count").alias("row_count"), *reached)

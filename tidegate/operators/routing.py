@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.groups import first_per_key
 from tidegate.operators.validation import validate
@@ -83,7 +84,7 @@ def window_counts(tally: DataFrame) -> DataFrame:
     """The measured columns of each window's statistics row. Quarantined rows are counted after deduplication."""
     return tally.groupBy("job_run_id").agg(
         F.sum("row_count").alias("rows_read"),
-        F.sum(F.when(F.col("bad_hash").isNull(), F.col("row_count")).otherwise(0)).alias("rows_written_staging"),
+        sum_where(F.col("bad_hash").isNull(), "row_count").alias("rows_written_staging"),
         F.count("bad_hash").alias("rows_quarantined"),
         F.sort_array(F.collect_set("key_name")).alias("unexpected_columns"),
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import EVENT_CONTRACT
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import parse_instant
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.defects import symptoms
@@ -74,19 +75,15 @@ def check_stamps(raw: DataFrame) -> DataFrame:
     # A batch has very few different stamps, so they are counted first and parsed afterwards.
     stamps = with_field(raw, "event_ts").groupBy("batch_id", "loaded_at", "event_ts").count()
     stamp, lag = F.col("event_ts"), F.col("lag")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         stamps.withColumn("lag", F.unix_micros("loaded_at") - F.unix_micros(parse_instant(stamp)))
         .groupBy("batch_id")
         .agg(
-            rows_where(stamp.isNotNull()).alias("stamped_rows"),
-            rows_where(stamp.isNotNull() & lag.isNull()).alias("unparsed_rows"),
-            rows_where(lag == 0).alias("on_time_rows"),
-            rows_where(lag > 0).alias("late_rows"),
-            rows_where(lag < 0).alias("future_rows"),
+            sum_where(stamp.isNotNull(), "count").alias("stamped_rows"),
+            sum_where(stamp.isNotNull() & lag.isNull(), "count").alias("unparsed_rows"),
+            sum_where(lag == 0, "count").alias("on_time_rows"),
+            sum_where(lag > 0, "count").alias("late_rows"),
+            sum_where(lag < 0, "count").alias("future_rows"),
             F.count_distinct(stamp).alias("distinct_stamps"),
             F.max(lag).alias("max_lag_micros"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType
 
 from tidegate.functions.instants import HOUR_SECONDS, floor_to, utc_date, year_month
 from tidegate.functions.windows import WINDOW_SECONDS, enclosing_periods
+from tidegate.operators.groups import percentiles_by_rank
 from tidegate.operators.payloads import identified
 from tidegate.operators.sampling import as_fraction, draw
 from tidegate.operators.validation import validate
@@ -28,8 +29,6 @@ PAYLOAD_FILTERS = Layout(schema(summary_of=TEXT, word_count=LONG, word_no=LONG,
 
 # 2^14 registers: at most 8 KB a sketch, with a standard error of 0.8%.
 _HLL_PRECISION = 14
-# Quantiles are right to within 1/2000 of the ranks.
-_QUANTILE_ACCURACY = 2000
 # 4 hashes to a 64-bit word, 6 bits each: about 0.4% false positives.
 _HASHES_PER_WORD = 4
 _BITS_PER_HASH = 6
@@ -38,14 +37,21 @@ _FREQUENCY_ERROR = 3.5
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """Sketches are merged within these groups of tasks first, so that no task receives one from each of the others."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+
+
 def sketch_ids(raw: DataFrame) -> DataFrame:
     """Per window, its valid rows and a HyperLogLog sketch of their ids: rows for a table of :data:`ID_SKETCHES`."""
     return (
         validate(raw)
         .where("valid")
         .select(floor_to("loaded_at", WINDOW_SECONDS).alias("window_start"), "event.id")
-        .groupBy("window_start")
+        .groupBy("window_start", _merge_group())
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch"))
+        .groupBy("window_start")
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -62,33 +68,30 @@ def estimate_distinct_ids(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_payload_sizes(raw: DataFrame) -> DataFrame:
-    """Per load hour, the exact extremes and the estimated quantiles of the payload size in bytes."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("bytes", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return (
-        raw.withColumn("bytes", F.octet_length("data").cast("bigint"))
-        .groupBy(floor_to("loaded_at", HOUR_SECONDS).alias("load_hour"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("bytes").alias("min_bytes"),
-            F.max("bytes").alias("max_bytes"),
-            *[quantiles[number].alias(f"p{percent}_bytes") for number, percent in enumerate(percents)],
-        )
+    """Per load hour, the extremes and quantiles of the payload size in bytes.
+
+    Sizes repeat so much that their histogram is as small as a sketch: k different sizes take k * (k - 1) / 2 bytes of
+    payload. It is exact as well, and the histogram of a hot hour is added up by many tasks rather than one.
+    """
+    sizes = raw.select(
+        floor_to("loaded_at", HOUR_SECONDS).alias("load_hour"), F.octet_length("data").cast("bigint").alias("bytes")
     )
+    percents = {"min_bytes": 0, "max_bytes": 100, "p50_bytes": 50, "p90_bytes": 90, "p99_bytes": 99}
+    return percentiles_by_rank(sizes, ["load_hour"], "bytes", **percents)
 
 
 def estimate_heavy_ids(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """Every id on at least ``share`` of the rows that have one, and none on less than half that share.
 
-    Tasks exchange frequent-items sketches of a fixed size, never the ids. The sketches are merged in two steps, so no
-    task receives one from each of the others. Counts are off by less than a quarter of ``share`` of the rows.
+    Tasks exchange frequent-items sketches of a fixed size, never the ids. Counts are off by less than a quarter of
+    ``share`` of the rows.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, got {share}")
     counters = math.ceil(_FREQUENCY_ERROR * 4 / share)
     partial = (
         identified(raw)
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
     # Grouped by a constant so that no input gives no row; Spark cannot combine zero sketches.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import EVENT_CONTRACT, Contract, Field
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import utc_date
 from tidegate.functions.json_values import json_type
 from tidegate.functions.literals import array_literal
@@ -136,8 +137,8 @@ def try_contracts(raw: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
         signatures.select("load_date", rows, F.inline(verdicts.cast("array<struct<contract_name:string,broken:int>>")))
         .groupBy("contract_name", "load_date")
         .agg(
-            F.sum(F.when(broken == 0, rows).otherwise(0)).alias("accepted_rows"),
-            F.sum(F.when(broken > 0, rows).otherwise(0)).alias("rejected_rows"),
+            sum_where(broken == 0, rows).alias("accepted_rows"),
+            sum_where(broken > 0, rows).alias("rejected_rows"),
             F.sum(broken * rows).alias("violations"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.instants import utc_date
 from tidegate.functions.json_values import as_string
-from tidegate.operators.groups import attach
+from tidegate.operators.groups import attach, near_ids_of
 from tidegate.operators.payloads import identified, parse_json_column
 from tidegate.session import freeze
 
@@ -71,7 +71,7 @@ def resolution_of_ids(quarantined: DataFrame, staged: DataFrame, published: Data
         published.select("id", "source_loaded_at", F.lit(True))
     )
     # A stuck id fills whole batches, and a batch has one load time, so this takes the weight off a hot id.
-    arrivals = good.groupBy("id", "source_loaded_at").agg(F.bool_or("in_prod").alias("in_prod"))
+    arrivals = near_ids_of(good, rejected).groupBy("id", "source_loaded_at").agg(F.bool_or("in_prod").alias("in_prod"))
     later = (
         attach(arrivals, rejected.select("id", "first_loaded_at"), ["id"])
         .where(F.col("source_loaded_at") > F.col("first_loaded_at"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.windows import enclosing_periods, slot_of, slot_start
 from tidegate.operators.groups import count_side_by_side
 from tidegate.operators.routing import route
@@ -71,7 +72,7 @@ def compare_with_raw(raw: DataFrame, staged: DataFrame, quarantined: DataFrame,
     )
 
     def total(table: Column, difference: Column) -> Column:
-        return F.sum(F.when(table & (difference > 0), difference).otherwise(0))
+        return sum_where(table & (difference > 0), difference)
 
     shortfall = F.col("due") - F.col("stored")
     windows = ledger.groupBy("job_run_id").agg(

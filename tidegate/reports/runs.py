@@ -25,7 +25,7 @@ def daily_health(statistics: DataFrame) -> DataFrame:
     top_errors = first_per_key(errors, ["run_date"], [F.desc("count"), "top_error"]).drop("count")
     successes = attempts.where(succeeded())
     latencies = percentiles_by_rank(successes, ["run_date"], "latency_seconds", p50_latency=50, p95_latency=95)
-    return totals.join(top_errors, "run_date", "left").join(latencies, "run_date", "left")
+    return totals.join(top_errors, "run_date", "left").join(latencies.drop("row_count"), "run_date", "left")
 
 
 def unfinished_ranges(statistics: DataFrame, expected: Windows) -> DataFrame:

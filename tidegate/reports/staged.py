@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
 from tidegate.contract import EVENT_TYPES
+from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import parse_instant, require_zone
 from tidegate.functions.literals import is_among
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
-from tidegate.operators.groups import attach
+from tidegate.operators.groups import attach, near_ids_of
 from tidegate.operators.run_state import window_states
 from tidegate.sources.tables import partition_values
 
@@ -70,8 +71,10 @@ def ids_published_elsewhere(staged: DataFrame, published: DataFrame) -> DataFram
     Some window other than a given one holds a row if the first or the last to hold it is another. So prod shrinks to
     one row per payload and one per id, and no join pairs the rows of a hot id with each other.
     """
-    payload_spans = published.groupBy("id", "hashed_json").agg(
-        F.min("job_run_id").alias("first"), F.max("job_run_id").alias("last")
+    payload_spans = (
+        near_ids_of(published, staged)
+        .groupBy("id", "hashed_json")
+        .agg(F.min("job_run_id").alias("first"), F.max("job_run_id").alias("last"))
     )
     id_spans = payload_spans.groupBy("id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     window = F.col("job_run_id")
@@ -99,16 +102,12 @@ def check_values(staged: DataFrame, event_types: Sequence[str] = EVENT_TYPES) ->
     stamp_fault = F.when(parse_instant(stamp).isNull(), "bad").when(~is_utc, "zoned")
     unknown_type = F.when(~F.col("event_type").isin(list(event_types)), F.col("event_type"))
     kinds = staged.groupBy("job_run_id", unknown_type.alias("unknown_type"), stamp_fault.alias("stamp_fault")).count()
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return kinds.groupBy("job_run_id").agg(
         F.sum("count").alias("row_count"),
-        rows_where(F.col("unknown_type").isNotNull()).alias("unknown_type_rows"),
-        rows_where(F.col("stamp_fault") == "bad").alias("bad_ts_rows"),
-        rows_where(F.col("stamp_fault") == "zoned").alias("non_utc_rows"),
-        rows_where(F.coalesce("unknown_type", "stamp_fault").isNull()).alias("clean_rows"),
+        sum_where(F.col("unknown_type").isNotNull(), "count").alias("unknown_type_rows"),
+        sum_where(F.col("stamp_fault") == "bad", "count").alias("bad_ts_rows"),
+        sum_where(F.col("stamp_fault") == "zoned", "count").alias("non_utc_rows"),
+        sum_where(F.coalesce("unknown_type", "stamp_fault").isNull(), "count").alias("clean_rows"),
         F.sort_array(F.collect_set("unknown_type")).alias("unknown_types"),
     )
 
@@ -133,7 +132,7 @@ def type_drift(staged: DataFrame, published: DataFrame) -> DataFrame:
     whole = F.max("whole")
     return compared.groupBy("job_run_id", "row_count").agg(
         F.try_divide((whole - F.sum("overlap")).cast("double"), whole.cast("double")).alias("distance"),
-        F.sum(F.when(F.col("published").isNull(), F.col("rows")).otherwise(0)).alias("unseen_type_rows"),
+        sum_where(F.col("published").isNull(), "rows").alias("unseen_type_rows"),
     )
 
 
@@ -148,7 +147,7 @@ def profile_columns(staged: DataFrame, columns: Sequence[str] = ("event_type", "
         .groupBy("job_run_id", "column_name")
         .agg(
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(length == 0, rows).otherwise(0)).alias("empty_rows"),
+            sum_where(length == 0, rows).alias("empty_rows"),
             F.count("*").alias("distinct_values"),
             F.min(length).alias("min_length"),
             F.max(length).alias("max_length"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tidegate.session import tune
 
-DEFAULT_BYTES_PER_TRIGGER = 64 << 30
+DEFAULT_BYTES_PER_TRIGGER = 1 << 40
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,9 @@ from tidegate.functions.instants import HOUR_SECONDS, floor_to, year_month
 
 MICRO_BATCH = "micro_batch"
 
-_ID_BLOCK_BITS = 22
-_ID_BUCKETS = 1024
+# A block of ids is a few gigabytes of events; the buckets start over after half a trillion ids.
+_ID_BLOCK_BITS = 26
+_ID_BUCKETS = 8192
 _ID_RUN_BITS = 16
 # A write without a shuffle may leave this many small files per group; the others must average this many rows.
 _SMALL_FILES_PER_GROUP = 2

@@ -11,7 +11,7 @@ from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits
 from tidegate.operators.groups import without
 from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows
 from tidegate.operators.run_state import succeeded
-from tidegate.session import cached
+from tidegate.session import cached, run_together
 from tidegate.sources.raw import is_in_window_order
 from tidegate.sources.tables import ReplaceableTable, partition_values
 from tidegate.sources.warehouse import Warehouse
@@ -27,8 +27,11 @@ def stage_stream(
 
     def handle(arrived: DataFrame, number: int) -> None:
         routed = route(arrived)
-        write_micro_batch(staging, staging_rows(routed), number, is_in_window_order(arrived))
-        _quarantine_new_payloads(routed, quarantine, number)
+        writes = [
+            lambda: write_micro_batch(staging, staging_rows(routed), number, is_in_window_order(arrived)),
+            lambda: _quarantine_new_payloads(routed, quarantine, number),
+        ]
+        run_together(arrived.sparkSession, writes)
 
     return schedule.start(envelopes, handle)
 
