@@ -89,6 +89,7 @@ def _staged_events():
     odd_values = [
         *(staged(100 + number, -2, message=text) for number, text in enumerate(TEXTS)),
         *(staged(200 + number, -3, event_ts=stamp) for number, stamp in enumerate(STAMPS)),
+        *(staged(300, -3, event_ts=f"{day}T12:00:00Z") for day in ("0001-01-02", "1582-10-10", "9999-12-30")),
         *(staged(1, -3, event_type=kind) for kind in ("", "EVENT_ONE", "\U0001f30a", "\uff5e")),
     ]
     on_both_limits = [staged(max(number, 2), -4, message="x" * number) for number in range(20)]

@@ -1,12 +1,16 @@
 """Publishing and merging: what a second run, another order or other limits must and must not change."""
 
+from dataclasses import replace
 from itertools import permutations
 
+import pytest
+
 from tests.helpers import TICK, at, attempt, frame, quarantined, run_id, staged, values
 from tidegate import schemas
 from tidegate.jobs import merge, publish
 from tidegate.operators.audit import AuditLimits
 from tidegate.sources import layouts
+from tidegate.sources.tables import UnsuitableTableError
 
 
 def events(spark, rows):
@@ -32,6 +36,13 @@ def test_only_ready_and_passing_windows_are_published(spark, sandbox):
     assert values(warehouse.prod.read(), "id") == [0, 1, 1, 95]
 
 
+def test_a_streamed_staging_table_is_not_published_by_replacing_windows(sandbox, warehouse):
+    streamed = sandbox.table("staging", layouts.EVENTS.streamed()).ensure()
+    for tables in (warehouse, replace(warehouse, staging=streamed)):
+        with pytest.raises(UnsuitableTableError):
+            publish.promote(tables, [run_id(0)])
+
+
 def test_dropping_retry_copies_rewrites_only_the_windows_that_have_them(spark, sandbox):
     retried, resent, not_asked = [staged(1), staged(1)], [staged(2, 1), staged(2, 1, batch_id="b")], [staged(3, 2)] * 2
     staging = sandbox.warehouse(staging=events(spark, [*retried, *resent, *not_asked])).staging

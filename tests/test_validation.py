@@ -17,14 +17,17 @@ from tests.helpers import (
     payload,
     plan_of,
     records,
+    values,
     write_parquet,
 )
 from tidegate import schemas
 from tidegate.contract import EVENT_CONTRACT, Field
 from tidegate.functions.json_text import json_string
 from tidegate.operators.payloads import split_or_parse
+from tidegate.operators.repair import recover_events
 from tidegate.operators.routing import route, staging_rows
 from tidegate.operators.validation import validate
+from tidegate.reports.payloads import key_sets, key_timeline
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
@@ -99,6 +102,19 @@ def test_a_contract_that_ends_in_an_integer(spark):
     assert [row["extra_keys"] for row in rows] == [[], ["more"], []]
 
 
+def test_hostile_payloads_stop_no_job(spark):
+    # Made up to exhaust the stack, and to make keys collide once they are decoded.
+    nested = '{"a": ' * 900 + "1" + "}" * 900
+    deep = [payload(message=None).replace("null", nested), payload(more=None, event_ts=ABSENT).replace("null", nested)]
+    colliding = payload(event_ts=ABSENT, **{"\ud800": None, "\ud801": None})
+    assert_agrees_with_python(spark, deep)
+
+    raw = frame(spark, map(envelope, [*deep, colliding]))
+    assert ("message", "object") in values(key_timeline(raw), "key_name", "json_type")
+    assert values(key_sets(raw), "row_count") == [1, 1, 1]
+    assert values(recover_events(raw.withColumn("job_run_id", F.lit("w"))), "repairs") == [["event_ts"]] * 2
+
+
 def test_missing_text_is_a_parse_error(spark):
     (row,) = records(validate(frame(spark, [envelope("") | {"data": None}])))
     assert (row["valid"], [error["type"] for error in row["errors"]]) == (False, ["json_parse_error"])

@@ -24,12 +24,12 @@ class Field:
 
     def accepts(self, found: Column) -> Column:
         """Whether a value of JSON type ``found`` (SQL null for an absent key) satisfies this field."""
-        allowed = [self.json_type] if self.json_type in FIELD_TYPES else []
+        accepted = found.eqNullSafe(self.json_type) if self.json_type in FIELD_TYPES else F.lit(False)
         if self.nullable:
-            allowed.append("null")
+            accepted |= found.eqNullSafe("null")
         if not self.required:
-            allowed.append("absent")
-        return F.coalesce(found, F.lit("absent")).isin(allowed)
+            accepted |= found.isNull()
+        return accepted
 
 
 Contract = tuple[Field, ...]

@@ -11,6 +11,9 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OBJECT = "map<string,variant>"
+ARRAY = "array<variant>"
+
 # Drawn per process, so no payload can contain it.
 _END_MARK = uuid4().hex
 
@@ -35,21 +38,28 @@ def marked_value(marked: Column, container_type: str) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """``integer`` (64 bits, no fraction or exponent), ``number``, ``string``, ``boolean``, ``null``, ``array`` or
-    ``object``; SQL null for an absent value."""
-    # Keyed by the first letters of Spark's name for the type, which goes on with a precision or with members.
-    names = F.expr(
-        "map('STR', 'string', 'BIG', 'integer', 'VOI', 'null', 'BOO', 'boolean',"
-        " 'DEC', 'number', 'DOU', 'number', 'ARR', 'array', 'OBJ', 'object')"
+    """The JSON type of a variant; SQL null for an absent value.
+
+    The types are ``integer`` (64 bits, no fraction or exponent), ``number``, ``string``, ``boolean``, ``null``,
+    ``array`` and ``object``.
+    """
+    # Keyed by the first letters of Spark's name for the type, which may go on with a precision.
+    scalars = F.expr(
+        "map('STR', 'string', 'BIG', 'integer', 'VOI', 'null', 'BOO', 'boolean', 'DEC', 'number', 'DOU', 'number')"
+    )
+    # Spark describes a container down to its leaves, and one deeply nested payload would overflow an executor's stack.
+    return (
+        F.when(value.try_cast(OBJECT).isNotNull(), "object")
+        .when(value.try_cast(ARRAY).isNotNull(), "array")
+        .otherwise(scalars[F.substring(F.schema_of_variant(value), 1, 3)])
     )
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def as_integer(value: Column) -> Column:
     """The value if it is a 64-bit JSON integer, else null. Nothing is coerced."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(json_type(value) == "integer", value.try_cast("bigint"))
 
 
 def as_string(value: Column) -> Column:
     """The decoded value if it is a JSON string, else null. Nothing is coerced."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(json_type(value) == "string", value.try_cast("string"))

@@ -23,14 +23,14 @@ _VALUES = {"string": _STRING, "integer": _INTEGER}
 _QUOTES = {"string": 4, "integer": 2}
 
 
-def split_plain(text: Column, contract: Contract, allow_extras: bool = True) -> Column:
+def split_plain(text: Column, contract: Contract) -> Column:
     """The pieces between the quotes of a plain record, with all extra members in the last one; else null."""
     spellable = [field.json_type in _VALUES and re.fullmatch(r"\w+", field.name, re.ASCII) for field in contract]
     if not contract or not all(spellable):
         return F.lit(None).cast("array<string>")
     declared = ", ".join(f'"{field.name}": {_VALUES[field.json_type]}' for field in contract)
     not_declared = f'(?!"(?:{"|".join(field.name for field in contract)})")'
-    extras = f"(?:, {not_declared}{_STRING}: (?:{_STRING}|{_INTEGER}|true|false|null))*+" if allow_extras else ""
+    extras = f"(?:, {not_declared}{_STRING}: (?:{_STRING}|{_INTEGER}|true|false|null))*+"
     is_plain = text.rlike(rf"\A\{{{declared}{extras}\}}\z")
     return F.when(is_plain, F.split(text, '"', _quotes(contract) + 1))
 

@@ -16,7 +16,7 @@ from tidegate.operators.groups import first_per_key, without
 from tidegate.operators.run_state import window_states
 from tidegate.session import freeze
 from tidegate.sources.layouts import is_clustered
-from tidegate.sources.tables import ReplaceableTable, partition_values
+from tidegate.sources.tables import ReplaceableTable, UnsuitableTableError, partition_values
 from tidegate.sources.warehouse import Warehouse
 
 
@@ -38,7 +38,11 @@ def promote(warehouse: Warehouse, windows: Iterable[str], limits: AuditLimits =
     A window leaves staging only after prod has it, so a stop in between is healed by publishing it once more. A window
     without staged rows has no audit row and therefore never clears prod.
     """
-    staging, prod = warehouse.staging, warehouse.prod.ensure()
+    staging, prod = warehouse.staging.verify(), warehouse.prod.ensure()
+    if staging.layout.per_micro_batch:
+        raise UnsuitableTableError(
+            f"{staging.name} is fed by a stream, whose late rows would replace whole windows; merge it instead"
+        )
     staged = staging.read(windows)
     passed = partition_values(audit_windows(staged, limits=limits).where("passed"))
     if passed:

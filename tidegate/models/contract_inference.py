@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.aggregates import sum_where
 from tidegate.functions.json_values import json_type
-from tidegate.operators.payloads import is_object, parse_shapes
+from tidegate.operators.payloads import is_object, parse_payloads
 from tidegate.session import freeze
 
 
@@ -16,7 +16,7 @@ def infer_fields(raw: DataFrame, required_from: float = 0.9, nullable_above: flo
 
     Both are decided by shares, so that an occasional defect does not loosen the contract.
     """
-    objects = parse_shapes(raw).where(is_object())
+    objects = parse_payloads(raw).where(is_object())
     members = objects.select(F.posexplode_outer("members").alias("position", "field_name", "value"))
     # Each object is also counted at its first member, or at the null that an empty one gives.
     occurrences = freeze(

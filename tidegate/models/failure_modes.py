@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.literals import array_literal
-from tidegate.operators.payloads import is_object, member, parse_shapes
+from tidegate.operators.payloads import is_object, member, parse_payloads
 from tidegate.session import freeze
 
 FEATURES = ("null_share", "no_ts_share", "no_type_share", "user_share")
@@ -23,7 +23,7 @@ def defect_shares(raw: DataFrame) -> DataFrame:
         member("user_id").isNotNull(),
     )
     shares = [(F.count_if(symptom) / F.count("*")).alias(name) for name, symptom in zip(FEATURES, symptoms)]
-    return parse_shapes(raw).where(is_object()).groupBy("batch_id").agg(*shares)
+    return parse_payloads(raw).where(is_object()).groupBy("batch_id").agg(*shares)
 
 
 def cluster_batches(shares: DataFrame, dominant_above: float = 0.3, tolerance: float = 0.005) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import EVENT_CONTRACT, Contract, Field
-from tidegate.functions.json_values import as_integer, as_string, is_one_value, marked_value, parse_marked
+from tidegate.functions.json_values import OBJECT, is_one_value, json_type, marked_value, parse_marked
 from tidegate.functions.plain_records import plain_value, split_plain
 
-_OBJECT = "map<string,variant>"
-
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that later filters cannot duplicate.
@@ -22,7 +21,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     the other columns still reach the scan.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(values))) if columns else rows
 
 
 def parse_json_column(rows: DataFrame, text: Column, target: str, container_type: str) -> DataFrame:
@@ -37,24 +36,13 @@ def parse_json_column(rows: DataFrame, text: Column, target: str, container_type
 
 def parse_payloads(envelopes: DataFrame) -> DataFrame:
     """Add ``is_json``, and ``members``: the top-level keys and values of ``data``, null unless it is an object."""
-    return parse_json_column(envelopes, F.col("data"), "members", _OBJECT)
+    return parse_json_column(envelopes, F.col("data"), "members", OBJECT)
 
 
-def split_or_parse(envelopes: DataFrame, contract: Contract, allow_extras: bool = True) -> DataFrame:
+def split_or_parse(envelopes: DataFrame, contract: Contract) -> DataFrame:
     """Add ``pieces`` for the plain records of ``contract``, and the columns of :func:`parse_payloads` for the rest."""
-    split = envelopes.withColumn("pieces", split_plain(F.col("data"), contract, allow_extras))
-    return parse_json_column(split, F.when(F.col("pieces").isNull(), F.col("data")), "members", _OBJECT)
-
-
-def parse_shapes(envelopes: DataFrame) -> DataFrame:
-    """Add ``members`` for questions about keys and types only. A clean event is not parsed; its values are stand-ins.
-
-    Real values remain available through :func:`decoded_field`.
-    """
-    stand_ins = json.dumps({field.name: 0 if field.json_type == "integer" else "" for field in EVENT_CONTRACT})
-    clean = F.when(F.col("pieces").isNotNull(), F.parse_json(F.lit(stand_ins)).cast(_OBJECT))
-    parsed = split_or_parse(envelopes, EVENT_CONTRACT, allow_extras=False)
-    return parsed.withColumn("members", clean.otherwise(F.col("members"))).drop("is_json")
+    split = envelopes.withColumn("pieces", split_plain(F.col("data"), contract))
+    return parse_json_column(split, F.when(F.col("pieces").isNull(), F.col("data")), "members", OBJECT)
 
 
 def is_object() -> Column:
@@ -67,9 +55,22 @@ def member(key: str) -> Column:
     return F.col("members")[key]
 
 
+def look_up(parsed: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Find the values and types of these keys once, for :func:`member_type` and :func:`decoded_member` to read."""
+    keys = list(keys)
+    values = evaluate_once(parsed, **{_column_name("value", key): member(key) for key in keys})
+    return evaluate_once(values, **{_column_name("type", key): _find_type(key) for key in keys})
+
+
+def member_type(key: str) -> Column:
+    """The JSON type of a key that has been looked up; SQL null if it is absent."""
+    return F.col(_column_name("type", key))
+
+
 def decoded_member(field: Field) -> Column:
-    """The parsed payload's value for a field; null where it is absent or of another type."""
-    return as_integer(member(field.name)) if field.json_type == "integer" else as_string(member(field.name))
+    """The value of a field that has been looked up; null where it is absent or of another type."""
+    value = F.col(_column_name("value", field.name)).try_cast("bigint" if field.json_type == "integer" else "string")
+    return F.when(member_type(field.name) == field.json_type, value)
 
 
 def decoded_field(contract: Contract, name: str) -> Column:
@@ -80,10 +81,20 @@ def decoded_field(contract: Contract, name: str) -> Column:
 
 def with_field(envelopes: DataFrame, name: str) -> DataFrame:
     """Add one field of the event, whatever the other fields are; null where it is absent or of another type."""
-    value = decoded_field(EVENT_CONTRACT, name)
-    return evaluate_once(split_or_parse(envelopes, EVENT_CONTRACT), **{name: value}).select(*envelopes.columns, name)
+    found = look_up(split_or_parse(envelopes, EVENT_CONTRACT), [name])
+    return evaluate_once(found, **{name: decoded_field(EVENT_CONTRACT, name)}).select(*envelopes.columns, name)
 
 
 def identified(envelopes: DataFrame) -> DataFrame:
     """The envelopes that have an integer ``id``, with it."""
     return with_field(envelopes, "id").where(F.col("id").isNotNull())
+
+
+@cache
+def _find_type(key: str) -> Column:
+    return json_type(F.col(_column_name("value", key)))
+
+
+def _column_name(part: str, key: str) -> str:
+    """Keys may hold dots and differ only in case, which column names may not, so they are spelled in hex."""
+    return f"_{part}_{key.encode().hex()}"

@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
-from tidegate.contract import EVENT_CONTRACT
+from tidegate.contract import EVENT_CONTRACT, Field
 from tidegate.functions.instants import format_instant
-from tidegate.operators.payloads import decoded_member, evaluate_once, is_object, member, parse_payloads
-from tidegate.operators.validation import parsed_errors
+from tidegate.operators.payloads import decoded_member, evaluate_once, look_up, member_type, parse_payloads
+
+_RENAMED_TYPE = Field("type", "string")
 
 
 def _substitutes() -> dict[str, Column]:
     """For each key that can be restored when it is absent, where its value comes from."""
     return {
-        "event_type": member("type"),
+        "event_type": decoded_member(_RENAMED_TYPE),
         # Producers stamp an event with the load time of its batch.
-        "event_ts": format_instant("loaded_at").cast("variant"),
+        "event_ts": format_instant("loaded_at"),
     }
 
 
@@ -27,23 +28,16 @@ def recover_events(quarantined: DataFrame) -> DataFrame:
     Only absent keys are restored. A null or mistyped value is what the producer sent, and is never overruled.
     """
     envelopes = quarantined.select("job_run_id", *schemas.ENVELOPE.names).distinct()
-    offered = F.create_map(*[part for key, value in _substitutes().items() for part in (F.lit(key), value)])
-    restored = F.map_filter(offered, lambda key, value: value.isNotNull() & F.col("members")[key].isNull())
-    repaired = (
-        evaluate_once(parse_payloads(envelopes).where(is_object()), restored=restored)
-        .where(F.size("restored") > 0)
-        .withColumn("members", F.map_concat("members", "restored"))
-    )
+    found = look_up(parse_payloads(envelopes), (field.name for field in (*EVENT_CONTRACT, _RENAMED_TYPE)))
+    fields, repairs = {field.name: decoded_member(field) for field in EVENT_CONTRACT}, []
+    for key, substitute in _substitutes().items():
+        is_absent = member_type(key).isNull()
+        fields[key] = F.when(is_absent, substitute).otherwise(fields[key])
+        repairs.append(F.when(is_absent, F.array(F.lit(key))).otherwise(F.array()))
     return (
-        evaluate_once(repaired, errors=parsed_errors(EVENT_CONTRACT))
-        .where(F.size("errors") == 0)
-        .select(
-            *[decoded_member(field).alias(field.name) for field in EVENT_CONTRACT],
-            "hashed_json",
-            "batch_id",
-            F.col("loaded_at").alias("source_loaded_at"),
-            "job_run_id",
-            F.current_timestamp().alias("processed_at"),
-            F.map_keys("restored").alias("repairs"),
-        )
+        evaluate_once(found, **fields, repairs=F.concat(*repairs))
+        .where(F.size("repairs") > 0)
+        .dropna(subset=list(fields))
+        .withColumns({"source_loaded_at": F.col("loaded_at"), "processed_at": F.current_timestamp()})
+        .select(*schemas.STAGED_EVENT.names, "repairs")
     )

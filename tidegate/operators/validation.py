@@ -5,16 +5,16 @@ The checks are structural: presence, JSON type and nullability. No value is coer
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import EVENT_CONTRACT, Contract, Field
-from tidegate.functions.json_values import json_type
 from tidegate.functions.literals import array_literal
 from tidegate.functions.plain_records import plain_extra_keys
-from tidegate.operators.payloads import decoded_field, evaluate_once, member, split_or_parse
+from tidegate.operators.payloads import decoded_field, is_object, look_up, member_type, split_or_parse
 
 # The error types that are stored in quarantine, and that its readers match on.
 NOT_JSON = "json_parse_error"
@@ -31,40 +31,36 @@ def validate(envelopes: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataF
     * ``event``: the contract's fields, decoded; each is null where it is absent or of another type.
     * ``extra_keys``: the keys outside the contract. They fail nothing, and are listed for valid rows only.
     """
-    errors = F.when(F.col("pieces").isNotNull(), F.array()).otherwise(parsed_errors(contract))
-    checked = evaluate_once(split_or_parse(envelopes, contract), errors=errors)
-    return checked.select(*envelopes.columns, "errors", *_findings(contract))
+    found = look_up(split_or_parse(envelopes, contract), (field.name for field in contract))
+    return found.select(*envelopes.columns, *_verdict(contract))
 
 
 # Building these expressions takes hundreds of calls into the JVM, which a stream would repeat for each micro-batch.
 @cache
-def parsed_errors(contract: Contract) -> Column:
-    """The ``errors`` of a payload that has been parsed into ``is_json`` and ``members``."""
-    return (
-        F.when(~F.col("is_json"), _error(NOT_JSON, "the text is not one JSON value"))
-        .when(F.col("members").isNull(), _error(NOT_OBJECT, "the value is not a JSON object"))
+def _verdict(contract: Contract) -> tuple[Column, ...]:
+    pieces, names = F.col("pieces"), [field.name for field in contract]
+    accepted = (field.accepts(member_type(field.name)) for field in contract)
+    valid = pieces.isNotNull() | reduce(and_, accepted, is_object())
+    errors = (
+        F.when(valid, F.array())
+        .when(~F.col("is_json"), _error(NOT_JSON, "the text is not one JSON value"))
+        .when(~is_object(), _error(NOT_OBJECT, "the value is not a JSON object"))
         .otherwise(F.concat(*map(_field_errors, contract)))
     )
-
-
-@cache
-def _findings(contract: Contract) -> tuple[Column, ...]:
-    valid, pieces = F.size("errors") == 0, F.col("pieces")
-    names = [field.name for field in contract]
     event = F.struct(*[decoded_field(contract, name).alias(name) for name in names])
     extra_keys = (
         F.when(pieces.isNotNull(), plain_extra_keys(pieces, contract))
         .when(valid, F.array_except(F.map_keys("members"), array_literal(names, "string")))
         .otherwise(F.array())
     )
-    return valid.alias("valid"), event.alias("event"), extra_keys.alias("extra_keys")
+    return errors.alias("errors"), valid.alias("valid"), event.alias("event"), extra_keys.alias("extra_keys")
 
 
 def _field_errors(field: Field) -> Column:
-    value = member(field.name)
+    found = member_type(field.name)
     return (
-        F.when(field.accepts(json_type(value)), F.array())
-        .when(value.isNull(), _error(MISSING, "the key is required", field.name))
+        F.when(field.accepts(found), F.array())
+        .when(found.isNull(), _error(MISSING, "the key is required", field.name))
         .otherwise(_error(WRONG_TYPE.get(field.json_type, "unknown_type"), f"expected {field.json_type}", field.name))
     )
 

@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.contract import EVENT_CONTRACT
+from tidegate.functions.json_values import as_integer
 from tidegate.jobs.load import Loader, check_defect_counts
 from tidegate.operators.defects import serialize_with_defects, symptoms
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import decoded_field, parse_shapes, with_field
+from tidegate.operators.payloads import member, parse_payloads, with_field
 from tidegate.operators.sampling import sample_exactly
 from tidegate.plans.period import HIGH_WATER_MARK, NOW, SEED
 from tidegate.schemas import ENVELOPE
@@ -49,7 +49,7 @@ def load_batches_with_defects(spark: SparkSession, folder: str) -> DataFrame:
     loader.load_with_defects(requests, records, SEED)
 
     shows = symptoms()
-    loaded = parse_shapes(loader.table.read()).withColumn("id", decoded_field(EVENT_CONTRACT, "id"))
+    loaded = parse_payloads(loader.table.read()).withColumn("id", as_integer(member("id")))
     measured = loaded.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
         F.min("id").alias("first_id"),

@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.contract import EVENT_CONTRACT
 from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import parse_instant
+from tidegate.functions.json_values import as_integer
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.defects import symptoms
 from tidegate.operators.groups import count_side_by_side
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import decoded_field, is_object, parse_shapes, with_field
+from tidegate.operators.payloads import is_object, member, parse_payloads, with_field
 
 
 def summarize_batches(raw: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def count_defects(raw: DataFrame) -> DataFrame:
     """How often each batch shows each known defect. Retry copies are counted apart and add to no defect."""
     shows = {"not_object": ~is_object(), **symptoms()}
     distinct_rows = (
-        parse_shapes(raw)
-        .withColumns({"id": decoded_field(EVENT_CONTRACT, "id"), **shows})
+        parse_payloads(raw)
+        .withColumns({"id": as_integer(member("id")), **shows})
         .groupBy("batch_id", "hashed_json", "id", *shows)
         .agg(F.count("*").alias("copies"))
     )
@@ -55,7 +55,7 @@ def check_defect_routing(raw: DataFrame, staged: DataFrame, quarantined: DataFra
     shows = symptoms()
     is_faulty = shows["null_message"] | shows["missing_event_ts"] | shows["renamed_event_type"]
     loaded = (
-        parse_shapes(raw)
+        parse_payloads(raw)
         .select("batch_id", F.when(is_faulty, F.col("hashed_json")).alias("faulty_hash"))
         .groupBy("batch_id")
         .agg(

@@ -17,7 +17,7 @@ from tidegate.functions.json_values import json_type
 from tidegate.functions.literals import array_literal
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.groups import attach
-from tidegate.operators.payloads import is_object, member, parse_shapes
+from tidegate.operators.payloads import is_object, look_up, member_type, parse_payloads
 from tidegate.operators.validation import validate
 from tidegate.session import freeze
 
@@ -62,7 +62,7 @@ def extra_keys_by_window(raw: DataFrame) -> DataFrame:
 def key_timeline(raw: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
     """Each top-level key with each type of value that it takes, and when that was first and last seen."""
     per_batch = (
-        parse_shapes(raw)
+        parse_payloads(raw)
         .select("batch_id", "loaded_at", F.explode("members").alias("key_name", "value"))
         .groupBy("key_name", json_type(F.col("value")).alias("json_type"), "batch_id")
         .agg(F.count("*").alias("row_count"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
@@ -80,13 +80,13 @@ def key_timeline(raw: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFra
 
 def key_sets(raw: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
     """How often each combination of present keys and null keys occurs, which shows the defects that go together."""
-    null_members = F.map_filter("members", lambda _, value: F.is_variant_null(value))
+    null_members = F.filter(F.map_entries("members"), lambda entry: F.is_variant_null(entry["value"]))
     shapes = freeze(
-        parse_shapes(raw)
+        parse_payloads(raw)
         .where(is_object())
         .groupBy(
             F.sort_array(F.map_keys("members")).alias("key_names"),
-            F.sort_array(F.map_keys(null_members)).alias("null_keys"),
+            F.sort_array(null_members["key"]).alias("null_keys"),
         )
         .agg(F.count("*").alias("row_count"), F.count_distinct("batch_id").alias("batches"))
     )
@@ -118,11 +118,11 @@ def try_contracts(raw: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
     keys = sorted({field.name for contract in contracts.values() for field in contract})
     type_of = {key: f"type_{number}" for number, key in enumerate(keys)}
     signatures = (
-        parse_shapes(raw)
+        look_up(parse_payloads(raw), keys)
         .groupBy(
             utc_date("loaded_at").alias("load_date"),
-            F.col("members").isNotNull().alias("is_object"),
-            *[json_type(member(key)).alias(column) for key, column in type_of.items()],
+            is_object().alias("is_object"),
+            *[member_type(key).alias(column) for key, column in type_of.items()],
         )
         .agg(F.count("*").alias("rows"))
     )

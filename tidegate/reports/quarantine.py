@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.instants import utc_date
-from tidegate.functions.json_values import as_string
+from tidegate.functions.json_values import ARRAY, as_string
 from tidegate.operators.groups import attach, near_ids_of
 from tidegate.operators.payloads import identified, parse_json_column
 from tidegate.session import freeze
@@ -20,7 +20,7 @@ def summarize_errors(quarantined: DataFrame) -> DataFrame:
         return F.coalesce(as_string(F.try_variant_get(error, path, "variant")), F.lit(""))
 
     return (
-        parse_json_column(quarantined, F.col("validation_errors"), "stored_errors", "array<variant>")
+        parse_json_column(quarantined, F.col("validation_errors"), "stored_errors", ARRAY)
         .withColumn("error", F.explode_outer("stored_errors"))
         .select(
             utc_date("loaded_at").alias("load_date"),

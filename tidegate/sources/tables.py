@@ -74,6 +74,14 @@ class Table:
                 raise
         return self
 
+    def verify(self) -> Self:
+        """Refuse a stored table of another layout. Inserts match columns by position and would not notice."""
+        found = [column["name"] for column in self._description["columns"]], self._description.get("partition_columns")
+        expected = self.layout.stored_schema.names, self.layout.partition_columns
+        if found != expected:
+            raise UnsuitableTableError(f"{self.name} has columns and partitioning {found}, expected {expected}")
+        return self
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, including what other sessions have written."""
         self.spark.catalog.refreshTable(self._sql_name)
@@ -104,12 +112,7 @@ class Table:
         return f"PARTITION ({', '.join(pairs)})"
 
     def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        """``rows`` laid out for a write. Inserts match columns by position, so a different table is refused."""
-        found = [column["name"] for column in self._description["columns"]], self._description.get("partition_columns")
-        expected = self.layout.stored_schema.names, self.layout.partition_columns
-        if found != expected:
-            raise UnsuitableTableError(f"{self.name} has columns and partitioning {found}, expected {expected}")
-        return self.layout.arrange(rows, clustered)
+        return self.verify().layout.arrange(rows, clustered)
 
 
 class ReplaceableTable(Table):
