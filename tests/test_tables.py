@@ -73,6 +73,7 @@ def test_a_table_defined_differently_is_not_written(spark, warehouse, options, f
 
 def test_concurrent_appends_lose_nothing(spark, warehouse):
     statistics = warehouse.statistics.ensure()
+    statistics.add_partitions(Windows.between(at(0), at(24)).months)
     rows = [frame(spark, [attempt(window)], schemas.RUN_STATISTICS) for window in range(24)]
     assert run_together(spark, [partial(statistics.append, row) for row in rows]) == [1] * 24
     assert values(statistics.read(), "job_run_id") == list(map(run_id, range(24)))

@@ -104,6 +104,8 @@ class Loader:
     def _commit(self, payloads: DataFrame, ids: range) -> LoadReport:
         # Numbering leaves the rows in the order of the table, so the write needs no shuffle of its own.
         written = append_envelopes(self.table, pack(payloads), self._chunk_rows, clustered=True)
+        if written != len(ids):
+            raise RuntimeError(f"the records changed during the load: {len(ids)} ids reserved, {written} rows written")
         report = LoadReport(written, ids.start, ids.stop - 1)
         self.state.save(report.last_id)
         logger.info("loaded %s: %s", self.table.name, report)

@@ -66,8 +66,9 @@ def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
     try:
         with attempt.step("ensure_tables"):
             # Statistics first, so that trouble with the other two can be recorded.
-            for table in (warehouse.statistics, warehouse.staging, warehouse.quarantine):
-                table.ensure()
+            warehouse.statistics.ensure().add_partitions(windows.months)
+            warehouse.staging.ensure()
+            warehouse.quarantine.ensure()
         with attempt.step("read"):
             envelopes = scan_windows(raw.read(), windows)
             in_order = is_in_window_order(envelopes)

@@ -22,26 +22,34 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write of few bytes into hundreds of windows is bound by its file count and should not shrink to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Let a small cached increment shrink to few partitions, and so to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_FEWEST_LISTING_TASKS = 8
+
+# Applied only to a session that is started here.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reuse generated code across passes and streams. No job adds classes that would need a loader of their own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("tidegate")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("tidegate").config(map={**_STARTUP, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the performance defaults, except those the deployment has set itself. No result depends on them."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    # Spark lists each partition in a task of its own by default, which costs more than the listing.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
     for key, value in (_TUNING | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

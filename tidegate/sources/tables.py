@@ -189,10 +189,18 @@ class AppendOnlyTable(Table):
         )
         observed.write.options(**options).parquet(self.location, mode="append", partitionBy=partition)
         outcome = written.get
-        if clauses := [self._partition_clause([value]) for value in outcome["partitions"]]:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self.add_partitions(outcome["partitions"])
         return outcome["rows"]
 
+    def add_partitions(self, partitions: Iterable[str]) -> None:
+        """Create those of the partitions that are missing.
+
+        Runs that may overlap do so before they append. Two commits that both find a partition's folder missing would
+        each rename their own folder to it, and the second would end up inside the first, where nobody reads it.
+        """
+        if clauses := [self._partition_clause([value]) for value in partitions]:
+            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
     def stream(self, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER) -> DataFrame:
         """The rows as a stream, followed by those appended later."""
         return ParquetSource(self.spark, self.name, self.location, self.layout.schema).stream(bytes_per_trigger)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tidegate.operators.groups import without
 from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows
 from tidegate.operators.run_state import succeeded
 from tidegate.session import cached, run_together
-from tidegate.sources.raw import is_in_window_order
+from tidegate.sources.layouts import is_clustered
 from tidegate.sources.tables import ReplaceableTable, partition_values
 from tidegate.sources.warehouse import Warehouse
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch, written_before
@@ -27,11 +29,13 @@ def stage_stream(
 
     def handle(arrived: DataFrame, number: int) -> None:
         routed = route(arrived)
-        writes = [
-            lambda: write_micro_batch(staging, staging_rows(routed), number, is_in_window_order(arrived)),
-            lambda: _quarantine_new_payloads(routed, quarantine, number),
-        ]
-        run_together(arrived.sparkSession, writes)
+        with cached(findings(routed)) as found:
+            in_order = is_clustered(found, "job_run_id")
+            writes = [
+                partial(write_micro_batch, staging, staging_rows(routed), number, in_order),
+                partial(_quarantine_new_payloads, found, quarantine, number),
+            ]
+            run_together(arrived.sparkSession, writes)
 
     return schedule.start(envelopes, handle)
 
@@ -41,17 +45,16 @@ def quarantine_stream(envelopes: DataFrame, quarantine: ReplaceableTable, schedu
     quarantine.ensure()
 
     def handle(arrived: DataFrame, number: int) -> None:
-        _quarantine_new_payloads(route(arrived), quarantine, number)
+        with cached(arrived) as found:
+            _quarantine_new_payloads(found, quarantine, number)
 
-    return schedule.start(envelopes, handle)
+    return schedule.start(findings(route(envelopes).where(~F.col("valid"))), handle)
 
 
-def _quarantine_new_payloads(routed: DataFrame, quarantine: ReplaceableTable, number: int) -> None:
-    with cached(findings(routed.where(~F.col("valid")))) as found:
-        if windows := partition_values(found):
-            known = written_before(quarantine, windows, number)
-            fresh = without(quarantine_rows(found), known, ["job_run_id", "hashed_json"])
-            write_micro_batch(quarantine, fresh, number)
+def _quarantine_new_payloads(found: DataFrame, quarantine: ReplaceableTable, number: int) -> None:
+    if windows := partition_values(found.where(F.col("rejected").isNotNull())):
+        known = written_before(quarantine, windows, number)
+        write_micro_batch(quarantine, without(quarantine_rows(found), known, ["job_run_id", "hashed_json"]), number)
 
 
 def publish_stream(
