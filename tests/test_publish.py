@@ -81,7 +81,7 @@ def test_statistics_merge_in_any_order_also_across_months(spark, sandbox):
     earlier = [attempt(0), attempt(100)]
     later = [attempt(0, window_start=at(100), created_at=at(200), rows_read=5), attempt(100, "failed")]
     for number, increments in enumerate(permutations([earlier, later])):
-        table = sandbox.table(f"history_{number}", layouts.STATISTICS)
+        table = sandbox.table(f"history_{number}", layouts.STATISTICS_HISTORY)
         for increment in (*increments, increments[0]):
             merge.merge_statistics(table, frame(spark, increment, schemas.RUN_STATISTICS))
         assert values(table.read(), "job_run_id", "status", "rows_read") == [

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate import schemas
-from tidegate.functions.literals import is_among
 from tidegate.functions.windows import Windows, window_bounds
 from tidegate.operators.run_state import FAILED, SUCCESS
-from tidegate.sources.tables import Table
 
 _COUNTS = ("rows_read", "rows_written_staging", "rows_quarantined")
 
@@ -50,10 +48,9 @@ class Attempt:
         measures = {name: F.lit(0) for name in _COUNTS} | {"unexpected_columns": F.array()}
         return self._stamp(self._windows.id_rows(self._spark).withColumns(measures), FAILED, self.failure)
 
-    def recorded_in(self, statistics: Table) -> DataFrame:
-        """The rows that this attempt has stored."""
-        mine = (F.col("run_started_at") == F.lit(self._started_at)) & is_among("job_run_id", self._windows.ids)
-        return statistics.read(self._windows.months).where(mine).select(*schemas.RUN_STATISTICS.names)
+    def own_rows(self, statistics: DataFrame) -> DataFrame:
+        """Those of its windows' statistics rows that this attempt has stored."""
+        return statistics.where(F.col("run_started_at") == F.lit(self._started_at))
 
     def _stamp(self, measured: DataFrame, status: str, error_message: str | None) -> DataFrame:
         outcome = {

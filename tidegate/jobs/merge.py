@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidegate import schemas
 from tidegate.functions.literals import is_among
 from tidegate.operators.groups import first_per_key
+from tidegate.operators.routing import QUARANTINE_KEY
 from tidegate.operators.run_state import newest_first
 from tidegate.session import cached, freeze
 from tidegate.sources.tables import ReplaceableTable, partition_values
@@ -83,7 +84,7 @@ def merge_statistics(table: ReplaceableTable, attempts: DataFrame) -> None:
 def archive_quarantine(archive: ReplaceableTable, quarantined: DataFrame) -> None:
     """Keep the newest row of each window and payload in a monthly table, for retention beyond a few weeks."""
     newest = map(F.desc, ("quarantined_at", "loaded_at", "batch_id", "error_count", "validation_errors"))
-    merge_windows_by_month(archive, quarantined, ["job_run_id", "hashed_json"], list(newest))
+    merge_windows_by_month(archive, quarantined, QUARANTINE_KEY, list(newest))
 
 
 def merge_events(table: ReplaceableTable, events: DataFrame) -> None:

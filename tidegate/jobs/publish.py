@@ -22,8 +22,7 @@ from tidegate.sources.warehouse import Warehouse
 
 def ready_windows(warehouse: Warehouse) -> set[str]:
     """The staged windows whose latest run succeeded."""
-    staged = warehouse.staging.ensure().partitions()
-    states = window_states(warehouse.statistics.ensure().read().where(is_among("job_run_id", staged)))
+    states = window_states(warehouse.attempts_on(warehouse.staging.ensure().partitions()))
     return partition_values(states.where("done"))
 
 

@@ -11,7 +11,7 @@ from tidegate.functions.instants import require_zone
 from tidegate.functions.literals import is_among
 from tidegate.operators.groups import count_side_by_side, first_per_key
 from tidegate.operators.repair import recover_events
-from tidegate.operators.routing import error_columns, staging_rows
+from tidegate.operators.routing import QUARANTINE_KEY, error_columns, staging_rows
 from tidegate.operators.validation import validate
 from tidegate.session import freeze
 from tidegate.sources.tables import ReplaceableTable, partition_values
@@ -19,8 +19,6 @@ from tidegate.sources.warehouse import Warehouse
 
 DEFAULT_RETENTION_DAYS = 14
 
-_PAYLOAD = ["job_run_id", "hashed_json"]
-
 
 def expire_windows(
     quarantine: ReplaceableTable, now: datetime, retention_days: int = DEFAULT_RETENTION_DAYS
@@ -54,7 +52,7 @@ def redrive(warehouse: Warehouse) -> DataFrame:
         For each quarantined window, the payloads ``released`` and how many of them were ``added_to_staging``.
     """
     stored = warehouse.quarantine.read()
-    newest = first_per_key(stored, _PAYLOAD, [F.desc("quarantined_at"), "loaded_at", "batch_id"])
+    newest = first_per_key(stored, QUARANTINE_KEY, [F.desc("quarantined_at"), "loaded_at", "batch_id"])
     validated = validate(newest.withColumnRenamed("validation_errors", "stored_errors"))
     verdict = {**error_columns(), "event": F.when(F.col("valid"), F.col("event"))}
     checked = freeze(validated.withColumns(verdict).drop("errors", "extra_keys"))
@@ -88,8 +86,8 @@ def _release(released: DataFrame, windows: set[str], warehouse: Warehouse) -> Da
     present = windows & staging.partitions()
     absent = windows - present
     published = warehouse.prod.ensure().read(absent)
-    held = staging.read(present).select(*_PAYLOAD).union(published.select(*_PAYLOAD)).distinct()
-    added = freeze(released.join(held, _PAYLOAD, "left_anti"))
+    held = staging.read(present).select(*QUARANTINE_KEY).union(published.select(*QUARANTINE_KEY)).distinct()
+    added = freeze(released.join(held, QUARANTINE_KEY, "left_anti"))
     if present:
         staging.append(added.where(is_among("job_run_id", present)))
     if absent:

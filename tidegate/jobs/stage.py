@@ -17,8 +17,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate import schemas
-from tidegate.functions.literals import is_among
 from tidegate.functions.windows import WINDOWS_PER_DAY, Windows, derive_job_run_id
 from tidegate.jobs.attempt import Attempt
 from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows, window_counts, window_tally
@@ -56,9 +54,7 @@ def run_windows(
         Exception: Whatever stopped a pass, after a failed row has been recorded for each of its windows.
     """
     recorded = [_run_pass(raw, warehouse, part) for part in windows.split(windows_per_pass)]
-    if not recorded:
-        return warehouse.statistics.ensure().read([]).select(*schemas.RUN_STATISTICS.names)
-    return reduce(DataFrame.union, recorded)
+    return reduce(DataFrame.union, recorded) if recorded else warehouse.attempts_on([])
 
 
 def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
@@ -88,7 +84,8 @@ def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
     except Exception:
         _record_failure(attempt, warehouse.statistics)
         raise
-    return attempt.recorded_in(warehouse.statistics)
+    logger.info("staged %d windows from %s to %s", len(windows), min(windows.ids), max(windows.ids))
+    return attempt.own_rows(warehouse.attempts_on(windows.ids))
 
 
 def _count(found: DataFrame, windows: Windows) -> DataFrame:
@@ -105,27 +102,28 @@ def _record_failure(attempt: Attempt, statistics: AppendOnlyTable) -> None:
         logger.exception("could not record %s in %s", attempt.failure, statistics.name)
 
 
-def open_windows(raw: Source, statistics: AppendOnlyTable, since: datetime | None = None) -> Windows:
+def open_windows(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> Windows:
     """The windows that have raw rows but no successful last run. Rows loaded before ``since`` are not looked at."""
     loaded = Windows.holding(scan_since(raw.read(), since))
-    states = window_states(statistics.ensure().read().where(is_among("job_run_id", loaded.ids)))
+    states = window_states(warehouse.attempts_on(loaded.ids))
     return loaded - Windows.named(partition_values(states.where("done")))
 
 
-def late_windows(raw: Source, statistics: AppendOnlyTable, since: datetime | None = None) -> Windows:
+def late_windows(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> Windows:
     """The windows that have gained raw rows since their last successful run, among those from ``since`` on."""
-    late = windows_with_late_rows(scan_since(raw.read(), since), statistics.ensure().read())
+    envelopes = scan_since(raw.read(), since)
+    late = windows_with_late_rows(envelopes, warehouse.attempts_on(Windows.holding(envelopes).ids))
     return Windows.named(partition_values(late))
 
 
 def catch_up(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Stage the :func:`open_windows` and no others, and return their statistics rows."""
-    return run_windows(raw, warehouse, open_windows(raw, warehouse.statistics, since))
+    return run_windows(raw, warehouse, open_windows(raw, warehouse, since))
 
 
 def replay_late(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Stage the :func:`late_windows` again in full, and return their statistics rows."""
-    return run_windows(raw, warehouse, late_windows(raw, warehouse.statistics, since))
+    return run_windows(raw, warehouse, late_windows(raw, warehouse, since))
 
 
 class RequestOutcome(NamedTuple):

@@ -13,6 +13,9 @@ from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.groups import first_per_key
 from tidegate.operators.validation import validate
 
+# What quarantine keeps one row of. The hash comes first because its first bytes all but decide a sort.
+QUARANTINE_KEY = ["hashed_json", "job_run_id"]
+
 
 def route(envelopes: DataFrame) -> DataFrame:
     """Assign raw envelopes to the windows of their load times, and validate them."""
@@ -59,7 +62,7 @@ def error_columns() -> dict[str, Column]:
 def quarantine_rows(found: DataFrame) -> DataFrame:
     """From :func:`findings`, the invalid envelopes with their errors: each window's earliest copy of each payload."""
     copies = found.where(F.col("rejected").isNotNull()).select("job_run_id", "rejected.*")
-    earliest = first_per_key(copies, ["job_run_id", "hashed_json"], ["loaded_at", "batch_id"])
+    earliest = first_per_key(copies, QUARANTINE_KEY, ["loaded_at", "batch_id"])
     stamped = earliest.withColumns({**error_columns(), "quarantined_at": F.current_timestamp()})
     return stamped.select(*schemas.QUARANTINED.names)
 

@@ -30,7 +30,7 @@ def latest_run_stats(spark: SparkSession, folder: str) -> DataFrame:
 def run_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the attempts into a table with one row per window, the last week after the rest; summarise its months."""
     attempts = read_snapshot(spark, folder, "run_stats")
-    history = Sandbox(spark).table("statistics_history", layouts.STATISTICS)
+    history = Sandbox(spark).table("statistics_history", layouts.STATISTICS_HISTORY)
     is_recent = F.col("created_at") >= F.lit(NOW - timedelta(weeks=1))
     for increment in (~is_recent, is_recent):
         merge_statistics(history, attempts.where(increment))

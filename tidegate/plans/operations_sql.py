@@ -113,7 +113,7 @@ FROM (SELECT table_name, part, count(*) AS n, max(due_at) AS due_at
             UNION ALL SELECT 'staging', job_run_id, epoch_us(processed_at) + 86400000000 FROM stg_events
             UNION ALL SELECT 'quarantine', job_run_id, epoch_us(quarantined_at) + 14 * 86400000000
                 FROM quarantine_events
-            UNION ALL SELECT 'statistics', strftime({utc("window_start")}, '%Y%m'), NULL FROM run_stats
+            UNION ALL SELECT 'statistics', substring(job_run_id, 2, 6), NULL FROM run_stats
             UNION ALL SELECT 'prod', job_run_id, NULL FROM prod_events) AS stored (table_name, part, due_at)
       GROUP BY table_name, part)
 GROUP BY table_name"""

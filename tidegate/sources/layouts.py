@@ -17,6 +17,7 @@ MICRO_BATCH = "micro_batch"
 # A block of ids is a few gigabytes of events; the buckets start over after half a trillion ids.
 _ID_BLOCK_BITS = 26
 _ID_BUCKETS = 8192
+# Within a bucket, runs of this many bits of consecutive ids are merged by one task.
 _ID_RUN_BITS = 16
 # A write without a shuffle may leave this many small files per group; the others must average this many rows.
 _SMALL_FILES_PER_GROUP = 2
@@ -27,7 +28,8 @@ def is_clustered(scan: DataFrame, group: Column | str) -> bool:
     """Whether the rows of a file scan can be written by ``group`` as they are read, without a shuffle.
 
     Each task then writes a file for every group that it meets. That is fine if the source is in about that order, and
-    it spreads a hot group over all the tasks that read it. Only the column behind ``group`` is read to find out.
+    it spreads a hot group over all the tasks that read it. A scan of too few tasks to keep the cores busy is shuffled
+    anyway. Only the column behind ``group`` is read to find out.
     """
     placed = scan.select(F.spark_partition_id().alias("task"), F.xxhash64(group).alias("group"))
     distinct = [F.approx_count_distinct(column, 0.1) for column in ("task", "group", F.xxhash64("task", "group"))]
@@ -114,7 +116,10 @@ EVENTS = Layout(schemas.STAGED_EVENT, "job_run_id", ("id",))
 
 QUARANTINE = Layout(schemas.QUARANTINED, "job_run_id", ("hashed_json",))
 
-STATISTICS = Layout(schemas.RUN_STATISTICS, "ym", ("job_run_id",), derive=lambda: year_month("window_start"))
+# The month is taken from the id, so that the attempts on a window can be found from its id alone.
+STATISTICS = Layout(schemas.RUN_STATISTICS, "ym", ("job_run_id",), derive=lambda: F.substring("job_run_id", 2, 6))
+
+STATISTICS_HISTORY = replace(STATISTICS, derive=lambda: year_month("window_start"))
 
 TYPED_EVENTS = Layout(schemas.TYPED_EVENT, "job_run_id", ("id",))
 

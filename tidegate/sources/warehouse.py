@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tidegate import schemas
+from tidegate.functions.literals import is_among
 from tidegate.sources import layouts
 from tidegate.sources.tables import AppendOnlyTable, ReplaceableTable
 
@@ -38,3 +41,9 @@ class Warehouse:
             statistics=AppendOnlyTable(spark, names["statistics"], layouts.STATISTICS),
             prod=ReplaceableTable(spark, names["prod"], layouts.EVENTS),
         )
+
+    def attempts_on(self, windows: Collection[str]) -> DataFrame:
+        """The statistics rows of the windows with these ids. Other months of the history are not even listed."""
+        months = {window[1:7] for window in windows}
+        attempts = self.statistics.ensure().read(months).where(is_among("job_run_id", windows))
+        return attempts.select(*schemas.RUN_STATISTICS.names)

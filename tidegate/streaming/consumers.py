@@ -33,7 +33,7 @@ def drop_retries_stream(envelopes: DataFrame, first_arrivals: ReplaceableTable,
     stands for the payload there, which leaves the stored text unread.
     """
     first_arrivals.ensure()
-    identity = ["batch_id", "hashed_json", "loaded_at"]
+    identity = ["hashed_json", "batch_id", "loaded_at"]
 
     def handle(arrived: DataFrame, number: int) -> None:
         windows = Windows.holding(arrived)

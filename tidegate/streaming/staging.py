@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegate.jobs.publish import promote
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits
 from tidegate.operators.groups import without
-from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows
+from tidegate.operators.routing import QUARANTINE_KEY, findings, quarantine_rows, route, staging_rows
 from tidegate.operators.run_state import succeeded
 from tidegate.session import cached, run_together
 from tidegate.sources.layouts import is_clustered
@@ -54,7 +54,7 @@ def quarantine_stream(envelopes: DataFrame, quarantine: ReplaceableTable, schedu
 def _quarantine_new_payloads(found: DataFrame, quarantine: ReplaceableTable, number: int) -> None:
     if windows := partition_values(found.where(F.col("rejected").isNotNull())):
         known = written_before(quarantine, windows, number)
-        write_micro_batch(quarantine, without(quarantine_rows(found), known, ["job_run_id", "hashed_json"]), number)
+        write_micro_batch(quarantine, without(quarantine_rows(found), known, QUARANTINE_KEY), number)
 
 
 def publish_stream(
