@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import START, values, write_parquet
 from tidegate import schemas
 from tidegate.cli import main
+from tidegate.plans import all_plans
 from tidegate.sources.warehouse import DEFAULT_TABLES
 
 
@@ -47,8 +48,28 @@ def test_a_run_with_repeated_ids_is_held_back_until_the_limit_is_eased(run, reco
     assert warehouse.prod.read().count() == 20
 
 
+def test_following_publishes_and_archiving_outlasts_retention(spark, sandbox, run, records, warehouse):
+    follow = ("follow", f"--progress={sandbox.progress_folder}")
+    run(*follow)
+    run("load-run", records, "--missing-event-ts=4")
+    run("catch-up")
+    run(*follow)
+    assert (warehouse.staging.read().count(), warehouse.prod.read().count()) == (0, 16)
+
+    run("archive", f"--archive={sandbox.name('archive')}", "--since=2020-01-01T00:00:00Z")
+    run("expire", "--days=0")
+    assert (warehouse.quarantine.read().count(), spark.table(sandbox.name("archive")).count()) == (0, 4)
+
+
+def test_the_help_describes_every_plan(capsys):
+    with pytest.raises(SystemExit):
+        main(["plan", "--help"])
+    text = capsys.readouterr().out
+    assert all(name in text and plan.__doc__ in text for name, plan in all_plans().items())
+
+
 def test_a_plan_is_printed_or_written(spark, data_dir, tmp_path, capsys):
-    arguments = ["plan", "profiling.raw_preview", str(data_dir / "sf0.001")]
+    arguments = ["plan", "raw_preview", str(data_dir / "sf0.001")]
     main(arguments)
     assert "hashed_json" in capsys.readouterr().out
     main([*arguments, f"--output={tmp_path / 'preview'}"])
@@ -59,7 +80,7 @@ def test_a_plan_is_printed_or_written(spark, data_dir, tmp_path, capsys):
     ("arguments", "complaint"),
     [
         (["stage", "--start=2026-10-31T14:20:00", "--end=2026-10-31T14:30:00Z"], "invalid instant"),
-        (["plan", "profiling.nothing", "anywhere"], "invalid plan"),
+        (["plan", "nothing", "anywhere"], "invalid plan"),
     ],
 )
 def test_usage_errors(capsys, arguments, complaint):

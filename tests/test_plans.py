@@ -1,16 +1,15 @@
 """Every plan on generated tables, on hand-made edge cases and on empty tables; against its SQL where it has any."""
 
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import plan_of, write_snapshot
-from tidegate import plans
+from tidegate.plans import all_plans
 from tidegate.plans.profiling import raw_preview
 from tidegate.sources.snapshot import read_snapshot
 
@@ -22,14 +21,11 @@ NOT_IN_SQL = {
     "quarantine_invalid_rows": ["validation_errors", "quarantined_at"],
     "defect_routing_drill": ["faulty_rows", "faulty_payloads", "staged_rows", "quarantined_rows"],
 }
-MODULES = {name: import_module(f"tidegate.plans.{name}") for _, name, _ in pkgutil.iter_modules(plans.__path__)}
 
 
-def all_plans():
-    for name, module in MODULES.items():
-        for plan_name, plan in inspect.getmembers(module, inspect.isfunction):
-            if plan.__module__ == module.__name__ and list(inspect.signature(plan).parameters) == ["spark", "folder"]:
-                yield pytest.param(plan, getattr(MODULES.get(f"{name}_sql"), plan_name.upper(), None), id=plan_name)
+def sql_of(plan):
+    module = f"{plan.__module__}_sql"
+    return getattr(import_module(module), plan.__name__.upper(), None) if find_spec(module) else None
 
 
 @pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
@@ -55,10 +51,10 @@ def outcomes(request, spark, snapshot):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(all_plans()))
-def test_plan(outcomes, snapshot, plan, sql):
+@pytest.mark.parametrize("plan", all_plans().values())
+def test_plan(outcomes, snapshot, plan):
     rows, physical_plan = outcomes[plan].result()
-    if sql:
+    if sql := sql_of(plan):
         assert_same_rows(rows, run_sql(snapshot, sql), NOT_IN_SQL.get(plan.__name__, ()))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan

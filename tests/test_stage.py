@@ -190,7 +190,8 @@ def test_only_windows_that_gained_rows_are_replayed_as_late(spark, warehouse):
     stage.run_range(raw_source(spark, on_time), warehouse, at(0), at(3))
     raw = raw_source(spark, [*on_time, *(envelope(payload(10 + window), at(window)) for window in (0, 2, 3))])
 
-    assert values(stage.replay_late(raw, warehouse, since=at(1)), "job_run_id", "rows_read") == [(run_id(2), 2)]
+    replayed = stage.replay_late(raw, warehouse, since=at(2) + TICK)
+    assert values(replayed, "job_run_id", "rows_read") == [(run_id(2), 2)]
     assert stage.late_windows(raw, warehouse).ids == {run_id(0)}
     assert values(warehouse.staging.read(), "id") == [0, 1, 2, 12]
 

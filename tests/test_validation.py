@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,7 +26,7 @@ from tidegate.contract import EVENT_CONTRACT, Field
 from tidegate.functions.json_text import json_string
 from tidegate.operators.payloads import split_or_parse
 from tidegate.operators.repair import recover_events
-from tidegate.operators.routing import route, staging_rows
+from tidegate.operators.routing import findings, route, staging_rows
 from tidegate.operators.validation import validate
 from tidegate.reports.payloads import key_sets, key_timeline
 
@@ -137,6 +138,15 @@ def test_filters_neither_repeat_the_parse_nor_stay_above_it(spark, tmp_path):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "raw.parquet", [envelope(payload())])
+    routed = route(spark.read.schema(schemas.ENVELOPE).parquet(str(tmp_path)))
+    for rows in (findings(routed), staging_rows(routed)):
+        rows.explain("codegen")
+        (longest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert int(longest_method) < 8000
+
+
 def test_strings_are_written_as_python_writes_them(spark):
     rng = random.Random(2)
     mixed = ["".join(rng.choices('\\u"AF0[]\x01\x7f\u00ca\U0001f30a', k=8)) for _ in range(2000)]

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidegate import schemas
 from tidegate.functions.instants import require_zone
-from tidegate.jobs import publish, quarantine, stage
+from tidegate.jobs import merge, publish, quarantine, stage
 from tidegate.jobs.load import Loader, LoadReport
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
 from tidegate.operators.defects import DEFECTS
+from tidegate.plans import Plan, all_plans
 from tidegate.session import build_session
 from tidegate.sources import layouts
 from tidegate.sources.raw import DEFAULT_CHUNK_ROWS, RAW_TABLE
-from tidegate.sources.tables import Table
+from tidegate.sources.tables import AppendOnlyTable, ReplaceableTable
 from tidegate.sources.warehouse import DEFAULT_TABLES, Warehouse
+from tidegate.streaming.micro_batches import Schedule
+from tidegate.streaming.staging import publish_stream
 
 _DEFAULT = "default: %(default)s"
 
@@ -30,17 +32,15 @@ def instant(text: str) -> datetime:
     return require_zone(datetime.fromisoformat(text))
 
 
-def plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """An argument that names a plan as ``module.function``."""
-    module, _, function = name.partition(".")
-    try:
-        return getattr(import_module(f"tidegate.plans.{module}"), function)
-    except (ImportError, AttributeError) as error:
-        raise ValueError(name) from error
+def plan(name: str) -> Plan:
+    """An argument that names a plan."""
+    if found := all_plans().get(name):
+        return found
+    raise ValueError(name)
 
 
-def _raw(spark: SparkSession, args: Namespace) -> Table:
-    return Table(spark, args.raw, layouts.RAW)
+def _raw(spark: SparkSession, args: Namespace) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, args.raw, layouts.RAW)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -106,6 +106,19 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.prod}: {len(passed)} windows published, {len(ready - passed)} held back")
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Follow the statistics table, and audit and publish each window when its run succeeds."""
+    warehouse, schedule = _warehouse(spark, args), Schedule(args.progress, args.interval)
+    publish_stream(warehouse.statistics.ensure().stream(), warehouse, schedule, _limits(args)).awaitTermination()
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Merge quarantined rows into a monthly archive, to keep them beyond their retention."""
+    rows = _warehouse(spark, args).quarantine.read()
+    archive = ReplaceableTable(spark, args.archive, layouts.QUARANTINE_ARCHIVE)
+    merge.archive_quarantine(archive, rows.where(rows["quarantined_at"] >= args.since) if args.since else rows)
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Drop the quarantined windows that are past their retention."""
     ages = quarantine.expire_windows(_warehouse(spark, args).quarantine, args.now, args.days)
@@ -136,7 +149,7 @@ def _parser() -> ArgumentParser:
     shown.add_argument("--show", type=int, default=20, metavar="ROWS", help=f"rows to print; {_DEFAULT}")
     loading.add_argument("--records", required=True, help="Parquet path of the pending records")
     loading.add_argument("--chunk-rows", type=int, default=DEFAULT_CHUNK_ROWS, help=f"most rows in a file; {_DEFAULT}")
-    recent.add_argument("--since", type=instant, help="ignore raw rows loaded before this time")
+    recent.add_argument("--since", type=instant, help="ignore windows that ended by this time")
     limits.add_argument("--min-distinct-ids", type=float, default=DEFAULT_LIMITS.min_distinct_id_ratio, help=_DEFAULT)
     limits.add_argument(
         "--max-empty-messages", type=float, default=DEFAULT_LIMITS.max_empty_message_ratio, help=_DEFAULT
@@ -162,12 +175,20 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, limits, shown, tables)
     publishing = command("publish", _publish, limits, tables)
     publishing.add_argument("--drop-retries", action="store_true", help="remove retry copies before the audit")
+    following = command("follow", _follow, limits, tables)
+    following.add_argument("--progress", required=True, help="a shared folder for the stream's progress")
+    following.add_argument("--interval", help="such as '1 minute'; default: take what has arrived and end")
+    archiving = command("archive", _archive, tables)
+    archiving.add_argument("--archive", default="quarantine.archive", metavar="DB.TABLE", help=_DEFAULT)
+    archiving.add_argument("--since", type=instant, help="ignore rows quarantined before this time")
     expiring = command("expire", _expire, tables)
     expiring.add_argument("--now", type=instant, default=datetime.now(UTC), help="default: the current time")
     expiring.add_argument("--days", type=int, default=quarantine.DEFAULT_RETENTION_DAYS, help=_DEFAULT)
     command("redrive", _redrive, shown, tables)
     planned = command("plan", _run_plan, shown)
-    planned.add_argument("plan", type=plan, help="module.function in tidegate.plans, such as publishing.raw_to_prod")
+    planned.formatter_class = RawDescriptionHelpFormatter
+    planned.epilog = "plans:" + "".join(f"\n  {name}\n      {run.__doc__}" for name, run in all_plans().items())
+    planned.add_argument("plan", type=plan, help="one of the plans listed below")
     planned.add_argument("snapshot", help="a folder with one <table>.parquet for each table read")
     planned.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
     return parser
@@ -177,6 +198,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An error ends the process with a non-zero status, so that the scheduler retries."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
+    logging.getLogger("tidegate").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 

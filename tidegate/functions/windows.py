@@ -31,6 +31,11 @@ def derive_job_run_id(window_start: datetime) -> str:
     return format(require_zone(window_start), _ID_FORMAT)
 
 
+def start_of_window(moment: datetime) -> datetime:
+    """The start of the window in which ``moment`` falls."""
+    return _boundary((require_zone(moment) - _EPOCH) // WINDOW_LENGTH)
+
+
 def job_run_id(window_start: Column | str) -> Column:
     """Column form of :func:`derive_job_run_id`."""
     return F.concat(F.lit("w"), utc_digits(window_start, 12))

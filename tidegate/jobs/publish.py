@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,8 @@ from tidegate.sources.layouts import is_clustered
 from tidegate.sources.tables import ReplaceableTable, UnsuitableTableError, partition_values
 from tidegate.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def ready_windows(warehouse: Warehouse) -> set[str]:
     """The staged windows whose latest run succeeded."""
@@ -43,8 +46,10 @@ def promote(warehouse: Warehouse, windows: Iterable[str], limits: AuditLimits =
             f"{staging.name} is fed by a stream, whose late rows would replace whole windows; merge it instead"
         )
     staged = staging.read(windows)
-    passed = partition_values(audit_windows(staged, limits=limits).where("passed"))
-    if passed:
+    failed_checks = dict(audit_windows(staged, limits=limits).select("job_run_id", "failed_checks").collect())
+    if held_back := {window: checks for window, checks in sorted(failed_checks.items()) if checks}:
+        logger.info("held back by the audit: %s", held_back)
+    if passed := set(failed_checks) - set(held_back):
         prod.overwrite(staged.where(is_among("job_run_id", passed)), clustered=True)
         staging.drop_partitions(passed)
     return passed

@@ -78,7 +78,7 @@ def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
                 warehouse.staging.overwrite(staging_rows(routed), emptied, clustered=in_order)
             with attempt.step("quarantine_write"):
                 emptied = [window for window, _, quarantined in sizes if not quarantined]
-                warehouse.quarantine.overwrite(quarantine_rows(found), emptied)
+                warehouse.quarantine.overwrite(quarantine_rows(found), emptied, clustered=len(windows) == 1)
         with attempt.step("stats_write"):
             warehouse.statistics.append(attempt.success_rows(counts), clustered=True)
     except Exception:
@@ -103,7 +103,7 @@ def _record_failure(attempt: Attempt, statistics: AppendOnlyTable) -> None:
 
 
 def open_windows(raw: Source, warehouse: Warehouse, since: datetime | None = None) -> Windows:
-    """The windows that have raw rows but no successful last run. Rows loaded before ``since`` are not looked at."""
+    """The windows that have raw rows but no successful last run, among those from ``since`` on."""
     loaded = Windows.holding(scan_since(raw.read(), since))
     states = window_states(warehouse.attempts_on(loaded.ids))
     return loaded - Windows.named(partition_values(states.where("done")))

@@ -48,7 +48,7 @@ def near_ids_of(history: DataFrame, recent: DataFrame) -> DataFrame:
     before it is shuffled. If there are too many blocks to list, the part is the whole.
     """
     block = f"shiftright(id, {_ID_BLOCK_BITS})"
-    blocks = [str(number) for (number,) in recent.selectExpr(block).distinct().take(_MOST_ID_BLOCKS + 1)]
+    blocks = [str(number) for (number,) in recent.selectExpr(block).dropna().distinct().take(_MOST_ID_BLOCKS + 1)]
     if len(blocks) > _MOST_ID_BLOCKS:
         return history
     return history.where(f"{block} IN ({', '.join(blocks)})" if blocks else "false")

@@ -3,3 +3,24 @@
 A snapshot is never changed. A plan that writes does so in a sandbox database and answers from the stored tables.
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, which the tests compare the plans with.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """The plans of this package by name, module after module."""
+
+    def is_plan(member: object) -> bool:
+        return inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "folder"]
+
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {name: member for module in modules for name, member in vars(module).items() if is_plan(member)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidegate import schemas
 from tidegate.functions.instants import require_zone
 from tidegate.functions.literals import is_among
-from tidegate.functions.windows import Windows, slot_id, slot_of
+from tidegate.functions.windows import Windows, slot_id, slot_of, start_of_window
 from tidegate.sources import layouts
 from tidegate.sources.tables import AppendOnlyTable
 
@@ -37,8 +37,8 @@ def scan_range(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 
 def scan_since(raw: DataFrame, start: datetime | None) -> DataFrame:
-    """The envelopes loaded at or after ``start``, or all of them."""
-    return raw if start is None else scan_range(raw, start, _END_OF_TIME)
+    """The envelopes of the window in which ``start`` falls and of all later ones; without a start, all envelopes."""
+    return raw if start is None else scan_range(raw, start_of_window(start), _END_OF_TIME)
 
 
 def scan_windows(raw: DataFrame, windows: Windows) -> DataFrame:
