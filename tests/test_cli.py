@@ -31,6 +31,7 @@ def test_a_batch_goes_through_all_commands(run, records, warehouse, tmp_path):
 
     assert "ids 1 to 20" in run("load", f"--requests={requests}", records, "--defect-seed=1")
     assert "success" in run("stage", "--start=2026-10-31T19:50:00+05:30", "--end=2026-10-31T14:30:00Z")
+    assert "success" in run("stage", "--start=2026-10-31T14:20:00Z", "--end=2026-10-31T14:30:00Z", "--atomic")
     assert "success" not in run("catch-up")
     assert "success" not in run("replay-late")
     assert "1 windows published" in run("publish")

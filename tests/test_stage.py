@@ -204,7 +204,8 @@ def test_readers_see_whole_versions_during_swaps(spark, warehouse):
     def swap():
         try:
             for version in (1, 2, 3):
-                stage.swap_window(raw_source(spark, [envelope(payload(version))] * 50), staging, START, at(1))
+                raw = raw_source(spark, [envelope(payload(version))] * 50)
+                stage.run_window(raw, warehouse, START, at(1), atomic=True)
         finally:
             finished.set()
 
@@ -217,16 +218,34 @@ def test_readers_see_whole_versions_during_swaps(spark, warehouse):
     _, seen = run_together(spark, [swap, watch])
     assert seen and all(ids == [ids[0]] * 50 for ids in seen)
     assert values(staging.read(), "id") == [3] * 50 + [99]
-    assert [table.name for table in spark.catalog.listTables(staging.database)] == ["staging"]
+    tables = {table.name for table in spark.catalog.listTables(staging.database)}
+    assert tables == {"staging", "quarantine", "statistics"}
 
 
 def test_a_swapped_window_can_be_emptied_replaced_and_dropped(spark, warehouse):
     staging = warehouse.staging
-    stage.swap_window(raw_source(spark, MIXED), staging, START, at(1))
+    stage.run_window(raw_source(spark, MIXED), warehouse, START, at(1), atomic=True)
     assert values(staging.read(), "id") == [1, 1, 1, 2]
+    assert (warehouse.quarantine.read().count(), values(warehouse.statistics.read(), "status")) == (2, ["success"])
     staging.overwrite(frame(spark, [staged(8)], schemas.STAGED_EVENT))
     assert values(staging.read(), "id") == [8]
-    stage.swap_window(raw_source(spark, []), staging, START, at(1))
+    stage.run_window(raw_source(spark, []), warehouse, START, at(1), atomic=True)
     assert staging.read().isEmpty()
     staging.drop_partitions([run_id(0)])
     assert staging.partitions() == set()
+
+
+def test_a_failed_swap_leaves_the_old_version(spark, warehouse):
+    staging = warehouse.staging.ensure()
+    staging.overwrite(frame(spark, [staged(8)], schemas.STAGED_EVENT))
+    with pytest.raises(Exception, match="broken row"):
+        staging.swap_in(run_id(0), staging.read().withColumn("id", F.raise_error("broken row").cast("bigint")))
+    assert values(staging.read(), "id") == [8]
+    assert [table.name for table in spark.catalog.listTables(staging.database)] == ["staging"]
+
+
+def test_a_swapped_window_survives_writes_to_other_windows(spark, warehouse):
+    raw = raw_source(spark, MIXED)
+    stage.run_window(raw, warehouse, START, at(1), atomic=True)
+    stage.run_range(raw, warehouse, at(1), at(3))
+    assert values(warehouse.staging.read(), "id") == [1, 1, 1, 2, 7]

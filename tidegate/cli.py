@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -77,7 +78,8 @@ def _load_run(spark: SparkSession, args: Namespace) -> None:
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Stage or replay the windows between two bounds."""
-    stage.run_range(_raw(spark, args), _warehouse(spark, args), args.start, args.end).show(args.show, truncate=False)
+    run = partial(stage.run_window, atomic=True) if args.atomic else stage.run_range
+    run(_raw(spark, args), _warehouse(spark, args), args.start, args.end).show(args.show, truncate=False)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +172,7 @@ def _parser() -> ArgumentParser:
     staging = command("stage", _stage, shown, tables)
     staging.add_argument("--start", type=instant, required=True, help="included, such as 2026-10-31T14:20:00Z")
     staging.add_argument("--end", type=instant, required=True, help="excluded")
+    staging.add_argument("--atomic", action="store_true", help="swap in a single window, so that readers see no gap")
     command("catch-up", _catch_up, recent, shown, tables)
     command("replay-late", _replay_late, recent, shown, tables)
     command("audit", _audit, limits, shown, tables)

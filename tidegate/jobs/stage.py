@@ -17,14 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.windows import WINDOWS_PER_DAY, Windows, derive_job_run_id
+from tidegate.functions.windows import WINDOWS_PER_DAY, Windows
 from tidegate.jobs.attempt import Attempt
 from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows, window_counts, window_tally
 from tidegate.operators.run_state import window_states, windows_with_late_rows
 from tidegate.operators.window_requests import check_requests
 from tidegate.session import cached, freeze
 from tidegate.sources.raw import is_in_window_order, scan_since, scan_windows
-from tidegate.sources.tables import AppendOnlyTable, ReplaceableTable, Source, partition_values
+from tidegate.sources.tables import AppendOnlyTable, Source, partition_values
 from tidegate.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,9 +32,12 @@ logger = logging.getLogger(__name__)
 DEFAULT_WINDOWS_PER_PASS = 7 * WINDOWS_PER_DAY
 
 
-def run_window(raw: Source, warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """Stage the one window ``[start, end)`` and return its statistics row. Both bounds need a time zone."""
-    return run_windows(raw, warehouse, Windows.single(start, end))
+def run_window(raw: Source, warehouse: Warehouse, start: datetime, end: datetime, atomic: bool = False) -> DataFrame:
+    """Stage the one window ``[start, end)`` and return its statistics row. Both bounds need a time zone.
+
+    With ``atomic``, the window is swapped into staging in a single step, for a table that is read while it is written.
+    """
+    return _run_pass(raw, warehouse, Windows.single(start, end), atomic)
 
 
 def run_range(raw: Source, warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
@@ -57,7 +60,7 @@ def run_windows(
     return reduce(DataFrame.union, recorded) if recorded else warehouse.attempts_on([])
 
 
-def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
+def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows, atomic: bool = False) -> DataFrame:
     attempt = Attempt(warehouse.statistics.spark, raw.name, windows)
     try:
         with attempt.step("ensure_tables"):
@@ -74,8 +77,12 @@ def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows) -> DataFrame:
                 counts = _count(found, windows)
                 sizes = counts.select("job_run_id", "rows_written_staging", "rows_quarantined").collect()
             with attempt.step("staging_write"):
-                emptied = [window for window, staged, _ in sizes if not staged]
-                warehouse.staging.overwrite(staging_rows(routed), emptied, clustered=in_order)
+                if atomic:
+                    (only_window,) = windows.ids
+                    warehouse.staging.swap_in(only_window, staging_rows(routed), clustered=in_order)
+                else:
+                    emptied = [window for window, staged, _ in sizes if not staged]
+                    warehouse.staging.overwrite(staging_rows(routed), emptied, clustered=in_order)
             with attempt.step("quarantine_write"):
                 emptied = [window for window, _, quarantined in sizes if not quarantined]
                 warehouse.quarantine.overwrite(quarantine_rows(found), emptied, clustered=len(windows) == 1)
@@ -143,9 +150,3 @@ def run_requests(raw: Source, warehouse: Warehouse, requests: DataFrame) -> Requ
     recorded = run_windows(raw, warehouse, Windows.holding(accepted, "start_utc"))
     demand = accepted.groupBy("job_run_id").agg(F.count("*").alias("requests"))
     return RequestOutcome(recorded.join(demand, "job_run_id"), rejected)
-
-
-def swap_window(raw: Source, staging: ReplaceableTable, start: datetime, end: datetime) -> None:
-    """Replace one staged window in a single step, for a staging table that is read while it is written."""
-    envelopes = scan_windows(raw.read(), Windows.single(start, end))
-    staging.ensure().swap_in(derive_job_run_id(start), staging_rows(route(envelopes)), is_in_window_order(envelopes))

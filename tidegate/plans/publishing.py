@@ -51,7 +51,8 @@ def publish_after_retry_dedup(spark: SparkSession, folder: str) -> DataFrame:
         staging_rows=warehouse.staging.read(),
         prod_rows=warehouse.prod.read(),
     )
-    return counts.where(F.col("rows_before") > 0).withColumn("published", is_among("job_run_id", promoted))
+    outcome = ("rows_before", is_among("job_run_id", promoted).alias("published"), "staging_rows", "prod_rows")
+    return counts.where(F.col("rows_before") > 0).select("job_run_id", *outcome)
 
 
 def publish_typed_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,10 +97,8 @@ def replay_over_stale_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_concurrent_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live window and three retriggers side by side on shared tables, and count what each window holds."""
-    raw = snapshot_source(spark, folder, "raw_events")
     warehouse = Sandbox(spark).restore(folder, "staging", "quarantine")
-    starts = (*RETRIGGERED_STARTS, LIVE_START)
-    run_together(spark, [partial(stage.run_window, raw, warehouse, start, start + WINDOW_LENGTH) for start in starts])
+    _run_side_by_side(spark, folder, warehouse)
     return _stored_rows(warehouse)
 
 
@@ -123,11 +121,14 @@ def replay_late_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_atomic_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Swap fresh versions of the live and the retriggered windows into staging, and return the staging table."""
-    raw = snapshot_source(spark, folder, "raw_events")
-    staging = Sandbox(spark).restore(folder, "staging").staging
-    starts = (*RETRIGGERED_STARTS, LIVE_START)
-    run_together(spark, [partial(stage.swap_window, raw, staging, start, start + WINDOW_LENGTH) for start in starts])
-    return staging.read()
+    warehouse = Sandbox(spark).restore(folder, "staging")
+    _run_side_by_side(spark, folder, warehouse, atomic=True)
+    return warehouse.staging.read()
+
+
+def _run_side_by_side(spark: SparkSession, folder: str, warehouse: Warehouse, atomic: bool = False) -> None:
+    run = partial(stage.run_window, snapshot_source(spark, folder, "raw_events"), warehouse, atomic=atomic)
+    run_together(spark, [partial(run, start, start + WINDOW_LENGTH) for start in (*RETRIGGERED_STARTS, LIVE_START)])
 
 
 def _replay(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
