@@ -2,7 +2,7 @@
 
 A *plain* record has the contract's keys first and in order, a space after each colon and comma, scalar values and no
 escapes. One pattern proves such a text valid. Every quote in it is then a delimiter, so its values lie at fixed places
-between the quotes, and taking them from there is several times cheaper than decoding a variant. The shortcut never
+between the quotes, and taking them from there is much cheaper than decoding a variant. The shortcut never
 rejects anything: all other text goes to the JSON parser.
 """
 
