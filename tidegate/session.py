@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.storage import StoragePath
+
 T = TypeVar("T")
 
 _TUNING = {
@@ -26,6 +31,7 @@ _TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _FEWEST_LISTING_TASKS = 8
+_LIBRARY_ARCHIVE = "tidegate-library.zip"
 
 # Applied only to a session that is started here.
 _STARTUP = {
@@ -50,7 +56,12 @@ def tune(spark: SparkSession) -> SparkSession:
     # Spark lists each partition in a task of its own by default, which costs more than the listing.
     listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for key, value in (_TUNING | listing).items():
+    return set_defaults(spark, _TUNING | listing)
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply those of the settings that the session has no value for."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -70,6 +81,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> SparkSession:
+    """Let the executors' Python workers import this library, whether or not it is installed on their machines."""
+    context = spark.sparkContext
+    if not any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = StoragePath(spark, shared_folder(spark)) / _LIBRARY_ARCHIVE
+        target.write(content.getvalue())
+        context.addPyFile(str(target))
+    return spark
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
