@@ -74,8 +74,8 @@ def similarity_classes(
         classes = every_set.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")]
         if count_links:
-            # Every set is linked with itself, which counts the row's own copy.
-            degrees = answers.groupBy("fingerprint").agg((F.sum("links") - 1).alias("n_links"))
+            counted = answers.select("fingerprint", "links").union(sets.select("fingerprint", F.col("copies") - 1))
+            degrees = counted.groupBy("fingerprint").agg(F.sum("links").alias("n_links"))
             classes = attach(classes, degrees, ["fingerprint"], "left").fillna(0, "n_links")
             columns.append("n_links")
         return freeze(classes.select(*columns))
@@ -174,18 +174,21 @@ def _join_tiles(sets: DataFrame, pairs: DataFrame, threshold: Threshold) -> Data
         linked = np.zeros((split, len(sides) - split), bool)
         if linked.size:
             overlaps = derive_overlaps(*zip(np.split(tokens, [counts[:split].sum()]), np.split(counts, [split])))
-            linked = threshold.is_met(overlaps, sizes[:split, None], sizes[split:])
-        links = np.concatenate([linked @ copies[split:], copies[:split] @ linked])
+            which = tiles["fingerprint"].combine_chunks().dictionary_encode().indices.to_numpy()
+            linked = threshold.is_met(overlaps, sizes[:split, None], sizes[split:]) & (which[:split, None] != which[split:])
+        meeting = tiles["meeting"][0].as_py()
+        # A tile that meets itself is on both sides, and counts its links on one.
+        links = np.concatenate([linked @ copies[split:], copies[:split] @ linked * (meeting[:2] != meeting[2:])])
         answers = {"node": nodes, "lowest": lowest_reachable(linked, nodes), "links": links}
         return pa.table({"fingerprint": tiles["fingerprint"], **answers}).filter(links > 0)
 
-    roles = pairs.selectExpr("inline(array(named_struct('side', 0, 'own', one, 'partner', other),"
-                             " named_struct('side', 1, 'own', other, 'partner', one)))")
+    roles = pairs.selectExpr("stack(2, 0, one, other, 1, other, one) AS (side, own, partner)")
     can_link = threshold.is_met(F.size("tokens").cast("long"), F.col("size"), F.col("partner.smallest"))
     cast = sets.join(roles, (F.col("group") == F.col("own.group")) & can_link)
     dealt = cast.withColumn("partner_tile", F.explode(F.expr("sequence(0, partner.tiles - 1)")))
     own = F.array("own.group", F.pmod(F.xxhash64("fingerprint"), "own.tiles"))
     partner = F.array("partner.group", "partner_tile")
-    meeting = F.when(F.col("side") == 0, F.concat(own, partner)).otherwise(F.concat(partner, own))
-    tiles = dealt.select(meeting.alias("meeting"), "side", "fingerprint", "node", "copies", "size", "oddness", "tokens")
+    in_order = F.when(F.col("side") == 0, own <= partner).otherwise(partner <= own)
+    meeting = F.concat(F.least(own, partner), F.greatest(own, partner)).alias("meeting")
+    tiles = dealt.where(in_order).select(meeting, "side", "fingerprint", "node", "copies", "size", "oddness", "tokens")
     return tiles.groupBy("meeting").applyInArrow(join, "fingerprint binary, node long, lowest long, links long")
