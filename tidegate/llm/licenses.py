@@ -33,7 +33,7 @@ def scan_licenses(
     Every passage of a text is compared: the whole of it, and each paragraph, line and sentence. A passage matches the
     template nearest to it, if twice their shared bigrams make up ``least_dice`` of their bigrams together. Only
     templates whose size allows that are compared. ``matches`` has each licence once, with its best passage, best first;
-    ties go to the identifier that sorts first.
+    ties go to the longer template, and then to the identifier that sorts first.
 
     A null or empty text has no matches. Every row is scanned on its own, so repeated rows stay repeated.
     """
@@ -84,7 +84,8 @@ def _nearest(bigrams: Column, templates: Column) -> Column:
     def compared(template: Column) -> Column:
         dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
         names = template.license.alias("license"), template.family.alias("family")
-        return _let(dice, lambda value: F.struct((-value).alias("order"), *names, value.alias("dice")))
+        brevity = -F.size(template.bigrams)
+        return _let(dice, lambda value: F.struct(F.array(-value, brevity).alias("order"), *names, value.alias("dice")))
 
     fitting = F.filter(templates, lambda template: F.size(bigrams).between(template.fewest, template.most))
     return F.array_min(F.transform(fitting, compared))
