@@ -32,10 +32,14 @@ _PAIRS_AT_A_TIME = 8_192
 
 @dataclass(frozen=True, eq=False)
 class Ranker:
-    """The model. Strength 0 best separates the labels that it was fitted on; without labels, it is the sample's mean."""
+    """The model. Strength 0 best separates the labels that it was fitted on; without labels, it is the sample's mean.
+
+    A feature counts only within the range ``seen`` in the sample, so that no text is condemned for its length alone.
+    """
 
     weights: np.ndarray
     bias: float
+    seen: tuple[np.ndarray, np.ndarray]
 
     def add_strength(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``strength``, from the text alone. Equal texts tie, and a null text is as strong as an empty one."""
@@ -46,7 +50,7 @@ class Ranker:
         """The strength of a text."""
 
         def strengths(texts: Texts) -> pa.Array:
-            exact = (features_of(texts) * self.weights).sum(axis=1) + self.bias
+            exact = (features_of(texts).clip(*self.seen) * self.weights).sum(axis=1) + self.bias
             return pa.array(np.floor(exact.clip(-_STRONGEST, _STRONGEST) / _STEP) * _STEP)
 
         return map_texts(strengths, clean_text(text), "double")
@@ -62,7 +66,7 @@ def fit_on_preferences(
     examples, features = _with_features(texts_of(rivals, docs, key, text))
     ids, wanted = examples["doc_id"].to_numpy(), np.array(pairs.collect(), np.int64).reshape(-1, 2)
     weights = _fit_weights(features, *np.searchsorted(ids, wanted[np.isin(wanted, ids).all(axis=1)]).T)
-    return Ranker(weights, -(features @ weights).sum() / max(len(ids), 1))
+    return Ranker(weights, -(features @ weights).sum() / max(len(ids), 1), _range_of(features))
 
 
 def fit_on_labels(
@@ -81,10 +85,10 @@ def fit_on_labels(
     examples, features = _with_features(labelled_examples(docs, labels, label, most_examples, key, text))
     is_good = examples["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
-        return Ranker(np.zeros(len(FEATURE_NAMES)), 0.0)
+        return Ranker(np.zeros(len(FEATURE_NAMES)), 0.0, _range_of(features))
     chance = np.random.default_rng(0)
     weights = _fit_weights(features, *(chance.choice(np.flatnonzero(side), pair_count) for side in (is_good, ~is_good)))
-    return Ranker(weights, -_break_even(features @ weights, is_good))
+    return Ranker(weights, -_break_even(features @ weights, is_good), _range_of(features))
 
 
 def quantile_threshold(ranked: DataFrame, reject_share: float | None = None) -> float:
@@ -126,6 +130,11 @@ def _with_features(examples: DataFrame) -> tuple[pa.Table, np.ndarray]:
     return table, flatten(table["features"])[0].reshape(-1, len(FEATURE_NAMES))
 
 
+def _range_of(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    highest = features.max(axis=0, initial=0)
+    return np.minimum(features.min(axis=0, initial=np.inf), highest), highest
+
+
 def _fit_weights(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
     """Minimise the logistic loss on the pairs' feature differences, plus a ridge, by Newton's method."""
     weights = np.zeros(features.shape[1])
