@@ -133,7 +133,8 @@ def test_filters_neither_repeat_the_parse_nor_stay_above_it(spark, tmp_path):
     write_parquet(tmp_path / "raw.parquet", [envelope(payload())])
     raw = spark.read.schema(schemas.ENVELOPE).parquet(str(tmp_path))
     plan = plan_of(staging_rows(route(raw)).where("id > 3 AND batch_id = 'a'"))
-    assert plan.count("parseJson") == plan.count("RLIKE") == 1
+    # Once for ordinary rows, and once in the second look at those that the parser refuses.
+    assert plan.count("parseJson") == plan.count("RLIKE") == 2
     assert "EqualTo(batch_id,a)" in plan
     assert "Exchange" not in plan and "Python" not in plan
 
@@ -143,8 +144,8 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, tmp_path,
     routed = route(spark.read.schema(schemas.ENVELOPE).parquet(str(tmp_path)))
     for rows in (findings(routed), staging_rows(routed)):
         rows.explain("codegen")
-        (longest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-        assert int(longest_method) < 8000
+        before_second_look, after = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert int(before_second_look) < 8000 and int(after) < 8000
 
 
 def test_strings_are_written_as_python_writes_them(spark):
@@ -153,3 +154,40 @@ def test_strings_are_written_as_python_writes_them(spark):
     texts = [*TEXTS, *map(chr, range(0x200)), *mixed, None]
     rows = frame(spark, [{"text": text} for text in texts], schemas.schema(text=schemas.TEXT))
     assert [written for (written,) in rows.select(json_string(F.col("text"))).collect()] == list(map(json.dumps, texts))
+
+
+def test_size_decides_no_verdict(spark):
+    # Made-up payloads just beyond each limit of Spark's parser.
+    digits, nested, long_key = "1" * 1001, '[{"a": ' * 5000 + "1" + "}]" * 5000, "k" * 50_001
+    cases = [
+        (payload(more=None).replace("null", digits), [], ["more"]),
+        (payload(more=None).replace("null", nested), [], ["more"]),
+        (payload(**{long_key: 1}), [], [long_key]),
+        (payload(message="é" + "m" * 20_000_001), [], []),
+        (payload(None).replace("null", digits), ["int_type"], []),
+        (payload(message=None).replace("null", nested), ["string_type"], []),
+        (payload(more=None).replace("null", nested[:-1] + "}"), ["json_parse_error"], []),
+        (payload(more=None).replace("null", digits) + " x", ["json_parse_error"], []),
+        (nested, ["model_type"], []),
+        (digits, ["model_type"], []),
+    ]
+    spellings = [text for spaced, _, _ in cases for text in (spaced, spaced.replace('": ', '":'))]
+    rows = validate(frame(spark, map(envelope, spellings)))
+    found = rows.select("errors.type", "extra_keys", F.length("event.message")).collect()
+    assert [row[:2] for row in found] == [case[1:] for case in cases for _ in range(2)]
+    assert [row[2] for row in found[4:8]] == [4, 4, 20_000_002, 20_000_002]
+
+
+def test_oversized_payloads_are_read_as_strictly_as_the_others(spark):
+    # Made-up payloads, corrupted on purpose, with a number that Spark's parser refuses.
+    rng = random.Random(3)
+
+    def damage(text):
+        for _ in range(rng.randrange(3)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", *'{}[]",:\\ -.e01\n\x00']) + text[place + rng.randint(0, 2) :]
+        return text.replace("#", "7" * 1001)
+
+    tails = ['"a": [1, {"b": [], "id": {}}, [true, -0.5e+3]], "\\u0069d": -5', '"": {"]": null}', '"id": "\\""']
+    texts = [damage(f'{payload(12)[:-1]}, "big": #, {rng.choice(tails)}}}') for _ in range(3000)]
+    assert_agrees_with_python(spark, texts + [damage('[#, {"a": [{}], "b": 2}, [[]]]') for _ in range(1500)])

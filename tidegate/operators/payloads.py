@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import EVENT_CONTRACT, Contract, Field
+from tidegate.functions.json_unlimited import SHORTEST_REFUSED, parse_unlimited
 from tidegate.functions.json_values import OBJECT, is_one_value, json_type, marked_value, parse_marked
 from tidegate.functions.plain_records import plain_value, split_plain
 
@@ -36,13 +37,23 @@ def parse_json_column(rows: DataFrame, text: Column, target: str, container_type
 
 def parse_payloads(envelopes: DataFrame) -> DataFrame:
     """Add ``is_json``, and ``members``: the top-level keys and values of ``data``, null unless it is an object."""
-    return parse_json_column(envelopes, F.col("data"), "members", OBJECT)
+    return _parse_where(envelopes, F.lit(True))
 
 
 def split_or_parse(envelopes: DataFrame, contract: Contract) -> DataFrame:
     """Add ``pieces`` for the plain records of ``contract``, and the columns of :func:`parse_payloads` for the rest."""
     split = envelopes.withColumn("pieces", split_plain(F.col("data"), contract))
-    return parse_json_column(split, F.when(F.col("pieces").isNull(), F.col("data")), "members", OBJECT)
+    return _parse_where(split, F.col("pieces").isNull())
+
+
+def _parse_where(envelopes: DataFrame, wanted: Column) -> DataFrame:
+    """Parse ``data`` with Spark's parser. A long text that it refuses may be only too large, and gets a second look."""
+    parsed = parse_json_column(envelopes, F.when(wanted, F.col("data")), "members", OBJECT)
+    refused = wanted & ~F.col("is_json") & (F.octet_length("data") >= SHORTEST_REFUSED)
+    second = F.col("_second_look")
+    columns = {"is_json": F.col("is_json") | second.isNotNull(), "members": F.coalesce("members", second["members"])}
+    looked_at = parsed.withColumn("_second_look", F.when(refused, parse_unlimited("data")))
+    return looked_at.withColumns(columns).drop("_second_look")
 
 
 def is_object() -> Column:

@@ -32,18 +32,19 @@ def draw_cutoffs(draws: DataFrame, group: Sequence[str]) -> DataFrame:
 
     A draw's rank is close to what its value predicts, so only draws predicted within ``10 * sqrt(quota) + 100`` ranks
     of the quota are sorted; the smaller ones are merely counted. The cutoff is outside that band with a probability
-    below 1e-21 (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). A quota of 0 gives no row.
+    below 1e-21 (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013), and the job then fails
+    rather than lose the group. A quota of 0 gives no row.
     """
     quota = F.col("quota")
     predicted_rank = as_fraction(F.col("draw")) * F.col("population")
     margin = 10 * F.sqrt(quota) + 100
-    band = (
-        draws.where((quota > 0) & (predicted_rank <= quota + margin))
-        .groupBy(*group, "quota", F.when(predicted_rank >= quota - margin, F.col("draw")).alias("cutoff"))
-        .count()
-    )
-    rank = F.sum("count").over(Window.partitionBy(*group).orderBy(F.asc_nulls_first("cutoff")))
-    return band.withColumn("rank", rank).where(F.col("rank") == quota).select(*group, "cutoff")
+    in_band = F.abs(predicted_rank - quota) <= margin
+    side = F.when(in_band, 0).otherwise(F.signum(predicted_rank - quota)).alias("side")
+    eligible = draws.where((quota > 0) & F.col("draw").isNotNull())
+    band = eligible.groupBy(*group, "quota", side, F.when(in_band, F.col("draw")).alias("cutoff")).count()
+    ranked = band.withColumn("rank", F.sum("count").over(Window.partitionBy(*group).orderBy("side", "cutoff")))
+    cutoff = F.coalesce("cutoff", F.raise_error("the draws of a group are not uniform; try another seed"))
+    return ranked.where("rank - count < quota AND quota <= rank").select(*group, cutoff.alias("cutoff"))
 
 
 def sample_exactly(rows: DataFrame, group: str, row_key: str, k: int, seed: int) -> DataFrame:
