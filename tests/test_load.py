@@ -92,15 +92,16 @@ def test_a_new_run_gets_one_batch_id_and_one_time(spark, sandbox):
 def test_misrouted_rows_fail_the_routing_check(spark):
     faulty = payload(1, message=None, event_ts=ABSENT)
     raw = [envelope(data, batch_id=batch) for batch in "abc" for data in (faulty, faulty, payload(2, user_id=5))]
+    sound = raw[-1]["hashed_json"]
     checked = check_defect_routing(
         frame(spark, raw),
-        frame(spark, [staged(2, batch_id=batch) for batch in "ab"], schemas.STAGED_EVENT),
+        frame(spark, [staged(2, batch_id=batch, hashed_json=sound) for batch in "ab"], schemas.STAGED_EVENT),
         frame(spark, [quarantined(faulty, batch_id=batch) for batch in "ac"], schemas.QUARANTINED),
     )
     assert values(checked, *checked.columns) == [
-        ("a", 3, 2, 1, 1, 1, True),
-        ("b", 3, 2, 1, 1, 0, False),
-        ("c", 3, 2, 1, 0, 1, False),
+        ("a", 3, 2, 1, 1, 1, 0, 0, True),
+        ("b", 3, 2, 1, 1, 0, 0, 1, False),
+        ("c", 3, 2, 1, 0, 1, 0, 1, False),
     ]
 
 

@@ -11,7 +11,7 @@ from tests.helpers import frame, plan_of, values
 from tidegate.operators.components import component_roots
 from tidegate.operators.groups import attach, first_per_key, near_ids_of
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.sampling import draw, sample_exactly
+from tidegate.operators.sampling import draw, draw_cutoffs, sample_exactly
 from tidegate.schemas import LONG, schema
 
 
@@ -108,11 +108,18 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark
     assert "skew=true" in plan_of(total)
 
 
-@pytest.mark.parametrize(("recent_ids", "kept"), [(0, 0), (3, 3), (20_000, 50_000)])
-def test_history_is_narrowed_to_the_blocks_of_recent_ids_unless_they_are_too_many(spark, recent_ids, kept):
+@pytest.mark.parametrize(("recent_ids", "kept"), [(0, 0), (3, 3), (20_000, 20_000)])
+def test_history_is_narrowed_to_the_ranges_of_recent_ids_however_many_they_are(spark, recent_ids, kept):
     def far_apart(count):
         return spark.range(count).select(((F.col("id") - 1) * 2**30).alias("id"))
 
     narrowed = near_ids_of(far_apart(50_000), far_apart(recent_ids))
     assert narrowed.count() == kept
     assert far_apart(recent_ids).subtract(narrowed).isEmpty()
+
+
+@pytest.mark.parametrize("lowest_draw", [-(2**63), 2**62])
+def test_a_cutoff_outside_its_band_fails_the_job(spark, lowest_draw):
+    crowded = spark.range(100_000).select((F.col("id") + lowest_draw).alias("draw"), F.lit("a").alias("key"))
+    with pytest.raises(Exception, match="not uniform"):
+        draw_cutoffs(crowded.withColumns({"quota": F.lit(5000), "population": F.lit(100_000)}), ["key"]).collect()

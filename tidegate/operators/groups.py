@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_BLOCK_BITS = 24
+# Ids are summarised in blocks of these sizes, in bits, until there are few enough blocks to collect.
+_ID_BLOCK_BITS = (16, 34, 52)
 _MOST_ID_BLOCKS = 10_000
+_MOST_ID_RANGES = 64
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -44,14 +47,20 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "i
 def near_ids_of(history: DataFrame, recent: DataFrame) -> DataFrame:
     """A part of ``history`` that includes all its rows with an ``id`` of ``recent``.
 
-    Ids are handed out in sequence, so recent ones lie in a few blocks, and the rest of a long history can be dropped
-    before it is shuffled. If there are too many blocks to list, the part is the whole.
+    Ids are handed out in sequence, so recent ones lie in a few ranges. These reach the Parquet scan, which skips the
+    rest of a history sorted by id. Where there are too many ranges, the narrowest gaps between them are closed.
     """
-    block = f"shiftright(id, {_ID_BLOCK_BITS})"
-    blocks = [str(number) for (number,) in recent.selectExpr(block).dropna().distinct().take(_MOST_ID_BLOCKS + 1)]
-    if len(blocks) > _MOST_ID_BLOCKS:
-        return history
-    return history.where(f"{block} IN ({', '.join(blocks)})" if blocks else "false")
+    for bits in _ID_BLOCK_BITS:
+        by_block = recent.where("id IS NOT NULL").groupBy(F.shiftright("id", bits)).agg(F.min("id"), F.max("id"))
+        blocks = sorted((low, high) for _, low, high in by_block.take(_MOST_ID_BLOCKS + 1))
+        if len(blocks) <= _MOST_ID_BLOCKS:
+            break
+    if not blocks:
+        return history.where("false")
+    by_gap = sorted(range(1, len(blocks)), key=lambda place: blocks[place - 1][1] - blocks[place][0])
+    cuts = sorted([0, *by_gap[: _MOST_ID_RANGES - 1], len(blocks)])
+    ranges = (f"id >= {blocks[first][0]} AND id <= {blocks[stop - 1][1]}" for first, stop in pairwise(cuts))
+    return history.where(" OR ".join(ranges))
 
 
 def as_constants(summary: DataFrame) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.instants import parse_instant
@@ -12,11 +12,7 @@ from tidegate.functions.windows import job_run_id, slot_of, slot_start
 def read_window_starts(requests: DataFrame) -> DataFrame:
     """Add ``start_utc``, its ``job_run_id``, and ``outcome``: ``ok``, ``naive`` (no zone) or ``unreadable``."""
     text, start = F.col("window_start"), F.col("start_utc")
-    outcome = (
-        F.when(start.isNotNull(), "ok")
-        .when(parse_instant(F.concat(text, F.lit("Z"))).isNotNull(), "naive")
-        .otherwise("unreadable")
-    )
+    outcome = F.when(start.isNotNull(), "ok").otherwise(_fault(text))
     parsed = requests.withColumn("start_utc", parse_instant(text))
     return parsed.withColumns({"outcome": outcome, "job_run_id": job_run_id(start)})
 
@@ -26,8 +22,13 @@ def check_requests(requests: DataFrame) -> DataFrame:
     start, end = F.col("start_utc"), parse_instant(F.col("window_end"))
     rejection = (
         F.when(start.isNull(), F.concat("outcome", F.lit("_start")))
-        .when(end.isNull(), "unreadable_end")
+        .when(end.isNull(), F.concat(_fault(F.col("window_end")), F.lit("_end")))
         .when(start != slot_start(slot_of(start)), "off_grid")
         .when(end != slot_start(slot_of(start) + 1), "wrong_length")
     )
     return read_window_starts(requests).withColumn("rejection", rejection)
+
+
+def _fault(text: Column) -> Column:
+    """Why a text names no instant."""
+    return F.when(parse_instant(F.concat(text, F.lit("Z"))).isNotNull(), "naive").otherwise("unreadable")

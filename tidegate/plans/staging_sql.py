@@ -21,6 +21,7 @@ _REQUESTS = f"""(
         CASE WHEN start_utc IS NOT NULL THEN 'ok'
              WHEN {parsed_instant("(window_start || 'Z')")} IS NOT NULL THEN 'naive' ELSE 'unreadable' END AS outcome,
         CASE WHEN start_utc IS NULL THEN outcome || '_start'
+             WHEN {parsed_instant("(window_end || 'Z')")} IS NOT NULL THEN 'naive_end'
              WHEN end_utc IS NULL THEN 'unreadable_end'
              WHEN epoch_us(start_utc) % 600000000 <> 0 THEN 'off_grid'
              WHEN epoch_us(end_utc) - epoch_us(start_utc) <> 600000000 THEN 'wrong_length' END AS rejection

@@ -12,7 +12,6 @@ from tidegate.functions.instants import parse_instant
 from tidegate.functions.json_values import as_integer
 from tidegate.functions.windows import slot_id, slot_of
 from tidegate.operators.defects import symptoms
-from tidegate.operators.groups import count_side_by_side
 from tidegate.operators.numbering import number_rows
 from tidegate.operators.payloads import is_object, member, parse_payloads, with_field
 
@@ -50,24 +49,37 @@ def check_defect_routing(raw: DataFrame, staged: DataFrame, quarantined: DataFra
     """For batches loaded with injected defects, whether staging and quarantine hold what those defects call for.
 
     A null message, an absent time or a renamed type belongs in quarantine, once per payload. All other rows belong in
-    staging, those with a repeated id or an extra key included.
+    staging, those with a repeated id or an extra key included. Rows are compared payload by payload:
+    ``missing_rows`` are not where they belong, and ``misplaced_rows`` are where they do not.
     """
     shows = symptoms()
     is_faulty = shows["null_message"] | shows["missing_event_ts"] | shows["renamed_event_type"]
-    loaded = (
-        parse_payloads(raw)
-        .select("batch_id", F.when(is_faulty, F.col("hashed_json")).alias("faulty_hash"))
+    key = ["batch_id", "hashed_json"]
+    sightings = [
+        parse_payloads(raw).select(*key, F.when(is_faulty, "faulty").otherwise("sound").alias("place")),
+        staged.select(*key, F.lit("staged")),
+        quarantined.select(*key, F.lit("quarantined")),
+    ]
+    places = ("sound", "faulty", "staged", "quarantined")
+    sound, faulty, in_staging, in_quarantine = map(F.col, places)
+    surpluses = [in_staging - sound, in_quarantine - F.least(faulty, F.lit(1))]
+    misplaced, missing = (F.sum(sum(F.greatest(sign * surplus, F.lit(0)) for surplus in surpluses)) for sign in (1, -1))
+    return (
+        reduce(DataFrame.union, sightings)
+        .groupBy(*key)
+        .agg(*[F.count_if(F.col("place") == place).alias(place) for place in places])
         .groupBy("batch_id")
         .agg(
-            F.count("*").alias("loaded_rows"),
-            F.count("faulty_hash").alias("faulty_rows"),
-            F.count_distinct("faulty_hash").alias("faulty_payloads"),
+            F.sum(sound + faulty).alias("loaded_rows"),
+            F.sum(faulty).alias("faulty_rows"),
+            F.count_if(faulty > 0).alias("faulty_payloads"),
+            F.sum(in_staging).alias("staged_rows"),
+            F.sum(in_quarantine).alias("quarantined_rows"),
+            misplaced.alias("misplaced_rows"),
+            missing.alias("missing_rows"),
+            (misplaced + missing == 0).alias("as_expected"),
         )
     )
-    stored = count_side_by_side("batch_id", staged_rows=staged, quarantined_rows=quarantined)
-    all_staged = F.col("staged_rows") == F.col("loaded_rows") - F.col("faulty_rows")
-    all_quarantined = F.col("quarantined_rows") == F.col("faulty_payloads")
-    return loaded.join(stored, "batch_id", "left").fillna(0).withColumn("as_expected", all_staged & all_quarantined)
 
 
 def check_stamps(raw: DataFrame) -> DataFrame:

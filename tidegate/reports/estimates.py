@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.types import BinaryType
 
 from tidegate.functions.instants import HOUR_SECONDS, floor_to, utc_date, year_month
 from tidegate.functions.windows import WINDOW_SECONDS, enclosing_periods
+from tidegate.operators.bloom import KEYS_PER_WORD, filter_words, may_hold, word_number
 from tidegate.operators.groups import percentiles_by_rank
 from tidegate.operators.payloads import identified
 from tidegate.operators.sampling import as_fraction, draw
@@ -29,9 +29,6 @@ PAYLOAD_FILTERS = Layout(schema(summary_of=TEXT, word_count=LONG, word_no=LONG,
 
 # 2^14 registers: at most 8 KB a sketch, with a standard error of 0.8%.
 _HLL_PRECISION = 14
-# 4 hashes to a 64-bit word, 6 bits each: about 0.4% false positives.
-_HASHES_PER_WORD = 4
-_BITS_PER_HASH = 6
 # A frequent-items sketch with m counters is off by less than this many times N / m.
 _FREQUENCY_ERROR = 3.5
 _MERGE_GROUPS = 256
@@ -104,17 +101,6 @@ def estimate_heavy_ids(raw: DataFrame, share: float = 0.002) -> DataFrame:
     return estimated.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
 
 
-def _word_no(hashed_json: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), hashed_json), F.lit(word_count))
-
-
-def _bits(hashed_json: str) -> Column:
-    entropy = F.xxhash64(F.lit("bits"), hashed_json)
-    places = [F.shiftright(entropy, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_HASH)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
-
-
 def build_payload_filter(rows: DataFrame, summary_of: str) -> DataFrame:
     """A blocked Bloom filter of ``hashed_json``, as rows for a table of :data:`PAYLOAD_FILTERS`.
 
@@ -122,25 +108,20 @@ def build_payload_filter(rows: DataFrame, summary_of: str) -> DataFrame:
     64, and being a table it never has to fit into the memory of one machine.
     """
     (hashes,) = rows.agg(F.approx_count_distinct("hashed_json", 0.03)).first()
-    word_count = hashes // _HASHES_PER_WORD + 1
-    return (
-        rows.groupBy(_word_no("hashed_json", word_count).alias("word_no"))
-        .agg(F.bit_or(_bits("hashed_json")).alias("bits"))
-        .withColumns({"summary_of": F.lit(summary_of), "word_count": F.lit(word_count).cast("bigint")})
-    )
+    word_count = hashes // KEYS_PER_WORD + 1
+    described = {"summary_of": F.lit(summary_of), "word_count": F.lit(word_count).cast("bigint")}
+    return filter_words(rows, "hashed_json", word_count).withColumns(described)
 
 
 def screen_payloads(staged: DataFrame, payload_filter: DataFrame) -> DataFrame:
     """Each staged payload with ``maybe_published``: true for all that the filter holds, and for a few others."""
     any_word = payload_filter.first()
-    wanted = _bits("hashed_json")
-    all_set = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
     return (
         staged.groupBy("hashed_json")
         .agg(F.count("*").alias("staged_rows"))
-        .withColumn("word_no", _word_no("hashed_json", any_word.word_count if any_word else 1))
+        .withColumn("word_no", word_number("hashed_json", any_word.word_count if any_word else 1))
         .join(payload_filter, "word_no", "left")
-        .select("hashed_json", "staged_rows", all_set.alias("maybe_published"))
+        .select("hashed_json", "staged_rows", may_hold(F.col("bits"), "hashed_json").alias("maybe_published"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate import schemas
+from tidegate.operators.bloom import possibly_among
 from tidegate.operators.components import component_roots
 from tidegate.operators.envelopes import digest
 from tidegate.operators.groups import attach
@@ -22,15 +23,19 @@ _ID_BLOCK_BITS = 16
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """The ids on more than one row. ``kind`` tells different events from a resend or a plain retry."""
+    """The ids on more than one row. ``kind`` tells different events from a resend or a plain retry.
+
+    A count of the ids alone finds the repeated ones, and only their rows are hashed and profiled.
+    """
+    repeated = freeze(identified(raw).groupBy("id").count().where("count > 1").select("id"))
     # The stored hash may be wrong, so payloads are told apart by a fresh one.
     versions = (
-        identified(raw)
+        possibly_among(identified(raw), repeated, "id")
         .groupBy("id", "batch_id", F.unhex(digest("data")).alias("payload"))
         .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
     )
     payloads, batches = F.count_distinct("payload"), F.count_distinct("batch_id")
-    profile = versions.groupBy("id").agg(
+    return attach(versions, repeated, ["id"]).groupBy("id").agg(
         F.sum("copies").alias("occurrences"),
         payloads.alias("distinct_payloads"),
         batches.alias("batches"),
@@ -38,7 +43,6 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         F.min("first").alias("first_loaded_at"),
         F.max("last").alias("last_loaded_at"),
     )
-    return profile.where(F.col("occurrences") > 1)
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate import schemas
@@ -69,23 +69,24 @@ def ids_published_elsewhere(staged: DataFrame, published: DataFrame) -> DataFram
     """Per staged window, the ids that prod has in another window: harmless resends, or conflicting payloads.
 
     Some window other than a given one holds a row if the first or the last to hold it is another. So prod shrinks to
-    one row per payload and one per id, and no join pairs the rows of a hot id with each other.
+    one row per payload and then one per id, and nothing pairs the rows of a hot id with each other. A payload or an
+    id has at most one entry for each staged window.
     """
-    payload_spans = (
-        near_ids_of(published, staged)
-        .groupBy("id", "hashed_json")
-        .agg(F.min("job_run_id").alias("first"), F.max("job_run_id").alias("last"))
-    )
-    id_spans = payload_spans.groupBy("id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     window = F.col("job_run_id")
+    span = F.min("first").alias("first"), F.max("last").alias("last")
     elsewhere = F.coalesce((F.col("first") != window) | (F.col("last") != window), F.lit(False))
+    history = near_ids_of(published, staged).select("id", "hashed_json", window.alias("first"), window.alias("last"))
+    same_id = Window.partitionBy("id")
     ids = (
-        staged.select("job_run_id", "id", "hashed_json")
-        .distinct()
-        .join(payload_spans, ["id", "hashed_json"], "left")
-        .groupBy("job_run_id", "id")
-        .agg(F.bool_and(elsewhere).alias("resent"))
-        .join(id_spans, "id", "left")
+        history.unionByName(staged.select("id", "hashed_json", window), allowMissingColumns=True)
+        .groupBy("id", "hashed_json")
+        .agg(*span, F.collect_set(window).alias("windows"))
+        .withColumn("job_run_id", F.explode_outer("windows"))
+        .withColumn("resent", elsewhere)
+        .groupBy("id", window)
+        .agg(*span, F.bool_and("resent").alias("resent"))
+        .withColumns({"first": F.min("first").over(same_id), "last": F.max("last").over(same_id)})
+        .where(window.isNotNull())
     )
     return ids.groupBy("job_run_id").agg(
         F.count("*").alias("distinct_ids"),

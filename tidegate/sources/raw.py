@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from tidegate import schemas
 from tidegate.functions.instants import require_zone
 from tidegate.functions.literals import is_among
-from tidegate.functions.windows import Windows, slot_id, slot_of, start_of_window
+from tidegate.functions.windows import Windows, slot_of, start_of_window
 from tidegate.sources import layouts
 from tidegate.sources.tables import AppendOnlyTable
 
@@ -21,8 +19,6 @@ DEFAULT_CHUNK_ROWS = 50_000
 
 _MONTH = layouts.RAW.partition
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
-# Parquet tests a pushed filter against every row group; beyond this many ranges, only their outer bounds are pushed.
-_MAX_PUSHED_RANGES = 16
 
 
 def scan_range(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -33,7 +29,7 @@ def scan_range(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
     start, end = require_zone(start), require_zone(end)
     if _MONTH in raw.columns:
         raw = raw.where(F.col(_MONTH).between(f"{start:%Y%m}", f"{end - timedelta.resolution:%Y%m}"))
-    return raw.where(_loaded_within(start, end)).select(*schemas.ENVELOPE.names)
+    return raw.where(_loaded_within([(start, end)])).select(*schemas.ENVELOPE.names)
 
 
 def scan_since(raw: DataFrame, start: datetime | None) -> DataFrame:
@@ -42,20 +38,16 @@ def scan_since(raw: DataFrame, start: datetime | None) -> DataFrame:
 
 
 def scan_windows(raw: DataFrame, windows: Windows) -> DataFrame:
-    """The envelopes of any set of windows, in one scan."""
+    """The envelopes of any set of windows, in one scan. Each stretch of adjacent ones reaches Parquet as a range."""
     if _MONTH in raw.columns:
         raw = raw.where(is_among(_MONTH, windows.months))
-    spans = windows.spans()
-    if len(spans) <= _MAX_PUSHED_RANGES:
-        wanted = raw.where(reduce(or_, (_loaded_within(*span) for span in spans), F.lit(False)))
-    else:
-        nearby = raw.where(_loaded_within(spans[0][0], spans[-1][1]))
-        wanted = nearby.withColumn("window", slot_id(slot_of("loaded_at"))).where(is_among("window", windows.ids))
-    return wanted.select(*schemas.ENVELOPE.names)
+    return raw.where(_loaded_within(windows.spans())).select(*schemas.ENVELOPE.names)
 
 
-def _loaded_within(start: datetime, end: datetime) -> Column:
-    return (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
+def _loaded_within(spans: list[tuple[datetime, datetime]]) -> Column:
+    """As SQL, since the parser makes a balanced tree of a long disjunction."""
+    ranges = [f"loaded_at >= TIMESTAMP_LTZ '{start}' AND loaded_at < TIMESTAMP_LTZ '{end}'" for start, end in spans]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def is_in_window_order(envelopes: DataFrame) -> bool:
