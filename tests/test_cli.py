@@ -1,5 +1,7 @@
 """The commands, from pending records to the published table."""
 
+import re
+
 import pytest
 
 from tests.helpers import START, values, write_parquet
@@ -62,6 +64,26 @@ def test_following_publishes_and_archiving_outlasts_retention(spark, sandbox, ru
     assert (warehouse.quarantine.read().count(), spark.table(sandbox.name("archive")).count()) == (0, 4)
 
 
+def test_repaired_rows_reach_prod_and_the_replaced_version_is_retired(run, records, warehouse):
+    run("load-run", records, "--missing-event-ts=4")
+    run("catch-up")
+    assert re.search(r"staging *\|1 .*\|1 *\|0 *\|0 *\|\n", run("partitions"))
+    run("publish")
+    assert "true" in run("recover")
+    assert "1 versions retired" in run("retire", "--grace-hours=0")
+    assert (warehouse.prod.read().count(), warehouse.quarantine.partitions()) == (20, set())
+
+
+def test_streaming_to_prod_and_compacting(sandbox, run, records, warehouse, tmp_path):
+    requests, progress = tmp_path / "requests.parquet", f"--progress={sandbox.progress_folder}"
+    write_parquet(requests, [{"batch_id": "a", "run_ts": START, "null_message": "3"}], schemas.LOAD_REQUEST)
+    for _ in range(2):
+        run("load", f"--requests={requests}", records, "--defect-seed=1")
+        run("stream", progress)
+    assert run("compact", progress).count("1 partitions compacted") == 2
+    assert warehouse.prod.read().count() == 34
+
+
 def test_the_help_describes_every_plan(capsys):
     with pytest.raises(SystemExit):
         main(["plan", "--help"])

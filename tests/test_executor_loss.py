@@ -42,7 +42,7 @@ def test_numbers_once_handed_out_do_not_change(spark):
 
 
 def test_staging(spark, warehouse, loss_before):
-    loss_before(warehouse.staging, "overwrite")
+    loss_before(warehouse.staging, "point_at")
     loss_before(warehouse.quarantine, "overwrite")
     loss_before(warehouse.statistics, "append")
     recorded = stage.run_window(raw_source(spark, map(envelope, (payload(1), "{", "{"))), warehouse, START, at(1))

@@ -20,6 +20,7 @@ NOT_IN_SQL = {
     "stage_atomic_replace": ["processed_at"],
     "quarantine_invalid_rows": ["validation_errors", "quarantined_at"],
     "defect_routing_drill": ["faulty_rows", "faulty_payloads", "staged_rows", "quarantined_rows"],
+    "compact_streamed_tables": ["files_before"],
 }
 
 

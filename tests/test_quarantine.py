@@ -5,11 +5,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import TICK, at, attempt, frame, payload, quarantined, records, run_id, staged, values
+from tests.helpers import ABSENT, TICK, at, attempt, frame, payload, quarantined, records, run_id, staged, values
 from tidegate import schemas
 from tidegate.jobs.publish import publish_ready_windows
-from tidegate.jobs.quarantine import expire_windows, redrive
+from tidegate.jobs.quarantine import expire_windows, recover, redrive, repair
 from tidegate.plans.drills import Outage, failing_at
+from tidegate.sources import layouts
 
 
 def test_windows_expire_whole_and_only_past_the_limit(spark, sandbox):
@@ -60,3 +61,37 @@ def test_redriving_into_a_published_window_does_not_shrink_it(spark, sandbox):
     redrive(warehouse)
     publish_ready_windows(warehouse)
     assert values(warehouse.prod.read(), "id") == [1, 2, 3]
+
+
+def test_a_redrive_can_be_limited_to_some_windows(spark, sandbox):
+    rows = [quarantined(payload(window), window) for window in range(2)]
+    warehouse = sandbox.warehouse(quarantine=frame(spark, rows, schemas.QUARANTINED))
+    assert values(redrive(warehouse, [run_id(1)]), "job_run_id", "released") == [(run_id(1), 1)]
+    assert (warehouse.quarantine.partitions(), values(warehouse.staging.read(), "id")) == ({run_id(0)}, [1])
+
+
+def test_a_repeated_repair_clears_a_window_with_nothing_left_to_recover(spark, sandbox):
+    repaired = sandbox.table("repaired", layouts.REPAIRED_EVENTS)
+    fixable = [quarantined(payload(window, event_ts=ABSENT), window) for window in range(2)]
+    repair(frame(spark, fixable, schemas.QUARANTINED), repaired)
+    repair(frame(spark, [quarantined("{", 0)], schemas.QUARANTINED), repaired)
+    assert values(repaired.read(), "id", "job_run_id") == [(1, run_id(1))]
+
+
+def test_a_stopped_recovery_still_takes_each_row_to_prod_once(spark, sandbox):
+    renamed = payload(2, event_type=ABSENT, type="event_one")
+    rows = [*map(quarantined, (renamed, renamed, payload(1), "{")), quarantined(payload(5, message=""), 1)]
+    warehouse = sandbox.warehouse(
+        quarantine=frame(spark, [*rows, quarantined("[", 2)], schemas.QUARANTINED),
+        prod=frame(spark, [staged(1), staged(4, 1)], schemas.STAGED_EVENT),
+        statistics=frame(spark, [attempt(0), attempt(1)], schemas.RUN_STATISTICS),
+    )
+    untouched = [file for file in warehouse.quarantine.read().inputFiles() if run_id(2) in file]
+    with pytest.raises(Outage):
+        recover(replace(warehouse, quarantine=failing_at(warehouse.quarantine, "overwrite")))
+
+    outcome = values(recover(warehouse), "job_run_id", "recovered", "published")
+    assert outcome == [(run_id(0), 2, True), (run_id(1), 1, False)] and recover(warehouse).isEmpty()
+    assert (values(warehouse.prod.read(), "id"), values(warehouse.staging.read(), "id")) == ([1, 2, 4], [4, 5])
+    assert sorted(records(warehouse.quarantine.read()), key=str) == [quarantined("[", 2), quarantined("{")]
+    assert set(untouched) < set(warehouse.quarantine.read().inputFiles())

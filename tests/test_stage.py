@@ -35,6 +35,7 @@ from tidegate.session import run_together
 from tidegate.sources import layouts
 from tidegate.sources.files import ParquetSource
 from tidegate.sources.tables import MissingDatabaseError, ReplaceableTable
+from tidegate.storage import StoragePath
 
 BAD = payload(4, message=None, event_ts=ABSENT)
 RENAMED = payload(5, event_type=ABSENT, type="event_one")
@@ -107,7 +108,7 @@ def assert_failed_with(warehouse, label):
     ("role", "method", "label"),
     [
         ("staging", "ensure", "ensure_tables_failed"),
-        ("staging", "overwrite", "staging_write_failed"),
+        ("staging", "point_at", "staging_write_failed"),
         ("quarantine", "overwrite", "quarantine_write_failed"),
     ],
 )
@@ -155,10 +156,10 @@ def test_a_lost_success_row_is_recorded_as_a_failure(spark, warehouse, monkeypat
 def test_failing_statistics_do_not_hide_the_first_error(spark, warehouse):
     impaired = replace(
         warehouse,
-        staging=failing_at(warehouse.staging, "overwrite"),
+        staging=failing_at(warehouse.staging, "point_at"),
         statistics=failing_at(warehouse.statistics, "append"),
     )
-    with pytest.raises(Outage, match="overwrite"):
+    with pytest.raises(Outage, match="point_at"):
         stage.run_window(raw_source(spark, MIXED), impaired, START, at(1))
 
 
@@ -219,10 +220,10 @@ def test_readers_see_whole_versions_during_swaps(spark, warehouse):
     assert seen and all(ids == [ids[0]] * 50 for ids in seen)
     assert values(staging.read(), "id") == [3] * 50 + [99]
     tables = {table.name for table in spark.catalog.listTables(staging.database)}
-    assert tables == {"staging", "quarantine", "statistics"}
+    assert tables == {"staging", "staging_versions", "quarantine", "statistics"}
 
 
-def test_a_swapped_window_can_be_emptied_replaced_and_dropped(spark, warehouse):
+def test_a_swapped_window_can_be_replaced_and_emptied(spark, warehouse):
     staging = warehouse.staging
     stage.run_window(raw_source(spark, MIXED), warehouse, START, at(1), atomic=True)
     assert values(staging.read(), "id") == [1, 1, 1, 2]
@@ -231,7 +232,6 @@ def test_a_swapped_window_can_be_emptied_replaced_and_dropped(spark, warehouse):
     assert values(staging.read(), "id") == [8]
     stage.run_window(raw_source(spark, []), warehouse, START, at(1), atomic=True)
     assert staging.read().isEmpty()
-    staging.drop_partitions([run_id(0)])
     assert staging.partitions() == set()
 
 
@@ -239,9 +239,9 @@ def test_a_failed_swap_leaves_the_old_version(spark, warehouse):
     staging = warehouse.staging.ensure()
     staging.overwrite(frame(spark, [staged(8)], schemas.STAGED_EVENT))
     with pytest.raises(Exception, match="broken row"):
-        staging.swap_in(run_id(0), staging.read().withColumn("id", F.raise_error("broken row").cast("bigint")))
+        staging.overwrite(staging.read().withColumn("id", F.raise_error("broken row").cast("bigint")))
     assert values(staging.read(), "id") == [8]
-    assert [table.name for table in spark.catalog.listTables(staging.database)] == ["staging"]
+    assert StoragePath(spark, staging.store.location).names() == list(staging.versions().values())
 
 
 def test_a_swapped_window_survives_writes_to_other_windows(spark, warehouse):

@@ -12,6 +12,7 @@ from tests.helpers import at, envelope, frame, payload, run_id, staged, values,
 from tidegate import schemas
 from tidegate.functions.literals import is_among
 from tidegate.operators.groups import count_side_by_side
+from tidegate.operators.run_state import latest_attempts
 from tidegate.plans import streams_sql
 from tidegate.sources import layouts
 from tidegate.sources.files import ParquetSource
@@ -20,7 +21,13 @@ from tidegate.sources.snapshot import SNAPSHOT_SCHEMAS
 from tidegate.sources.tables import AppendOnlyTable, UnsuitableTableError
 from tidegate.streaming import consumers, monitors
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch
-from tidegate.streaming.staging import publish_stream, quarantine_stream, stage_stream
+from tidegate.streaming.staging import (
+    for_streaming,
+    publish_stream,
+    quarantine_stream,
+    raw_to_prod_stream,
+    stage_stream,
+)
 
 TABLES = awkward_tables()
 # Which copy of a bad payload survives depends on the order of arrival.
@@ -100,7 +107,7 @@ def test_window_statistics(sandbox, feed, snapshot):
     ("job", "layout", "sql"),
     [
         (consumers.drop_retries_stream, consumers.FIRST_ARRIVALS, streams_sql.STREAM_RETRY_DEDUP),
-        (consumers.latest_events_stream, layouts.EVENTS_BY_ID, streams_sql.STREAM_UPSERT_BY_ID),
+        (consumers.latest_events_stream, consumers.LATEST_EVENTS, streams_sql.STREAM_UPSERT_BY_ID),
         (monitors.new_key_alerts_stream, monitors.KEY_ALERTS, streams_sql.STREAM_NEW_KEY_ALERTS),
     ],
     ids=["retries", "latest_events", "key_alerts"],
@@ -120,6 +127,30 @@ def test_publishing(sandbox, feed, snapshot):
     assert_matches_sql(outcome, snapshot, streams_sql.STREAM_PUBLISH_ON_SUCCESS)
 
 
+def test_raw_to_prod(sandbox, warehouse, feed, snapshot):
+    warehouse = for_streaming(warehouse)
+    feed("raw_events", lambda stream, schedule: raw_to_prod_stream(stream, warehouse, schedule))
+
+    held_back = warehouse.staging.partitions()
+    latest = warehouse.prod.read().where(~is_among("job_run_id", held_back)).union(warehouse.staging.read())
+    assert_matches_sql(latest, snapshot, streams_sql.STREAM_STAGE_EVENTS, ignoring=["processed_at"])
+    failing = f"SELECT job_run_id FROM ({streams_sql.STREAM_RAW_TO_PROD}) WHERE staging_rows > 0"
+    assert_matches_sql(warehouse.staging.read().select("job_run_id").distinct(), snapshot, failing)
+    assert_quarantine_is_complete(warehouse.quarantine, snapshot)
+    recorded = latest_attempts(warehouse.statistics.read()).select("job_run_id", "rows_read")
+    assert_matches_sql(recorded, snapshot, f"SELECT job_run_id, rows_read FROM ({streams_sql.STREAM_WINDOW_STATS})")
+
+
+def test_late_rows_reopen_a_published_window_for_a_whole_audit(spark, sandbox, warehouse):
+    raw, warehouse = AppendOnlyTable(spark, sandbox.name("raw_events"), layouts.RAW), for_streaming(warehouse)
+    states = []
+    for ids in ([1, 2], [2], range(3, 10)):
+        append_envelopes(raw, frame(spark, [envelope(payload(event_id)) for event_id in ids]))
+        raw_to_prod_stream(raw.stream(), warehouse, Schedule(sandbox.progress_folder)).awaitTermination()
+        states.append((warehouse.staging.read().count(), warehouse.prod.read().count()))
+    assert states == [(0, 2), (3, 2), (0, 10)]
+
+
 def test_appends_to_the_raw_table_are_streamed_into_their_windows(spark, sandbox):
     raw = AppendOnlyTable(spark, sandbox.name("raw_events"), layouts.RAW).ensure()
     staging = sandbox.table("staging", layouts.EVENTS.streamed())

@@ -23,7 +23,7 @@ def events(spark, *rows):
 
 
 def files_of(table):
-    return sorted(Path(urlparse(table.location).path).rglob("*.parquet"))
+    return sorted((Path(urlparse(file).path) for file in table.read().inputFiles()), key=lambda path: path.parts[-2:])
 
 
 @pytest.fixture
@@ -43,8 +43,9 @@ def test_a_missing_database_is_named_and_not_created(spark):
     assert not spark.catalog.databaseExists("nowhere")
 
 
-def test_overwrite_touches_only_filled_and_emptied_partitions(spark, warehouse):
-    staging = warehouse.staging.ensure().ensure()
+@pytest.mark.parametrize("versioned", [False, True])
+def test_overwrite_touches_only_filled_and_emptied_partitions(spark, sandbox, warehouse, versioned):
+    staging = (warehouse.staging if versioned else sandbox.table("plain", layouts.EVENTS)).ensure().ensure()
     staging.overwrite(events(spark, staged(1, 0), staged(2, 1), staged(3, 2)))
     untouched = files_of(staging)[-1]
     staging.overwrite(events(spark, staged(9, 0)), emptied=[run_id(1), run_id(7)])

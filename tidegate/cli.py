@@ -5,25 +5,27 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tidegate import schemas
 from tidegate.functions.instants import require_zone
-from tidegate.jobs import merge, publish, quarantine, stage
+from tidegate.jobs import housekeeping, merge, publish, quarantine, stage
 from tidegate.jobs.load import Loader, LoadReport
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
 from tidegate.operators.defects import DEFECTS
 from tidegate.plans import Plan, all_plans
+from tidegate.reports.partitions import summarize_partitions
 from tidegate.session import build_session
 from tidegate.sources import layouts
+from tidegate.sources.pieces import PiecewiseTable
 from tidegate.sources.raw import DEFAULT_CHUNK_ROWS, RAW_TABLE
-from tidegate.sources.tables import AppendOnlyTable, ReplaceableTable
+from tidegate.sources.tables import AppendOnlyTable
 from tidegate.sources.warehouse import DEFAULT_TABLES, Warehouse
 from tidegate.streaming.micro_batches import Schedule
-from tidegate.streaming.staging import publish_stream
+from tidegate.streaming.staging import for_streaming, publish_stream, raw_to_prod_stream
 
 _DEFAULT = "default: %(default)s"
 
@@ -114,10 +116,39 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     publish_stream(warehouse.statistics.ensure().stream(), warehouse, schedule, _limits(args)).awaitTermination()
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Follow the raw table, and stage, audit and publish each window whenever rows for it arrive."""
+    warehouse, schedule = for_streaming(_warehouse(spark, args)), Schedule(args.progress, args.interval)
+    raw_to_prod_stream(_raw(spark, args).stream(), warehouse, schedule, _limits(args), args.raw).awaitTermination()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small pieces that the stream command has added to quarantine and statistics."""
+    warehouse, committed = for_streaming(_warehouse(spark, args)), Schedule(args.progress).last_committed(spark)
+    compacted = housekeeping.compact_tables([warehouse.quarantine, warehouse.statistics], committed)
+    for table, rewritten in compacted.items():
+        print(f"{table}: {len(rewritten)} partitions compacted")
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Drop the replaced versions of staged and published windows."""
+    count = housekeeping.retire_versions(_warehouse(spark, args), datetime.now(UTC), timedelta(hours=args.grace_hours))
+    print(f"{count} versions retired")
+
+
+def _partitions(spark: SparkSession, args: Namespace) -> None:
+    """Show how many partitions each table has, and how many of them are overdue, held back or empty."""
+    warehouse = _warehouse(spark, args)
+    tables = {"raw": _raw(spark, args), **{role: getattr(warehouse, role) for role in DEFAULT_TABLES}}
+    listed = {role: table.ensure().partitions() for role, table in tables.items()}
+    rows = {role: table.read() for role, table in tables.items()}
+    summarize_partitions(rows, args.now, timedelta(days=args.days), listed, _limits(args)).show(truncate=False)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Merge quarantined rows into a monthly archive, to keep them beyond their retention."""
     rows = _warehouse(spark, args).quarantine.read()
-    archive = ReplaceableTable(spark, args.archive, layouts.QUARANTINE_ARCHIVE)
+    archive = PiecewiseTable(spark, args.archive, layouts.QUARANTINE_ARCHIVE)
     merge.archive_quarantine(archive, rows.where(rows["quarantined_at"] >= args.since) if args.since else rows)
 
 
@@ -129,7 +160,12 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 
 def _redrive(spark: SparkSession, args: Namespace) -> None:
     """Move the quarantined rows that are valid today to staging."""
-    quarantine.redrive(_warehouse(spark, args)).where("released > 0").show(args.show, truncate=False)
+    quarantine.redrive(_warehouse(spark, args), args.windows).where("released > 0").show(args.show, truncate=False)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Repair what can be repaired in quarantine, and take all that is valid then through the audit to prod."""
+    quarantine.recover(_warehouse(spark, args), args.windows, _limits(args)).show(args.show, truncate=False)
 
 
 def _run_plan(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +182,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     tables, shown, loading, recent, limits = (ArgumentParser(add_help=False) for _ in range(5))
+    progress, paced, ageing, chosen = (ArgumentParser(add_help=False) for _ in range(4))
     for role, table in {"raw": RAW_TABLE, **DEFAULT_TABLES}.items():
         tables.add_argument(f"--{role}", default=table, metavar="DB.TABLE", help=_DEFAULT)
     shown.add_argument("--show", type=int, default=20, metavar="ROWS", help=f"rows to print; {_DEFAULT}")
@@ -156,6 +193,11 @@ def _parser() -> ArgumentParser:
     limits.add_argument(
         "--max-empty-messages", type=float, default=DEFAULT_LIMITS.max_empty_message_ratio, help=_DEFAULT
     )
+    progress.add_argument("--progress", required=True, help="a shared folder for the stream's progress")
+    paced.add_argument("--interval", help="such as '1 minute'; default: take what has arrived and end")
+    ageing.add_argument("--now", type=instant, default=datetime.now(UTC), help="default: the current time")
+    ageing.add_argument("--days", type=int, default=quarantine.DEFAULT_RETENTION_DAYS, help=_DEFAULT)
+    chosen.add_argument("--windows", nargs="+", metavar="JOB_RUN_ID", help="default: all that are in quarantine")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None], *options: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
@@ -178,16 +220,19 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, limits, shown, tables)
     publishing = command("publish", _publish, limits, tables)
     publishing.add_argument("--drop-retries", action="store_true", help="remove retry copies before the audit")
-    following = command("follow", _follow, limits, tables)
-    following.add_argument("--progress", required=True, help="a shared folder for the stream's progress")
-    following.add_argument("--interval", help="such as '1 minute'; default: take what has arrived and end")
+    command("follow", _follow, progress, paced, limits, tables)
+    command("stream", _stream, progress, paced, limits, tables)
+    command("compact", _compact, progress, tables)
+    retiring = command("retire", _retire, tables)
+    grace_hours = housekeeping.DEFAULT_GRACE / timedelta(hours=1)
+    retiring.add_argument("--grace-hours", type=float, default=grace_hours, help=f"for running readers; {_DEFAULT}")
+    command("partitions", _partitions, ageing, limits, tables)
     archiving = command("archive", _archive, tables)
     archiving.add_argument("--archive", default="quarantine.archive", metavar="DB.TABLE", help=_DEFAULT)
     archiving.add_argument("--since", type=instant, help="ignore rows quarantined before this time")
-    expiring = command("expire", _expire, tables)
-    expiring.add_argument("--now", type=instant, default=datetime.now(UTC), help="default: the current time")
-    expiring.add_argument("--days", type=int, default=quarantine.DEFAULT_RETENTION_DAYS, help=_DEFAULT)
-    command("redrive", _redrive, shown, tables)
+    command("expire", _expire, ageing, tables)
+    command("redrive", _redrive, chosen, shown, tables)
+    command("recover", _recover, chosen, limits, shown, tables)
     planned = command("plan", _run_plan, shown)
     planned.formatter_class = RawDescriptionHelpFormatter
     planned.epilog = "plans:" + "".join(f"\n  {name}\n      {run.__doc__}" for name, run in all_plans().items())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def map_literal(values: Mapping[str, object], value_type: str) -> Column:
+    """A constant map with text keys."""
+    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string,{value_type}>")
+
+
 def literal_rows(spark: SparkSession, name: str, values: Iterable, value_type: str) -> DataFrame:
     """One row for each value, in a column of that name."""
     return spark.range(1, numPartitions=1).select(F.explode(array_literal(values, value_type)).alias(name))

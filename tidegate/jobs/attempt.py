@@ -15,6 +15,8 @@ from tidegate.functions.windows import Windows, window_bounds
 from tidegate.operators.run_state import FAILED, SUCCESS
 
 _COUNTS = ("rows_read", "rows_written_staging", "rows_quarantined")
+# The pass that validates also reads the payloads and writes the staged files. Spark's error tells which part failed.
+_WITHIN_VALIDATION = {"FAILED_READ_FILE": "read", "TASK_WRITE_FAILED": "staging_write"}
 
 
 class Attempt:
@@ -34,31 +36,31 @@ class Attempt:
         try:
             yield
         except Exception as error:
-            # Damage inside the payload column of a source file shows only when validation reads that column.
-            unreadable = name == "validation" and "FAILED_READ_FILE" in str(error)
-            self.failure = "read_failed" if unreadable else f"{name}_failed"
+            causes = [step for sign, step in _WITHIN_VALIDATION.items() if name == "validation" and sign in str(error)]
+            self.failure = f"{causes[0] if causes else name}_failed"
             raise
 
-    def success_rows(self, counts: DataFrame) -> DataFrame:
-        """One row for each window in ``counts``."""
-        return self._stamp(counts, SUCCESS, None)
+    def success_rows(self, counts: DataFrame, rows_read: int) -> DataFrame:
+        """One row for each window in ``counts``. The windows share the time taken by their part of ``rows_read``."""
+        return self._stamp(counts, SUCCESS, None, (F.col("rows_read") + 1) / (rows_read + len(self._windows)))
 
     def failure_rows(self) -> DataFrame:
         """One row per window, naming the failed step. No count is reported, since none can be vouched for."""
         measures = {name: F.lit(0) for name in _COUNTS} | {"unexpected_columns": F.array()}
-        return self._stamp(self._windows.id_rows(self._spark).withColumns(measures), FAILED, self.failure)
+        unmeasured = self._windows.id_rows(self._spark).withColumns(measures)
+        return self._stamp(unmeasured, FAILED, self.failure, F.lit(1 / len(self._windows)))
 
     def own_rows(self, statistics: DataFrame) -> DataFrame:
         """Those of its windows' statistics rows that this attempt has stored."""
         return statistics.where(F.col("run_started_at") == F.lit(self._started_at))
 
-    def _stamp(self, measured: DataFrame, status: str, error_message: str | None) -> DataFrame:
+    def _stamp(self, measured: DataFrame, status: str, error_message: str | None, share: Column) -> DataFrame:
         outcome = {
             **window_bounds("job_run_id"),
             "source_table": F.lit(self._source_table),
             "run_started_at": F.lit(self._started_at),
             "run_completed_at": F.lit(datetime.now(UTC)),
-            "latency_seconds": F.lit(time.monotonic() - self._started_clock),
+            "latency_seconds": share * (time.monotonic() - self._started_clock),
             "status": F.lit(status),
             "error_message": F.lit(error_message),
             "created_at": F.current_timestamp(),

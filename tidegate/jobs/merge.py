@@ -1,4 +1,8 @@
-"""Tables that keep one current row per key, and merging increments into them."""
+"""Tables that keep one current row per key, and merging increments into them.
+
+Small tables are rewritten where an increment falls. Large ones get the increment as a piece of its own, are resolved
+when they are read, and are compacted every so often.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +13,12 @@ from pyspark.sql import functions as F
 
 from tidegate import schemas
 from tidegate.functions.literals import is_among
-from tidegate.operators.groups import first_per_key
-from tidegate.operators.routing import QUARANTINE_KEY
+from tidegate.operators.groups import first_per_key, near_ids_of
 from tidegate.operators.run_state import newest_first
 from tidegate.session import cached, freeze
+from tidegate.sources.pieces import PiecewiseTable
 from tidegate.sources.tables import ReplaceableTable, partition_values
 
-INCOMING = "is_incoming"
-
 
 def merge_by_key(
     table: ReplaceableTable, increment: DataFrame, key: Sequence[str], precedence: Sequence[Column]
@@ -24,12 +26,12 @@ def merge_by_key(
     """Keep, for each key, the first of its stored and incoming rows in the order of ``precedence``.
 
     The key must determine the partition and the cluster. Only the partitions that the increment falls in are read and
-    rewritten. The order may use the boolean column :data:`INCOMING`.
+    rewritten.
     """
     with cached(_candidates(table, increment, key, precedence)) as incoming:
         if touched := partition_values(incoming, table.layout.partition):
             # A key has at most two rows by now, so one shuffle by cluster serves both the merge and the write.
-            rivals = _together(incoming, table.read(touched)).withColumn("_group", table.layout.group)
+            rivals = incoming.unionByName(table.read(touched)).withColumn("_group", table.layout.group)
             table.overwrite(first_per_key(rivals.repartition("_group"), ["_group", *key], precedence), clustered=True)
 
 
@@ -53,8 +55,8 @@ def merge_windows_by_month(
             return
         touched = {name for _, name in arriving | present}
         stored = table.read(touched)
-        winners = first_per_key(_together(incoming, stored.where(is_contested)), key, precedence)
-        merged = _together(winners, stored.where(~is_contested))
+        winners = first_per_key(incoming.unionByName(stored.where(is_contested)), key, precedence)
+        merged = winners.unionByName(stored.where(~is_contested))
         may_move = len(arriving | present) > len(windows)
         table.overwrite(merged, touched - partition_values(merged, month) if may_move else (), clustered=True)
 
@@ -66,14 +68,10 @@ def _window_months(rows: DataFrame, month: str) -> set[tuple[str, str]]:
 def _candidates(
     table: ReplaceableTable, increment: DataFrame, key: Sequence[str], precedence: Sequence[Column]
 ) -> DataFrame:
-    rows = increment.select(*table.ensure().layout.schema.names, F.lit(True).alias(INCOMING))
+    rows = increment.select(*table.ensure().layout.schema.names)
     return table.layout.with_partition(first_per_key(rows, key, precedence))
 
 
-def _together(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    return incoming.unionByName(stored.withColumn(INCOMING, F.lit(False)))
-
-
 def merge_statistics(table: ReplaceableTable, attempts: DataFrame) -> None:
     """Let each window's newest attempt replace its earlier ones. The order of increments does not matter."""
     deciding = ["job_run_id", "created_at", "status", "rows_read", "rows_quarantined", "window_start"]
@@ -81,24 +79,23 @@ def merge_statistics(table: ReplaceableTable, attempts: DataFrame) -> None:
     merge_windows_by_month(table, attempts, ["job_run_id"], newest_first(*deciding[3:], *remaining))
 
 
-def archive_quarantine(archive: ReplaceableTable, quarantined: DataFrame) -> None:
+def archive_quarantine(archive: PiecewiseTable, quarantined: DataFrame) -> None:
     """Keep the newest row of each window and payload in a monthly table, for retention beyond a few weeks."""
-    newest = map(F.desc, ("quarantined_at", "loaded_at", "batch_id", "error_count", "validation_errors"))
-    merge_windows_by_month(archive, quarantined, QUARANTINE_KEY, list(newest))
+    archive.add_piece(quarantined, archive.next_number(), clustered=True)
 
 
-def merge_events(table: ReplaceableTable, events: DataFrame) -> None:
+def merge_events(table: PiecewiseTable, events: DataFrame) -> None:
     """Keep the event that was loaded last for each id. On a tie, an incoming row replaces the stored one."""
-    latest = map(F.desc, ("source_loaded_at", INCOMING, "hashed_json", "batch_id", "event_type", "event_ts", "message"))
-    merge_by_key(table, events, ["id"], list(latest))
+    table.add_piece(events, table.next_number())
 
 
-def upsert_events(table: ReplaceableTable, events: DataFrame) -> DataFrame:
+def upsert_events(table: PiecewiseTable, events: DataFrame) -> DataFrame:
     """:func:`merge_events`, returning the ``action`` for each incoming id: ``inserted``, ``updated`` or ``kept``."""
     offered = events.groupBy("id").agg(F.max("source_loaded_at").alias("offered_at"))
     buckets = partition_values(table.layout.with_partition(events), table.layout.partition)
     stored_at = F.col("source_loaded_at")
     action = F.when(stored_at.isNull(), "inserted").when(F.col("offered_at") >= stored_at, "updated").otherwise("kept")
-    actions = freeze(offered.join(table.ensure().read(buckets), "id", "left").select("id", action.alias("action")))
+    stored = near_ids_of(table.ensure().read(buckets), events)
+    actions = freeze(offered.join(stored, "id", "left").select("id", action.alias("action")))
     merge_events(table, events)
     return actions

@@ -13,11 +13,13 @@ from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import parse_instant, utc_date
 from tidegate.functions.literals import is_among
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
+from tidegate.operators.bloom import possibly_among
 from tidegate.operators.groups import first_per_key, without
 from tidegate.operators.run_state import window_states
 from tidegate.session import freeze
 from tidegate.sources.layouts import is_clustered
 from tidegate.sources.tables import ReplaceableTable, UnsuitableTableError, partition_values
+from tidegate.sources.versions import VersionedTable
 from tidegate.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,22 +39,25 @@ def publish_ready_windows(warehouse: Warehouse, limits: AuditLimits = DEFAULT_LI
 def promote(warehouse: Warehouse, windows: Iterable[str], limits: AuditLimits = DEFAULT_LIMITS) -> set[str]:
     """Audit these staged windows, replace the passing ones in prod, drop them from staging, and return their ids.
 
-    A window leaves staging only after prod has it, so a stop in between is healed by publishing it once more. A window
-    without staged rows has no audit row and therefore never clears prod.
+    No row is copied: prod is pointed at the very files that were audited, window by window in one step. Only that
+    version leaves staging, and only after prod has it. So a replay may run at any moment and stays staged for the next
+    promotion, and a stop is healed by publishing once more. A window without staged rows never clears prod.
     """
-    staging, prod = warehouse.staging.verify(), warehouse.prod.ensure()
-    if staging.layout.per_micro_batch:
-        raise UnsuitableTableError(
-            f"{staging.name} is fed by a stream, whose late rows would replace whole windows; merge it instead"
-        )
-    staged = staging.read(windows)
-    failed_checks = dict(audit_windows(staged, limits=limits).select("job_run_id", "failed_checks").collect())
+    staging, prod, windows = warehouse.staging.verify(), warehouse.prod.ensure(), set(windows)
+    if not isinstance(staging, VersionedTable):
+        raise UnsuitableTableError(f"{staging.name} holds pieces of windows, not versions; merge it instead")
+    published = prod.versions(windows)
+    staged = staging.versions(windows)
+    verdicts = audit_windows(staging.store.read_versions(staged), limits=limits)
+    failed_checks = dict(verdicts.select("job_run_id", "failed_checks").collect())
     if held_back := {window: checks for window, checks in sorted(failed_checks.items()) if checks}:
         logger.info("held back by the audit: %s", held_back)
-    if passed := set(failed_checks) - set(held_back):
-        prod.overwrite(staged.where(is_among("job_run_id", passed)), clustered=True)
-        staging.drop_partitions(passed)
-    return passed
+    # Another promotion may have published a newer version during the audit.
+    overtaken = {window for window, version in prod.versions(windows).items() if version != published.get(window)}
+    passed = {window: staged[window] for window in set(failed_checks) - set(held_back) - overtaken}
+    prod.point_at(passed, atomic=True)
+    staging.drop_versions(passed)
+    return set(passed)
 
 
 def drop_retry_copies(staging: ReplaceableTable, windows: Iterable[str]) -> set[str]:
@@ -101,7 +106,8 @@ def append_unseen_payloads(staged: DataFrame, prod: ReplaceableTable) -> DataFra
 
 def _first_windows(staged: DataFrame, published: DataFrame) -> DataFrame:
     """The ``count`` of each payload in each staged window, and its ``first_window``: null if it is published."""
-    sightings = staged.select("hashed_json", "job_run_id").union(published.select("hashed_json", F.lit(None)))
+    rivals = possibly_among(published.select("hashed_json", F.lit(None)), staged, "hashed_json")
+    sightings = staged.select("hashed_json", "job_run_id").union(rivals)
     in_order = Window.partitionBy("hashed_json").orderBy(F.asc_nulls_first("job_run_id"))
     return (
         sightings.groupBy("hashed_json", "job_run_id")

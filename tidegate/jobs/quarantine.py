@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate import schemas
 from tidegate.functions.instants import require_zone
 from tidegate.functions.literals import is_among
+from tidegate.jobs.publish import promote, ready_windows
+from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits
 from tidegate.operators.groups import count_side_by_side, first_per_key
-from tidegate.operators.repair import recover_events
+from tidegate.operators.repair import mend_events, recover_events
 from tidegate.operators.routing import QUARANTINE_KEY, error_columns, staging_rows
 from tidegate.operators.validation import validate
 from tidegate.session import freeze
@@ -41,39 +45,77 @@ def expire_windows(
     return ages
 
 
-def redrive(warehouse: Warehouse) -> DataFrame:
-    """Validate the quarantined envelopes again, and move those that pass today into their windows in staging.
+def redrive(warehouse: Warehouse, windows: Iterable[str] | None = None) -> DataFrame:
+    """Validate the quarantined envelopes of these windows, or of all, again, and stage those that pass today.
 
     A payload that still fails keeps one row, with fresh errors and its old ``quarantined_at``, so that a redrive does
-    not prolong retention. Windows in which nothing changes are not rewritten. Staging is written first and skips
-    payloads that it holds, so a stop between the two writes neither loses nor doubles a row.
+    not prolong retention. A narrow pass finds the windows in which anything changes; the payloads of the others are
+    neither shuffled nor rewritten. Staging is written first and skips payloads that it holds, so a stop between the
+    two writes neither loses nor doubles a row.
 
     Returns:
         For each quarantined window, the payloads ``released`` and how many of them were ``added_to_staging``.
     """
-    stored = warehouse.quarantine.read()
-    newest = first_per_key(stored, QUARANTINE_KEY, [F.desc("quarantined_at"), "loaded_at", "batch_id"])
-    validated = validate(newest.withColumnRenamed("validation_errors", "stored_errors"))
-    verdict = {**error_columns(), "event": F.when(F.col("valid"), F.col("event"))}
-    checked = freeze(validated.withColumns(verdict).drop("errors", "extra_keys"))
-    windows = freeze(
-        checked.groupBy("job_run_id")
-        .agg(
+    stored = warehouse.quarantine.read(windows)
+    is_current = F.col("validation_errors").eqNullSafe(error_columns()["validation_errors"])
+    payloads = validate(stored).groupBy(*QUARANTINE_KEY).agg(
+        F.bool_or("valid").alias("valid"), (F.bool_and(is_current) & (F.count("*") == 1)).alias("as_stored")
+    )
+    summary = freeze(
+        payloads.groupBy("job_run_id").agg(
             F.count_if("valid").alias("released"),
             F.count_if(~F.col("valid")).alias("retained"),
-            F.count_if(F.col("validation_errors") == F.col("stored_errors")).alias("unchanged"),
+            F.bool_or(F.col("valid") | ~F.col("as_stored")).alias("changes"),
         )
-        .join(stored.groupBy("job_run_id").agg(F.count("*").alias("stored")), "job_run_id")
     )
-    outcomes = windows.collect()
+    changed = summary.where("changes").collect()
+    if not changed:
+        return summary.select("job_run_id", "released", F.lit(0).cast("bigint").alias("added_to_staging"))
 
-    added = _release(staging_rows(checked), {row.job_run_id for row in outcomes if row.released}, warehouse)
-    if changed := {row.job_run_id for row in outcomes if row.unchanged < row.stored}:
-        retained = checked.where(~F.col("valid") & is_among("job_run_id", changed))
-        warehouse.quarantine.overwrite(retained, emptied={row.job_run_id for row in outcomes if not row.retained})
+    releasing = {row.job_run_id for row in changed if row.released}
+    passing = validate(stored.where(is_among("job_run_id", releasing))).where("valid")
+    added = _release(staging_rows(_newest(passing.drop("data"))), releasing, warehouse)
+    failing = validate(stored.where(is_among("job_run_id", (row.job_run_id for row in changed)))).where("NOT valid")
+    retained = _newest(failing.withColumns(error_columns()).select(*schemas.QUARANTINED.names))
+    warehouse.quarantine.overwrite(retained, emptied={row.job_run_id for row in changed if not row.retained})
 
     additions = count_side_by_side("job_run_id", added_to_staging=added)
-    return windows.select("job_run_id", "released").join(additions, "job_run_id", "left").fillna(0)
+    return summary.select("job_run_id", "released").join(additions, "job_run_id", "left").fillna(0)
+
+
+def recover(
+    warehouse: Warehouse, windows: Iterable[str] | None = None, limits: AuditLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Take the quarantined payloads that are valid today, or after a repair, through staging and the audit to prod.
+
+    They leave quarantine once they are staged, and the other rows stay verbatim. Their windows are audited whole, and
+    published if their last run succeeded. No other window is written.
+
+    Returns:
+        For each window concerned, the payloads ``recovered`` and whether it was ``published``.
+    """
+    stored = warehouse.quarantine.read(windows)
+    recovered = freeze(first_per_key(mend_events(stored), QUARANTINE_KEY, ["source_loaded_at", "batch_id"]))
+    restaged = partition_values(recovered)
+    _release(recovered.drop("repairs"), restaged, warehouse)
+    remaining = stored.where(is_among("job_run_id", restaged)).join(recovered, QUARANTINE_KEY, "left_anti")
+    warehouse.quarantine.overwrite(remaining, emptied=restaged - partition_values(remaining))
+    published = promote(warehouse, restaged & ready_windows(warehouse), limits)
+    counts = count_side_by_side("job_run_id", recovered=recovered)
+    return counts.withColumn("published", is_among("job_run_id", published))
+
+
+def repair(quarantined: DataFrame, repaired: ReplaceableTable) -> None:
+    """Replace the quarantined windows in ``repaired`` by the events that a repair recovers, also if there are none.
+
+    This shows what :func:`recover` would repair. Quarantine stays as it is.
+    """
+    events = freeze(recover_events(quarantined))
+    repaired.ensure().overwrite(events, emptied=partition_values(quarantined) - partition_values(events))
+
+
+def _newest(quarantined: DataFrame) -> DataFrame:
+    return first_per_key(quarantined, QUARANTINE_KEY, [F.desc("quarantined_at"), "loaded_at", "batch_id"])
 
 
 def _release(released: DataFrame, windows: set[str], warehouse: Warehouse) -> DataFrame:
@@ -82,19 +124,10 @@ def _release(released: DataFrame, windows: set[str], warehouse: Warehouse) -> Da
     Publishing replaces a window whole. One that has moved on to prod is therefore staged again in full; otherwise the
     next publish would shrink it to the released rows.
     """
-    staging = warehouse.staging.ensure()
-    present = windows & staging.partitions()
-    absent = windows - present
-    published = warehouse.prod.ensure().read(absent)
-    held = staging.read(present).select(*QUARANTINE_KEY).union(published.select(*QUARANTINE_KEY)).distinct()
-    added = freeze(released.join(held, QUARANTINE_KEY, "left_anti"))
-    if present:
-        staging.append(added.where(is_among("job_run_id", present)))
-    if absent:
-        staging.overwrite(published.unionByName(added.where(is_among("job_run_id", absent))))
+    staging, latest = warehouse.staging, warehouse.latest_versions(windows)
+    held = staging.store.read_versions(latest)
+    added = freeze(released.join(held.select(*QUARANTINE_KEY).distinct(), QUARANTINE_KEY, "left_anti"))
+    if growing := partition_values(added):
+        staging.overwrite(held.where(is_among("job_run_id", growing)).unionByName(added))
+    staging.point_at({window: latest[window] for window in set(latest) - set(staging.versions(latest))})
     return added
-
-
-def repair(quarantined: DataFrame, repaired: ReplaceableTable) -> None:
-    """Replace the windows of ``repaired`` by the events that can be recovered. Quarantine stays as it is."""
-    repaired.ensure().overwrite(recover_events(quarantined))

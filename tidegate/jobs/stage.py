@@ -3,8 +3,9 @@
 One window and a year of windows go through the same code, as a fixed number of Spark jobs per pass. Nothing is rolled
 back after an error: the next run replaces whatever the failed one left.
 
-Valid rows are the bulk of the data, so they are never cached, and not shuffled either if the raw files are in order
-of time. One scan keeps only the rejects and the counts; a second streams the valid rows into staging.
+A pass reads and validates each payload once, and stores all rows as a new version, split by verdict and window. Staging
+is pointed at the valid ones, and quarantine and the counts come from the same files, so the three always agree. Nothing
+is cached, and valid rows are not shuffled if the raw files are in order of time.
 """
 
 from __future__ import annotations
@@ -19,10 +20,18 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.windows import WINDOWS_PER_DAY, Windows
 from tidegate.jobs.attempt import Attempt
-from tidegate.operators.routing import findings, quarantine_rows, route, staging_rows, window_counts, window_tally
+from tidegate.operators.routing import (
+    REJECTED,
+    quarantine_rows,
+    route,
+    sorted_by_verdict,
+    sorted_findings,
+    window_counts,
+    window_tally,
+)
 from tidegate.operators.run_state import window_states, windows_with_late_rows
 from tidegate.operators.window_requests import check_requests
-from tidegate.session import cached, freeze
+from tidegate.session import freeze
 from tidegate.sources.raw import is_in_window_order, scan_since, scan_windows
 from tidegate.sources.tables import AppendOnlyTable, Source, partition_values
 from tidegate.sources.warehouse import Warehouse
@@ -51,7 +60,7 @@ def run_windows(
     """Stage any set of windows and return one statistics row for each.
 
     Afterwards each window holds exactly what its raw rows give; other windows are not written. A long replay goes in
-    passes, each recorded as it ends. That bounds the cache and the work that a failure costs.
+    passes, each recorded as it ends. That bounds the work that a failure costs.
 
     Raises:
         Exception: Whatever stopped a pass, after a failed row has been recorded for each of its windows.
@@ -71,23 +80,22 @@ def _run_pass(raw: Source, warehouse: Warehouse, windows: Windows, atomic: bool
         with attempt.step("read"):
             envelopes = scan_windows(raw.read(), windows)
             in_order = is_in_window_order(envelopes)
-        routed = route(envelopes)
-        with cached(findings(routed)) as found:
+        with warehouse.staging.store.draft() as draft:
             with attempt.step("validation"):
-                counts = _count(found, windows)
-                sizes = counts.select("job_run_id", "rows_written_staging", "rows_quarantined").collect()
+                draft.write(sorted_by_verdict(route(envelopes)), clustered=in_order)
+                stored = draft.read()
+                counts = _count(sorted_findings(stored), windows)
+                sizes = counts.select("job_run_id", "rows_read", "rows_quarantined").collect()
             with attempt.step("staging_write"):
-                if atomic:
-                    (only_window,) = windows.ids
-                    warehouse.staging.swap_in(only_window, staging_rows(routed), clustered=in_order)
-                else:
-                    emptied = [window for window, staged, _ in sizes if not staged]
-                    warehouse.staging.overwrite(staging_rows(routed), emptied, clustered=in_order)
+                warehouse.staging.point_at(draft.commit(draft.windows - {REJECTED}), atomic)
+                warehouse.staging.drop_partitions(windows.ids - draft.windows)
             with attempt.step("quarantine_write"):
-                emptied = [window for window, _, quarantined in sizes if not quarantined]
-                warehouse.quarantine.overwrite(quarantine_rows(found), emptied, clustered=len(windows) == 1)
+                rejects = quarantine_rows(sorted_findings(stored.where(F.col("job_run_id") == REJECTED)))
+                emptied = [size.job_run_id for size in sizes if not size.rows_quarantined]
+                warehouse.quarantine.overwrite(rejects, emptied, clustered=len(windows) == 1)
         with attempt.step("stats_write"):
-            warehouse.statistics.append(attempt.success_rows(counts), clustered=True)
+            recorded = attempt.success_rows(counts, sum(size.rows_read for size in sizes))
+            warehouse.statistics.append(recorded, clustered=True)
     except Exception:
         _record_failure(attempt, warehouse.statistics)
         raise

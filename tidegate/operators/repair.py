@@ -23,11 +23,16 @@ def _substitutes() -> dict[str, Column]:
 
 
 def recover_events(quarantined: DataFrame) -> DataFrame:
-    """Staging rows for the distinct quarantined envelopes that a repair makes valid, with the ``repairs`` applied.
+    """:func:`mend_events` for the distinct quarantined envelopes that need a repair."""
+    return mend_events(quarantined.select("job_run_id", *schemas.ENVELOPE.names).distinct()).where("size(repairs) > 0")
+
+
+def mend_events(quarantined: DataFrame) -> DataFrame:
+    """Staging rows for the quarantined envelopes that are valid, if need be after the ``repairs`` named.
 
     Only absent keys are restored. A null or mistyped value is what the producer sent, and is never overruled.
     """
-    envelopes = quarantined.select("job_run_id", *schemas.ENVELOPE.names).distinct()
+    envelopes = quarantined.select("job_run_id", *schemas.ENVELOPE.names)
     found = look_up(parse_payloads(envelopes), (field.name for field in (*EVENT_CONTRACT, _RENAMED_TYPE)))
     fields, repairs = {field.name: decoded_member(field) for field in EVENT_CONTRACT}, []
     for key, substitute in _substitutes().items():
@@ -36,7 +41,6 @@ def recover_events(quarantined: DataFrame) -> DataFrame:
         repairs.append(F.when(is_absent, F.array(F.lit(key))).otherwise(F.array()))
     return (
         evaluate_once(found, **fields, repairs=F.concat(*repairs))
-        .where(F.size("repairs") > 0)
         .dropna(subset=list(fields))
         .withColumns({"source_loaded_at": F.col("loaded_at"), "processed_at": F.current_timestamp()})
         .select(*schemas.STAGED_EVENT.names, "repairs")

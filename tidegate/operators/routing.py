@@ -15,6 +15,8 @@ from tidegate.operators.validation import validate
 
 # What quarantine keeps one row of. The hash comes first because its first bytes all but decide a sort.
 QUARANTINE_KEY = ["hashed_json", "job_run_id"]
+# Stands in for the window of invalid rows in a sorted write, so that they make few files, apart from the valid ones.
+REJECTED = "rejected"
 
 
 def route(envelopes: DataFrame) -> DataFrame:
@@ -54,6 +56,30 @@ def findings(routed: DataFrame) -> DataFrame:
     return routed.select("job_run_id", "extra_keys", rejected.alias("rejected"))
 
 
+def sorted_by_verdict(routed: DataFrame) -> DataFrame:
+    """All rows in one shape, so that one pass can store them: valid ones as in staging, the others as ``REJECTED``."""
+    valid = F.col("valid")
+    return routed.select(
+        *(F.when(valid, F.col("event")[name]).alias(name) for name in routed.schema["event"].dataType.names),
+        "hashed_json",
+        "batch_id",
+        F.col("loaded_at").alias("source_loaded_at"),
+        F.when(valid, F.col("job_run_id")).otherwise(REJECTED).alias("job_run_id"),
+        F.current_timestamp().alias("processed_at"),
+        "extra_keys",
+        F.when(~valid, F.col("data")).alias("data"),
+        "errors",
+    )
+
+
+def sorted_findings(stored: DataFrame) -> DataFrame:
+    """The :func:`findings` of rows that have been :func:`sorted_by_verdict`. Nothing is validated again."""
+    valid = F.col("job_run_id") != REJECTED
+    window = F.when(valid, F.col("job_run_id")).otherwise(_window_of_load_time())
+    envelopes = stored.withColumnRenamed("source_loaded_at", "loaded_at")
+    return findings(envelopes.withColumns({"valid": valid, "job_run_id": window}))
+
+
 def error_columns() -> dict[str, Column]:
     """``errors`` in the form in which quarantine stores them."""
     return {"validation_errors": F.to_json("errors"), "error_count": F.size("errors")}

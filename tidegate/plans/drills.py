@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 from copy import copy
 from dataclasses import replace
@@ -43,6 +44,18 @@ def failing_at(target: T, method: str) -> T:
     return impaired
 
 
+def interleaved(target: T, method: str, other_job: Callable[[], object]) -> T:
+    """A handle on the same table, on which ``other_job`` runs to its end just before each call of ``method``."""
+
+    def run_both(*args: object, **kwargs: object) -> object:
+        other_job()
+        return getattr(target, method)(*args, **kwargs)
+
+    delayed = copy(target)
+    setattr(delayed, method, run_both)
+    return delayed
+
+
 def stage_crash_and_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all windows while quarantine is down, then again. Each attempt is shown with what it left stored."""
     raw, warehouse = snapshot_source(spark, folder, "raw_events"), Sandbox(spark).warehouse()
@@ -72,7 +85,7 @@ def publish_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     staging, prod = warehouse.staging, warehouse.prod
 
     with suppress(Outage):
-        publish_ready_windows(replace(warehouse, staging=failing_at(staging, "drop_partitions")))
+        publish_ready_windows(replace(warehouse, staging=failing_at(staging, "drop_versions")))
     at_stop = freeze(
         count_side_by_side("job_run_id", staging_rows_at_stop=staging.read(), prod_rows_at_stop=prod.read())
     )
@@ -83,6 +96,19 @@ def publish_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return at_stop.join(at_end, "job_run_id", "left").fillna(0)
 
 
+def publish_beside_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay all raw windows between a promotion's hand-over and its clean-up, promote again, and count each window."""
+    raw = snapshot_source(spark, folder, "raw_events")
+    warehouse = Sandbox(spark).restore(folder, "staging", "prod", "statistics")
+
+    def replay() -> None:
+        run_windows(raw, warehouse, Windows.holding(raw.read()))
+
+    publish_ready_windows(replace(warehouse, staging=interleaved(warehouse.staging, "drop_versions", replay)))
+    publish_ready_windows(warehouse)
+    return count_side_by_side("job_run_id", staging_rows=warehouse.staging.read(), prod_rows=warehouse.prod.read())
+
+
 def load_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Load in two runs, stop the second before it saves the id state, repeat it, and show each batch's ids."""
     requests, records = read_snapshots(spark, folder, "load_requests", "pending_records")

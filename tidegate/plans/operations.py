@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +13,11 @@ from tidegate.jobs.quarantine import DEFAULT_RETENTION_DAYS
 from tidegate.operators.run_state import latest_attempts, succeeded, windows_with_late_rows
 from tidegate.plans.period import HISTORY_START, NOW, RAW_START
 from tidegate.reports import batches, reconciliation, runs
-from tidegate.reports.partitions import Holding, summarize_partitions
+from tidegate.reports.partitions import summarize_partitions
 from tidegate.sources import layouts
 from tidegate.sources.sandbox import Sandbox
 from tidegate.sources.snapshot import read_snapshot, read_snapshots
 
-LONGEST_WAIT_IN_STAGING = timedelta(days=1)
-
 
 def latest_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The newest statistics row of each window."""
@@ -83,13 +80,6 @@ def batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """The live partitions of each table, and how many of them publishing or retention should have dropped by now."""
-    read = partial(read_snapshot, spark, folder)
-    retention = timedelta(days=DEFAULT_RETENTION_DAYS)
-    tables = {
-        "raw": Holding(read("raw_events"), layouts.RAW, "loaded_at"),
-        "staging": Holding(read("stg_events"), layouts.EVENTS, "processed_at", LONGEST_WAIT_IN_STAGING),
-        "quarantine": Holding(read("quarantine_events"), layouts.QUARANTINE, "quarantined_at", retention),
-        "statistics": Holding(read("run_stats"), layouts.STATISTICS, "created_at"),
-        "prod": Holding(read("prod_events"), layouts.EVENTS, "processed_at"),
-    }
-    return summarize_partitions(tables, NOW)
+    rows = read_snapshots(spark, folder, "raw_events", "stg_events", "quarantine_events", "run_stats", "prod_events")
+    tables = dict(zip(("raw", "staging", "quarantine", "statistics", "prod"), rows))
+    return summarize_partitions(tables, NOW, timedelta(days=DEFAULT_RETENTION_DAYS))

@@ -10,6 +10,7 @@ from tidegate.plans.common_sql import (
     window_grid,
     window_id,
 )
+from tidegate.plans.publishing_sql import PUBLISHABLE_WINDOWS
 
 LATEST_RUN_STATS = """
 SELECT job_run_id, created_at, status, run_completed_at, rows_read, rows_written_staging, rows_quarantined,
@@ -107,13 +108,14 @@ GROUP BY batch_id"""
 PARTITION_LIFECYCLE = f"""
 SELECT table_name, count(*) AS partitions, min(part) AS oldest_partition, max(part) AS newest_partition,
     sum(n)::BIGINT AS row_count, max(n) AS largest_partition_rows,
-    count(*) FILTER (due_at < epoch_us({NOW})) AS overdue_partitions
-FROM (SELECT table_name, part, count(*) AS n, max(due_at) AS due_at
-      FROM (SELECT 'raw', strftime({utc("loaded_at")}, '%Y%m'), NULL::BIGINT FROM raw_events
-            UNION ALL SELECT 'staging', job_run_id, epoch_us(processed_at) + 86400000000 FROM stg_events
-            UNION ALL SELECT 'quarantine', job_run_id, epoch_us(quarantined_at) + 14 * 86400000000
+    count(*) FILTER (overdue) AS overdue_partitions,
+    count(*) FILTER (table_name = 'staging' AND NOT overdue) AS held_back_partitions, 0 AS empty_partitions
+FROM (SELECT table_name, part, count(*) AS n, bool_and(due) AS overdue
+      FROM (SELECT 'raw', strftime({utc("loaded_at")}, '%Y%m'), false FROM raw_events
+            UNION ALL SELECT 'staging', job_run_id, job_run_id IN {PUBLISHABLE_WINDOWS} FROM stg_events
+            UNION ALL SELECT 'quarantine', job_run_id, epoch_us(quarantined_at) + 14 * 86400000000 < epoch_us({NOW})
                 FROM quarantine_events
-            UNION ALL SELECT 'statistics', substring(job_run_id, 2, 6), NULL FROM run_stats
-            UNION ALL SELECT 'prod', job_run_id, NULL FROM prod_events) AS stored (table_name, part, due_at)
+            UNION ALL SELECT 'statistics', substring(job_run_id, 2, 6), false FROM run_stats
+            UNION ALL SELECT 'prod', job_run_id, false FROM prod_events) AS stored (table_name, part, due)
       GROUP BY table_name, part)
 GROUP BY table_name"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegate import schemas
 from tidegate.jobs.merge import archive_quarantine
-from tidegate.jobs.quarantine import expire_windows, redrive, repair
+from tidegate.jobs.quarantine import expire_windows, recover, redrive, repair
 from tidegate.operators.groups import count_side_by_side
 from tidegate.plans.period import NOW
 from tidegate.reports.quarantine import recurring_payloads, resolution_of_ids, summarize_errors
@@ -42,6 +42,14 @@ def quarantine_repair_redrive(spark: SparkSession, folder: str) -> DataFrame:
     return repaired.read().drop("processed_at")
 
 
+def quarantine_to_prod(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring recoverable payloads through staging and the audit to prod, and show where their windows end up."""
+    warehouse = Sandbox(spark).restore(folder, "staging", "quarantine", "statistics", "prod")
+    restaged = recover(warehouse)
+    stored = count_side_by_side("job_run_id", staging_rows=warehouse.staging.read(), prod_rows=warehouse.prod.read())
+    return restaged.join(stored, "job_run_id")
+
+
 def quarantine_long_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Merge quarantine into a monthly archive, the last week after the rest, and return the archive."""
     quarantined = read_snapshot(spark, folder, "quarantine_events")

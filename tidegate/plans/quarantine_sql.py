@@ -1,6 +1,6 @@
 """What the quarantine plans return, in DuckDB SQL."""
 
-from tidegate.plans.common_sql import iso_text, rows_per_window, utc, with_checked
+from tidegate.plans.common_sql import AUDIT_PASSES, WINDOW_STATES, iso_text, rows_per_window, utc, with_checked
 
 _WITH_CHECKED = with_checked("quarantine_events")
 
@@ -27,6 +27,22 @@ repaired AS (
 SELECT * FROM repaired
 WHERE len(repairs) > 0 AND id IS NOT NULL AND event_type IS NOT NULL AND event_ts IS NOT NULL AND message IS NOT NULL"""
 
+QUARANTINE_TO_PROD = f"""{_WITH_CHECKED},
+recovered AS (
+    SELECT DISTINCT job_run_id, hashed_json, id, message FROM checked
+    WHERE id IS NOT NULL AND message IS NOT NULL AND (event_ts IS NOT NULL OR NOT list_contains(keys, 'event_ts'))
+        AND if(list_contains(keys, 'event_type'), event_type, renamed_type) IS NOT NULL),
+held AS (
+    SELECT job_run_id, hashed_json, id, message FROM stg_events
+    UNION ALL SELECT job_run_id, hashed_json, id, message FROM prod_events ANTI JOIN stg_events USING (job_run_id)),
+audited AS (
+    SELECT job_run_id, count(*) AS n, {AUDIT_PASSES} AS passed
+    FROM (FROM held UNION ALL FROM recovered ANTI JOIN held USING (job_run_id, hashed_json)) GROUP BY job_run_id)
+SELECT job_run_id, payloads AS recovered, done IS TRUE AND passed AS published, if(published, 0, n) AS staging_rows,
+    if(published, n, coalesce(in_prod, 0)) AS prod_rows
+FROM {rows_per_window("recovered", "payloads")} JOIN audited USING (job_run_id)
+LEFT JOIN {WINDOW_STATES} USING (job_run_id) LEFT JOIN {rows_per_window("prod_events", "in_prod")} USING (job_run_id)"""
+
 QUARANTINE_LONG_RETENTION = f"""
 SELECT job_run_id, hashed_json, batch_id, data, loaded_at, validation_errors, error_count, quarantined_at,
     strftime({utc("loaded_at")}, '%Y%m') AS ym

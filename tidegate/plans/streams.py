@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegate import schemas
 from tidegate.functions.literals import is_among
+from tidegate.jobs.housekeeping import compact_tables
 from tidegate.operators.groups import count_side_by_side
+from tidegate.plans.drills import Outage, failing_at
+from tidegate.session import freeze
 from tidegate.sources import layouts
+from tidegate.sources.pieces import PiecewiseTable
 from tidegate.sources.sandbox import Sandbox
-from tidegate.sources.snapshot import snapshot_source
+from tidegate.sources.snapshot import read_snapshot, snapshot_source
 from tidegate.streaming import consumers, monitors
 from tidegate.streaming.micro_batches import Schedule
-from tidegate.streaming.staging import publish_stream, quarantine_stream, stage_stream
+from tidegate.streaming.staging import (
+    for_streaming,
+    publish_stream,
+    quarantine_stream,
+    raw_to_prod_stream,
+    stage_stream,
+)
+
+# In how many arrivals the plans that rehearse late rows and restarts land the envelopes.
+ARRIVALS = 3
 
 
 def stream_stage_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +69,7 @@ def stream_retry_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest valid event of each id, and return those."""
     envelopes, sandbox, schedule = _open(spark, folder, "raw_events")
-    events = sandbox.table("events_by_id", layouts.EVENTS_BY_ID)
+    events = sandbox.table("events_by_id", consumers.LATEST_EVENTS)
     consumers.latest_events_stream(envelopes, events, schedule).awaitTermination()
     return events.read().select(*schemas.EVENT.names)
 
@@ -76,6 +93,56 @@ def stream_publish_on_success(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("job_run_id", published.alias("published"), "staging_rows", "prod_rows")
 
 
+def stream_raw_to_prod(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage, audit and publish envelopes that land in several arrivals, and show where each window's rows end up."""
+    sandbox = Sandbox(spark)
+    warehouse, schedule = for_streaming(sandbox.warehouse()), Schedule(sandbox.progress_folder)
+    for landed in sandbox.arrivals(read_snapshot(spark, folder, "raw_events"), ARRIVALS):
+        raw_to_prod_stream(landed.stream(), warehouse, schedule).awaitTermination()
+    stored = count_side_by_side(
+        "job_run_id",
+        prod_rows=warehouse.prod.read(),
+        staging_rows=warehouse.staging.read(),
+        quarantine_rows=warehouse.quarantine.read(),
+    )
+    passed = (F.col("prod_rows") > 0) & (F.col("staging_rows") == 0)
+    prod_rows = F.when(passed, F.col("prod_rows")).alias("prod_rows")
+    return stored.select("job_run_id", passed.alias("passed"), prod_rows, "staging_rows", "quarantine_rows")
+
+
+def compact_streamed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact staging and quarantine between a stream's arrivals, stopping midway, then fully; measure each window."""
+    sandbox = Sandbox(spark)
+    schedule = Schedule(sandbox.progress_folder)
+    streamed = {"staging": layouts.EVENTS.streamed(), "quarantine": layouts.QUARANTINE.streamed()}
+    tables = {name: sandbox.table(name, layout) for name, layout in streamed.items()}
+    for number, landed in enumerate(sandbox.arrivals(read_snapshot(spark, folder, "raw_events"), ARRIVALS), start=1):
+        for table in tables.values() if number == ARRIVALS else ():
+            with suppress(Outage):
+                compact_tables([failing_at(table, "drop_superseded")], schedule.last_committed(spark))
+        stage_stream(landed.stream(), *tables.values(), schedule).awaitTermination()
+
+    key = ["table_name", "job_run_id"]
+    before = freeze(_storage(tables).select(*key, F.col("files").alias("files_before")))
+    compact_tables(tables.values(), schedule.last_committed(spark))
+    measures = ("row_count", "payloads", "live_partitions", "files_before", F.col("files").alias("files_after"))
+    return _storage(tables).join(before, key).select(*key, *measures)
+
+
+def _storage(tables: dict[str, PiecewiseTable]) -> DataFrame:
+    placed = [
+        table.read().select("job_run_id", "hashed_json", layouts.MICRO_BATCH, "_metadata.file_path", F.lit(name))
+        for name, table in tables.items()
+    ]
+    rows = reduce(DataFrame.union, placed).toDF("job_run_id", "hashed_json", "piece", "file", "table_name")
+    return rows.groupBy("table_name", "job_run_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("hashed_json").alias("payloads"),
+        F.count_distinct("piece").alias("live_partitions"),
+        F.count_distinct("file").alias("files"),
+    )
+
+
 def _open(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, Sandbox, Schedule]:
     sandbox = Sandbox(spark)
     return snapshot_source(spark, folder, table).stream(), sandbox, Schedule(sandbox.progress_folder)

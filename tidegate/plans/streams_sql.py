@@ -1,6 +1,7 @@
 """What the streaming plans return, in DuckDB SQL: the same as one batch over all rows."""
 
 from tidegate.plans.common_sql import AUDIT_PASSES, EVENT_COLUMNS, WITH_RAW, rows_per_window
+from tidegate.plans.publishing_sql import RAW_TO_PROD
 from tidegate.plans.staging_sql import QUARANTINE_INVALID_ROWS, STAGE_VALID_ROWS
 
 STREAM_STAGE_EVENTS = STAGE_VALID_ROWS
@@ -28,3 +29,13 @@ FROM (SELECT job_run_id, count(*) AS staged,
           {AUDIT_PASSES} AND job_run_id IN (SELECT job_run_id FROM run_stats WHERE status = 'success') AS moves
       FROM stg_events GROUP BY job_run_id)
 FULL JOIN {rows_per_window("prod_events", "in_prod")} USING (job_run_id)"""
+
+STREAM_RAW_TO_PROD = f"""
+SELECT job_run_id, published AS passed, if(published, prod_rows, NULL) AS prod_rows, staging_rows, quarantine_rows
+FROM ({RAW_TO_PROD})"""
+
+# The number of files before the compaction depends on how the rows arrive, so it is left out.
+COMPACT_STREAMED_TABLES = f"""{WITH_RAW}
+SELECT if(valid, 'staging', 'quarantine') AS table_name, job_run_id, count(DISTINCT hashed_json) AS payloads,
+    if(valid, count(*), payloads) AS row_count, 1 AS live_partitions, (row_count - 1) // 1000000 + 1 AS files_after
+FROM raw GROUP BY valid, job_run_id"""

@@ -5,38 +5,62 @@ A window owns a partition, which makes 144 a day. Publishing and retention have
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.instants import require_zone
-from tidegate.sources.layouts import Layout
+from tidegate.functions.literals import literal_rows
+from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits, audit_windows
+from tidegate.operators.run_state import window_states
+from tidegate.sources import layouts
 
+_LAYOUTS = {
+    "raw": layouts.RAW,
+    "staging": layouts.EVENTS,
+    "quarantine": layouts.QUARANTINE,
+    "statistics": layouts.STATISTICS,
+    "prod": layouts.EVENTS,
+}
 
-class Holding(NamedTuple):
-    """A table's rows, the column that says when each was written, and how long a partition may stay (None: forever)."""
 
-    rows: DataFrame
-    layout: Layout
-    written_at: str
-    lifetime: timedelta | None = None
+def summarize_partitions(
+    tables: Mapping[str, DataFrame],
+    now: datetime,
+    retention: timedelta,
+    listed: Mapping[str, Collection[str]] | None = None,
+    limits: AuditLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Per table with partitions: their number, range and size, and how many should have been dropped by now.
 
+    A staged window is overdue if its last run succeeded and it passes the audit; the other staged windows are held
+    back and must stay. A quarantined window is overdue once its newest row is past the ``retention``.
 
-def summarize_partitions(tables: Mapping[str, Holding], now: datetime) -> DataFrame:
-    """Per table with rows: its live partitions, their range and size, and how many have outstayed their lifetime."""
-    now = require_zone(now)
+    Args:
+        tables: The rows of raw, staging, quarantine, statistics and prod, by those names.
+        listed: The partitions that the catalog has for each. Those without rows count as empty and overdue.
+    """
+    states = window_states(tables["statistics"])
+    ready = audit_windows(tables["staging"], limits=limits).join(states, "job_run_id", "left")
+    publishable = F.coalesce(F.col("done") & F.col("passed"), F.lit(False))
+    expired = F.max("quarantined_at") < F.lit(require_zone(now) - retention)
 
-    def partitions(name: str, table: Holding) -> DataFrame:
-        overdue = F.lit(False) if table.lifetime is None else F.max(table.written_at) < F.lit(now - table.lifetime)
-        groups = table.layout.with_partition(table.rows).groupBy(F.col(table.layout.partition).alias("partition"))
-        return groups.agg(F.count("*").alias("rows"), overdue.alias("overdue"), F.lit(name).alias("table_name"))
+    def partitions(name: str) -> DataFrame:
+        layout, rows = _LAYOUTS[name], tables[name]
+        if name == "staging":
+            filled = ready.select("job_run_id", "row_count", publishable, ~publishable)
+        else:
+            overdue = expired if name == "quarantine" else F.lit(False)
+            filled = layout.with_partition(rows).groupBy(layout.partition).agg(F.count("*"), overdue, F.lit(False))
+        known = literal_rows(rows.sparkSession, "partition", sorted((listed or {}).get(name, ())), "string")
+        described = filled.toDF("partition", "rows", "overdue", "held_back").join(known, "partition", "full")
+        return described.fillna({"rows": 0, "overdue": True}).withColumn("table_name", F.lit(name))
 
     return (
-        reduce(DataFrame.union, map(partitions, tables, tables.values()))
+        reduce(DataFrame.union, map(partitions, _LAYOUTS))
         .groupBy("table_name")
         .agg(
             F.count("*").alias("partitions"),
@@ -45,5 +69,7 @@ def summarize_partitions(tables: Mapping[str, Holding], now: datetime) -> DataFr
             F.sum("rows").alias("row_count"),
             F.max("rows").alias("largest_partition_rows"),
             F.count_if("overdue").alias("overdue_partitions"),
+            F.count_if("held_back").alias("held_back_partitions"),
+            F.count_if(F.col("rows") == 0).alias("empty_partitions"),
         )
     )

@@ -13,6 +13,7 @@ from tidegate import schemas
 from tidegate.functions.instants import HOUR_SECONDS, floor_to, year_month
 
 MICRO_BATCH = "micro_batch"
+VERSION = "version"
 
 # A block of ids is a few gigabytes of events; the buckets start over after half a trillion ids.
 _ID_BLOCK_BITS = 26
@@ -48,7 +49,11 @@ class Layout:
         order: The order of rows inside a file.
         derive: Computes ``partition`` where it is not one of the row's own columns.
         cluster: A finer grouping than the partition, to keep together in files.
-        per_micro_batch: Whether each partition is subdivided by the stream micro-batch that wrote it.
+        per_micro_batch: Whether each partition is subdivided by the stream micro-batch or the merge that wrote it.
+        per_version: Whether each partition names the version of its rows.
+        key: The columns of which readers see one row, in a table that keeps each write's rows apart.
+        precedence: The columns whose greatest values, in turn, decide which row that is.
+        key_spans_partitions: Whether rows with one key can lie in different partitions.
     """
 
     schema: StructType
@@ -57,22 +62,36 @@ class Layout:
     derive: Callable[[], Column] | None = None
     cluster: Callable[[], Column] | None = None
     per_micro_batch: bool = False
+    per_version: bool = False
+    key: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
+    key_spans_partitions: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
         """The directory levels of the table."""
-        return [self.partition, MICRO_BATCH] if self.per_micro_batch else [self.partition]
+        return [self.partition, *[MICRO_BATCH] * self.per_micro_batch, *[VERSION] * self.per_version]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of a row, followed by the partition columns that are not among them."""
+        return list(dict.fromkeys([*self.schema.names, *self.partition_columns]))
 
     @property
     def stored_schema(self) -> StructType:
         """The columns in the order of the catalog, which lists partition columns last."""
         types = {field.name: field.dataType for field in self.schema if field.name != self.partition}
-        return schemas.schema(**types, **dict(zip(self.partition_columns, [schemas.TEXT, schemas.LONG])))
+        levels = {name: schemas.LONG if name == MICRO_BATCH else schemas.TEXT for name in self.partition_columns}
+        return schemas.schema(**types, **levels)
 
     def streamed(self) -> Layout:
         """This layout for a table fed by a stream, where a repeated micro-batch must replace its own output."""
         return replace(self, per_micro_batch=True)
 
+    def versioned(self) -> Layout:
+        """This layout for a table whose partitions point at versions that never change."""
+        return replace(self, per_version=True)
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column."""
         return rows.withColumn(self.partition, self.derive()) if self.derive else rows
@@ -83,22 +102,24 @@ class Layout:
         grouping = self.cluster or self.derive
         return grouping() if grouping else F.col(self.partition)
 
-    def arrange(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """``rows`` ready to be written as few, sorted files.
+    def grouped(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """``rows`` spread over tasks so that they make few files.
 
         The rebalance packs small groups together and splits a hot one over many tasks. Rows that are ``clustered``
         already, such as those read from a table of the same layout, skip that shuffle; see :func:`is_clustered`.
         """
-        rows = self.with_partition(rows).select(*self.stored_schema.names)
-        if not clustered:
-            rows = rows.withColumn("_group", self.group).hint("rebalance", "_group").drop("_group")
-        return rows.sortWithinPartitions(*self.partition_columns, *self.order)
+        return rows if clustered else rows.withColumn("_group", self.group).hint("rebalance", "_group").drop("_group")
+
+    def arrange(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """``rows`` in the stored columns, :meth:`grouped` and sorted."""
+        stored = self.with_partition(rows).select(*self.stored_schema.names)
+        return self.grouped(stored, clustered).sortWithinPartitions(*self.partition_columns, *self.order)
 
 
 def _id_bucket() -> Column:
     """Blocks of consecutive ids, dealt over a fixed number of buckets.
 
-    Ids are handed out in sequence, so the ids of one merge share a few buckets and the others are not rewritten.
+    Ids are handed out in sequence, so the ids of one merge share a few buckets and leave the others alone.
     """
     return F.pmod(F.shiftright("id", _ID_BLOCK_BITS), F.lit(_ID_BUCKETS)).cast("string")
 
@@ -111,7 +132,7 @@ RAW = Layout(
     cluster=lambda: floor_to("loaded_at", HOUR_SECONDS),
 )
 
-# Shared by staging and prod, so that publishing copies a window without a shuffle.
+# Shared by staging and prod, so that both can point at the same files.
 EVENTS = Layout(schemas.STAGED_EVENT, "job_run_id", ("id",))
 
 QUARANTINE = Layout(schemas.QUARANTINED, "job_run_id", ("hashed_json",))
@@ -127,10 +148,26 @@ REPAIRED_EVENTS = replace(
     EVENTS, schema=StructType([*schemas.STAGED_EVENT, *schemas.schema(repairs=ArrayType(schemas.TEXT))])
 )
 
+# The event loaded last wins. On a tie, that of the later merge does.
 EVENTS_BY_ID = Layout(
-    schemas.EVENT, "id_bucket", ("id",), derive=_id_bucket, cluster=lambda: F.shiftright("id", _ID_RUN_BITS)
+    schemas.EVENT,
+    "id_bucket",
+    ("id",),
+    derive=_id_bucket,
+    cluster=lambda: F.shiftright("id", _ID_RUN_BITS),
+    per_micro_batch=True,
+    key=("id",),
+    precedence=("source_loaded_at", MICRO_BATCH, "hashed_json", "batch_id", "event_type", "event_ts", "message"),
 )
 
 QUARANTINE_ARCHIVE = Layout(
-    schemas.QUARANTINED, "ym", ("job_run_id", "hashed_json"), derive=lambda: year_month("loaded_at")
+    schemas.QUARANTINED,
+    "ym",
+    ("job_run_id", "hashed_json"),
+    derive=lambda: year_month("loaded_at"),
+    cluster=lambda: F.col("hashed_json"),
+    per_micro_batch=True,
+    key=("hashed_json", "job_run_id"),
+    precedence=("quarantined_at", "loaded_at", "batch_id", "error_count", "validation_errors"),
+    key_spans_partitions=True,
 )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegate.functions.literals import sql_text
 from tidegate.session import run_together, shared_folder
+from tidegate.sources.files import ParquetSource
 from tidegate.sources.layouts import Layout, is_clustered
+from tidegate.sources.pieces import PiecewiseTable
 from tidegate.sources.snapshot import read_snapshot
 from tidegate.sources.tables import ReplaceableTable
 from tidegate.sources.warehouse import DEFAULT_TABLES, Warehouse
@@ -37,7 +41,7 @@ class Sandbox:
 
     def table(self, table: str, layout: Layout) -> ReplaceableTable:
         """A handle on a table of this sandbox. The job that writes it creates it."""
-        return ReplaceableTable(self.spark, self.name(table), layout)
+        return (PiecewiseTable if layout.per_micro_batch else ReplaceableTable)(self.spark, self.name(table), layout)
 
     def warehouse(self, **initial_rows: DataFrame) -> Warehouse:
         """The target tables. Those named start as a stored copy of the given rows; the others do not exist yet."""
@@ -54,6 +58,13 @@ class Sandbox:
         """The target tables, with those named starting as they are in the snapshot in ``folder``."""
         return self.warehouse(**{role: read_snapshot(self.spark, folder, _SNAPSHOT_TABLES[role]) for role in roles})
 
+    def arrivals(self, rows: DataFrame, count: int) -> Iterator[ParquetSource]:
+        """Land the rows, unchanged, in ``count`` arrivals that cut across all windows. Yields the source after each."""
+        source = ParquetSource(self.spark, self.name("landing"), f"{self._folder}/landing", rows.schema)
+        for number in range(count):
+            rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(count)) == number).write.parquet(source.path, "append")
+            yield source
+
     @property
     def progress_folder(self) -> str:
         """Where a stream that writes to this sandbox saves its progress."""

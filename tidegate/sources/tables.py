@@ -1,6 +1,6 @@
 """Partitioned Parquet tables in the session's catalog.
 
-Rows are added, replaced and dropped through Spark's own writers and DDL; nothing here touches a file itself.
+Rows are added, replaced and dropped through Spark's own writers and DDL.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import re
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import Protocol, Self
 from urllib.parse import unquote
@@ -21,6 +21,10 @@ from tidegate.functions.literals import is_among, sql_text
 from tidegate.session import tune
 from tidegate.sources.files import DEFAULT_BYTES_PER_TRIGGER, ParquetSource
 from tidegate.sources.layouts import Layout
+from tidegate.storage import StoragePath
+
+# Up to this many partitions are looked up one by one; for more, listing the whole table is cheaper.
+_MOST_SINGLE_LOOKUPS = 8
 
 
 class MissingDatabaseError(LookupError):
@@ -57,8 +61,8 @@ class Table:
         self.database, table = name.split(".")
         self._sql_name = f"`{self.database}`.`{table}`"
 
-    def ensure(self, location: str | None = None) -> Self:
-        """Create the table unless it exists; with a ``location``, as an external table there."""
+    def ensure(self, external: bool = False) -> Self:
+        """Create the table unless it exists. Dropping from an ``external`` one leaves the files."""
         if not self.spark.catalog.databaseExists(self.database):
             raise MissingDatabaseError(f"database {self.database!r} does not exist; it is needed for {self.name}")
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.layout.stored_schema)
@@ -66,8 +70,11 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns}) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self.layout.partition_columns)})"
         )
+        if external:
+            home = unquote(self.spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
+            statement += " LOCATION " + sql_text(f"{home}/{self.name.partition('.')[2]}")
         try:
-            self.spark.sql(f"{statement} LOCATION {sql_text(location)}" if location else statement)
+            self.spark.sql(statement)
         except AnalysisException:
             # A concurrent run may have created it between Spark's check and its own attempt.
             if not self.spark.catalog.tableExists(self._sql_name):
@@ -88,11 +95,40 @@ class Table:
         rows = self.spark.table(self._sql_name)
         if partitions is not None:
             rows = rows.where(is_among(self.layout.partition, partitions))
-        return rows.select(*dict.fromkeys([*self.layout.schema.names, *self.layout.partition_columns]))
+        return rows.select(*self.layout.columns)
 
     def partitions(self) -> set[str]:
         """The partitions that exist, from the catalog alone."""
-        return {values[0] for values in self._directories()}
+        return {values[0] for values in self.directories()}
+
+    def directories(self, partitions: Iterable[str] | None = None) -> list[tuple[str, ...]]:
+        """The values of all partition columns, for each directory of the given partitions or of the whole table."""
+        wanted = None if partitions is None else set(partitions)
+        one_by_one = wanted is not None and len(wanted) <= _MOST_SINGLE_LOOKUPS
+        clauses = [self._partition_clause([name]) for name in wanted] if one_by_one else [""]
+        listings = (self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {clause}").collect() for clause in clauses)
+        paths = (path.split("/") for listing in listings for (path,) in listing)
+        found = (tuple(unquote(level.partition("=")[2]) for level in path) for path in paths)
+        return [values for values in found if wanted is None or values[0] in wanted]
+
+    def add_directories(self, folders: Mapping[Sequence[str], str | None]) -> None:
+        """Enter those directories in the catalog that are missing, each at its folder or in its usual place."""
+        clauses = [
+            self._partition_clause(values) + (f" LOCATION {sql_text(folder)}" if folder else "")
+            for values, folder in folders.items()
+        ]
+        if clauses:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def drop_directories(self, directories: Iterable[Sequence[str]]) -> None:
+        """Drop directories from the table, named by all their values. One that does not exist is no error."""
+        if clauses := [self._partition_clause(values) for values in directories]:
+            self._alter(f"DROP IF EXISTS {', '.join(clauses)}")
+
+    def recover_partitions(self) -> Self:
+        """Enter the directories in the catalog that a write has moved into place but not entered."""
+        self._alter("RECOVER PARTITIONS")
+        return self
 
     @property
     def location(self) -> str:
@@ -103,9 +139,8 @@ class Table:
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} AS JSON").collect()[0][0])
 
-    def _directories(self) -> list[list[str]]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
-        return [[unquote(level.partition("=")[2]) for level in path.split("/")] for (path,) in listed]
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
 
     def _partition_clause(self, values: Sequence[str]) -> str:
         pairs = (f"{column} = {sql_text(value)}" for column, value in zip(self.layout.partition_columns, values))
@@ -138,33 +173,7 @@ class ReplaceableTable(Table):
 
     def drop_partitions(self, partitions: Iterable[str]) -> None:
         """Drop partitions from the table. One that does not exist is no error."""
-        wanted = set(partitions)
-        if not wanted:
-            return
-        clauses = [self._partition_clause(values) for values in self._directories() if values[0] in wanted]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(clauses)}")
-
-    def swap_in(self, partition: str, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace one partition by those of ``rows`` that belong to it, in a single catalog update.
-
-        The rows go to a scratch table of this run, and the partition is then pointed at its files. A reader sees the
-        old rows or the new ones, never a mix or a gap. The old files stay on disk for readers that are still on them.
-        """
-        run = secrets.token_hex(8)
-        scratch = ReplaceableTable(self.spark, f"{self.name}_incoming_{run}", self.layout)
-        scratch.ensure(location=f"{self.location}/_versions/{run}")
-        own_rows = self.layout.with_partition(rows).where(is_among(self.layout.partition, [partition]))
-        clause = self._partition_clause([partition])
-        version = sql_text(f"{scratch.location}/rows")
-        try:
-            self.spark.sql(f"ALTER TABLE {scratch._sql_name} ADD {clause} LOCATION {version}")
-            scratch.append(own_rows, clustered)
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {clause} LOCATION {version}")
-            self.spark.sql(f"ALTER TABLE {self._sql_name} {clause} SET LOCATION {version}")
-        finally:
-            # The scratch table is external: this forgets its name and keeps its files.
-            self.spark.sql(f"DROP TABLE {scratch._sql_name}")
+        self.drop_directories(self.directories(partitions))
 
 
 class AppendOnlyTable(Table):
@@ -174,20 +183,23 @@ class AppendOnlyTable(Table):
         """Add rows and return their number, which is counted during the write.
 
         Appends normally share one working folder, which the first to finish clears under the others. Each append
-        here has a folder of its own, and leaves the shared parent alone.
+        here has a folder of its own, which it removes, and leaves the shared parent alone.
         """
         partition = self.layout.partition
-        written = Observation()
+        written, attempt = Observation(), secrets.randbits(31)
         options = {
             "maxRecordsPerFile": rows_per_file or 0,
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.job.application.attempt.id": attempt,
             "mapreduce.fileoutputcommitter.cleanup.skipped": True,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         }
         observed = self._arranged(rows, clustered).observe(
             written, F.count("*").alias("rows"), F.collect_set(partition).alias("partitions")
         )
-        observed.write.options(**options).parquet(self.location, mode="append", partitionBy=partition)
+        try:
+            observed.write.options(**options).parquet(self.location, mode="append", partitionBy=partition)
+        finally:
+            StoragePath(self.spark, f"{self.location}/_temporary/{attempt}").remove()
         outcome = written.get
         self.add_partitions(outcome["partitions"])
         return outcome["rows"]
@@ -198,8 +210,7 @@ class AppendOnlyTable(Table):
         Runs that may overlap do so before they append. Two commits that both find a partition's folder missing would
         each rename their own folder to it, and the second would end up inside the first, where nobody reads it.
         """
-        if clauses := [self._partition_clause([value]) for value in partitions]:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self.add_directories({(value,): None for value in partitions})
 
     def stream(self, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER) -> DataFrame:
         """The rows as a stream, followed by those appended later."""

@@ -11,6 +11,7 @@ from tidegate import schemas
 from tidegate.functions.literals import is_among
 from tidegate.sources import layouts
 from tidegate.sources.tables import AppendOnlyTable, ReplaceableTable
+from tidegate.sources.versions import VersionedTable, VersionStore
 
 DEFAULT_TABLES = {
     "staging": "raw.stg_events",
@@ -24,24 +25,34 @@ DEFAULT_TABLES = {
 class Warehouse:
     """Handles on the target tables. A job creates those it needs."""
 
-    staging: ReplaceableTable
+    staging: VersionedTable
     quarantine: ReplaceableTable
     statistics: AppendOnlyTable
-    prod: ReplaceableTable
+    prod: VersionedTable
 
     @classmethod
     def named(cls, spark: SparkSession, **names: str) -> Warehouse:
-        """The tables under their default names, except where a ``database.table`` is given."""
+        """The tables under their default names, except where a ``database.table`` is given.
+
+        The files of staging and prod belong to a further table, named like staging with the ending ``_versions``.
+        """
         if unknown := set(names) - set(DEFAULT_TABLES):
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         names = DEFAULT_TABLES | names
+        store = VersionStore(spark, f"{names['staging']}_versions", layouts.EVENTS)
         return cls(
-            staging=ReplaceableTable(spark, names["staging"], layouts.EVENTS),
+            staging=VersionedTable(spark, names["staging"], store),
             quarantine=ReplaceableTable(spark, names["quarantine"], layouts.QUARANTINE),
             statistics=AppendOnlyTable(spark, names["statistics"], layouts.STATISTICS),
-            prod=ReplaceableTable(spark, names["prod"], layouts.EVENTS),
+            prod=VersionedTable(spark, names["prod"], store),
         )
 
+    def latest_versions(self, windows: Collection[str]) -> dict[str, str]:
+        """The staged version of each of the windows, or else its published one."""
+        # Staging first: a version that is being published reaches prod before it leaves staging.
+        staged = self.staging.ensure().versions(windows)
+        return self.prod.ensure().versions(windows) | staged
+
     def attempts_on(self, windows: Collection[str]) -> DataFrame:
         """The statistics rows of the windows with these ids. Other months of the history are not even listed."""
         months = {window[1:7] for window in windows}

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of a partition."""
+    if not re.fullmatch(r"[\w-]+", value, re.ASCII):
+        value = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+    return f"{column}={value}"
+
+
 class StoragePath:
     """A file or folder, reached through the session's Hadoop file systems."""
 
@@ -20,6 +29,12 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._location}/{name}")
 
+    def names(self) -> list[str]:
+        """The names in the folder; none if it does not exist."""
+        if not self._store.exists(self._path):
+            return []
+        return [entry.getPath().getName() for entry in self._store.listStatus(self._path)]
+
     def write(self, content: bytes) -> None:
         """Create the file."""
         stream = self._store.create(self._path)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegate import schemas
 from tidegate.functions.instants import utc_digits
 from tidegate.functions.windows import Windows
-from tidegate.jobs.merge import merge_by_key
 from tidegate.operators.groups import without
 from tidegate.operators.routing import valid_events
-from tidegate.sources.layouts import Layout
+from tidegate.sources.layouts import EVENTS_BY_ID, Layout
+from tidegate.sources.pieces import PiecewiseTable
 from tidegate.sources.raw import scan_windows
-from tidegate.sources.tables import ReplaceableTable
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch, written_before
 
 FIRST_ARRIVALS = Layout(
@@ -25,8 +26,10 @@ FIRST_ARRIVALS = Layout(
     per_micro_batch=True,
 )
 
+LATEST_EVENTS = replace(EVENTS_BY_ID, precedence=("source_loaded_at", "hashed_json", "batch_id"))
+
 
-def drop_retries_stream(envelopes: DataFrame, first_arrivals: ReplaceableTable, schedule: Schedule) -> StreamingQuery:
+def drop_retries_stream(envelopes: DataFrame, first_arrivals: PiecewiseTable, schedule: Schedule) -> StreamingQuery:
     """Pass each distinct envelope on once, into a table of layout :data:`FIRST_ARRIVALS`.
 
     Copies share their load time, so a micro-batch is compared only with the stored rows of its own windows. The hash
@@ -45,12 +48,9 @@ def drop_retries_stream(envelopes: DataFrame, first_arrivals: ReplaceableTable,
     return schedule.start(envelopes.select(*schemas.ENVELOPE.names), handle)
 
 
-def latest_events_stream(envelopes: DataFrame, events_by_id: ReplaceableTable, schedule: Schedule) -> StreamingQuery:
-    """Keep the valid event that was loaded last for each id. The order of arrival plays no part in who wins."""
-    events_by_id.ensure()
+def latest_events_stream(envelopes: DataFrame, events_by_id: PiecewiseTable, schedule: Schedule) -> StreamingQuery:
+    """Keep the valid event that was loaded last for each id, in a table of layout :data:`LATEST_EVENTS`.
 
-    def handle(events: DataFrame, _number: int) -> None:
-        latest = [F.desc("source_loaded_at"), F.desc("hashed_json"), F.desc("batch_id")]
-        merge_by_key(events_by_id, events, ["id"], latest)
-
-    return schedule.start(valid_events(envelopes), handle)
+    The order of arrival plays no part in who wins. A micro-batch writes only its own rows.
+    """
+    return schedule.start(valid_events(envelopes), partial(write_micro_batch, events_by_id.ensure()))

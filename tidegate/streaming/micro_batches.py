@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegate.sources.layouts import MICRO_BATCH
-from tidegate.sources.tables import ReplaceableTable, UnsuitableTableError
+from tidegate.sources.pieces import PiecewiseTable
+from tidegate.sources.tables import UnsuitableTableError
+from tidegate.storage import StoragePath
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -35,14 +35,19 @@ class Schedule:
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress_folder)
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
+    def last_committed(self, spark: SparkSession) -> int:
+        """The last micro-batch that will never be repeated, or -1 before the first."""
+        names = StoragePath(spark, f"{self.progress_folder}/commits").names()
+        return max((int(name) for name in names if name.isdigit()), default=-1)
 
-def write_micro_batch(table: ReplaceableTable, rows: DataFrame, number: int, clustered: bool = False) -> None:
+
+def write_micro_batch(table: PiecewiseTable, rows: DataFrame, number: int, clustered: bool = False) -> None:
     """Store the output of one micro-batch beside that of the others, in place of an earlier try at it."""
-    if not table.layout.per_micro_batch:
-        raise UnsuitableTableError(f"{table.name} needs a streamed layout, or a late row would replace its window")
-    table.ensure().overwrite(rows.withColumn(MICRO_BATCH, F.lit(number).cast("bigint")), clustered=clustered)
+    if not isinstance(table, PiecewiseTable):
+        raise UnsuitableTableError(f"{table.name} must be a PiecewiseTable, or a late row would replace its window")
+    table.add_piece(rows, number, clustered)
 
 
-def written_before(table: ReplaceableTable, partitions: Iterable[str], number: int) -> DataFrame:
+def written_before(table: PiecewiseTable, partitions: Iterable[str], number: int) -> DataFrame:
     """What earlier micro-batches stored in these partitions. A failed try at this one does not count."""
-    return table.ensure().read(partitions).where(F.col(MICRO_BATCH) < number)
+    return table.ensure().read(partitions, through=number - 1)

@@ -16,6 +16,7 @@ from tidegate.operators.validation import validate
 from tidegate.schemas import INSTANT, LONG, TEXT, schema
 from tidegate.session import cached
 from tidegate.sources.layouts import Layout
+from tidegate.sources.pieces import PiecewiseTable
 from tidegate.sources.tables import ReplaceableTable, partition_values
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch
 
@@ -52,8 +53,16 @@ KEY_ALERTS = Layout(
 )
 
 
+def count_so_far(found: DataFrame, tallies: PiecewiseTable, number: int) -> DataFrame:
+    """Store a micro-batch's tally, and count the windows that it touches over all micro-batches."""
+    with cached(window_tally(found)) as tally:
+        touched = Windows.named(partition_values(tally))
+        write_micro_batch(tallies, tally, number)
+    return window_counts(merge_tallies(tallies.read(touched.days).where(is_among("job_run_id", touched.ids))))
+
+
 def window_statistics_stream(
-    envelopes: DataFrame, statistics: ReplaceableTable, tallies: ReplaceableTable, schedule: Schedule
+    envelopes: DataFrame, statistics: ReplaceableTable, tallies: PiecewiseTable, schedule: Schedule
 ) -> StreamingQuery:
     """Keep one current row per window in ``statistics``, of layout :data:`LIVE_STATISTICS`.
 
@@ -63,10 +72,7 @@ def window_statistics_stream(
     statistics.ensure()
 
     def handle(found: DataFrame, number: int) -> None:
-        with cached(window_tally(found)) as tally:
-            touched = Windows.named(partition_values(tally))
-            write_micro_batch(tallies, tally, number)
-        counts = window_counts(merge_tallies(tallies.read(touched.days).where(is_among("job_run_id", touched.ids))))
+        counts = count_so_far(found, tallies, number)
         current = counts.withColumns({**window_bounds("job_run_id"), "valid_rows": F.col("rows_written_staging")})
         # Counts only grow, so the fullest row is the newest.
         merge_by_key(statistics, current, ["job_run_id"], [F.desc("rows_read")])

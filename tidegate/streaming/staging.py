@@ -2,45 +2,111 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegate import schemas
+from tidegate.functions.literals import is_among
+from tidegate.functions.windows import Windows
+from tidegate.jobs.attempt import Attempt
 from tidegate.jobs.publish import promote
 from tidegate.operators.audit import DEFAULT_LIMITS, AuditLimits
 from tidegate.operators.groups import without
-from tidegate.operators.routing import QUARANTINE_KEY, findings, quarantine_rows, route, staging_rows
+from tidegate.operators.routing import (
+    QUARANTINE_KEY,
+    REJECTED,
+    findings,
+    quarantine_rows,
+    route,
+    sorted_by_verdict,
+    sorted_findings,
+)
 from tidegate.operators.run_state import succeeded
-from tidegate.session import cached, run_together
+from tidegate.session import cached, freeze, run_together
 from tidegate.sources.layouts import is_clustered
-from tidegate.sources.tables import ReplaceableTable, partition_values
+from tidegate.sources.pieces import PiecewiseTable
+from tidegate.sources.raw import RAW_TABLE
+from tidegate.sources.tables import partition_values
+from tidegate.sources.versions import origin_of
 from tidegate.sources.warehouse import Warehouse
 from tidegate.streaming.micro_batches import Schedule, write_micro_batch, written_before
+from tidegate.streaming.monitors import TALLIES, count_so_far
 
 
 def stage_stream(
-    envelopes: DataFrame, staging: ReplaceableTable, quarantine: ReplaceableTable, schedule: Schedule
+    envelopes: DataFrame, staging: PiecewiseTable, quarantine: PiecewiseTable, schedule: Schedule
 ) -> StreamingQuery:
     """Add valid rows to their windows in staging and invalid ones to quarantine. Both need a streamed layout."""
     staging.ensure()
     quarantine.ensure()
 
     def handle(arrived: DataFrame, number: int) -> None:
-        routed = route(arrived)
-        with cached(findings(routed)) as found:
-            in_order = is_clustered(found, "job_run_id")
+        with cached(sorted_by_verdict(route(arrived))) as rows:
+            valid = rows.where(F.col("job_run_id") != REJECTED)
             writes = [
-                partial(write_micro_batch, staging, staging_rows(routed), number, in_order),
-                partial(_quarantine_new_payloads, found, quarantine, number),
+                partial(write_micro_batch, staging, valid, number, is_clustered(valid, "job_run_id")),
+                partial(_quarantine_new_payloads, sorted_findings(rows), quarantine, number),
             ]
             run_together(arrived.sparkSession, writes)
 
     return schedule.start(envelopes, handle)
 
 
-def quarantine_stream(envelopes: DataFrame, quarantine: ReplaceableTable, schedule: Schedule) -> StreamingQuery:
+def for_streaming(warehouse: Warehouse) -> Warehouse:
+    """The same table names, with quarantine and statistics as tables that micro-batches add pieces to."""
+    quarantine, statistics = (
+        PiecewiseTable(table.spark, table.name, table.layout.streamed())
+        for table in (warehouse.quarantine, warehouse.statistics)
+    )
+    return replace(warehouse, quarantine=quarantine, statistics=statistics)
+
+
+def raw_to_prod_stream(
+    envelopes: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    limits: AuditLimits = DEFAULT_LIMITS,
+    source_table: str = RAW_TABLE,
+) -> StreamingQuery:
+    """Stage, record, audit and publish the windows of each micro-batch, in a warehouse made :func:`for_streaming`.
+
+    Rows for a window that is staged or published already give it a new version, with its earlier rows in it, which is
+    audited whole. Prod keeps the last version that passed. A trigger about as long as a window writes each row once or
+    twice. The running counts are kept in a table named like statistics with the ending ``_tallies``.
+    """
+    spark = warehouse.staging.spark
+    tallies = PiecewiseTable(spark, f"{warehouse.statistics.name}_tallies", TALLIES)
+    for table in (warehouse.statistics, warehouse.staging, warehouse.quarantine, warehouse.prod):
+        table.ensure()
+
+    def handle(arrived: DataFrame, number: int) -> None:
+        attempt = Attempt(spark, source_table, Windows.holding(arrived))
+        with cached(sorted_by_verdict(route(arrived))) as rows:
+            reopened = _reopen_windows(rows.where(F.col("job_run_id") != REJECTED), warehouse, f"batch{number}")
+            _quarantine_new_payloads(sorted_findings(rows), warehouse.quarantine, number)
+            counts = freeze(count_so_far(sorted_findings(rows), tallies, number))
+        if rows_read := counts.agg(F.sum("rows_read")).first()[0]:
+            write_micro_batch(warehouse.statistics, attempt.success_rows(counts, rows_read), number)
+        promote(warehouse, reopened, limits)
+
+    return schedule.start(envelopes, handle)
+
+
+def _reopen_windows(valid: DataFrame, warehouse: Warehouse, origin: str) -> set[str]:
+    """Stage the windows of ``valid`` with these rows added. A version of this ``origin`` has them already."""
+    windows = partition_values(valid)
+    latest = warehouse.latest_versions(windows)
+    done = {window for window, version in latest.items() if origin_of(version) == origin}
+    rows = warehouse.staging.store.read_versions(latest).union(valid.select(*schemas.STAGED_EVENT.names))
+    warehouse.staging.overwrite(rows.where(is_among("job_run_id", windows - done)), origin=origin)
+    return windows
+
+
+def quarantine_stream(envelopes: DataFrame, quarantine: PiecewiseTable, schedule: Schedule) -> StreamingQuery:
     """Keep one row per window and invalid payload, however far apart its copies arrive."""
     quarantine.ensure()
 
@@ -51,7 +117,7 @@ def quarantine_stream(envelopes: DataFrame, quarantine: ReplaceableTable, schedu
     return schedule.start(findings(route(envelopes).where(~F.col("valid"))), handle)
 
 
-def _quarantine_new_payloads(found: DataFrame, quarantine: ReplaceableTable, number: int) -> None:
+def _quarantine_new_payloads(found: DataFrame, quarantine: PiecewiseTable, number: int) -> None:
     if windows := partition_values(found.where(F.col("rejected").isNotNull())):
         known = written_before(quarantine, windows, number)
         write_micro_batch(quarantine, without(quarantine_rows(found), known, QUARANTINE_KEY), number)
@@ -62,10 +128,12 @@ def publish_stream(
 ) -> StreamingQuery:
     """Audit and publish each window when a success row for it arrives.
 
-    A repeated trigger finds the window gone from staging and does nothing.
+    A repeated trigger finds the window gone from staging and does nothing. A replay that overlaps a promotion stays
+    staged, and is published on its own success row.
     """
 
     def handle(successes: DataFrame, _number: int) -> None:
-        promote(warehouse, partition_values(successes) & warehouse.staging.partitions(), limits)
+        promote(warehouse, partition_values(successes), limits)
 
+    warehouse.staging.ensure()
     return schedule.start(statistics.where(succeeded()).select("job_run_id"), handle)
