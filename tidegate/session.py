@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +33,7 @@ _TUNING = {
 }
 _FEWEST_LISTING_TASKS = 8
 _LIBRARY_ARCHIVE = "tidegate-library.zip"
+_SHIPPING = threading.Lock()
 
 # Applied only to a session that is started here.
 _STARTUP = {
@@ -84,17 +86,22 @@ def shared_folder(spark: SparkSession) -> str:
 def ship_library(spark: SparkSession) -> SparkSession:
     """Let the executors' Python workers import this library, whether or not it is installed on their machines."""
     context = spark.sparkContext
-    if not any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
-        package, content = Path(__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = StoragePath(spark, shared_folder(spark)) / _LIBRARY_ARCHIVE
-        target.write(content.getvalue())
-        context.addPyFile(str(target))
+    with _SHIPPING:
+        if not any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+            target = StoragePath(spark, shared_folder(spark)) / _LIBRARY_ARCHIVE
+            target.write(_zipped_library())
+            context.addPyFile(str(target))
     return spark
 
 
+def _zipped_library() -> bytes:
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
