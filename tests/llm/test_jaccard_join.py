@@ -1,6 +1,6 @@
 import random
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -41,11 +41,13 @@ def edited_copies(seed, count=400):
 
 def test_block_skipping_finds_exactly_the_entries_that_pass_the_filters():
     threshold, chance = Threshold.of(0.8), random.Random(0)
-    entries = sorted((chance.randrange(3), size := chance.randint(20, 40), chance.randint(0, size // 5)) for _ in range(300))
+    sizes = chance.choices(range(20, 41), k=300)
+    entries = sorted((chance.randrange(3), size, chance.randint(0, size // 5)) for size in sizes)
     found = probe_lists(*np.array(entries).T, np.ones(len(entries), bool), threshold)
     expected = [
         (probe, hit)
-        for (probe, (token, size, at)), (hit, (other_token, other_size, other_at)) in product(enumerate(entries), repeat=2)
+        for probe, (token, size, at) in enumerate(entries)
+        for hit, (other_token, other_size, other_at) in enumerate(entries)
         if token == other_token and 4 * size <= 5 * other_size <= 5 * size
         if threshold.is_met(min(size - at, other_size - other_at), size, other_size)
     ]
@@ -76,7 +78,8 @@ def test_no_link_is_lost_when_blocks_tiles_and_lists_are_split(spark, settings):
 
 def test_words_and_the_threshold_are_taken_exactly(spark):
     nine, long_word = "a b c d e f g h i", "y" * 40
-    texts = [nine, f"{nine} j", "A\tB\x0bC\fD\rE\n F G H I", "É", "é", "k\xa0l", "k l", f"{long_word}1", f"{long_word}2"]
+    texts = [nine, f"{nine} j", "A\tB\x0bC\fD\rE\n F G H I", "É", "é", "k\xa0l", "k l"]
+    texts += [f"{long_word}1", f"{long_word}2"]
     found = rows_of(similarity_classes(documents(spark, texts), 1, 0.9))
     assert [row[1:] for row in found] == [(9, 0), (10, 0), (9, 0), (1, 3), (1, 4), (1, 5), (2, 6), (1, 7), (1, 8)]
 
@@ -95,11 +98,11 @@ def test_a_hot_group_of_near_copies_reaches_no_tile(spark, monkeypatch):
 
 
 def test_odd_ids_and_one_survivor_per_class(spark):
-    rows = [(None, "same words"), (7, "same words"), (9, "same words"), (9, "more"), (-3, "more"), (-3, "more"), (5, None)]
+    rows = [(None, "same"), (7, "same"), (9, "same"), (9, "more"), (-3, "more"), (-3, "more"), (5, None)]
     docs = documents(spark, rows, size=1, block=2, component_id=3, _dropped=4)
     classes = similarity_classes(docs)
-    assert rows_of(classes) == [(None, 1, None), (-3, 1, -3), (-3, 1, -3), (5, 0, 5), (7, 1, -3), (9, 1, -3), (9, 1, -3)]
-    survivors = [(None, "same words"), (-3, "more"), (5, None)]
+    assert rows_of(classes) == [(None, 1, None), *[(-3, 1, -3)] * 2, (5, 0, 5), (7, 1, -3), *[(9, 1, -3)] * 2]
+    survivors = [(None, "same"), (-3, "more"), (5, None)]
     assert rows_of(keep_one_per_class(docs, classes)) == [(*row, 1, 2, 3, 4) for row in survivors]
 
 

@@ -63,7 +63,8 @@ def test_preferences_alone_teach_an_order(spark):
 
 def test_the_sample_is_bounded_and_repeatable(spark, docs):
     known = labels(spark, "quality", [(number, number % 2) for number in range(5000)])
-    one, other = (labelled_examples(docs, known.repartition(count), "quality", 50, "doc_id", "text") for count in (1, 5))
+    splits = known.repartition(1), known.repartition(5)
+    one, other = (labelled_examples(docs, split, "quality", 50, "doc_id", "text") for split in splits)
     assert one.count() == 50 and sorted(one.collect()) == sorted(other.collect())
 
 

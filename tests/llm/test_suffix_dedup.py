@@ -39,7 +39,8 @@ def patchwork(seed, alphabet, count=150):
         text = ""
         for source in chance.choices(texts, k=chance.randrange(8)):
             start = chance.randrange(len(source) + 1)
-            text += source[start : start + chance.randrange(120)] + "".join(chance.choices(alphabet, k=chance.randrange(40)))
+            text += source[start : start + chance.randrange(120)]
+            text += "".join(chance.choices(alphabet, k=chance.randrange(40)))
         texts.append(text)
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 

@@ -31,7 +31,7 @@ CLAUSES = {
 
 
 def test_composition_feeds_outputs_on_and_unites_weights():
-    running_sum = Transducer(0, lambda total, symbol: Arc((total + symbol) % 3, (total + symbol) % 3, 1 * (symbol == 2)))
+    running_sum = Transducer(0, lambda total, step: Arc((total + step) % 3, (total + step) % 3, 1 * (step == 2)))
     repeats = Transducer(None, lambda last, symbol: Arc(symbol, symbol, 2 * (symbol == last)))
     assert running_sum.then(repeats).compile([0, 1, 2]).run([1, 0, 2, 1, 1, 0]) == [(1, 2), (2, 1), (5, 2)]
 

@@ -59,6 +59,6 @@ def exact_top_k(
         return dual_tree_search(CoverTree(asked), CoverTree(matrix_of(shard)), k + 1)
 
     shards = deal(usable(vectors), shard_size)
-    by_shard = shards.rows.repartitionById(shards.count, "shard").groupBy("shard", "dims")
-    points = by_shard.applyInArrow(distinct_points, f"dims int, shard int, ids array<long>, vector array<{component}>")
+    point = f"dims int, shard int, ids array<long>, vector array<{component}>"
+    points = shards.grouped().applyInArrow(distinct_points, point)
     return search_shards(Shards(points, shards.count), usable(queries), k, block_size, search)

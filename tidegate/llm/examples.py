@@ -19,7 +19,7 @@ def in_fold(doc_id: Column | str, fold: int, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: Sequence[str], most: int) -> DataFrame:
-    """All rows, or the ``most`` whose distinct keys hash lowest. Only a small multiple of that many meet in one task."""
+    """All rows, or the ``most`` whose distinct keys hash lowest. Only about twice that many meet in one task."""
     if not 0 < most <= MOST_EXAMPLES:
         raise ValueError(f"a sample has 1 to {MOST_EXAMPLES} rows, not {most}")
     draw = F.pmod(F.xxhash64(*key), F.lit(_HASH_RANGE))
@@ -32,7 +32,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, most: int,
 
     Labels other than 0 and 1 are ignored, and so is an id whose labels disagree. An id with several texts counts once.
     """
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label"))
+    verdict = F.col(label).try_cast("int")
+    known = labels.where(verdict.isin(0, 1)).select(F.col(key).alias("doc_id"), verdict.alias("label"))
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     ids = docs.select(F.col(key).alias("doc_id"))
     sample = bounded_sample(agreed.where("label = highest").join(ids, "doc_id", "left_semi"), ["doc_id"], most)

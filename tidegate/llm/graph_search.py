@@ -41,7 +41,7 @@ def build_index(
         return numbered.append_column("neighbours", nest(graph[graph != NO_NODE], (graph != NO_NODE).sum(axis=1)))
 
     shards = deal(_directions(vectors, key, vector), shard_size)
-    return freeze(shards.rows.repartitionById(shards.count, "shard").groupBy("shard", "dims").applyInArrow(build, _NODE))
+    return freeze(shards.grouped().applyInArrow(build, _NODE))
 
 
 def search_index(

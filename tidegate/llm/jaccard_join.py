@@ -146,22 +146,25 @@ def _probe_index(entries: DataFrame, threshold: Threshold, list_length: int) ->
         F.ceil(F.count("*") / list_length).alias("slices"), (F.min("group") < F.max("group")).alias("mixed")
     )
     buckets = task_count(entries.sparkSession, entries.count(), _ENTRIES_PER_TASK)
-    sliced = attach(entries, lists.where("mixed"), ["token"]).withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
-    at_home = F.col("slice") == F.pmod(F.xxhash64("group", "size"), "slices")
-    bucket = F.pmod(F.xxhash64("token", "slice"), F.lit(buckets)).cast("int")
-    dealt = sliced.select("token", "slice", "group", "size", "position", at_home.alias("at_home"), bucket.alias("bucket"))
-    return dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(probe, "one long, other long").distinct()
+    contested = attach(entries, lists.where("mixed"), ["token"])
+    sliced = contested.withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
+    at_home = (F.col("slice") == F.pmod(F.xxhash64("group", "size"), "slices")).alias("at_home")
+    bucket = F.pmod(F.xxhash64("token", "slice"), F.lit(buckets)).cast("int").alias("bucket")
+    dealt = sliced.select(*entries.columns, "slice", at_home, bucket).repartitionById(buckets, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(probe, "one long, other long").distinct()
 
 
 def _pair_groups(candidates: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
     """The candidate pairs and each group with itself, described, and whether their leaders have ``connected`` them."""
     summary = F.struct("group", "tiles", "smallest", "leader.node")
     is_family = F.col("group") % 2 == 1
+    family_leader = F.when(is_family, F.col("leader"))
     for side in ("one", "other"):
-        described = groups.select("group", summary.alias(side), F.when(is_family, F.col("leader")).alias(f"{side}_leader"))
+        described = groups.select("group", summary.alias(side), family_leader.alias(f"{side}_leader"))
         candidates = candidates.withColumnRenamed(side, "group").join(described, "group").drop("group")
     connected = F.coalesce(_are_similar(F.col("one_leader"), F.col("other_leader"), threshold), F.lit(False))
-    return candidates.select("one", "other", connected.alias("connected")).union(groups.select(summary, summary, is_family))
+    with_itself = groups.select(summary, summary, is_family)
+    return candidates.select("one", "other", connected.alias("connected")).union(with_itself)
 
 
 def _join_tiles(sets: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
@@ -175,7 +178,8 @@ def _join_tiles(sets: DataFrame, pairs: DataFrame, threshold: Threshold) -> Data
         if linked.size:
             overlaps = derive_overlaps(*zip(np.split(tokens, [counts[:split].sum()]), np.split(counts, [split])))
             which = tiles["fingerprint"].combine_chunks().dictionary_encode().indices.to_numpy()
-            linked = threshold.is_met(overlaps, sizes[:split, None], sizes[split:]) & (which[:split, None] != which[split:])
+            linked = threshold.is_met(overlaps, sizes[:split, None], sizes[split:])
+            linked &= which[:split, None] != which[split:]
         meeting = tiles["meeting"][0].as_py()
         # A tile that meets itself is on both sides, and counts its links on one.
         links = np.concatenate([linked @ copies[split:], copies[:split] @ linked * (meeting[:2] != meeting[2:])])

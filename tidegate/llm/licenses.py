@@ -7,11 +7,12 @@ templates are constants of the plan.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.functions.binding import let
 from tidegate.functions.literals import array_literal, literal_rows
 from tidegate.llm.license_templates import TEMPLATES, Template
 
@@ -45,23 +46,18 @@ def scan_licenses(
 
     def match(passage: Column) -> Column:
         def compare(words: Column) -> Column:
-            return F.when(F.arrays_overlap(words, markers), _let(_bigrams(words), lambda own: _nearest(own, known)))
+            return F.when(F.arrays_overlap(words, markers), let(_bigrams(words), lambda own: _nearest(own, known)))
 
-        return _let(_words(passage), compare).withField("passage", passage)
+        return let(_words(passage), compare).withField("passage", passage)
 
     near = F.filter(F.transform(_passages(F.col(text)), match), lambda found: found.dice >= least_dice)
     # Removing noise makes no new words, so the raw words tell whether any passage can have a marker.
     has_marker = F.arrays_overlap(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), markers)
-    matches = F.when(has_marker, _let(F.array_sort(near), _best_per_license)).otherwise(array_literal([], _MATCH))
+    matches = F.when(has_marker, let(F.array_sort(near), _best_per_license)).otherwise(array_literal([], _MATCH))
     best = F.get("matches", 0)
     return docs.withColumn("matches", matches).withColumns({name: best[name] for name in ("license", "family", "dice")})
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _passages(text: Column) -> Column:
     parts = (F.split(text, separator) for separator in (_BLANK_LINE, r"\n", _SENTENCE_END))
     return F.array_distinct(F.concat(F.array(text), *parts))
@@ -85,7 +81,7 @@ def _nearest(bigrams: Column, templates: Column) -> Column:
         dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
         names = template.license.alias("license"), template.family.alias("family")
         brevity = -F.size(template.bigrams)
-        return _let(dice, lambda value: F.struct(F.array(-value, brevity).alias("order"), *names, value.alias("dice")))
+        return let(dice, lambda value: F.struct(F.array(-value, brevity).alias("order"), *names, value.alias("dice")))
 
     fitting = F.filter(templates, lambda template: F.size(bigrams).between(template.fewest, template.most))
     return F.array_min(F.transform(fitting, compared))

@@ -80,8 +80,8 @@ def beam_search(
         # The last column stands for NO_NODE.
         seen = np.zeros((len(asked), len(points) + 1), bool)
         seen[:, entries] = seen[:, NO_NODE] = True
-        first = np.hstack([_beam_entries(asked @ points[entries].T, entries), np.full((len(asked), width), _EMPTY_ENTRY)])
-        beams, searching = np.sort(first, axis=1)[:, :width], np.arange(len(asked))
+        first, padding = _beam_entries(asked @ points[entries].T, entries), np.full((len(asked), width), _EMPTY_ENTRY)
+        beams, searching = np.sort(np.hstack([first, padding]), axis=1)[:, :width], np.arange(len(asked))
         while len(searching):
             own, rows = beams[searching], np.arange(len(searching))
             place = (own & 1).argmin(axis=1)

@@ -106,7 +106,7 @@ def quantile_threshold(ranked: DataFrame, reject_share: float | None = None) ->
 
 
 def grade(ranked: DataFrame, threshold: float, pass_mark: float = 0.5) -> DataFrame:
-    """Add ``score``, which runs from 0 to 1 and is ``pass_mark`` at the threshold, and ``predicted``, 1 from there up."""
+    """Add ``score``, from 0 to 1 with ``pass_mark`` at the threshold, and ``predicted``, 1 from there up."""
     odds_against = (1 - pass_mark) / pass_mark * F.exp(threshold - F.col("strength"))
     scored = ranked.withColumn("score", 1 / (1 + odds_against))
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))

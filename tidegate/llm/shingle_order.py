@@ -59,7 +59,8 @@ def ordered_sets(docs: DataFrame, words: int, threshold: Threshold, block_bytes:
         shingles, sizes = _shingles_of(block, words)
         parcels = answers.sort_by("counter")["levels"].to_pylist()
         levels = np.concatenate([np.zeros(0, np.uint8), *(from_parcel(parcel, np.uint8) for parcel in parcels)])
-        return _describe(block["doc_id"], shingles, levels[np.unique(shingles, return_inverse=True)[1]], sizes, threshold)
+        places = np.unique(shingles, return_inverse=True)[1]
+        return _describe(block["doc_id"], shingles, levels[places], sizes, threshold)
 
     block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     blocks = docs.withColumn("block", block_number).repartitionById(count, "block").groupBy("block")

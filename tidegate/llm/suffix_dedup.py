@@ -137,7 +137,8 @@ def _search_wave(corpus: DataFrame, windows: Windows, splitters: DataFrame, wave
             bucket, choices = shared.value.locate(windows.leads(records))
             on_boundary = np.flatnonzero(choices > 1)
             places = records.places[on_boundary]
-            salt = mix(mix((places["doc_id"] ^ places["variant"]).astype(np.uint64)) + places["anchor"].astype(np.uint64))
+            owner = mix((places["doc_id"] ^ places["variant"]).astype(np.uint64))
+            salt = mix(owner + places["anchor"].astype(np.uint64))
             bucket[on_boundary] += (salt >> 1).astype(int) % choices[on_boundary]
             chosen = np.flatnonzero((bucket >= wave.start) & (bucket < wave.stop))
             held.append(records.take(chosen))
@@ -213,8 +214,8 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     opens = F.col("start") > F.coalesce("reached", F.lit(-1))
     ends = F.array_append(F.collect_list(F.when(opens, F.col("reached"))), F.max("end"))
     starts = F.collect_list(F.when(opens, F.col("start")))
-    reaching = spans.withColumn("reached", F.max("end").over(earlier))
-    return reaching.groupBy("doc_id", "variant").agg(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends"))
+    by_text = spans.withColumn("reached", F.max("end").over(earlier)).groupBy("doc_id", "variant")
+    return by_text.agg(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends"))
 
 
 def _cut(content: Column, starts: Column, ends: Column, whole_characters: bool) -> Column:

@@ -19,7 +19,8 @@ _SHARES = [
 ]
 FEATURE_NAMES = [*_SHARES, *(f"root of {name}" for name in _SHARES), "log words", "log word length", "log line length"]
 _PROSE_SIGNS = ".,'\"-:;?()\n"
-_UNUSUAL_COLUMNS = [characters.SYMBOL, *(_SHARES.index(f"sign {sign!r}") for sign in _SIGNS if sign not in _PROSE_SIGNS)]
+_UNUSUAL_SIGNS = [sign for sign in _SIGNS if sign not in _PROSE_SIGNS]
+_UNUSUAL_COLUMNS = [characters.SYMBOL, *(_SHARES.index(f"sign {sign!r}") for sign in _UNUSUAL_SIGNS)]
 # A byte is counted under its class or its own sign; the last column takes the further bytes of a character.
 _COLUMNS = characters.CLASS_COUNT + len(_SIGNS) + 1
 _COLUMN_OF_BYTE = np.zeros(256, np.uint8)

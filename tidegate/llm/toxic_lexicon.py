@@ -79,13 +79,13 @@ class Tokens(NamedTuple):
         in_word[apostrophes] = (data[apostrophes - 1] == ord("n")) & (data[apostrophes + 1] == ord("t"))
         begins = ~(in_word & texts.before(in_word, False)) & ~characters.is_continuation(data)
         visible = (classes != characters.SPACE) | (data == ord("\n"))
-        kept = data[visible]
-        coded = Texts(kept, np.append(np.flatnonzero(begins[visible]), len(kept))).to_arrow(pa.string()).dictionary_encode()
+        bounds = np.flatnonzero(np.append(begins[visible], True))
+        coded = Texts(data[visible], bounds).to_arrow(pa.string()).dictionary_encode()
         counts = np.diff(np.searchsorted(np.flatnonzero(begins & visible), texts.offsets))
         return cls(coded.dictionary, coded.indices.to_numpy(), counts)
 
     def forms(self) -> list[pa.Array]:
-        """The terms that each distinct token matches, least specific first. Null stands for a stem it is too short for."""
+        """The terms of each distinct token, least specific first. Stems that it is too short for are null."""
         lengths, forms = pc.utf8_length(self.distinct), []
         for length in _STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.distinct, 0, length), "*", "")

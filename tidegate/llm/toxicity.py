@@ -73,7 +73,7 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
-    """Learn insults and weights from at most ``most_examples`` labelled documents; with none, keep the built-in ones."""
+    """Learn insults and weights from at most ``most_examples`` labelled documents, beyond the built-in ones."""
     spark = prepare(docs.sparkSession)
     sample = labelled_examples(docs, labels, label, most_examples, key, text).withColumn("text", clean_text("text"))
     with Scratch(spark) as scratch:
@@ -93,7 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     prepare(docs.sparkSession)
     judged = docs.withColumn("score", model.verdict(text))
     score = F.col("score.score")
-    return judged.withColumns({"score": score, "predicted": (score >= THRESHOLD).cast("int"), "clauses": F.col("score.clauses")})
+    predicted = (score >= THRESHOLD).cast("int")
+    return judged.withColumns({"score": score, "predicted": predicted, "clauses": F.col("score.clauses")})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import flatten, nest, offsets_of, places_in_runs, ranges
@@ -26,6 +26,10 @@ class Shards:
     rows: DataFrame
     count: int
 
+    def grouped(self) -> GroupedData:
+        """One task for each shard, and in it one group for each length of vector."""
+        return self.rows.repartitionById(self.count, "shard").groupBy("shard", "dims")
+
 
 def usable_vectors(rows: DataFrame, key: str, vector: str, component: str = "double") -> DataFrame:
     """``id`` and ``vector`` of the rows that have an id and one or more components, none null or non-finite."""
@@ -82,13 +86,14 @@ def search_shards(points: Shards, queries: DataFrame, k: int, block_size: int, s
     score_type = points.rows.schema["vector"].dataType.elementType.simpleString()
 
     def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [pa.table({"query_id": block["id"][:0], "vec_id": block["id"][:0], "score": flatten(block["vector"])[0][:0]})]
+        no_ids = block["id"][:0]
+        found = [pa.table({"query_id": no_ids, "vec_id": no_ids, "score": flatten(block["vector"])[0][:0]})]
         if len(shard) and len(block):
             query_ids, asked = one_per_id(block)
             found += [_best(shard, query_ids, asked, *proposed, k) for proposed in search(shard, asked)]
         return pa.concat_tables(found)
 
-    def meetings(own: Shards, others: int, number: str):
+    def meetings(own: Shards, others: int, number: str) -> GroupedData:
         copies = own.rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
         numbered = copies.withColumn("meeting", F.expr(number)).drop("other", "shard")
         return numbered.repartitionById(points.count * blocks.count, "meeting").groupBy("meeting", "dims")

@@ -61,8 +61,8 @@ class Vocabulary:
         """Read a byte-level BPE file of the ``tokenizers`` library. Special tokens in a text stay ordinary text."""
         described = json.loads(Path(path).read_bytes())
         model, splitter = described["model"], described["pre_tokenizer"] or {}
-        splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-        if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or described["normalizer"] or not splits_plainly:
+        is_plain = splitter.get("use_regex", True) and not (splitter.get("add_prefix_space") or described["normalizer"])
+        if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or not is_plain:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         hidden = [value for value in range(256) if value not in _VISIBLE_BYTES]
         to_bytes = dict(enumerate(hidden, start=256))
