@@ -38,9 +38,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay as they are. ``n_chars`` follows a text that is cut.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("rest")), whole_characters=True)
+    bundled = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("rest"))
+    cut = remove_repeats(bundled, length=50, whole_characters=True)
     is_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
-    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.when(is_cut, text).otherwise(F.col("text"))}
+    columns = {name: F.col("rest")[name] for name in docs.columns}
+    columns["text"] = F.when(is_cut, text).otherwise(F.col("text"))
     if "n_chars" in columns:
         columns["n_chars"] = F.when(is_cut, F.char_length(text)).otherwise(columns["n_chars"])
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
