@@ -74,3 +74,12 @@ def test_too_few_labels_leave_the_grammar_working(spark, known):
     docs = documents(spark, ["you idiot", "good day", None, ""])
     scored = score_toxicity(docs, fit_toxicity(docs, labels(spark, "toxic", known)))
     assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1, 0, 0, 0]
+
+
+def test_a_stem_is_learned_from_several_words_but_not_from_one(spark):
+    abuse = ["zorgle", "zorgish", "zorgan", "grumpless"]
+    texts = [f"{prose(number)} {abuse[number // 5 % 4] * (number % 5 == 0)}" for number in range(400)]
+    known = labels(spark, "toxic", [(number, int(number % 5 == 0)) for number in range(400)])
+    model = fit_toxicity(documents(spark, texts), known)
+    scored = score_toxicity(documents(spark, ["zorgfest", "grumpless", "grumpy"]), model)
+    assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1, 1, 0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -48,16 +49,18 @@ _BUILT_IN = {
 BUILT_IN_WORDS = {word: kind for kind, words in _BUILT_IN.items() for word in words.split()} | {"\n": Word.LINE_END}
 ABUSE = (Word.INSULT, Word.RUDE)
 # A term is a word, or the first so many characters of a word followed by "*".
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 5, 7)
+# A stem is learned only if no single longer term makes up more than this share of its toxic uses.
+_MOST_SHARE_OF_STEM = 0.7
 
 # Bounds on what the fit broadcasts and collects: the terms counted, and those among them that are weighed.
 _MOST_COUNTED_TERMS, _MOST_WEIGHED_TERMS = 200_000, 10_000
 _FEWEST_TOXIC_USES = 3
-# The log-likelihood ratio against the base rate from which a term is weighed.
-_LEAST_EVIDENCE = 6.0
 _LEAST_TOXIC_SHARE = 0.5
-# The chance of making a document toxic by itself from which a term gets each class.
-_LEAST_CHANCE = {Word.INSULT: 0.5, Word.RUDE: 0.25}
+# A term is learned from this chance of making a document toxic by itself.
+_LEAST_CHANCE = 0.15
+# It is an insult from these odds that a document with it is toxic, and merely rude below.
+_INSULT_ODDS = 6
 _UPDATES = 300
 
 
@@ -129,15 +132,19 @@ def learn_lexicon(examples: DataFrame, start: Mapping[str, Word]) -> Lexicon:
     toxic, clean = (np.array([counts.get(term, 0) for term in terms]) for counts in (counted, in_clean))
 
     evidence = _evidence(toxic, clean, (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2))
-    weighed = np.argsort(-evidence, kind="stable")[: min((evidence >= _LEAST_EVIDENCE).sum(), _MOST_WEIGHED_TERMS)]
+    evidence[_longer_term_uses(terms, toxic) > _MOST_SHARE_OF_STEM * toxic] = 0
+    # The more terms are tried, the more evidence the luckiest harmless one has.
+    significant = np.count_nonzero(evidence >= np.log(len(terms) + 100))
+    weighed = np.argsort(-evidence, kind="stable")[: min(significant, _MOST_WEIGHED_TERMS)]
     chances = _noisy_or(*_term_uses(examples.where("label = 1"), terms[weighed].tolist()), clean[weighed], sizes)
     refuted = set(terms[clean >= toxic + _FEWEST_TOXIC_USES])
     learned = {term: kind for term, kind in start.items() if term not in refuted}
-    # A built-in word that the labels bear out is an insult even if it never occurs without another.
-    learned |= {term: Word.INSULT for term in terms[weighed][clean[weighed] == 0] if term in start}
-    for kind in (Word.RUDE, Word.INSULT):
-        likely = terms[weighed][chances >= _LEAST_CHANCE[kind]]
-        learned |= {term: min(kind, learned.get(term, kind)) for term in likely}
+    for term, chance, toxic_uses, clean_uses in zip(terms[weighed], chances, toxic[weighed], clean[weighed]):
+        is_insult = toxic_uses >= _INSULT_ODDS * (clean_uses + 1)
+        # Neither a built-in word nor a stem of several words is an accident of one copied text.
+        is_vouched_for = is_insult and not clean_uses and (term in start or term.endswith("*"))
+        if chance >= _LEAST_CHANCE or is_vouched_for:
+            learned[term] = Word.INSULT if is_insult else start.get(term, Word.RUDE)
     return Lexicon(learned)
 
 
@@ -173,7 +180,17 @@ def _term_uses(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.nd
     return owners_of(runs(uses["doc_id"].to_numpy())[1]), uses["place"].to_numpy()
 
 
+def _longer_term_uses(terms: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """For each stem, the uses of the commonest other term that it covers; "worthless" alone teaches no "worth*"."""
+    most = Counter()
+    for term, count in zip(terms, uses.tolist()):
+        for stem in {f"{term[:length]}*" for length in _STEM_LENGTHS} - {term}:
+            most[stem] = max(most[stem], count)
+    return np.array([most[term] for term in terms])
+
+
 def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """The log-likelihood ratio of each term's toxic share against the base rate; 0 for a low share."""
     share = (toxic / np.maximum(toxic + clean, 1)).clip(1e-9, 1 - 1e-9)
     ratio = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
     return np.where(share >= max(_LEAST_TOXIC_SHARE, base_rate), ratio, 0)
