@@ -4,11 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of
 from tidegate.llm import jaccard_join
 from tidegate.llm.jaccard_join import keep_one_per_class, similarity_classes
 from tidegate.llm.set_relations import Threshold, derive_overlaps, probe_lists
+from tidegate.llm.shingle_order import ordered_sets
 
 
 def classes_by_brute_force(texts, width, similarity):
@@ -97,6 +99,12 @@ def test_a_hot_group_of_near_copies_reaches_no_tile(spark, monkeypatch):
     assert tile_pairs == [0]
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_blocks(spark):
+    sets = ordered_sets(documents(spark, [(1, prose(1))] * 800), 5, Threshold.of(0.8), block_bytes=50_000)
+    per_task = [count for _, count in sets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800 and max(per_task) < 200
+
+
 def test_odd_ids_and_one_survivor_per_class(spark):
     rows = [(None, "same"), (7, "same"), (9, "same"), (9, "more"), (-3, "more"), (-3, "more"), (5, None)]
     docs = documents(spark, rows, size=1, block=2, component_id=3, _dropped=4)

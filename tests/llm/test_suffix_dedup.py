@@ -76,7 +76,11 @@ def test_a_hot_lead_is_spread_over_many_buckets(spark):
     corpus = documents(spark, texts, variant=0).withColumn("text", F.col("text").cast("binary"))
     splitters, buckets = _sample_splitters(corpus, Windows(50), sum(map(len, texts)), 40)
     [hot] = splitters.where(F.col("lead") == b"z" * 16).collect()
-    assert hot["last"] - hot["first"] > buckets / 2
+    assert hot["last"] - hot["first"] > buckets / 2 > 40
+
+
+def test_a_row_that_is_repeated_very_often_is_sorted_once(spark):
+    assert_equals_brute_force(spark, [(1, prose(1)), *[(2, prose(2) + prose(1))] * 200, (3, prose(2))], bucket_size=500)
 
 
 def test_odd_rows_and_the_exact_length(spark):

@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegate.session import tune
 
 
+class Extent(NamedTuple):
+    """The size of some documents: all their rows and bytes, and the most of each that one repeated id has."""
+
+    rows: int
+    size: int
+    rows_of_one_id: int
+    size_of_one_id: int
+
+
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Extent:
+    """The extent of all the documents. Null ids count as one id."""
+    sizes = docs.select(F.col(key).alias("id"), F.octet_length(text).alias("size"))
+    by_id = sizes.groupBy("id").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    of_one_id = (F.max(F.when(F.col("rows") > 1, F.col(name))) for name in ("rows", "size"))
+    return Extent(*(value or 0 for value in by_id.agg(F.sum("rows"), F.sum("size"), *of_one_id).first()))
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of one table of the corpus in ``folder``, with whatever columns it has.
 

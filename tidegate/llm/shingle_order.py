@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import from_parcel, nest, offsets_of, runs, to_parcel
+from tidegate.llm.corpus import measure
 from tidegate.llm.runtime import task_count
 from tidegate.llm.set_relations import Threshold
 from tidegate.llm.shingles import shingle_sets, word_hashes
 from tidegate.llm.texts import Texts
+from tidegate.session import freeze
 
 _ROW_BYTES = 64
 # A token is a shingle's frequency level, followed by this many bits of its hash.
@@ -37,8 +39,11 @@ def ordered_sets(docs: DataFrame, words: int, threshold: Threshold, block_bytes:
     - ``oddness``: the number of rarer shingles before the landmark, which is lowest for such a group's original.
     - ``fingerprint``: a 128-bit digest of the whole set.
     """
-    total = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
-    count = task_count(docs.sparkSession, total or 0, block_bytes)
+    extent = measure(docs)
+    count = task_count(docs.sparkSession, extent.size + _ROW_BYTES * extent.rows, block_bytes)
+    if extent.size_of_one_id + _ROW_BYTES * extent.rows_of_one_id > block_bytes:
+        # Nothing in their values tells repeated rows apart, so they get numbers, which a retry must not change.
+        docs = freeze(docs.withColumn("copy", F.monotonically_increasing_id()))
 
     def ask(block: pa.Table) -> pa.Table:
         distinct, counts = np.unique(_shingles_of(block, words)[0], return_counts=True)
@@ -62,7 +67,7 @@ def ordered_sets(docs: DataFrame, words: int, threshold: Threshold, block_bytes:
         places = np.unique(shingles, return_inverse=True)[1]
         return _describe(block["doc_id"], shingles, levels[places], sizes, threshold)
 
-    block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    block_number = F.pmod(F.xxhash64(*docs.columns), F.lit(count)).cast("int")
     blocks = docs.withColumn("block", block_number).repartitionById(count, "block").groupBy("block")
     questions = blocks.applyInArrow(ask, "counter int, block int, shingles binary, counts binary")
     counters = questions.repartitionById(count, "counter").groupBy("counter")

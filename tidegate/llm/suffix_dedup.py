@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import flatten, from_parcel, mix, nest, offsets_of, owners_of, portions, runs, to_parcel
 from tidegate.llm.characters import is_continuation
+from tidegate.llm.corpus import measure
 from tidegate.llm.runtime import Scratch, prepare, task_count, unused_name
 from tidegate.llm.suffixes import LEAD_BYTES, LEAD_TYPE, PLACE, Records, Windows
 from tidegate.llm.texts import Texts
@@ -77,13 +78,16 @@ def remove_repeats(
     """
     spark, windows = prepare(docs.sparkSession), Windows(length)
     doc_id, content = F.col(key).cast("long"), F.col(text).cast("binary")
-    total, ids, distinct_ids = docs.agg(F.sum(F.octet_length(text)), F.count(key), F.count_distinct(key)).first()
+    extent = measure(docs, key, text)
     # Only if ids repeat does every suffix need to say which text of its id it belongs to.
-    variant = F.xxhash64(text) if distinct_ids < ids else F.lit(0).cast("long")
+    variant = F.xxhash64(text) if extent.rows_of_one_id else F.lit(0).cast("long")
     corpus = docs.select(doc_id.alias("doc_id"), variant.alias("variant"), content.alias("text")).dropna()
+    bucket_bytes = math.ceil(bucket_size * windows.per_record)
+    if extent.size_of_one_id > bucket_bytes:
+        # No splitter can separate the suffixes of a row that is repeated very often, and one copy is enough.
+        corpus = freeze(corpus.dropDuplicates(["doc_id", "variant"]))
 
-    buckets = task_count(spark, total or 0, math.ceil(bucket_size * windows.per_record))
-    splitters, buckets = _sample_splitters(corpus, windows, total or 0, buckets)
+    splitters, buckets = _sample_splitters(corpus, windows, extent.size, task_count(spark, extent.size, bucket_bytes))
     per_wave = min(math.ceil(buckets / waves), MOST_BUCKETS_PER_WAVE)
     with Scratch(spark) as scratch:
         wave_ranges = (range(first, min(first + per_wave, buckets)) for first in range(0, buckets, per_wave))
@@ -105,7 +109,8 @@ def _records(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Re
 def _sample_splitters(corpus: DataFrame, windows: Windows, total: int, buckets: int) -> tuple[DataFrame, int]:
     """The rows of :class:`_Splitters` for about so many buckets, and the number of buckets that they make.
 
-    Snippets are taken at even distances, so a long document weighs in by its length.
+    Snippets are taken at even distances, so a long document weighs in by its length. Text with a very short period has
+    more records than usual; it shows in the sample and gets further buckets.
     """
     snippets = buckets * _SAMPLES_PER_BUCKET / (_WINDOWS_PER_SNIPPET / windows.per_record + 1)
     distance, size = max(int(total / snippets), _WINDOWS_PER_SNIPPET), _WINDOWS_PER_SNIPPET + windows.length - 1
@@ -118,7 +123,7 @@ def _sample_splitters(corpus: DataFrame, windows: Windows, total: int, buckets:
             yield pa.record_batch({"lead": _fixed_width(windows.leads(records), LEAD_BYTES)})
 
     ordered = number_rows(freeze(sampled.mapInArrow(leads_of, "lead binary")), ["lead"], "number")
-    step = ordered.last // buckets + 1
+    step = min(ordered.last // buckets + 1, _SAMPLES_PER_BUCKET)
     chosen = ordered.rows.where(F.col("number") % step == 0).withColumn("bucket", F.expr(f"number div {step} - 1"))
     splitters = chosen.groupBy("lead").agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
     return splitters, ordered.last // step + 1
