@@ -46,9 +46,14 @@ def test_scores_beyond_double_precision_stay_exact(spark):
     assert rows_of(exact_top_k(table, table, 3)) == top_k_by_brute_force(by_id, by_id, 3)
 
 
+def test_scores_beyond_64_bits_saturate(spark):
+    table = embeddings(spark, [(0, [1e30]), (1, [1]), (2, [-1])]).withColumn("embedding", quantize("embedding", 64))
+    assert rows_of(exact_top_k(table, table.where("vec_id = 0"), 2)) == [(0, 1, 1, 2**63 - 1), (0, 2, 2, 1 - 2**63)]
+
+
 def test_odd_rows(spark):
-    usable = {0: [0.0, 0.0], 1: [0.5, -0.01], 2: [0.5, -0.01], 3: [-1.0, 0.99], 4: [1.0]}
-    unusable = {10: None, 11: [], 12: [1, None], 13: [math.nan, 1], 14: [math.inf, 1], 15: [1e30, 1], 16: [1e12, 1]}
+    usable = {0: [0.0, 0.0], 1: [0.5, -0.01], 2: [0.5, -0.01], 3: [-1.0, 0.99], 4: [1.0], 5: [1e12, 1.0]}
+    unusable = {10: None, 11: [], 12: [1, None], 13: [math.nan, 1], 14: [math.inf, 1]}
     table = embeddings(spark, [*usable.items(), *unusable.items(), (None, [1, 1]), (1, [0.5, -0.01])], id=1, rank=2)
     whole = table.withColumn("embedding", quantize("embedding", 64))
     expected = {key: [math.floor(64 * value) for value in vector] for key, vector in usable.items()}

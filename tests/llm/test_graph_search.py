@@ -13,6 +13,7 @@ def made_up(kind, count=4000, dims=48):
     vectors = chance.normal(size=(count, dims))
     if kind == "varied lengths":
         vectors *= chance.lognormal(0, 0.7, (count, 1))
+        vectors[:2] *= [[1e35], [1e-35]]
     if kind == "clusters":
         vectors = 0.2 * vectors + chance.normal(size=(40, dims))[chance.integers(40, size=count)]
     if kind == "hot copies":
@@ -31,7 +32,7 @@ def test_recall_against_brute_force(spark, kind):
     assert sorted(vec_id for (ids,) in index.select("ids").collect() for vec_id in ids) == list(range(len(vectors)))
     assert len(found.drop_duplicates(["query_id", "vec_id"])) == len(found) == 200 * 20
     assert np.allclose(found.score, scores[found.query_id, found.vec_id], rtol=1e-12)
-    assert (found.score >= np.sort(scores)[found.query_id, -20] - 1e-9).mean() >= 0.95
+    assert (found.score >= np.sort(scores)[found.query_id, -20] * (1 - 1e-9)).mean() >= 0.95
 
 
 def test_pruning_keeps_diverse_edges_and_more_of_them_when_relaxed():

@@ -31,7 +31,8 @@ class CoverTree:
     """
 
     def __init__(self, points: np.ndarray) -> None:
-        self.points = points.astype(np.float64)
+        # A common factor changes no ranking, and keeps every square in range.
+        self.points = points / (np.abs(points.astype(np.float64)).max() or 1)
         self._squares = np.einsum("nd,nd->n", self.points, self.points)
         # The points of a node are one stretch of this order, with the centre first.
         self.order = np.arange(len(points))

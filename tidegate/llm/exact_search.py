@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,16 +14,13 @@ from pyspark.sql.types import IntegralType
 from tidegate.llm.cover_tree import CoverTree, dual_tree_search
 from tidegate.llm.vector_shards import Shards, deal, distinct_points, matrix_of, search_shards, usable_vectors
 
-# Below these squared lengths, every inner product and every bound on one fits the type.
-_SQUARE_LIMITS = {"long": 2.0**63 * (1 - 1e-9), "double": sys.float_info.max / 16}
-
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component in double precision; null where that is no 64-bit integer."""
+    """``floor(scale * x)`` for each component in double precision, within 64 bits; null for a non-finite one."""
 
     def rounded(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        exact = value.cast("double")
+        return F.when(F.abs(exact) < math.inf, F.floor(exact * scale))
 
     return F.transform(vector, rounded)
 
@@ -43,22 +40,19 @@ def exact_top_k(
     never finds its own id, or a vector of another length. How much the trees prune depends on the data's intrinsic
     dimension; where they cannot, the cost is that of blocked matrix products.
 
-    Rows take no part if their id is null, or their vector is null or empty, has a null or non-finite component, or is
-    so long that its square overflows. Zero vectors do take part. Of the rows that share an id, the lexicographically
-    smallest vector counts.
+    Rows take no part if their id is null, or their vector is null or empty or has a null or non-finite component. Zero
+    vectors do take part. Of the rows that share an id, the lexicographically smallest vector counts. An integer score
+    beyond 64 bits is reported as the largest that fits.
     """
     whole = all(isinstance(side.schema[vector].dataType.elementType, IntegralType) for side in (vectors, queries))
     component = "long" if whole else "double"
-
-    def usable(rows: DataFrame) -> DataFrame:
-        square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-        return usable_vectors(rows, key, vector, component).where(square < _SQUARE_LIMITS[component])
+    stored, asking = (usable_vectors(side, key, vector, component) for side in (vectors, queries))
 
     def search(shard: pa.Table, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # One more, because the query's own row may be among the best.
         return dual_tree_search(CoverTree(asked), CoverTree(matrix_of(shard)), k + 1)
 
-    shards = deal(usable(vectors), shard_size)
+    shards = deal(stored, shard_size)
     point = f"dims int, shard int, ids array<long>, vector array<{component}>"
     points = shards.grouped().applyInArrow(distinct_points, point)
-    return search_shards(Shards(points, shards.count), usable(queries), k, block_size, search)
+    return search_shards(Shards(points, shards.count), asking, k, block_size, search)

@@ -67,8 +67,8 @@ def search_index(
         graph[owners_of(degrees), ranges(0, degrees)] = row_of[neighbours]
         # A node that no edge leads to can be found only by starting from it.
         entries = np.union1d(row_of[:ENTRY_NODES], np.setdiff1d(row_of, graph))
-        points, done = to_single_precision(matrix_of(shard)), 0
-        for found in beam_search(points, graph, entries, to_single_precision(asked, axis=1), max(beam, k + 1)):
+        points, directions, done = to_single_precision(matrix_of(shard)), to_single_precision(asked, together=False), 0
+        for found in beam_search(points, graph, entries, directions, max(beam, k + 1)):
             askers, places = np.nonzero(found != NO_NODE)
             yield done + askers, found[askers, places]
             done += len(found)

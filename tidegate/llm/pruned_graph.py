@@ -18,11 +18,16 @@ _BATCH = 256
 # A beam entry is one integer that sorts best first: the negated score, the node, and a bit for "expanded".
 _EMPTY_ENTRY = np.iinfo(np.int64).max
 _NODE_MASK = (1 << 31) - 1
+_LARGEST_SIZE = 1e15
 
 
-def to_single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Non-zero vectors scaled so that no product overflows: all by one factor, or each by its own along ``axis``."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def to_single_precision(vectors: np.ndarray, together: bool = True) -> np.ndarray:
+    """Non-zero vectors scaled to a size of about 1: ``together`` by one factor, or each by its own.
+
+    Outliers are shortened until their squares fit, so that they cannot push the others below the smallest float.
+    """
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return (vectors / (np.maximum(np.median(sizes), sizes / _LARGEST_SIZE) if together else sizes)).astype(np.float32)
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:

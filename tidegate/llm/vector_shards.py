@@ -17,6 +17,7 @@ from tidegate.llm.runtime import prepare
 # Given a shard's rows and a matrix of queries, a search proposes pairs of query number and row number, in batches.
 # All pairs of one query are in the same batch.
 Search = Callable[[pa.Table, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
+LARGEST_LONG = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -105,11 +106,22 @@ def search_shards(points: Shards, queries: DataFrame, k: int, block_size: int, s
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _exact_scores(queries: np.ndarray, askers: np.ndarray, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Summed component by component, which gives the same two vectors the same score in every task."""
+
+    def largest(vectors: np.ndarray) -> int:
+        return max(int(vectors.max()), -int(vectors.min()))
+
+    may_overflow = points.dtype.kind == "i" and largest(queries) * largest(points) * points.shape[1] > LARGEST_LONG
+    wide = object if may_overflow else points.dtype
+    scores = sum(asked[askers].astype(wide) * stored[rows] for asked, stored in zip(queries.T, points.T))
+    return scores.clip(-LARGEST_LONG, LARGEST_LONG).astype(np.int64) if may_overflow else scores
+
+
 def _best(
     shard: pa.Table, query_ids: np.ndarray, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray, k: int
 ) -> pa.Table:
-    # Summing component by component gives the same score for the same two vectors in every task.
-    scores = sum(asked[askers] * stored[rows] for asked, stored in zip(queries.T, matrix_of(shard).T))
+    scores = _exact_scores(queries, askers, matrix_of(shard), rows)
     ids, copies = flatten(shard["ids"])
     # Later copies of a vector lose every tie, even if one of the earlier ones is the query itself.
     counts = np.minimum(copies[rows], k + 1)
