@@ -54,7 +54,7 @@ def test_the_run_packs_what_is_left(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_input(spark, folder, name, stage):
     odd = documents(spark, [(1, None), (2, ""), (None, prose(7)), (3, prose(8, 20_000))])
-    odd = odd.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long"), "rest": F.lit(1)})
+    odd = odd.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long"), "a.b": F.lit(1)})
     left = {row.doc_id for row in stage(spark, odd, folder).collect()}
     assert left >= {None, 3} if name == "quality" else left == {1, 2, None, 3}
     assert stage(spark, odd.limit(0), folder).collect() == []

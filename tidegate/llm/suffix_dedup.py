@@ -28,6 +28,8 @@ from tidegate.operators.groups import attach
 from tidegate.operators.numbering import number_rows
 from tidegate.session import freeze
 
+BUCKET_SIZE = 200_000
+WAVES = 2
 # The splitters of one wave are broadcast, so their number is bounded.
 MOST_BUCKETS_PER_WAVE = 250_000
 _SAMPLES_PER_BUCKET = 128
@@ -59,8 +61,8 @@ def remove_repeats(
     docs: DataFrame,
     length: int = 50,
     whole_characters: bool = False,
-    bucket_size: int = 200_000,
-    waves: int = 2,
+    bucket_size: int = BUCKET_SIZE,
+    waves: int = WAVES,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -76,7 +78,31 @@ def remove_repeats(
     Null, empty and short texts lose nothing. Rows that share an id are not earlier than each other, and each gets the
     spans of its own text. A row with a null id is neither earlier nor later than any: it stays whole.
     """
-    spark, windows = prepare(docs.sparkSession), Windows(length)
+    cut, found = _with_cuts(docs, Windows(length), whole_characters, bucket_size, waves, key, text)
+    return cut.withColumns({"removed": F.col(found).removed, "kept": F.col(found).kept}).drop(found)
+
+
+def without_repeats(
+    docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text", size: str = "n_chars"
+) -> DataFrame:
+    """The documents with their own columns, after :func:`remove_repeats` has cut whole characters from their texts.
+
+    A document that loses all its text is dropped. The column ``size``, if there is one, follows a text that is cut.
+    """
+    cut, found = _with_cuts(docs, Windows(length), True, BUCKET_SIZE, WAVES, key, text)
+    is_cut, kept = F.size(F.col(found).removed) > 0, F.col(found).kept.cast("string")
+    # A filter would be pushed below the projection and cut every text twice.
+    left = cut.withColumn(found, F.explode(F.when(~is_cut | (kept != ""), F.array(found))))
+    changes = {text: kept} | ({size: F.char_length(kept)} if size in docs.columns else {})
+    updated = {name: F.when(is_cut, new).otherwise(F.col(name)) for name, new in changes.items()}
+    return left.withColumns(updated).drop(found)
+
+
+def _with_cuts(
+    docs: DataFrame, windows: Windows, whole_characters: bool, bucket_size: int, waves: int, key: str, text: str
+) -> tuple[DataFrame, str]:
+    """The documents with a struct of ``removed`` and ``kept``, and the name of that column."""
+    spark = prepare(docs.sparkSession)
     doc_id, content = F.col(key).cast("long"), F.col(text).cast("binary")
     extent = measure(docs, key, text)
     # Only if ids repeat does every suffix need to say which text of its id it belongs to.
@@ -97,8 +123,7 @@ def remove_repeats(
     found = unused_name(docs, "_spans")
     is_own = (doc_id == F.col(found).doc_id) & (variant == F.col(found).variant)
     joined = docs.join(spans.select(F.struct("*").alias(found)), is_own, "left")
-    cut = joined.withColumn(found, _cut(content, F.col(found).starts, F.col(found).ends, whole_characters))
-    return cut.withColumns({"removed": F.col(found).removed, "kept": F.col(found).kept}).drop(found)
+    return joined.withColumn(found, _cut(content, F.col(found).starts, F.col(found).ends, whole_characters)), found
 
 
 def _records(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
