@@ -7,14 +7,13 @@ documents the classifiers learn from. All but the last return rows with the colu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegate.llm import queries
 from tidegate.llm.corpus import read_corpus
 from tidegate.llm.jaccard_join import keep_one_per_class, similarity_classes
 from tidegate.llm.quality import keep_strong
 from tidegate.llm.runtime import Scratch
-from tidegate.llm.suffix_dedup import remove_repeats
+from tidegate.llm.suffix_dedup import without_repeats
 from tidegate.llm.toxicity import drop_toxic
 
 
@@ -38,16 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay as they are. ``n_chars`` follows a text that is cut.
     """
-    bundled = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("rest"))
-    cut = remove_repeats(bundled, length=50, whole_characters=True)
-    is_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
-    columns = {name: F.col("rest")[name] for name in docs.columns}
-    columns["text"] = F.when(is_cut, text).otherwise(F.col("text"))
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(is_cut, F.char_length(text)).otherwise(columns["n_chars"])
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    # A filter would be pushed below the projection and cut every text twice.
-    return cut.select(F.inline(F.when(~is_cut | (F.octet_length("kept") > 0), F.array(row))))
+    return without_repeats(docs, length=50)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
