@@ -7,7 +7,9 @@ templates are constants of the plan.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import groupby, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from tidegate.llm.license_templates import TEMPLATES, Template
 
 _WORD = r"\p{L}+|\p{N}+"
 # What differs between copies of one licence: addresses, and the ways to write a version number.
-_NOISE = r"(?<!\p{L})https?://\S+|(?<!\p{L})(?:version|v)(?=\.? ?\d)|(?<=\d)\.0\b"
+_NOISE = r"(?<!\p{L})(?:https?://\S+|v(?:ersion)?(?=\.? ?\d))|(?<=\d)\.0\b"
+_NOISE_START = r"https?://|v(?:ersion)?\.? ?\d|0"
+_GAP = r"[^\p{L}\p{N}]*+"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 _TEMPLATE = "struct<license: string, family: string, bigrams: array<string>, fewest: int, most: int>"
@@ -42,18 +46,23 @@ def scan_licenses(
         raise ValueError(f"a Dice coefficient lies above 0 and is at most 1, got {least_dice}")
     described = _describe(docs.sparkSession, templates, least_dice)
     known = array_literal(described, _TEMPLATE)
-    markers = array_literal(sorted({word for template in described for word in _marker_words(template)}), "string")
+    vocabulary = sorted({bigram for template in described for bigram in template["bigrams"]})
+    marker = _pattern_for({bigram for template in described for bigram in _markers(template)})
 
-    def match(passage: Column) -> Column:
-        def compare(words: Column) -> Column:
-            return F.when(F.arrays_overlap(words, markers), let(_bigrams(words), lambda own: _nearest(own, known)))
+    def has_marker(passage: Column) -> Column:
+        return F.concat(F.lit(" "), F.lower(passage)).rlike(marker)
+
+    def nearest(bigrams: Column) -> Column:
+        familiar = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
+        return let(familiar, lambda own: _nearest(own, F.size(bigrams), known, least_dice))
 
-        return let(_words(passage), compare).withField("passage", passage)
+    def match(passage: Column) -> Column:
+        found = let(let(_words(passage), _bigrams), nearest)
+        return let(found, lambda template: template.withField("passage", passage))
 
-    near = F.filter(F.transform(_passages(F.col(text)), match), lambda found: found.dice >= least_dice)
-    # Removing noise makes no new words, so the raw words tell whether any passage can have a marker.
-    has_marker = F.arrays_overlap(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), markers)
-    matches = F.when(has_marker, let(F.array_sort(near), _best_per_license)).otherwise(array_literal([], _MATCH))
+    compared = F.transform(F.filter(_passages(F.col(text)), has_marker), match)
+    near = let(F.array_sort(F.filter(compared, lambda found: found.dice >= least_dice)), _best_per_license)
+    matches = F.when(has_marker(F.col(text)), near).otherwise(array_literal([], _MATCH))
     best = F.get("matches", 0)
     return docs.withColumn("matches", matches).withColumns({name: best[name] for name in ("license", "family", "dice")})
 
@@ -74,17 +83,24 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(joined)
 
 
-def _nearest(bigrams: Column, templates: Column) -> Column:
-    """The best of the templates within the size bounds, as a struct that sorts best first."""
+def _nearest(familiar: Column, size: Column, templates: Column, least_dice: float) -> Column:
+    """The best template for a passage of ``size`` bigrams, as a struct that sorts best first.
+
+    Only its ``familiar`` bigrams occur in any template. Their number bounds every overlap, as both sizes do.
+    """
+
+    def is_within_bounds(template: Column) -> Column:
+        may_reach = 2 * F.size(familiar) >= (least_dice - _ROUNDING) * (size + F.size(template.bigrams))
+        return size.between(template.fewest, template.most) & may_reach
 
     def compared(template: Column) -> Column:
-        dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
+        dice = 2 * F.size(F.array_intersect(template.bigrams, familiar)) / (size + F.size(template.bigrams))
         names = template.license.alias("license"), template.family.alias("family")
         brevity = -F.size(template.bigrams)
         return let(dice, lambda value: F.struct(F.array(-value, brevity).alias("order"), *names, value.alias("dice")))
 
-    fitting = F.filter(templates, lambda template: F.size(bigrams).between(template.fewest, template.most))
-    return F.array_min(F.transform(fitting, compared))
+    is_familiar = F.size(familiar) >= (least_dice / (2 - least_dice) - _ROUNDING) * size
+    return F.when(is_familiar, F.array_min(F.transform(F.filter(templates, is_within_bounds), compared)))
 
 
 def _best_per_license(ranked: Column) -> Column:
@@ -111,13 +127,34 @@ def _describe(spark: SparkSession, templates: Sequence[Template], least_dice: fl
     ]
 
 
-def _marker_words(template: dict) -> list[str]:
-    """Words of which a matching passage must have one, because the bigrams without them are too few.
+def _markers(template: dict) -> list[str]:
+    """Bigrams of which a matching passage must have one, because the others are too few.
 
-    The longest are taken first, as they are the least likely to occur by chance. Both spellings of "licence" count.
+    The longest are taken, as they are the least likely to occur by chance. Both spellings of "licence" count.
     """
-    others, markers = [bigram.split(" ") for bigram in template["bigrams"]], []
-    while len(others) >= template["fewest"]:
-        markers.append(max((word for pair in others for word in pair), key=len))
-        others = [pair for pair in others if markers[-1] not in pair]
-    return [*markers, *(word.replace("licens", "licenc") for word in markers)]
+    longest = sorted(template["bigrams"], key=len)[template["fewest"] - 1 :]
+    spellings = (({word, word.replace("licens", "licenc")} for word in bigram.split(" ")) for bigram in longest)
+    return [" ".join(pair) for words in spellings for pair in product(*words)]
+
+
+def _pattern_for(bigrams: set[str]) -> str:
+    """A pattern that a lower-cased raw text matches if it can have one of the bigrams once its noise is removed.
+
+    It starts at the character before a word and branches letter by letter, so most places are ruled out at once. Any
+    number will do for one that begins a bigram.
+    """
+
+    def step(character: str, rest: str) -> str:
+        if character == " ":
+            return f"{_GAP}(?:{_NOISE_START}|{rest})"
+        return (r"(?<=\p{N})" if character == "#" else re.escape(character)) + rest
+
+    def branches(endings: Iterable[str]) -> str:
+        options = [
+            first and step(first, branches(ending[1:] for ending in alike))
+            for first, alike in groupby(endings, key=lambda ending: ending[:1])
+        ]
+        return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+    marked = {bigram if bigram[0].isalpha() else f"# {bigram.partition(' ')[2]}" for bigram in bigrams}
+    return f"[^a-z]{branches(sorted(marked))}"
