@@ -14,7 +14,8 @@ from tidegate.llm.arrays import places_in_runs
 NO_NODE = -1
 # Searches start from the first so many nodes, so that no single dense cluster can trap them.
 ENTRY_NODES = 64
-_BATCH = 256
+# So many searches or prunings go together, which keeps their vectors in the processor's cache.
+_BATCH = 96
 # A beam entry is one integer that sorts best first: the negated score, the node, and a bit for "expanded".
 _EMPTY_ENTRY = np.iinfo(np.int64).max
 _NODE_MASK = (1 << 31) - 1
@@ -60,7 +61,7 @@ def robust_prune(
     chosen = np.full((len(nodes), degree), NO_NODE, np.int32)
     for start in range(0, len(nodes), _BATCH):
         own, offered = nodes[start : start + _BATCH], proposed[start : start + _BATCH]
-        rows, vectors = np.arange(len(own)), points[offered]
+        rows, vectors = np.arange(len(own)), points.take(offered, axis=0)
         merit = np.where((offered == NO_NODE) | (offered == own[:, None]), -np.inf, _scores(vectors, points[own]))
         vectors -= points[own, None]
         products = vectors @ vectors.transpose(0, 2, 1)
@@ -82,19 +83,20 @@ def beam_search(
     """
     for start in range(0, len(queries), _BATCH):
         asked = queries[start : start + _BATCH]
-        # The last column stands for NO_NODE.
+        # Column 0 stands for NO_NODE.
         seen = np.zeros((len(asked), len(points) + 1), bool)
-        seen[:, entries] = seen[:, NO_NODE] = True
+        seen[:, 1 + entries] = seen[:, 0] = True
         first, padding = _beam_entries(asked @ points[entries].T, entries), np.full((len(asked), width), _EMPTY_ENTRY)
         beams, searching = np.sort(np.hstack([first, padding]), axis=1)[:, :width], np.arange(len(asked))
         while len(searching):
             own, rows = beams[searching], np.arange(len(searching))
             place = (own & 1).argmin(axis=1)
-            neighbours = graph[own[rows, place] >> 1 & _NODE_MASK]
+            neighbours = graph.take(own[rows, place] >> 1 & _NODE_MASK, axis=0)
             own[rows, place] |= 1
-            offers = _beam_entries(_scores(points[neighbours], asked[searching]), neighbours)
-            offers[seen[searching[:, None], neighbours]] = _EMPTY_ENTRY
-            seen[searching[:, None], neighbours] = True
+            offers = _beam_entries(_scores(points.take(neighbours, axis=0), asked[searching]), neighbours)
+            cells = searching[:, None] * (len(points) + 1) + 1 + neighbours
+            offers = np.where(seen.take(cells), _EMPTY_ENTRY, offers)
+            seen.put(cells, True)
             beams[searching] = own = np.sort(np.hstack([own, offers]), axis=1)[:, :width]
             searching = searching[np.bitwise_and.reduce(own, axis=1) & 1 == 0]
         yield np.where(beams == _EMPTY_ENTRY, NO_NODE, beams >> 1 & _NODE_MASK)
