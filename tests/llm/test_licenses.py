@@ -43,7 +43,7 @@ def test_each_license_is_listed_once_with_its_passage(spark):
 
 @pytest.mark.parametrize("least_dice", [0.4, 0.8])
 def test_pruning_loses_no_match_of_a_full_comparison(spark, least_dice):
-    chance, words = random.Random(0), ["a" * size for size in range(1, 12)]
+    chance, words = random.Random(0), [*("a" * size for size in range(1, 9)), "é" * 9, "7", "123456789"]
     templates = [Template(f"L{number:02}", "any", " ".join(chance.choices(words, k=number))) for number in range(2, 20)]
 
     def edited(text):
