@@ -24,6 +24,7 @@ from tests.helpers import (
 from tidegate import schemas
 from tidegate.contract import EVENT_CONTRACT, Field
 from tidegate.functions.json_text import json_string
+from tidegate.operators.defects import with_symptoms
 from tidegate.operators.payloads import split_or_parse
 from tidegate.operators.repair import recover_events
 from tidegate.operators.routing import findings, route, staging_rows
@@ -191,3 +192,24 @@ def test_oversized_payloads_are_read_as_strictly_as_the_others(spark):
     tails = ['"a": [1, {"b": [], "id": {}}, [true, -0.5e+3]], "\\u0069d": -5', '"": {"]": null}', '"id": "\\""']
     texts = [damage(f'{payload(12)[:-1]}, "big": #, {rng.choice(tails)}}}') for _ in range(3000)]
     assert_agrees_with_python(spark, texts + [damage('[#, {"a": [{}], "b": 2}, [[]]]') for _ in range(1500)])
+
+
+def test_symptoms_do_not_depend_on_the_spelling_of_a_record(spark):
+    clean = {"id": 7, "event_type": "event_one", "event_ts": "noon", "message": "user_id"}
+    cases = [
+        ({}, 7, set()),
+        ({"note": "user_id", "type": "other"}, 7, set()),
+        ({"user_id": None}, 7, {"extra_user_id"}),
+        ({"id": "7", "message": None, "user_id": 3}, None, {"null_message", "extra_user_id"}),
+        ({"event_ts": None}, 7, set()),
+        ({"event_ts": ABSENT, "event_type": ABSENT}, 7, {"missing_event_ts", "missing_event_type"}),
+        ({"event_type": ABSENT, "type": "event_one"}, 7, {"missing_event_type", "renamed_event_type"}),
+    ]
+    expected = dict.fromkeys(["{", "[7]"], (None, {"not_object"}))
+    for changes, event_id, shown in cases:
+        record = {key: value for key, value in (clean | changes).items() if value is not ABSENT}
+        expected |= dict.fromkeys([json.dumps(record), json.dumps(record, separators=(",", ":"))], (event_id, shown))
+
+    rows = records(with_symptoms(frame(spark, map(envelope, expected))).drop("batch_id", "hashed_json", "loaded_at"))
+    assert {row["data"]: (row["id"], {name for name in row if row[name] is True}) for row in rows} == expected
+    assert all(value is not None for row in rows for name, value in row.items() if name != "id")

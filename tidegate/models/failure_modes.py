@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.literals import array_literal
-from tidegate.operators.payloads import is_object, member, parse_payloads
+from tidegate.operators.defects import with_symptoms
 from tidegate.session import freeze
 
 FEATURES = ("null_share", "no_ts_share", "no_type_share", "user_share")
@@ -16,14 +16,9 @@ FEATURES = ("null_share", "no_ts_share", "no_type_share", "user_share")
 
 def defect_shares(raw: DataFrame) -> DataFrame:
     """Per batch, the shares of its JSON objects with a null message, no time, no type, and a user id."""
-    symptoms = (
-        F.is_variant_null(member("message")),
-        member("event_ts").isNull(),
-        member("event_type").isNull(),
-        member("user_id").isNotNull(),
-    )
+    symptoms = ("null_message", "missing_event_ts", "missing_event_type", "extra_user_id")
     shares = [(F.count_if(symptom) / F.count("*")).alias(name) for name, symptom in zip(FEATURES, symptoms)]
-    return parse_payloads(raw).where(is_object()).groupBy("batch_id").agg(*shares)
+    return with_symptoms(raw).where(~F.col("not_object")).groupBy("batch_id").agg(*shares)
 
 
 def cluster_batches(shares: DataFrame, dominant_above: float = 0.3, tolerance: float = 0.005) -> DataFrame:

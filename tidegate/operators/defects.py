@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.contract import EVENT_CONTRACT
 from tidegate.functions.json_text import json_object
+from tidegate.functions.plain_records import plain_extra_keys
 from tidegate.operators.envelopes import event_members
 from tidegate.operators.groups import as_constants
 from tidegate.operators.numbering import LARGEST_ID
-from tidegate.operators.payloads import is_object, member
+from tidegate.operators.payloads import decoded_field, evaluate_once, is_object, look_up, member, split_or_parse
 from tidegate.operators.sampling import draw, draw_cutoffs
 
 # The defects by the names that load requests use, and the largest value of the user_id that one of them adds.
@@ -39,14 +41,24 @@ def requested_count(text: Column) -> Column:
     )
 
 
-def symptoms() -> dict[str, Column]:
-    """Whether a parsed payload shows each of the defects that can be seen in a single row. Never null."""
-    return {
+def with_symptoms(envelopes: DataFrame) -> DataFrame:
+    """Add the integer ``id``, if there is one, and a flag, never null, for each defect that a single row can show.
+
+    A plain record can show none but an extra key, so only the other rows go to the JSON parser.
+    """
+    pieces = F.col("pieces")
+    has_plain_user_id = F.array_contains(plain_extra_keys(pieces, EVENT_CONTRACT), "user_id")
+    added = {
+        "id": decoded_field(EVENT_CONTRACT, "id"),
+        "not_object": pieces.isNull() & ~is_object(),
         "null_message": F.is_variant_null(member("message")),
         "missing_event_ts": is_object() & member("event_ts").isNull(),
+        "missing_event_type": is_object() & member("event_type").isNull(),
         "renamed_event_type": member("event_type").isNull() & member("type").isNotNull(),
-        "extra_user_id": member("user_id").isNotNull(),
+        "extra_user_id": has_plain_user_id | member("user_id").isNotNull(),
     }
+    found = look_up(split_or_parse(envelopes, EVENT_CONTRACT), ["id"])
+    return evaluate_once(found, **added).select(*envelopes.columns, *added)
 
 
 def serialize_with_defects(events: DataFrame, counts: Mapping[str, Column | int], seed: int) -> DataFrame:

@@ -8,11 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.json_values import as_integer
 from tidegate.jobs.load import Loader, check_defect_counts
-from tidegate.operators.defects import serialize_with_defects, symptoms
+from tidegate.operators.defects import serialize_with_defects, with_symptoms
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import member, parse_payloads, with_field
+from tidegate.operators.payloads import with_field
 from tidegate.operators.sampling import sample_exactly
 from tidegate.plans.period import HIGH_WATER_MARK, NOW, SEED
 from tidegate.schemas import ENVELOPE
@@ -48,16 +47,15 @@ def load_batches_with_defects(spark: SparkSession, folder: str) -> DataFrame:
     loader = Loader(spark, Sandbox(spark).name("raw_events"))
     loader.load_with_defects(requests, records, SEED)
 
-    shows = symptoms()
-    loaded = parse_payloads(loader.table.read()).withColumn("id", as_integer(member("id")))
+    loaded = with_symptoms(loader.table.read())
     measured = loaded.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
         F.min("id").alias("first_id"),
         F.count_distinct("id").alias("distinct_ids"),
-        F.count_if(shows["null_message"]).alias("null_message_rows"),
-        F.count_if(shows["extra_user_id"]).alias("extra_user_id_rows"),
-        F.count_if(shows["missing_event_ts"]).alias("missing_event_ts_rows"),
-        F.count_if(shows["renamed_event_type"]).alias("renamed_rows"),
+        F.count_if("null_message").alias("null_message_rows"),
+        F.count_if("extra_user_id").alias("extra_user_id_rows"),
+        F.count_if("missing_event_ts").alias("missing_event_ts_rows"),
+        F.count_if("renamed_event_type").alias("renamed_rows"),
     )
     verdicts = check_defect_counts(requests).select("batch_id", "accepted")
     counts = [name for name in measured.columns if name != "first_id"]

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.aggregates import sum_where
 from tidegate.functions.instants import parse_instant
-from tidegate.functions.json_values import as_integer
 from tidegate.functions.windows import slot_id, slot_of
-from tidegate.operators.defects import symptoms
+from tidegate.operators.defects import with_symptoms
 from tidegate.operators.numbering import number_rows
-from tidegate.operators.payloads import is_object, member, parse_payloads, with_field
+from tidegate.operators.payloads import with_field
 
 
 def summarize_batches(raw: DataFrame) -> DataFrame:
@@ -30,13 +29,9 @@ def summarize_batches(raw: DataFrame) -> DataFrame:
 
 def count_defects(raw: DataFrame) -> DataFrame:
     """How often each batch shows each known defect. Retry copies are counted apart and add to no defect."""
-    shows = {"not_object": ~is_object(), **symptoms()}
-    distinct_rows = (
-        parse_payloads(raw)
-        .withColumns({"id": as_integer(member("id")), **shows})
-        .groupBy("batch_id", "hashed_json", "id", *shows)
-        .agg(F.count("*").alias("copies"))
-    )
+    shows = ("not_object", "null_message", "missing_event_ts", "renamed_event_type", "extra_user_id")
+    alike = with_symptoms(raw).groupBy("batch_id", "hashed_json", "id", *shows)
+    distinct_rows = alike.agg(F.count("*").alias("copies"))
     return distinct_rows.groupBy("batch_id").agg(
         F.sum("copies").alias("row_count"),
         (F.sum("copies") - F.count("*")).alias("retry_rows"),
@@ -52,11 +47,10 @@ def check_defect_routing(raw: DataFrame, staged: DataFrame, quarantined: DataFra
     staging, those with a repeated id or an extra key included. Rows are compared payload by payload:
     ``missing_rows`` are not where they belong, and ``misplaced_rows`` are where they do not.
     """
-    shows = symptoms()
-    is_faulty = shows["null_message"] | shows["missing_event_ts"] | shows["renamed_event_type"]
+    is_faulty = F.col("null_message") | F.col("missing_event_ts") | F.col("renamed_event_type")
     key = ["batch_id", "hashed_json"]
     sightings = [
-        parse_payloads(raw).select(*key, F.when(is_faulty, "faulty").otherwise("sound").alias("place")),
+        with_symptoms(raw).select(*key, F.when(is_faulty, "faulty").otherwise("sound").alias("place")),
         staged.select(*key, F.lit("staged")),
         quarantined.select(*key, F.lit("quarantined")),
     ]
