@@ -5,11 +5,11 @@ import random
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, labels, prose
-from tidegate.llm.toxic_grammar import Finding
+from tidegate.llm.toxic_grammar import Finding, Word
 from tidegate.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tidegate.llm.transducers import Arc, Transducer
 
-INSULT, RUDE, PILED_ON, THREAT, TARGETED, NEGATED, REPORTED = Finding
+INSULT, RUDE, PILED_ON, THREAT, TARGETED, MENACING, NEGATED, REPORTED, SUSTAINED = Finding
 CLAUSES = {
     "You are an IDIOT.": (1, [INSULT | TARGETED]),
     "What a stupid, worthless moron": (1, [INSULT | PILED_ON]),
@@ -21,9 +21,12 @@ CLAUSES = {
     'The note read "Go away. You idiot" in red.': (0, [INSULT | TARGETED | REPORTED]),
     'An open " quote\nYou idiot': (1, [INSULT | TARGETED]),
     "They said so. You idiot.": (1, [INSULT | TARGETED]),
-    "I will hurt you.": (1, [THREAT | TARGETED]),
-    "Go kill yourself": (1, [THREAT | TARGETED]),
-    "I will never hurt you.": (0, [THREAT | TARGETED | NEGATED]),
+    "I will hurt you.": (1, [THREAT | MENACING]),
+    "Go kill yourself": (1, [THREAT | MENACING]),
+    "I will never hurt you.": (0, [THREAT | MENACING | NEGATED]),
+    "I will hurt you, fool": (1, [RUDE | THREAT | TARGETED | MENACING]),
+    "An idiot.\nFine. A moron. Not a fool.": (1, [INSULT, INSULT | SUSTAINED, RUDE | NEGATED]),
+    "Not an idiot. Take out the trash.": (0, [INSULT | NEGATED, RUDE]),
     "We will kill the process.": (0, [THREAT]),
     "Take out the trash. Thank you.": (0, [RUDE]),
     "Beat the eggs. Idioms are fun.": (0, []),
@@ -83,3 +86,17 @@ def test_a_stem_is_learned_from_several_words_but_not_from_one(spark):
     model = fit_toxicity(documents(spark, texts), known)
     scored = score_toxicity(documents(spark, ["zorgfest", "grumpless", "grumpy"]), model)
     assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1, 1, 0]
+
+
+def test_words_that_offend_only_in_numbers_are_all_learned_and_leave_threats_alone(spark):
+    chance, slurs = random.Random(0), [f"{letter}zx" for letter in "abcdefghijklmnopqrst"]
+
+    def text(number):
+        used = chance.sample(slurs, 10) if number % 5 == 0 else [slurs[number // 25 % 20]] * (number % 25 == 1)
+        return " ".join([prose(number), *(f"{'You' if len(used) == 1 else 'A'} {slur}." for slur in used)])
+
+    known = labels(spark, "toxic", [(number, int(number % 5 == 0)) for number in range(1000)])
+    model = fit_toxicity(documents(spark, map(text, range(1000))), known)
+    assert {model.lexicon.terms.get(slur) for slur in slurs} == {Word.RUDE}
+    unseen = {"An azx.": 0, "An azx. A bzx. A tzx.": 1, "I will hurt you.": 1, "We will kill the process.": 0}
+    assert {row.text: row.predicted for row in score_toxicity(documents(spark, unseen), model).collect()} == unseen

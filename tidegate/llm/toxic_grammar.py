@@ -30,15 +30,17 @@ class Word(IntEnum):
 
 
 class Finding(IntFlag):
-    """What the grammar can find in a clause. Each finding has a weight."""
+    """What can be found in a clause. Each finding has a weight. ``SUSTAINED`` abuse follows other abuse in its text."""
 
     INSULT = auto()
     RUDE = auto()
     PILED_ON = auto()
     THREAT = auto()
     TARGETED = auto()
+    MENACING = auto()
     NEGATED = auto()
     REPORTED = auto()
+    SUSTAINED = auto()
 
 
 # Added to a word's class where the clause attacks.
@@ -54,7 +56,7 @@ def clause_machine() -> Machine:
     cascade = [
         Transducer(0, _insult),
         Transducer((0, False, False), _threat),
-        Transducer((False, False), _target),
+        Transducer((False, 0), _target),
         Transducer((0, _NO_ATTACK), _negation),
         Transducer((False, False, _NO_ATTACK), _reported_speech),
     ]
@@ -85,12 +87,17 @@ def _threat(state: tuple[int, bool, bool], symbol: int) -> Arc:
     return Arc((_countdown(intent, symbol, Word.INTENT), symbol == Word.VIOLENCE, found), symbol)
 
 
-def _target(state: tuple[bool, bool], symbol: int) -> Arc:
-    """An attack is targeted if its clause addresses someone."""
-    addressed, attacked = state
+def _target(state: tuple[bool, int], symbol: int) -> Arc:
+    """In a clause that addresses someone, abuse is targeted and a threat is menacing.
+
+    The two have their own weights, so labels that hold only abuse cannot make threats look harmless.
+    """
+    addressed, found = state
     if _ends_clause(symbol):
-        return Arc((False, False), symbol, Finding.TARGETED * (addressed and attacked))
-    return Arc((addressed or symbol % _ATTACK == Word.TARGET, attacked or symbol >= _ATTACK), symbol)
+        return Arc((False, 0), symbol, found * addressed)
+    if symbol >= _ATTACK:
+        found |= Finding.TARGETED if symbol - _ATTACK in (Word.INSULT, Word.RUDE) else Finding.MENACING
+    return Arc((addressed or symbol % _ATTACK == Word.TARGET, int(found)), symbol)
 
 
 def _negation(state: tuple[int, int], symbol: int) -> Arc:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm import characters
-from tidegate.llm.arrays import owners_of, runs
+from tidegate.llm.arrays import offsets_of, owners_of, runs
+from tidegate.llm.shingles import shingle_sets, word_hashes
 from tidegate.llm.texts import Texts
 from tidegate.llm.toxic_grammar import Word
 
@@ -59,8 +60,10 @@ _FEWEST_TOXIC_USES = 3
 _LEAST_TOXIC_SHARE = 0.5
 # A term is learned from this chance of making a document toxic by itself.
 _LEAST_CHANCE = 0.15
-# It is an insult from these odds that a document with it is toxic, and merely rude below.
+# Below these odds that a document with it is toxic, it is merely rude.
 _INSULT_ODDS = 6
+# Copies and most near copies of a text share the lowest hash of their runs of so many words.
+_ORIGIN_WORDS = 5
 _UPDATES = 300
 
 
@@ -116,11 +119,35 @@ class Lexicon:
         return kinds[np.asarray(places.fill_null(-1))][tokens.codes]
 
 
+class _Uses(NamedTuple):
+    """Which ``docs``, numbered from 0, have which of ``term_count`` ``terms``. Copies share their ``origins``."""
+
+    docs: np.ndarray
+    origins: np.ndarray
+    terms: np.ndarray
+    term_count: int
+
+    def independent_texts(self) -> np.ndarray:
+        """The effective number of origins of each term: all if they are equally common, near 1 if one has most uses."""
+        (terms, _), copies = np.unique([self.terms, self.origins], axis=1, return_counts=True)
+        uses, squares = (np.bincount(terms, copies**power, self.term_count) for power in (1, 2))
+        return uses**2 / np.maximum(squares, 1)
+
+    def alone_among(self, chosen: np.ndarray) -> np.ndarray:
+        """For each term, the number of documents in which it is the only one of the ``chosen``."""
+        docs, terms = self.docs[chosen[self.terms]], self.terms[chosen[self.terms]]
+        return np.bincount(terms[np.bincount(docs)[docs] == 1], minlength=self.term_count)
+
+
 def learn_lexicon(examples: DataFrame, start: Mapping[str, Word]) -> Lexicon:
     """Add the terms that explain the toxic ``examples``, and drop the abuse of ``start`` that clean ones refute.
 
     In a noisy-or model, each term has a chance of making a document toxic. A term that only accompanies real insults,
-    as all words of a much copied toxic text do, is explained away by them and gets none.
+    as all words of a much copied toxic text do, is explained away by them and gets none. Insults that come in numbers
+    explain each other away too, so a term is also learned if its evidence stands when copies count about once.
+
+    A new term is an insult only if it has been seen to make a text toxic on its own. Otherwise it is merely rude, and
+    the weights decide how much of that a toxic text takes.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     seeds = sorted(term for term, kind in start.items() if kind in ABUSE)
@@ -131,21 +158,27 @@ def learn_lexicon(examples: DataFrame, start: Mapping[str, Word]) -> Lexicon:
     terms = np.array([term for term in sorted(counted) if start.get(term, Word.INSULT) in ABUSE], object)
     toxic, clean = (np.array([counts.get(term, 0) for term in terms]) for counts in (counted, in_clean))
 
-    evidence = _evidence(toxic, clean, (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2))
+    base_rate = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
+    evidence = _evidence(toxic, clean, base_rate)
     evidence[_longer_term_uses(terms, toxic) > _MOST_SHARE_OF_STEM * toxic] = 0
     # The more terms are tried, the more evidence the luckiest harmless one has.
-    significant = np.count_nonzero(evidence >= np.log(len(terms) + 100))
+    enough = np.log(len(terms) + 100)
+    significant = np.count_nonzero(evidence >= enough)
     weighed = np.argsort(-evidence, kind="stable")[: min(significant, _MOST_WEIGHED_TERMS)]
-    chances = _noisy_or(*_term_uses(examples.where("label = 1"), terms[weighed].tolist()), clean[weighed], sizes)
     refuted = set(terms[clean >= toxic + _FEWEST_TOXIC_USES])
-    learned = {term: kind for term, kind in start.items() if term not in refuted}
-    for term, chance, toxic_uses, clean_uses in zip(terms[weighed], chances, toxic[weighed], clean[weighed]):
-        is_insult = toxic_uses >= _INSULT_ODDS * (clean_uses + 1)
-        # Neither a built-in word nor a stem of several words is an accident of one copied text.
-        is_vouched_for = is_insult and not clean_uses and (term in start or term.endswith("*"))
-        if chance >= _LEAST_CHANCE or is_vouched_for:
-            learned[term] = Word.INSULT if is_insult else start.get(term, Word.RUDE)
-    return Lexicon(learned)
+    terms, toxic, clean = terms[weighed], toxic[weighed], clean[weighed]
+
+    uses = _term_uses(examples.where("label = 1"), terms.tolist())
+    has_odds = toxic >= _INSULT_ODDS * (clean + 1)
+    # Neither a built-in word nor a stem of several words is an accident of one copied text.
+    is_vouched_for = has_odds & (clean == 0) & np.array([term in start or term.endswith("*") for term in terms], bool)
+    is_widespread = _evidence(uses.independent_texts(), clean, base_rate) >= enough
+    is_learned = is_vouched_for | is_widespread | (_noisy_or(uses.docs, uses.terms, clean, sizes) >= _LEAST_CHANCE)
+    is_insult = is_vouched_for | has_odds & (uses.alone_among(is_learned) >= clean + _FEWEST_TOXIC_USES)
+
+    kept = {term: kind for term, kind in start.items() if term not in refuted}
+    rude = {term: start.get(term, Word.RUDE) for term in terms[is_learned]}
+    return Lexicon(kept | rude | dict.fromkeys(terms[is_insult], Word.INSULT))
 
 
 def _as_dict(counts: DataFrame) -> dict[str, int]:
@@ -167,17 +200,21 @@ def _count_terms(examples: DataFrame, wanted: list[str] | None) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("count").alias("count"))
 
 
-def _term_uses(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of an example, numbered from 0, and the place of a term that it has."""
+def _term_uses(examples: DataFrame, terms: list[str]) -> _Uses:
+    """Each pair of an example and the place of a term that it has."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places = Tokens.of(Texts.of(batch["text"])).uses(pa.array(terms, pa.string()))
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "place": places})
+            texts = Texts.of(batch["text"])
+            rows, places = Tokens.of(texts).uses(pa.array(terms, pa.string()))
+            shingles, sizes = shingle_sets(*word_hashes(texts), _ORIGIN_WORDS)
+            origins = np.append(shingles.view(np.int64), 0)[offsets_of(sizes)[rows]]
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "origin": origins, "place": places})
 
-    uses = examples.mapInArrow(find, "doc_id long, place long").toArrow()
+    uses = examples.mapInArrow(find, "doc_id long, origin long, place long").toArrow()
     uses = uses.sort_by([("doc_id", "ascending"), ("place", "ascending")])
-    return owners_of(runs(uses["doc_id"].to_numpy())[1]), uses["place"].to_numpy()
+    doc_ids, origins, places = (column.to_numpy() for column in uses.columns)
+    return _Uses(owners_of(runs(doc_ids)[1]), origins, places, len(terms))
 
 
 def _longer_term_uses(terms: np.ndarray, uses: np.ndarray) -> np.ndarray:

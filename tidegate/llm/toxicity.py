@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import nest, offsets_of, owners_of, ranges, runs
+from tidegate.llm.arrays import nest, offsets_of, owners_of, places_in_runs, ranges, runs
 from tidegate.llm.examples import labelled_examples
 from tidegate.llm.runtime import Scratch, prepare
 from tidegate.llm.texts import Texts, clean_text, map_texts
@@ -30,8 +30,10 @@ BUILT_IN_WEIGHTS = {
     Finding.PILED_ON: 1.5,
     Finding.THREAT: -1.0,
     Finding.TARGETED: 2.5,
+    Finding.MENACING: 2.5,
     Finding.NEGATED: -6.0,
     Finding.REPORTED: -5.0,
+    Finding.SUSTAINED: 0.0,
 }
 THRESHOLD = 0.5
 _PRIOR_VARIANCE = 9.0
@@ -54,8 +56,9 @@ class ToxicityModel:
     def _judge(self, texts: Texts) -> pa.Array:
         tokens = Tokens.of(texts)
         starts, ends, findings = _match_clauses(self.lexicon.classify(tokens))
-        odds = _named_weights(findings) @ np.array([self.weights[finding] for finding in Finding])
         owners = np.searchsorted(offsets_of(tokens.counts), ends, "right") - 1
+        findings[_sustained(findings, owners)] |= Finding.SUSTAINED
+        odds = _named_weights(findings) @ np.array([self.weights[finding] for finding in Finding])
         hazards = np.logaddexp(0, self.background) + np.bincount(owners, np.logaddexp(0, odds), len(texts))
         words = nest(tokens.distinct.take(tokens.codes[ranges(starts, ends - starts)]), ends - starts)
         clauses = pa.StructArray.from_arrays(
@@ -117,6 +120,13 @@ def _match_clauses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return clause_starts[np.searchsorted(clause_starts, read[places], "right") - 1], read[places], findings
 
 
+def _sustained(findings: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places of the abusive clauses after the first of their text. Negated and reported ones are no abuse."""
+    is_excused = findings & (Finding.NEGATED | Finding.REPORTED) > 0
+    abusive = np.flatnonzero((findings & (Finding.INSULT | Finding.RUDE) > 0) & ~is_excused)
+    return abusive[places_in_runs(owners[abusive]) > 0]
+
+
 def _named_weights(findings: np.ndarray) -> np.ndarray:
     return (findings[:, None] & np.array(list(Finding)) > 0).astype(float)
 
