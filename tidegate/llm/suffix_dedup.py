@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import flatten, from_parcel, mix, nest, offsets_of, owners_of, portions, runs, to_parcel
-from tidegate.llm.characters import is_continuation
+from tidegate.functions.binding import let
+from tidegate.llm.arrays import from_parcel, mix, portions, runs, to_parcel
 from tidegate.llm.corpus import measure
 from tidegate.llm.runtime import Scratch, prepare, task_count, unused_name
 from tidegate.llm.suffixes import LEAD_BYTES, LEAD_TYPE, PLACE, Records, Windows
@@ -249,20 +249,34 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def _cut(content: Column, starts: Column, ends: Column, whole_characters: bool) -> Column:
-    @F.arrow_udf(f"removed {_SPANS}, kept binary")
-    def cut(content: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        texts, (starts, counts), (ends, _) = Texts.of(content), flatten(starts), flatten(ends)
-        origins = texts.offsets[owners_of(counts)]
-        starts, ends = starts + origins, ends + origins
-        if whole_characters:
-            within = np.append(is_continuation(texts.data), False)
-            within[texts.offsets] = False
-            for _ in range(3):
-                starts, ends = starts + within[starts], ends - within[ends]
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
-        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        kept = Texts(texts.data[stays], texts.offsets - offsets_of(ends - starts)[offsets_of(counts)])
-        removed = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        return pa.StructArray.from_arrays([nest(removed, counts), kept.to_arrow()], ["removed", "kept"])
-
-    return cut(content, starts, ends)
+    """``removed`` and ``kept``, by built-in functions: for Python, an executor would queue and copy each whole text."""
+
+    def spans_in(data: Column) -> Column:
+        def span(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_bound(data, start, 1), _character_bound(data, end, -1)
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        spans = F.filter(F.zip_with(starts, ends, span), lambda one: one.start < one.end)
+        return F.coalesce(spans, F.array().cast(_SPANS))
+
+    def without(data: Column, removed: Column) -> Column:
+        # Only strings can be joined in one pass. The casts leave their bytes as they are, valid UTF-8 or not.
+        def stretch(start: Column, end: Column) -> Column:
+            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+        first, last = F.lit(0).cast("long"), F.length(data).cast("long")
+        stretches = F.zip_with(F.array_prepend(removed.end, first), F.array_append(removed.start, last), stretch)
+        return F.struct(removed.alias("removed"), F.array_join(stretches, "").cast("binary").alias("kept"))
+
+    return let(F.coalesce(content, F.lit(b"")), lambda data: let(spans_in(data), partial(without, data)))
+
+
+def _character_bound(data: Column, place: Column, direction: int) -> Column:
+    """The nearest place in that direction at which no character of the UTF-8 ``data`` is split."""
+
+    def if_bound(at: Column) -> Column:
+        continues = F.substring(data, (at + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        return F.when((at <= 0) | ~continues, at)
+
+    return F.coalesce(*(if_bound(place + direction * step) for step in range(3)), place + direction * 3)
