@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.session import set_defaults, shared_folder, ship_library, tune
 from tidegate.storage import StoragePath
 
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # A Python worker needs a multiple of its batch, outside the executor's heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,6 +31,17 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
 
 
+def releasing_memory(task: BatchTask) -> BatchTask:
+    """A ``mapInArrow`` task that hands its freed memory back when it ends. An idle Python worker would keep it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` does not have."""
     taken = {column.lower() for column in rows.columns}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidegate.functions.binding import let
 from tidegate.llm.arrays import from_parcel, mix, portions, runs, to_parcel
 from tidegate.llm.corpus import measure
-from tidegate.llm.runtime import Scratch, prepare, task_count, unused_name
+from tidegate.llm.runtime import Scratch, prepare, releasing_memory, task_count, unused_name
 from tidegate.llm.suffixes import LEAD_BYTES, LEAD_TYPE, PLACE, Records, Windows
 from tidegate.llm.texts import Texts
 from tidegate.operators.groups import attach
@@ -161,6 +161,7 @@ def _search_wave(corpus: DataFrame, windows: Windows, splitters: DataFrame, wave
     own = _Splitters(leads, bordering["first"].to_numpy(), bordering["last"].to_numpy())
     shared = corpus.sparkSession.sparkContext.broadcast(own)
 
+    @releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, targets, count = [], [], 0
         for records in _records(windows, batches):
@@ -179,6 +180,7 @@ def _search_wave(corpus: DataFrame, windows: Windows, splitters: DataFrame, wave
         if count:
             yield _parcels(Records.concatenate(held), np.concatenate(targets))
 
+    @releasing_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [_unpack(row["places"], row["contexts"]) for batch in batches for row in batch.to_pylist()]:
             records = Records.concatenate(parts)
