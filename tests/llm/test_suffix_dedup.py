@@ -71,6 +71,16 @@ def test_hot_passages_are_compared_across_buckets_and_waves(spark):
     assert_equals_brute_force(spark, [*rows, *patchwork(1, "abc", 30)], bucket_size=100, waves=3)
 
 
+def test_a_new_window_between_repeated_ones_is_compared_across_buckets(spark):
+    # Rows made up for the test. Every bucket has both ends of a joined row early, but its middle is new.
+    chance, core = random.Random(0), " is the state of the switches, then "
+    sides = ["".join(chance.choices("0123456789", k=14)) for _ in range(20)]
+    ends = [text for side in sides for text in (side + core, core + side)] * 60
+    joined = [left + core + right for left in sides for right in sides]
+    middles = [text[7:57] for text in joined]
+    assert_equals_brute_force(spark, list(enumerate([*ends, *joined, *middles])), bucket_size=1200)
+
+
 def test_a_hot_lead_is_spread_over_many_buckets(spark):
     texts = ["z" * 2000 if number % 3 == 0 else prose(number, 300) for number in range(60)]
     corpus = documents(spark, texts, variant=0).withColumn("text", F.col("text").cast("binary"))

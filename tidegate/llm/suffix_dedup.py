@@ -208,12 +208,12 @@ def _unpack(places: bytes, contexts: bytes) -> Records:
 
 
 def _search_bucket(records: Records, windows: Windows, splitters: _Splitters) -> Iterator[pa.RecordBatch]:
-    before, after = windows.repeated_parts(records)
+    before, after, repeated_windows = windows.repeated_parts(records)
     repeated = np.flatnonzero(after)
     yield _findings(records.places[repeated], before[repeated], after[repeated], pa.nulls(len(repeated), pa.binary()))
 
-    # A record that is removed whole adds nothing: each of its windows is also in an earlier record of this bucket.
-    unsettled = (before < records.places["before"]) | (after < records.places["after"])
+    # A record adds nothing only if this bucket has each of its windows earlier. Losing all its bytes is not enough.
+    unsettled = repeated_windows < windows.counts(records)
     on_boundary = records.take(unsettled & (splitters.locate(windows.leads(records))[1] > 1))
     for part in map(on_boundary.take, portions(windows.counts(on_boundary), _ROWS_PER_FLUSH)):
         rows, shifts = windows.unfold(part)

@@ -106,10 +106,11 @@ class Windows:
         """The bytes of windows given as :meth:`unfold` does."""
         return sliding_window_view(records.contexts, self.length, axis=1)[rows, self.reach - shifts]
 
-    def repeated_parts(self, records: Records) -> tuple[np.ndarray, np.ndarray]:
+    def repeated_parts(self, records: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many bytes before and after each anchor lie in windows that a record of a smaller ``doc_id`` has too.
 
         All windows of a record hold its anchor, so the repeated ones form one span. Without any, both numbers are 0.
+        The third number counts the repeated windows: a span may also cover new ones that lie between them.
         """
         places = records.places
         suffixes = as_words(records.contexts[:, self.reach :])
@@ -121,12 +122,11 @@ class Windows:
 
         # Copies of a record are settled by the sort. Different records share a window only if they agree far enough.
         overlapping = self._may_overlap(records, order[starts], suffixes)
-        before, after = np.zeros((2, len(starts)), int)
-        before[overlapping], after[overlapping] = self._compare_windows(
-            records.take(order[starts[overlapping]]), first_docs[overlapping]
-        )
+        parts = np.zeros((3, len(starts)), int)
+        parts[:, overlapping] = self._compare_windows(records.take(order[starts[overlapping]]), first_docs[overlapping])
         is_copy = places["doc_id"] > first_docs[kind]
-        return np.where(is_copy, places["before"], before[kind]), np.where(is_copy, places["after"], after[kind])
+        wholes = places["before"], places["after"], self.counts(records)
+        return tuple(np.where(is_copy, whole, part[kind]) for whole, part in zip(wholes, parts))
 
     def _may_overlap(self, records: Records, ordered: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """Which of the sorted, distinct records match others for a window's length, forwards and backwards together."""
@@ -138,9 +138,9 @@ class Windows:
         backwards = longest_shared_prefixes(mirrored[order]) - LEAD_BYTES
         return same_lead[order][forwards[same_lead[order]] + backwards >= self.length]
 
-    def _compare_windows(self, records: Records, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _compare_windows(self, records: Records, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sort the single windows. Equal ones have equal shifts, so a few shifts are taken at a time."""
-        before, after = np.zeros((2, len(doc_ids)), int)
+        before, after, count = np.zeros((3, len(doc_ids)), int)
         every_shift = np.arange(self.reach + 1)[:, None]
         present = (every_shift <= records.places["before"]) & (every_shift >= self.length - records.places["after"])
         for some in portions(present.sum(axis=1), _WINDOWS_PER_SORT):
@@ -151,7 +151,8 @@ class Windows:
             repeated = order[docs > np.repeat(np.minimum.reduceat(docs, starts), np.diff(starts, append=len(docs)))]
             np.maximum.at(before, rows[repeated], shifts[repeated])
             np.maximum.at(after, rows[repeated], self.length - shifts[repeated])
-        return before, after
+            count += np.bincount(rows[repeated], minlength=len(count))
+        return before, after, count
 
     def _backwards(self, records: Records) -> np.ndarray:
         return as_words(records.contexts[:, self.reach - 1 :: -1])
