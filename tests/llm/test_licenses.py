@@ -1,11 +1,13 @@
 import random
+import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
 from tidegate.llm.license_templates import TEMPLATES, Template
+from tidegate.llm.license_texts import FULL_TEXTS
 from tidegate.llm.licenses import scan_licenses
 
 
@@ -33,6 +35,46 @@ def test_notices_are_found_within_other_text(spark):
     assert [row.license for row in scanned(spark, cases)] == list(cases.values())
 
 
+def longest_wording(identifier):
+    return max((template.text for template in TEMPLATES if template.license == identifier), key=len)
+
+
+def test_a_license_of_several_paragraphs_is_found_above_a_longer_body(spark):
+    two, three = (re.sub(r"(?=\d\. )", "\n\n", longest_wording(f"BSD-{count}-Clause")) for count in (2, 3))
+    # The company is made up for the test.
+    named = three.replace("the copyright holder", "Example Widgets")
+    found = scanned(spark, [f"{two}\n\n{prose(1, 900)}", f"{prose(2)}{two}{prose(3, 900)}", f"{named}{prose(4, 900)}"])
+    assert [[match.license for match in row.matches] for row in found] == [["BSD-2-Clause"]] * 2 + [["BSD-3-Clause"]]
+    assert [(row.dice, row.matches[0].passage.strip()) for row in found[:2]] == [(1, two.strip())] * 2
+
+
+def test_whole_wordings_are_found_within_other_text(spark):
+    found = scanned(spark, [f"{prose(1, 4000)}\n{text}\n{prose(2)}" for text in FULL_TEXTS.values()])
+    assert [(row.license, row.dice) for row in found] == [(identifier, 1) for identifier in FULL_TEXTS]
+    [both] = scanned(spark, [FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["CC0-1.0"]])
+    assert {"CC0-1.0", "LGPL-3.0"} == {match.license for match in both.matches if match.dice == 1}
+
+
+def test_runs_of_lines_equal_brute_force(spark):
+    chance, words = random.Random(0), ["a" * size for size in range(1, 8)]
+    wording = chance.choices(words, k=25)
+
+    def best(text):
+        lines, wanted = text.split("\n"), set(pairwise(wording))
+        runs = (set(pairwise(" ".join(lines[slice(*ends)]).split())) for ends in combinations(range(len(lines) + 1), 2))
+        dice = max(2 * len(run & wanted) / (len(run) + len(wanted)) for run in runs)
+        return dice if dice >= 0.8 else None
+
+    def scattered():
+        kept = [word for word in wording if chance.random() < 0.9]
+        around = [*chance.choices(words, k=chance.randrange(30)), *kept, *chance.choices(words, k=chance.randrange(30))]
+        return "".join(word + chance.choice([" ", " ", " ", "\n", "\n\n"]) for word in around)
+
+    texts = [scattered() for _ in range(150)]
+    found = scanned(spark, texts, [Template("L", "any", " ".join(wording))])
+    assert [row.dice for row in found] == list(map(best, texts))
+
+
 def test_each_license_is_listed_once_with_its_passage(spark):
     [row] = scanned(spark, ["Released under the MIT License\nAll rights reserved\nLicensed under the MIT License now"])
     assert [(match.family, match.passage) for match in row.matches] == [

@@ -1,9 +1,11 @@
-"""The wording of common licences: their public notices and key paragraphs, and the usual one-line ways to name them."""
+"""The wording of common licences: whole texts, notices and key paragraphs, and the usual one-line ways to name them."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+from tidegate.llm.license_texts import FULL_TEXTS
+
 
 class Template(NamedTuple):
     """One wording of a licence, under its SPDX identifier and its family of obligations."""
@@ -116,8 +118,24 @@ _MPL_NOTICE = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
     distributed with this file, You can obtain one at
 """
+_EPL_NOTICE = """
+    This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0,
+    which is available at
+"""
+_AGPL_PREAMBLE = """
+    The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,
+    specifically designed to ensure cooperation with the community in the case of network server software.
+"""
+# The Creative Commons licences share most of their text. This paragraph opens each of them and tells them apart.
+_CC_ACCEPTANCE = """
+    By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of
+    this Creative Commons {} 4.0 International Public License ("Public License"). To the extent this Public License may
+    be interpreted as a contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms
+    and conditions, and the Licensor grants You such rights in consideration of benefits the Licensor receives from
+    making the Licensed Material available under these terms and conditions.
+"""
 _WORDINGS = {
-    "AGPL-3.0": [_GNU_NOTICE.format("Affero General", 3)],
+    "AGPL-3.0": [_GNU_NOTICE.format("Affero General", 3), _AGPL_PREAMBLE],
     "Apache-2.0": [_APACHE_GRANT, _APACHE_GRANT + _APACHE_DISCLAIMER],
     "BSD-2-Clause": [_BSD_CONDITIONS, _BSD_CONDITIONS + _BSD_DISCLAIMER],
     "BSD-3-Clause": [
@@ -125,6 +143,13 @@ _WORDINGS = {
         _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT,
         _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
     ],
+    "CC-BY-4.0": [_CC_ACCEPTANCE.format("Attribution")],
+    "CC-BY-NC-4.0": [_CC_ACCEPTANCE.format("Attribution-NonCommercial")],
+    "CC-BY-NC-ND-4.0": [_CC_ACCEPTANCE.format("Attribution-NonCommercial-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": [_CC_ACCEPTANCE.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-ND-4.0": [_CC_ACCEPTANCE.format("Attribution-NoDerivatives")],
+    "CC-BY-SA-4.0": [_CC_ACCEPTANCE.format("Attribution-ShareAlike")],
+    "EPL-2.0": [_EPL_NOTICE],
     "GPL-2.0": [_GNU_NOTICE.format("General", 2)],
     "GPL-3.0": [_GNU_NOTICE.format("General", 3)],
     "ISC": [_ISC_GRANT],
@@ -142,6 +167,7 @@ TEMPLATES = tuple(
     for text in (
         *(f"{opening} {name}" for opening in _OPENINGS for name in names),
         *_WORDINGS.get(identifier, []),
+        *([FULL_TEXTS[identifier]] if identifier in FULL_TEXTS else []),
         f"SPDX-License-Identifier: {identifier}",
     )
 )

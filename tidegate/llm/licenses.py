@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.binding import let
-from tidegate.functions.literals import array_literal, literal_rows
+from tidegate.functions.literals import array_literal, literal_rows, sql_text
 from tidegate.llm.license_templates import TEMPLATES, Template
+from tidegate.llm.line_runs import matching_runs
 
 _WORD = r"\p{L}+|\p{N}+"
 # What differs between copies of one licence: addresses, and the ways to write a version number.
@@ -40,6 +41,9 @@ def scan_licenses(
     templates whose size allows that are compared. ``matches`` has each licence once, with its best passage, best first;
     ties go to the longer template, and then to the identifier that sorts first.
 
+    Every run of adjacent lines, across blank ones too, is a passage as well. Of matching runs that overlap, the one
+    with the longest template counts, and of those the best: the first two clauses of BSD-3-Clause are not BSD-2-Clause.
+
     A null or empty text has no matches. Every row is scanned on its own, so repeated rows stay repeated.
     """
     if not 0 < least_dice <= 1:
@@ -47,20 +51,26 @@ def scan_licenses(
     described = _describe(docs.sparkSession, templates, least_dice)
     known = array_literal(described, _TEMPLATE)
     vocabulary = sorted({bigram for template in described for bigram in template["bigrams"]})
+    # As SQL, the thousands of bigrams reach the JVM in one call.
+    is_familiar = F.expr(f"bigram -> bigram IN ({', '.join(map(sql_text, vocabulary)) or 'NULL'})")
     marker = _pattern_for({bigram for template in described for bigram in _markers(template)})
 
     def has_marker(passage: Column) -> Column:
         return F.concat(F.lit(" "), F.lower(passage)).rlike(marker)
 
+    def familiar(bigrams: Column) -> Column:
+        return F.call_function("filter", bigrams, is_familiar)
+
     def nearest(bigrams: Column) -> Column:
-        familiar = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        return let(familiar, lambda own: _nearest(own, F.size(bigrams), known, least_dice))
+        return let(familiar(bigrams), lambda own: _nearest(own, F.size(bigrams), known, least_dice))
 
     def match(passage: Column) -> Column:
         found = let(let(_words(passage), _bigrams), nearest)
         return let(found, lambda template: template.withField("passage", passage))
 
-    compared = F.transform(F.filter(_passages(F.col(text)), has_marker), match)
+    possible = let(familiar(let(_words(F.col(text)), _bigrams)), lambda own: _possible(own, known))
+    passages = F.array_union(_passages(F.col(text)), let(possible, lambda some: _runs(F.col(text), some, least_dice)))
+    compared = F.transform(F.filter(passages, has_marker), match)
     near = let(F.array_sort(F.filter(compared, lambda found: found.dice >= least_dice)), _best_per_license)
     matches = F.when(has_marker(F.col(text)), near).otherwise(array_literal([], _MATCH))
     best = F.get("matches", 0)
@@ -72,6 +82,31 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *parts))
 
 
+def _possible(familiar: Column, templates: Column) -> Column:
+    """The templates with which a whole text shares enough bigrams for a part of it to match."""
+
+    def shares_enough(template: Column) -> Column:
+        shared = F.size(F.array_intersect(template.bigrams, familiar))
+        return (F.size(familiar) >= template.fewest) & (shared >= template.fewest)
+
+    return F.filter(templates, shares_enough)
+
+
+def _runs(text: Column, templates: Column, least_dice: float) -> Column:
+    """The runs of adjacent lines that match one of the templates, as they stand in the text."""
+
+    def described(line: Column, index: Column) -> Column:
+        number = (index + 1).alias("number")
+        return let(_words(line), lambda words: F.struct(number, words.alias("words"), _bigrams(words).alias("bigrams")))
+
+    def runs_of(lines: Column) -> Column:
+        worded = F.filter(F.transform(lines, described), lambda line: F.size(line.words) > 0)
+        runs = let(worded, lambda own: matching_runs(own, templates, least_dice))
+        return F.transform(runs, lambda run: F.array_join(F.slice(lines, run.first, run.last - run.first + 1), "\n"))
+
+    return F.when(F.size(templates) > 0, let(F.split(text, r"\n"), runs_of)).otherwise(array_literal([], "string"))
+
+
 def _words(text: Column) -> Column:
     plain = F.replace(F.regexp_replace(F.lower(text), _NOISE, " "), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(plain, F.lit(_WORD), 0)
