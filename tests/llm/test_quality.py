@@ -53,6 +53,30 @@ def test_the_threshold_is_an_exact_quantile_that_splits_no_tie(spark):
     assert [quality.quantile_threshold(ranked, share) for share in shares] == [0.5, -4, -2, 0.5, 3.5, 9]
 
 
+def test_the_corpus_decides_the_fate_of_a_doubtful_document(spark):
+    # Texts corrupted for the test: the more signs one has, the more often it is labelled poor.
+    grades = [prose(0, 80) + " #" * 4 * grade for grade in range(11)]
+    rows = [(text, int(copy % 10 >= grade)) for grade, text in enumerate(grades) for copy in range(40)]
+    known = labels(spark, "quality", [(number, label) for number, (_, label) in enumerate(rows)])
+    ranker = quality.fit_on_labels(documents(spark, [text for text, _ in rows]), known)
+    poor, good = ([text for text, label in rows if label == wanted] for wanted in (0, 1))
+    assert quality.keep_strong(documents(spark, good), ranker).count() == len(good)
+    kept = {row.text for row in quality.keep_strong(documents(spark, good + poor * 4), ranker).collect()}
+    assert grades[0] in kept and grades[5] not in kept
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 0.6])
+def test_the_level_is_the_share_of_poor_documents_wherever_strength_0_lies(share):
+    chance = np.random.default_rng(0)
+    is_good = chance.random(20_000) < 0.75
+    sample, corpus = (chance.normal(np.where(good, 1, -1)) for good in (is_good, np.arange(20_000) >= share * 20_000))
+    levels = {
+        quality._calibrate(sample + shift, is_good).poor_count(corpus + shift, np.ones(20_000)) / 20_000
+        for shift in (-3, 0, 3)
+    }
+    assert list(levels) == [pytest.approx(share, abs=0.01)]
+
+
 def test_preferences_alone_teach_an_order(spark):
     docs = documents(spark, [prose(number, 80) + " #" * number for number in range(60)])
     pairs = [(better, worse) for better in range(0, 60, 2) for worse in range(better + 2, 60, 2)]

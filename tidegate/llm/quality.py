@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,27 @@ _RIDGE = 3.0
 _LEAST_SPREAD = 0.05
 _NEWTON_STEPS, _CONVERGED = 50, 1e-4
 _PAIRS_AT_A_TIME = 8_192
+# Only keeps the slope finite where strengths separate the labels without error.
+_CALIBRATION_RIDGE = 1e-6
+_BISECTIONS = 50
+
+
+class Calibration(NamedTuple):
+    """A strength is ``exp(slope * strength + intercept)`` times as likely in a good document as in a poor one."""
+
+    slope: float
+    intercept: float
+
+    def poor_count(self, strengths: np.ndarray, counts: np.ndarray) -> int:
+        """The number of poor documents in the mixture of poor and good ones that explains a histogram best."""
+        evidence = self.slope * strengths + self.intercept
+        low, high = 0.0, 1.0
+        for _ in range(_BISECTIONS):
+            share = (low + high) / 2
+            expected = counts @ _logistic(math.log(share / (1 - share)) - evidence)
+            # One more good document is assumed, so that strengths which tell nothing reject nothing.
+            low, high = (share, high) if expected > share * (counts.sum() + 1) else (low, share)
+        return round(expected)
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,11 +57,13 @@ class Ranker:
     """The model. Strength 0 best separates the labels that it was fitted on; without labels, it is the sample's mean.
 
     A feature counts only within the range ``seen`` in the sample, so that no text is condemned for its length alone.
+    Only labels of both kinds give a ``calibration``.
     """
 
     weights: np.ndarray
     bias: float
     seen: tuple[np.ndarray, np.ndarray]
+    calibration: Calibration | None = None
 
     def add_strength(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``strength``, from the text alone. Equal texts tie, and a null text is as strong as an empty one."""
@@ -88,20 +112,29 @@ def fit_on_labels(
         return Ranker(np.zeros(len(FEATURE_NAMES)), 0.0, _range_of(features))
     chance = np.random.default_rng(0)
     weights = _fit_weights(features, *(chance.choice(np.flatnonzero(side), pair_count) for side in (is_good, ~is_good)))
-    return Ranker(weights, -_break_even(features @ weights, is_good), _range_of(features))
+    bias = -_break_even(features @ weights, is_good)
+    return Ranker(weights, bias, _range_of(features), _calibrate(features @ weights + bias, is_good))
 
 
-def quantile_threshold(ranked: DataFrame, reject_share: float | None = None) -> float:
+def quantile_threshold(
+    ranked: DataFrame, reject_share: float | None = None, calibration: Calibration | None = None
+) -> float:
     """The strength below which the weakest ``reject_share`` of all documents lie; fewer, if that would split a tie.
 
-    By default the share is estimated from the corpus itself, as that of documents weaker than 0. A fixed share would
-    reject good documents of a clean corpus. The threshold lies midway between the two documents that it separates.
+    A fixed share would reject good documents of a clean corpus. Without one, the ranker's ``calibration`` estimates it
+    from all strengths: a doubtful document stays in a clean corpus and goes in a poor one. With neither, this is the
+    fixed cut at strength 0. The threshold lies midway between the two documents that it separates.
     """
     histogram = ranked.groupBy("strength").count().toArrow().sort_by("strength")
     strengths, counts = histogram["strength"].to_numpy(), histogram["count"].to_numpy()
     if not len(counts):
         return 0.0
-    weakest = counts[strengths < 0].sum() if reject_share is None else round(reject_share * counts.sum(), 6)
+    if reject_share is not None:
+        weakest = round(reject_share * counts.sum(), 6)
+    elif calibration is not None:
+        weakest = calibration.poor_count(strengths, counts)
+    else:
+        weakest = counts[strengths < 0].sum()
     return float(_midpoints(strengths)[np.searchsorted(counts.cumsum(), weakest, "right")])
 
 
@@ -114,7 +147,7 @@ def grade(ranked: DataFrame, threshold: float, pass_mark: float = 0.5) -> DataFr
 
 def keep_strong(docs: DataFrame, ranker: Ranker, reject_share: float | None = None, text: str = "text") -> DataFrame:
     """The documents that reach :func:`quantile_threshold`, unchanged. The texts are read twice and never shuffled."""
-    threshold = quantile_threshold(ranker.add_strength(docs.select(text), text), reject_share)
+    threshold = quantile_threshold(ranker.add_strength(docs.select(text), text), reject_share, ranker.calibration)
     return docs.where(ranker.strength(text) >= threshold)
 
 
@@ -157,6 +190,23 @@ def _fit_weights(features: np.ndarray, winners: np.ndarray, losers: np.ndarray)
     return weights / spread
 
 
+def _calibrate(strengths: np.ndarray, is_good: np.ndarray) -> Calibration:
+    """Logistic regression of the labels on the strengths, less the odds that the sample's own mixture adds."""
+    terms, fitted = np.column_stack([strengths, np.ones(len(strengths))]), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        good = _logistic(terms @ fitted)
+        curvature = terms.T * (good * (1 - good)) @ terms + _CALIBRATION_RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, (good - is_good) @ terms + _CALIBRATION_RIDGE * fitted)
+        fitted -= step
+        if np.abs(step).max() < _CONVERGED:
+            break
+    return Calibration(float(fitted[0]), float(fitted[1]) - math.log(is_good.sum() / (~is_good).sum()))
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _break_even(strengths: np.ndarray, is_good: np.ndarray) -> float:
     """The strength that separates the labels with the fewest errors."""
     levels, which = np.unique(strengths, return_inverse=True)

@@ -83,8 +83,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, and whether its label was ``held_out`` from learning."""
     docs = read_corpus(spark, folder, "documents")
-    ranked = freeze(quality_ranker(spark, folder).add_strength(docs).select("doc_id", "strength"))
-    graded = quality.grade(ranked, quality.quantile_threshold(ranked), QUALITY_PASS_MARK)
+    ranker = quality_ranker(spark, folder)
+    ranked = freeze(ranker.add_strength(docs).select("doc_id", "strength"))
+    threshold = quality.quantile_threshold(ranked, calibration=ranker.calibration)
+    graded = quality.grade(ranked, threshold, QUALITY_PASS_MARK)
     return graded.select("doc_id", in_fold("doc_id", *QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
 
 
